@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from windrow.plans.terms_sql import on_feed
+
 TABLES = ("cells", "uid_cells", "wide_rows", "hex_lines", "cell_edits", "points", "requests")
 
 
@@ -23,6 +25,23 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def feed_frame(data_dir: str, select: str) -> pd.DataFrame:
+    """A statement on the feed's terms, such as ``fed_readings`` or ``hourly``, in pandas."""
+    return run_sql(data_dir, on_feed(select)).to_pandas()
+
+
+def readings_of(data_dir: str) -> pd.DataFrame:
+    """The feed's readings in time order, with ``us`` beside ``ts``."""
+    columns = "metric, series_key, make_timestamp(us) AS ts, value, us, utc_day"
+    return feed_frame(data_dir, f"SELECT {columns} FROM fed_readings").sort_values("us")
+
+
+def shapes_of(data_dir: str, metric: str) -> pd.DataFrame:
+    """A metric's day shapes."""
+    select = f"SELECT series_key, utc_day, shape FROM day_shapes WHERE metric = '{metric}'"
+    return feed_frame(data_dir, select)
+
+
 def to_arrow(result: DataFrame) -> pa.Table:
     """A result with its timestamps as naive UTC, as the SQL gives them."""
     table = result.toArrow()

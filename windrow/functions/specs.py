@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.tags import no_tags
 
-# The request syntax: what lifts a restriction, what joins a key to its value, how dates are written.
+# The request syntax: the wildcard, the sign between a key and its value, and the date format.
 ANY = "*"
 ARROW = "->"
 DATE_FORMAT = "ddMMyyyyHH:mm"
@@ -63,5 +63,8 @@ def _to_map(sides: Column) -> Column:
 
 
 def _last_per_key(ordered: Column) -> Column:
-    last = F.filter(ordered, lambda pair, at: ~pair["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))
+    def ends_key(pair: Column, at: Column) -> Column:
+        return ~pair["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
+
+    last = F.filter(ordered, ends_key)
     return F.map_from_entries(F.transform(last, lambda pair: pair.dropFields("place")))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from windrow.errors import check_choice
 
+_SPECIALS = ("\\", ",", "=")
+
 
 def tag(key: str) -> Column:
     """One tag of the ``tags`` column; null if absent."""
@@ -33,8 +35,12 @@ def spell_pair(key: Column, value: Column) -> Column:
 def series_key(tags: Column) -> Column:
     """One text per tag set, whatever its order: the pairs ascending by key, joined by commas."""
     entries = F.sort_array(F.map_entries(tags))
-    pairs = F.transform(entries, lambda entry: spell_pair(entry["key"], entry["value"]))
-    return F.concat_ws(",", pairs)
+    plain = F.transform(entries, lambda entry: F.concat(entry["key"], F.lit("="), entry["value"]))
+    escaped = F.transform(entries, lambda entry: spell_pair(entry["key"], entry["value"]))
+    # Escaping costs more than all the rest, and few tag sets need it.
+    text = F.concat_ws("", F.map_keys(tags), F.map_values(tags))
+    needs_escapes = reduce(operator.or_, (text.contains(special) for special in _SPECIALS))
+    return F.concat_ws(",", F.when(needs_escapes, escaped).otherwise(plain))
 
 
 def combine_tests(tests: Iterable[Column], match: str) -> Column:
@@ -44,6 +50,6 @@ def combine_tests(tests: Iterable[Column], match: str) -> Column:
 
 
 def _escape(text: Column) -> Column:
-    for special in "\\,=":
+    for special in _SPECIALS:
         text = F.replace(text, F.lit(special), F.lit("\\" + special))
     return text

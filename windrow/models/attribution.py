@@ -3,7 +3,7 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import HOUR, slot_start, utc_day
@@ -47,7 +47,8 @@ def explain_drop(
     fleet = fleet_days.select(F.min(F.struct(change, "utc_day", "actual", "expected"))).scalar()
     tags = points.groupBy("series_key").agg(F.first("tags").alias("tags"))
     series = baselines.withColumn("fleet", fleet).where(F.col("utc_day") == F.col("fleet.utc_day"))
-    groups = _distinct_groups(_tag_combinations(checkpoint(series.join(tags, "series_key")), max_tags))
+    tagged = checkpoint(series.join(tags, "series_key"))
+    groups = _distinct_groups(_tag_combinations(tagged, max_tags))
 
     expected, actual = F.col("expected"), F.col("actual")
     weight = F.try_divide(expected, F.col("fleet.expected"))
@@ -68,7 +69,7 @@ def explain_drop(
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def _totals() -> list:
+def _totals() -> list[Column]:
     return [F.sum("actual").alias("actual"), F.sum("expected").alias("expected")]
 
 
@@ -79,12 +80,13 @@ def _tag_combinations(series: DataFrame, max_tags: int) -> DataFrame:
     while len(sizes) < max_tags:
         longer = sizes[-1].withColumn("entry", entries)
         longer = longer.where(F.col("entry.key") > F.element_at("combination", -1)["key"])
-        sizes.append(longer.withColumn("combination", F.array_append("combination", F.col("entry"))))
+        sizes.append(longer.withColumn("combination", F.concat("combination", F.array("entry"))))
     return reduce(DataFrame.unionByName, sizes)
 
 
 def _distinct_groups(combinations: DataFrame) -> DataFrame:
     """Totals per combination; those with the same members, told by a checksum, become one."""
+    members = F.bit_xor(F.xxhash64("series_key")).alias("members")
     label = F.struct(
         F.size("combination").alias("n_tags"),
         series_key(F.map_from_entries("combination")).alias("tags_key"),
@@ -93,7 +95,7 @@ def _distinct_groups(combinations: DataFrame) -> DataFrame:
     )
     return (
         combinations.groupBy("combination", "fleet")
-        .agg(F.count("*").alias("n_series"), F.bit_xor(F.xxhash64("series_key")).alias("members"), *_totals())
+        .agg(F.count("*").alias("n_series"), members, *_totals())
         .groupBy("members", "n_series", "fleet")
         .agg(F.min(label).alias("simplest"))
         .select("fleet", "n_series", "simplest.*")

@@ -18,7 +18,9 @@ def assign_clusters(shapes: DataFrame, clusters: int, starts: int = 2) -> DataFr
     vectors = checkpoint(shapes).withColumn("features", array_to_vector(F.col("shape")))
     if vectors.isEmpty():
         return shapes.withColumn("cluster_id", F.lit(0))
-    method = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED_WITHIN, predictionCol="cluster_id")
+    method = KMeans(
+        k=clusters, maxIter=_MAX_ITERATIONS, tol=_SETTLED_WITHIN, predictionCol="cluster_id"
+    )
     best = min((method.setSeed(seed).fit(vectors) for seed in range(starts)), key=_shortcomings)
     return best.transform(vectors).drop("features")
 

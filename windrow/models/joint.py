@@ -33,11 +33,13 @@ def score_joint(samples: DataFrame, models: DataFrame, columns: Sequence[str]) -
     Each standardised value is reduced to the part that the values before it do not predict.
     Those parts are uncorrelated, so their scaled squares add up to the squared distance.
     """
-    x, y, z = ((F.col(name) - F.col("means")[at]) / F.col("sds")[at] for at, name in enumerate(columns))
+    means, sds = F.col("means"), F.col("sds")
+    x, y, z = ((F.col(name) - means[at]) / sds[at] for at, name in enumerate(columns))
     xy, xz, yz = _correlations()
     y_rest, y_rest_variance = y - xy * x, 1 - xy * xy
     z_rest = z - xz * x - (yz - xy * xz) / y_rest_variance * y_rest
-    squared = x * x + y_rest * y_rest / y_rest_variance + z_rest * z_rest * y_rest_variance / _determinant()
+    z_rest_variance = _determinant() / y_rest_variance
+    squared = x * x + y_rest * y_rest / y_rest_variance + z_rest * z_rest / z_rest_variance
     joined = lookup_join(samples, models, ["series_key"])
     return joined.select(*samples.columns, F.sqrt(squared).alias("score"))
 

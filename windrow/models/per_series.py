@@ -27,13 +27,17 @@ def lag_features(lags: Sequence[int]) -> list[Column]:
     return [F.col(f"lag_{lag}") for lag in lags]
 
 
-def train_per_series(examples: DataFrame, features: Sequence[Column], min_examples: int) -> DataFrame:
+def train_per_series(
+    examples: DataFrame, features: Sequence[Column], min_examples: int
+) -> DataFrame:
     """Fit ``observed`` for every series that has enough examples."""
     models = fit_linear(examples, ["series_key"], features, F.col("observed"))
     return models.where(F.col("n") >= min_examples)
 
 
-def predict_per_series(examples: DataFrame, models: DataFrame, features: Sequence[Column]) -> DataFrame:
+def predict_per_series(
+    examples: DataFrame, models: DataFrame, features: Sequence[Column]
+) -> DataFrame:
     """The examples whose series has a model, each with its ``predicted`` value."""
     joined = lookup_join(examples, models, ["series_key"])
     return joined.select(*examples.columns, linear_score(features).alias("predicted"))

@@ -1,14 +1,16 @@
 """Put several metrics side by side: on equal times, as of a time, or keeping every time."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import micros, micros_between
 from windrow.functions.numbers import add_all, is_finite
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import fits_broadcast, lookup_join
 from windrow.operators.timeline import Timeline
 from windrow.sources.scratch import checkpoint
 
@@ -19,14 +21,23 @@ def align(results: Mapping[str, DataFrame], on: Sequence[str] = ("ts",)) -> Data
     Rows that share the join columns multiply: 2, 3 and 1 rows give 6. Put the largest result
     first, as the others are looked up from it.
     """
-    if not results:
+    sides = [rows.withColumnRenamed("value", name) for name, rows in results.items()]
+    if not sides:
         raise ValueError("align needs at least one result")
-    aligned, *others = (rows.withColumnRenamed("value", name) for name, rows in results.items())
-    for other in others:
-        shared = set(aligned.columns) & set(other.columns) - set(on)
-        if shared:
-            raise ValueError(f"join on, rename or drop the shared columns {sorted(shared)}")
-        aligned = lookup_join(aligned, checkpoint(other), on)
+    uses = Counter(name for side in sides for name in side.columns if name not in on)
+    shared = sorted(name for name, count in uses.items() if count > 1)
+    if shared:
+        raise ValueError(f"join on, rename or drop the shared columns {shared}")
+    aligned, *others = sides
+    if not others:
+        return aligned
+    # Stacked in one table, the other results are computed side by side and measured once.
+    packed = (side.select(F.struct("*").alias(f"side_{at}")) for at, side in enumerate(others))
+    stacked = checkpoint(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed))
+    fits = fits_broadcast(stacked)
+    for side in stacked.columns:
+        rows = stacked.where(F.isnotnull(side)).select(f"{side}.*")
+        aligned = lookup_join(aligned, rows, on, fits=fits)
     return aligned
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions import layout
 from windrow.functions.numbers import finite
+from windrow.operators.cells import has_finite_value
 from windrow.operators.points import SERIES
 from windrow.operators.requests import CANONICAL, RequestTable
 from windrow.operators.selection import (
@@ -73,7 +74,7 @@ def align_panels(requests: RequestTable, cells: DataFrame) -> DataFrame:
     asked = shown.join(panels.where("runs"), "panel_id")
     asked = checkpoint(asked.select("panel_id", "panel_size", "request_id", *CANONICAL))
     cells = requested_cells(cells, asked)
-    points = sliced_points(cells.where(layout.is_finite_value(F.col("value"))))
+    points = sliced_points(cells.where(has_finite_value()))
     return (
         apply_hits(points, find_hits(asked, slices_of(cells)))
         .groupBy("panel_id", "panel_size", "request_id", "ts")

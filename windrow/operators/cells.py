@@ -1,12 +1,17 @@
-"""Scan and filter cells without decoding them."""
+"""Scan and filter cells without turning them into points.
+
+Expressions on the fixed cell columns take hundreds of calls into the JVM to build, and are cached.
+"""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions import layout
 from windrow.functions.tags import combine_tests
+from windrow.request import TimeRange
 from windrow.sources.schemas import CELLS, WIDE_ROWS
 
 ADDRESS = ("row_key", "family", "qualifier")
@@ -29,6 +34,31 @@ def unnest(wide_rows: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def cell_series() -> Column:
+    """The cell's series id."""
+    return layout.series_id(F.col("row_key")).alias("series_id")
+
+
+@cache
+def cell_time() -> Column:
+    """The cell's point time."""
+    return layout.point_time(F.col("row_key"), F.col("qualifier"))
+
+
+@cache
+def cell_value() -> Column:
+    """The cell's decoded value."""
+    return layout.point_value(F.col("value"))
+
+
+@cache
+def has_finite_value() -> Column:
+    """Whether the cell's value can be read and is finite."""
+    return layout.is_finite_value(F.col("value"))
+
+
+@cache
 def has_valid_widths() -> Column:
     """Whether the key, the qualifier and the value all have a length that can be read."""
     return (
@@ -38,6 +68,7 @@ def has_valid_widths() -> Column:
     )
 
 
+@cache
 def is_well_formed() -> Column:
     """Valid widths, and no tag key twice. Whole-table jobs test the latter once per series."""
     return has_valid_widths() & layout.has_distinct_keys(layout.key_tags(F.col("row_key")))
@@ -62,6 +93,21 @@ def may_hold_points(metric_uid: bytes, start_s: int | None, end_s: int | None) -
     return in_key_range(metric_uid, earliest_base, end_s)
 
 
+def has_point_in(metric_uid: bytes, period: TimeRange) -> Column:
+    """Whether the cell is of the metric and its point time lies in ``period``.
+
+    The key alone settles this for all rows but those near the two ends, which are decoded.
+    """
+    start_s, end_s = period.seconds
+    well_inside = in_key_range(
+        metric_uid,
+        None if start_s is None else start_s + 1,
+        None if end_s is None else end_s - layout.MAX_OFFSET_S,
+    )
+    exactly = period.holds(cell_time())
+    return may_hold_points(metric_uid, start_s, end_s) & (well_inside | exactly)
+
+
 def narrow_scan(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     """Skip what lies outside all rows of ``metric_uid, start_s, end_s``, if those are few.
 

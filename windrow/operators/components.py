@@ -43,6 +43,7 @@ def _unite_roots(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root is in no other edge."""
-    ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
+    pointing = edges.select("node", F.lit(True).alias("points"))
+    ends = pointing.union(edges.select("root", F.lit(False)))
     tangled = (F.bool_or("points") & (F.count("*") > 1)).alias("tangled")
     return ends.groupBy("node").agg(tangled).where("tangled").isEmpty()

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from windrow.errors import UndecodableCellError
 from windrow.functions import layout
-from windrow.operators.cells import data_cells, has_valid_widths
+from windrow.operators.cells import (
+    cell_series,
+    cell_time,
+    cell_value,
+    data_cells,
+    has_finite_value,
+    has_valid_widths,
+)
 from windrow.operators.dictionary import Dictionary
 from windrow.operators.skew import lookup_join
 from windrow.sources.schemas import CELLS
@@ -22,22 +29,31 @@ def cell_fields(cells: DataFrame) -> DataFrame:
         layout.offset_millis(qualifier).alias("offset_ms"),
         layout.high_flags(qualifier).alias("high_flags"),
         layout.low_flags(qualifier).alias("low_flags"),
-        layout.point_value(F.col("value")).alias("value"),
+        cell_value().alias("value"),
     )
 
 
 def unnamed_points(cells: DataFrame) -> DataFrame:
     """``series_id, ts, value`` of the data cells with valid widths; other columns are kept."""
-    row_key = F.col("row_key")
     readable = data_cells(cells).where(has_valid_widths())
     return readable.select(
-        layout.series_id(row_key).alias("series_id"),
-        layout.point_time(row_key, F.col("qualifier")).alias("ts"),
-        layout.point_value(F.col("value")).alias("value"),
+        cell_series(),
+        cell_time().alias("ts"),
+        cell_value().alias("value"),
         *(name for name in cells.columns if name not in CELLS.columns),
     )
 
 
+def well_formed_series(summaries: DataFrame) -> DataFrame:
+    """Checkpoint per-series summaries, and keep those whose ``series_id`` has no tag key twice.
+
+    The test is stored as a column. As a plain filter, Spark would move it below the aggregate
+    and across later joins, and so run it for every cell.
+    """
+    sound = layout.has_distinct_keys(layout.series_tags(F.col("series_id")))
+    return checkpoint(summaries.withColumn("sound", sound)).where("sound").drop("sound")
+
+
 class Decoding:
     """A cell table split into points and rejects; every data cell is in exactly one of them.
 
@@ -48,21 +64,19 @@ class Decoding:
 
     def __init__(self, cells: DataFrame, dictionary: Dictionary, keep: Column | None = None):
         self._cells = data_cells(cells)
-        row_key = F.col("row_key")
-        keys = self._cells.where(layout.has_whole_pairs(row_key))
-        ids = keys.select(layout.series_id(row_key).alias("series_id")).distinct()
-        self._series = checkpoint(dictionary.name_series(ids))
+        keys = self._cells.where(layout.has_whole_pairs(F.col("row_key")))
+        self._series = checkpoint(dictionary.name_series(keys.select(cell_series()).distinct()))
         self._keep = F.isnull("fault") if keep is None else F.isnull("fault") & keep
 
-    def points(self, *labels: Column | str) -> DataFrame:
+    def points(self, *labels: Column | str, finite: bool = False) -> DataFrame:
         """The points, repeats included, with the cells' further columns such as ``written_at``.
 
         ``labels`` are computed once per series from ``metric``, ``tags`` and ``series_key``,
-        and are these three by default.
+        and are these three by default. ``finite`` leaves out NaN and the infinities.
         """
         named = self._series.where(self._keep)
         series = named.select("series_id", *(labels or ("metric", "tags", "series_key")))
-        points = unnamed_points(self._cells)
+        points = unnamed_points(self._cells.where(has_finite_value()) if finite else self._cells)
         joined = lookup_join(points, series, ["series_id"])
         return joined.select(*series.columns[1:], *points.columns[1:])
 
@@ -77,9 +91,8 @@ class Decoding:
             .otherwise(fault)
         )
         faulty = self._series.where(fault.isNotNull()).select("series_id", "fault")
-        cells = self._cells.withColumn("series_id", layout.series_id(row_key))
         return (
-            lookup_join(cells, faulty, ["series_id"], "left")
+            lookup_join(self._cells.select("*", cell_series()), faulty, ["series_id"], "left")
             .select(*self._cells.columns, reason.alias("reason"))
             .where(F.col("reason").isNotNull())
         )

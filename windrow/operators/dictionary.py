@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from windrow.functions import layout
 from windrow.functions.tags import series_key
 from windrow.operators.skew import fits_broadcast, lookup_join
+from windrow.settings import SHUFFLE_PARTITIONS
 from windrow.sources.schemas import UID_CELLS
 
 # The column family of dictionary entries, and the qualifiers that name their three kinds.
@@ -64,6 +65,8 @@ class Dictionary:
         looked up once per series, which is far less work than once per cell.
         """
         uids = layout.split_bytes(F.col("series_id"), layout.UID_BYTES)
+        # Ids compress so well that Spark, going by bytes, would give all this work to few tasks.
+        series = series.repartition(SHUFFLE_PARTITIONS.of(series), "series_id")
         parts = series.select("*", F.posexplode(uids).alias("position", "uid"))
         parts = parts.withColumn("kind", uid_kind(F.col("position")))
         in_key_order = F.sort_array(F.collect_list(F.struct("position", "name")))["name"]

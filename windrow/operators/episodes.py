@@ -9,18 +9,15 @@ from windrow.functions.clock import SECOND, micros, micros_between
 from windrow.operators.points import SERIES
 from windrow.operators.quantiles import exact_percentiles
 from windrow.operators.skew import lookup_join
-from windrow.operators.timeline import Timeline, with_previous
+from windrow.operators.timeline import Timeline
 from windrow.sources.scratch import checkpoint
 
 
 def find_gaps(readings: DataFrame, factor: float) -> DataFrame:
     """The spacings that are more than ``factor`` times their series' median spacing."""
-    spacing = F.col("spacing")
-    spacings = checkpoint(
-        with_previous(readings, SERIES)
-        .select(*SERIES, "ts", micros_between("previous_ts", "ts").alias("spacing"))
-        .where(spacing.isNotNull())
-    )
+    spacing, rows = F.col("spacing"), Timeline.of(readings, SERIES).with_previous().rows
+    spacings = rows.select(*SERIES, "ts", micros_between("previous_ts", "ts").alias("spacing"))
+    spacings = checkpoint(spacings.where(spacing.isNotNull()))
     usual = checkpoint(exact_percentiles(spacings, SERIES, spacing, {"usual": 0.5}))
     return (
         lookup_join(spacings, usual, SERIES)
@@ -36,7 +33,7 @@ def find_gaps(readings: DataFrame, factor: float) -> DataFrame:
 
 
 def find_alarms(readings: DataFrame, raise_at: float, clear_below: float) -> DataFrame:
-    """Episodes that open at ``raise_at`` or more and close at the first value under ``clear_below``.
+    """Episodes from a value of ``raise_at`` or more to the next one under ``clear_below``.
 
     Values in between change nothing, so the state before a reading is that of the last reading
     outside that band. No reading has to wait for the one before it to be processed.

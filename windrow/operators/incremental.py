@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import utc_day
-from windrow.functions.numbers import is_finite
 from windrow.operators.cells import ADDRESS, data_cells
 from windrow.operators.decode import Decoding
 from windrow.operators.dictionary import Dictionary
@@ -50,12 +49,13 @@ class IncrementalLoad:
 
         decoding = Decoding(cells.where(write_day.isin(days)), dictionary)
         self.quarantine.upsert(decoding.rejects(), self.quarantine.next_batch())
-        points = decoding.points(*SERIES).where(is_finite("value"))
+        points = last_written(decoding.points(*SERIES, finite=True))
         if len(days) > 1:
             # A backlog is decoded once and laid out by day, not scanned again for every day.
             points = publish(points, scratch_folder(self._spark), ["write_day"])
         for day in days:
-            self.points.upsert(points.where(write_day == day), self.points.next_batch())
+            increment = points.where(write_day == day)
+            self.points.upsert(increment, self.points.next_batch(), reduced=True)
             self.ledger.append(pending.where(write_day == day), self.ledger.next_batch())
         return days
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.clock import DAY, HOUR, SECOND, floor_to, micros, utc_day
 from windrow.operators.points import SERIES
-from windrow.operators.timeline import Timeline, with_previous
+from windrow.operators.timeline import Timeline
 
 
 def counter_increases(readings: DataFrame) -> DataFrame:
@@ -101,6 +101,7 @@ def _line_changes(readings: DataFrame, by: Sequence[str], max_gap: int) -> DataF
     first_hour = floor_to(F.when(bridged, start + 1).otherwise(end), HOUR)
     slope = (F.col("value") - F.col("previous_value")) * (HOUR / _length())
     begins, sign = F.col("sign") > 0, F.col("sign")
+    moment = F.when(begins, F.greatest(start + 1, hour)).otherwise(end)
     return (
         _stretches(readings)
         .withColumn("hour", F.explode(_multiples(first_hour, end, HOUR)))
@@ -108,7 +109,7 @@ def _line_changes(readings: DataFrame, by: Sequence[str], max_gap: int) -> DataF
         .where(F.when(begins, bridged).otherwise(end < hour + HOUR))
         .select(
             *by,
-            F.timestamp_micros(F.when(begins, F.greatest(start + 1, hour)).otherwise(end)).alias("ts"),
+            F.timestamp_micros(moment).alias("ts"),
             F.when(bridged, sign * _line_at(hour)).otherwise(0.0).alias("level"),
             F.when(bridged, sign * slope).otherwise(0.0).alias("slope"),
             F.when(bridged, sign).otherwise(0).alias("n_lines"),
@@ -121,7 +122,7 @@ def _line_changes(readings: DataFrame, by: Sequence[str], max_gap: int) -> DataF
 def _stretches(readings: DataFrame) -> DataFrame:
     """Each reading with the ``start`` and ``end``, in microseconds, of the stretch up to it."""
     ends = {"start": F.unix_micros("previous_ts"), "end": F.unix_micros("ts")}
-    return with_previous(readings, SERIES).withColumns(ends)
+    return Timeline.of(readings, SERIES).with_previous().rows.withColumns(ends)
 
 
 def _length() -> Column:

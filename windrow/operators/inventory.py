@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions import layout
 from windrow.functions.clock import micros, micros_between, utc_day
 from windrow.functions.numbers import finite
-from windrow.operators.cells import data_cells, has_valid_widths
-from windrow.operators.decode import unnamed_points
+from windrow.operators.cells import cell_time, data_cells, has_valid_widths
+from windrow.operators.decode import unnamed_points, well_formed_series
 from windrow.operators.dictionary import METRICS, Dictionary, uid_kind
 from windrow.operators.points import SERIES
 from windrow.sources.schemas import TIMED_CELLS
@@ -40,7 +40,8 @@ def count_tag_values(cells: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Per metric and tag key: the series with and without it, its values and the commonest."""
     ids = unnamed_points(cells).select("series_id").distinct()
     named = dictionary.name_series(ids).where(F.isnull("fault"))
-    series = checkpoint(named.select("metric", F.sort_array(F.map_entries("tags")).alias("tags")).distinct())
+    tag_set = F.sort_array(F.map_entries("tags")).alias("tags")
+    series = checkpoint(named.select("metric", tag_set).distinct())
     totals = series.groupBy("metric").agg(F.count("*").alias("n_all"))
     commonest = F.min(F.struct(-F.col("n"), "value"))["value"]
     return (
@@ -85,14 +86,14 @@ def audit_dictionary(cells: DataFrame, dictionary: Dictionary) -> DataFrame:
         layout.split_bytes(series_id, layout.UID_BYTES),
         lambda uid, position: F.struct(uid_kind(position).alias("kind"), uid.alias("uid")),
     )
-    uses = checkpoint(series).where(layout.has_distinct_keys(layout.series_tags(series_id)))
     problem = (
         F.when(F.col("n_names") == 0, "unnamed")
         .when(F.col("n_names") > 1, "shared")
         .when(F.col("n_cells") == 0, "unused")
     )
     return (
-        uses.select(F.inline(F.array_distinct(roles)), "n_cells")
+        well_formed_series(series)
+        .select(F.inline(F.array_distinct(roles)), "n_cells")
         .unionByName(dictionary.entries, allowMissingColumns=True)
         .groupBy("kind", "uid")
         .agg(
@@ -111,7 +112,7 @@ def measure_usage(cells: DataFrame, dictionary: Dictionary, late_after: timedelt
     Repeated rows count once.
     """
     row_key = F.col("row_key")
-    delay = micros_between(layout.point_time(row_key, F.col("qualifier")), "written_at")
+    delay = micros_between(cell_time(), "written_at")
     size = F.length(row_key) + F.length("qualifier") + F.coalesce(F.length("value"), F.lit(0))
     distinct_cells = (
         data_cells(TIMED_CELLS.check(cells))

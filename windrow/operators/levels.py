@@ -23,7 +23,8 @@ def find_levels(readings: DataFrame, min_hours: int, min_shift: float) -> DataFr
 
     @F.pandas_udf("array<struct<first:long, last:long, n_hours:long, level:double>>")
     def segment(hours: pd.Series, means: pd.Series) -> pd.Series:
-        return pd.Series([list(_segments(*series, min_hours, min_shift)) for series in zip(hours, means)])
+        found = (_segments(*series, min_hours, min_shift) for series in zip(hours, means))
+        return pd.Series([list(segments) for segments in found])
 
     return (
         hourly_arrays(readings)
@@ -38,7 +39,9 @@ def find_levels(readings: DataFrame, min_hours: int, min_shift: float) -> DataFr
     )
 
 
-def _segments(hours: np.ndarray, means: np.ndarray, min_hours: int, min_shift: float) -> Iterator[dict]:
+def _segments(
+    hours: np.ndarray, means: np.ndarray, min_hours: int, min_shift: float
+) -> Iterator[dict]:
     pending = [(0, len(means))]
     while pending:
         start, end = pending.pop()
@@ -47,7 +50,8 @@ def _segments(hours: np.ndarray, means: np.ndarray, min_hours: int, min_shift: f
         if cut:
             pending += [(start, start + cut), (start + cut, end)]
         else:
-            yield {"first": hours[start], "last": hours[end - 1], "n_hours": len(part), "level": part.mean()}
+            first, last = hours[start], hours[end - 1]
+            yield {"first": first, "last": last, "n_hours": len(part), "level": part.mean()}
 
 
 def _best_cut(means: np.ndarray, min_hours: int, min_shift: float) -> int | None:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.numbers import is_finite
 from windrow.operators.points import SERIES
 from windrow.operators.quantiles import exact_percentiles
 from windrow.operators.skew import large_groups, lookup_join
@@ -33,7 +34,7 @@ def score_outliers(readings: DataFrame, min_readings: int, limit: float) -> Data
 
 
 def clip_repeatedly(readings: DataFrame, min_readings: int, limit: float) -> DataFrame:
-    """Each series' mean and deviation after removing values beyond ``limit`` deviations, to the end.
+    """Each series' mean and deviation once no value beyond ``limit`` deviations is left.
 
     A series that fits in memory is clipped to the end in one task. The others are clipped
     together by aggregations, one per pass, so no task ever holds one of them.
@@ -78,13 +79,14 @@ def _clip_by_aggregation(values: DataFrame, sizes: DataFrame, limit: float) -> D
     """What is kept is always a range of values, so a series' state is that range alone."""
     mean, reach = F.col("mean_value"), limit * F.col("sd")
     settled = (F.col("least") >= mean - reach) & (F.col("greatest") <= mean + reach)
-    settled |= (F.col("least") == F.col("greatest")) | F.isnan(mean + reach - reach)
+    settled |= (F.col("least") == F.col("greatest")) | ~is_finite(mean + reach)
     narrowed = {
         "n_rounds": F.col("n_rounds") + 1,
         "low": F.greatest("least", mean - reach),
         "high": F.least("greatest", mean + reach),
     }
-    active = sizes.withColumns({"n_rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    everything = {"n_rounds": F.lit(0), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
+    active = sizes.withColumns(everything)
     state, done = active.columns, None
     while True:
         stats = checkpoint(

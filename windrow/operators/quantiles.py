@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from windrow.operators.skew import large_groups, lookup_join
 from windrow.settings import GROUP_ROWS
+from windrow.sources.scratch import checkpoint
 
 _STEPS = 256
 _SKETCH_ACCURACY = 8 * _STEPS
@@ -37,7 +38,8 @@ def exact_percentiles(
             brackets = checkpoint(_narrow(values, brackets, keys, fractions))
             inside //= _NARROWING
         values = lookup_join(values, brackets.drop("n"), keys, "left")
-        clamped = {name: F.greatest(f"{name}.low", F.least(f"{name}.high", "value")) for name in fractions}
+        for name in fractions:
+            clamped[name] = F.greatest(f"{name}.low", F.least(f"{name}.high", "value"))
     exact = (F.percentile(clamped[name], p).alias(name) for name, p in fractions.items())
     return values.groupBy(*keys).agg(F.count("*").alias("n"), *exact)
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from windrow.functions import layout
 from windrow.functions.clock import MINUTE, floor_to
-from windrow.operators.cells import data_cells, narrow_scan
-from windrow.operators.decode import unnamed_points
+from windrow.operators.cells import cell_series, data_cells, narrow_scan
+from windrow.operators.decode import unnamed_points, well_formed_series
 from windrow.operators.skew import lookup_join
 from windrow.sources.scratch import checkpoint
 
@@ -36,12 +36,8 @@ def requested_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
 
 def slices_of(cells: DataFrame) -> DataFrame:
     """The distinct slices with well-formed keys, from a scan of the keys alone."""
-    row_key = F.col("row_key")
-    keys = data_cells(cells).where(layout.has_whole_pairs(row_key))
-    slices = keys.select(layout.series_id(row_key).alias("series_id"), _period()).distinct()
-    # After the checkpoint this test runs once per slice; before it, it would run once per cell.
-    well_formed = layout.has_distinct_keys(layout.series_tags(F.col("series_id")))
-    return checkpoint(slices).where(well_formed)
+    keys = data_cells(cells).where(layout.has_whole_pairs(F.col("row_key")))
+    return well_formed_series(keys.select(cell_series(), _period()).distinct())
 
 
 def sliced_points(cells: DataFrame) -> DataFrame:
@@ -83,8 +79,8 @@ def find_hits(requests: DataFrame, slices: DataFrame) -> DataFrame:
     matches = matches.where(F.size(F.array_except("pairs", held)) == 0)
 
     first_s = layout.unsigned(F.col("period"), _PERIOD_BYTES) * _PERIOD_S
-    after_last_s = F.col("first_s") + _PERIOD_S + layout.MAX_OFFSET_S
-    reachable = _or_open(F.col("start_s") < after_last_s) & _or_open(F.col("first_s") < F.col("end_s"))
+    earliest, too_late = F.col("first_s"), F.col("first_s") + _PERIOD_S + layout.MAX_OFFSET_S
+    reachable = _or_open(F.col("start_s") < too_late) & _or_open(earliest < F.col("end_s"))
     return (
         matches.drop("term", "metric_uid", "pairs")
         .join(slices.withColumn("first_s", first_s), "series_id")

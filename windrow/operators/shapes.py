@@ -1,6 +1,7 @@
 """Days as shapes, 24 standardised hourly means, and the search for days like a pattern."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,16 +22,21 @@ _RANK_DECIMALS = 9
 def day_shapes(readings: DataFrame) -> DataFrame:
     """``series_key, utc_day, shape`` for one metric's days that are complete and not flat."""
     in_order = F.sort_array(F.collect_list(F.struct("hour", "value")))["value"]
+    standardised = F.transform("means", lambda mean: (mean - F.col("mean")) / F.col("sd"))
     return (
         hourly_means(readings, ["series_key"])
         .groupBy("series_key", utc_day(slot_start("hour", HOUR)).alias("utc_day"))
-        .agg(in_order.alias("means"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd"))
+        .agg(
+            in_order.alias("means"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd")
+        )
         .where((F.size("means") == HOURS) & (F.col("sd") >= FLAT) & is_finite("sd"))
-        .select(*SHAPE, F.transform("means", lambda m: (m - F.col("mean")) / F.col("sd")).alias("shape"))
+        .select(*SHAPE, standardised.alias("shape"))
     )
 
 
-def search_shapes(shapes: DataFrame, pattern: Sequence[float], max_shift: int, count: int) -> DataFrame:
+def search_shapes(
+    shapes: DataFrame, pattern: Sequence[float], max_shift: int, count: int
+) -> DataFrame:
     """The ``count`` shapes nearest to ``pattern`` when hours may warp by ``max_shift``."""
     if len(pattern) != HOURS:
         raise ValueError(f"a pattern has {HOURS} values")
@@ -40,8 +46,9 @@ def search_shapes(shapes: DataFrame, pattern: Sequence[float], max_shift: int, c
         return pd.Series(_warped_distances(np.stack(batch), pattern, max_shift))
 
     order = [F.round("distance", _RANK_DECIMALS), *SHAPE]
-    nearest = shapes.select(*SHAPE, distance("shape").alias("distance")).orderBy(*order).limit(count)
-    return nearest.select(*SHAPE, F.row_number().over(Window.orderBy(*order)).alias("place"), "distance")
+    measured = shapes.select(*SHAPE, distance("shape").alias("distance"))
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    return measured.orderBy(*order).limit(count).select(*SHAPE, place, "distance")
 
 
 def _warped_distances(shapes: np.ndarray, pattern: Sequence[float], max_shift: int) -> np.ndarray:
@@ -49,7 +56,7 @@ def _warped_distances(shapes: np.ndarray, pattern: Sequence[float], max_shift: i
     cost = {(-1, -1): 0.0}
     for hour in range(HOURS):
         for other in range(max(0, hour - max_shift), min(HOURS, hour + max_shift + 1)):
-            one_advances = np.minimum(cost.get((hour - 1, other), np.inf), cost.get((hour, other - 1), np.inf))
-            cheapest = np.minimum(one_advances, cost.get((hour - 1, other - 1), np.inf))
+            steps = (hour - 1, other), (hour, other - 1), (hour - 1, other - 1)
+            cheapest = reduce(np.minimum, (cost[step] for step in steps if step in cost))
             cost[hour, other] = cheapest + (shapes[:, hour] - pattern[other]) ** 2
     return np.sqrt(cost[HOURS - 1, HOURS - 1])

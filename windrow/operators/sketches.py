@@ -17,7 +17,8 @@ _LOG_REGISTERS = 14
 def sketch_series(cells: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` of the distinct series per ``metric_uid`` and ``utc_day``."""
     days = unnamed_points(cells).select("series_id", utc_day("ts").alias("utc_day")).distinct()
-    metric_uid, tag_bytes = layout.metric_uid(F.col("series_id")), layout.series_tags(F.col("series_id"))
+    series_id = F.col("series_id")
+    metric_uid, tag_bytes = layout.metric_uid(series_id), layout.series_tags(series_id)
     # The sketch ignores empty text, which a series without tags would otherwise be.
     identity = F.concat(F.hex(metric_uid), layout.pairs_hex(layout.tag_pairs(tag_bytes)))
     well_formed = F.when(layout.has_distinct_keys(tag_bytes), identity)

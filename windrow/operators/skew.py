@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from windrow.functions.numbers import add_all
-from windrow.settings import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_ROWS
+from windrow.settings import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from windrow.sources.scratch import checkpoint
 
 # A key is hot when it alone would fill more than a quarter of an average shuffle partition.
@@ -33,7 +33,7 @@ class HotKeys:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows of each key. At most four keys per shuffle partition can be hot."""
-    shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _SHARES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows)
     counts = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("n"))
     largest = counts.orderBy(F.desc("n")).limit(shares)
     total = counts.agg(F.lit(None).alias("key"), F.sum("n").alias("n"))

@@ -26,11 +26,11 @@ def trailing_stats(readings: DataFrame, window: timedelta) -> DataFrame:
     """
     width = micros(window)
     line = Timeline.of(readings, SERIES, span=width)
-    value, time = F.col("value"), F.unix_micros("ts")
+    value, delay = F.col("value"), F.col("delay")
     # A reading enters the window at its own time and leaves it one width later.
     moves = line.rows.withColumn("delay", F.explode(F.lit([0, width]).cast("array<long>")))
-    moves = moves.withColumns({"block": F.col("block") + F.col("delay"), "at": time + F.col("delay")})
-    enters = F.col("delay") == 0
+    moves = moves.withColumns({"block": F.col("block") + delay, "at": F.unix_micros("ts") + delay})
+    enters = delay == 0
     block = Window.partitionBy(*line.block_keys)
     so_far = block.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     to_come = block.orderBy(F.desc("at"), "delay").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,7 +43,8 @@ def trailing_stats(readings: DataFrame, window: timedelta) -> DataFrame:
     if line.has_hot:
         rows = rows.join(_middles(line, width).hint("merge"), line.block_keys, "left")
         parts.append("middle")
-    n, total = (add_all(F.coalesce(f"{part}.{f}", F.lit(0)) for part in parts) for f in ("n", "total"))
+    n = add_all(F.zeroifnull(f"{part}.n") for part in parts)
+    total = add_all(F.zeroifnull(f"{part}.total") for part in parts)
     return rows.select(
         *SERIES,
         "ts",
@@ -67,9 +68,7 @@ def smooth(readings: DataFrame, half_life: timedelta) -> DataFrame:
     def decay_to_span_end(ts: str) -> Column:
         return F.pow(0.5, (F.col("span") + span - F.unix_micros(ts)) / half)
 
-    line = Timeline.of(readings, SERIES, span=span).earlier(
-        across_spans=True, previous_ts=F.col("ts"), previous_value=F.col("value")
-    )
+    line = Timeline.of(readings, SERIES, span=span).with_previous()
     step = (F.col("previous_value") - F.col("value")) * decay_to_span_end("previous_ts")
     steps = line.rows.withColumn("step", F.coalesce(step, F.lit(0.0)))
     blocks = steps.groupBy(*line.block_keys, "span").agg(F.sum("step").alias("step"))
@@ -100,9 +99,11 @@ def _middles(line: Timeline, width: int) -> DataFrame:
 
 def _earlier_steps(span: int) -> Column:
     """The steps of all earlier blocks, decayed to the end of this block's span."""
-    frames = [Window.partitionBy(*SERIES, "span").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)]
+    by_block = Window.partitionBy(*SERIES, "span").orderBy("block")
+    by_span = Window.partitionBy(*SERIES).orderBy("span")
+    frames = [by_block.rowsBetween(Window.unboundedPreceding, -1)]
     for back in range(1, _SPANS_BACK + 1):
-        frames.append(Window.partitionBy(*SERIES).orderBy("span").rangeBetween(-back * span, -back * span))
+        frames.append(by_span.rangeBetween(-back * span, -back * span))
     return add_all(
         F.coalesce(F.sum("step").over(frame), F.lit(0.0)) * 0.5 ** (back * _HALF_LIVES_PER_SPAN)
         for back, frame in enumerate(frames)

@@ -65,11 +65,14 @@ def mean_direction(readings: DataFrame) -> DataFrame:
     """Average compass directions per series and day as unit vectors, so 350 and 10 give 0."""
     angle = F.radians(F.pmod("value", F.lit(_FULL_TURN)))
     vectors = readings.groupBy(*SERIES, utc_day("ts").alias("utc_day")).agg(
-        F.count("*").alias("n"), F.avg(F.sin(angle)).alias("east"), F.avg(F.cos(angle)).alias("north")
+        F.count("*").alias("n"),
+        F.avg(F.sin(angle)).alias("east"),
+        F.avg(F.cos(angle)).alias("north"),
     )
     steadiness = F.least(F.hypot("east", "north"), F.lit(1.0))
     bearing = F.degrees(F.atan2("east", "north"))
-    clockwise = F.when(F.abs(bearing) <= _NORTH_WITHIN, 0.0).otherwise(F.pmod(bearing, F.lit(_FULL_TURN)))
+    is_north = F.abs(bearing) <= _NORTH_WITHIN
+    clockwise = F.when(is_north, 0.0).otherwise(F.pmod(bearing, F.lit(_FULL_TURN)))
     results = {"steadiness": steadiness, "mean_deg": F.when(steadiness >= FLAT, clockwise)}
     return vectors.withColumns(results).drop("east", "north")
 

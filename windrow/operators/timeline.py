@@ -30,6 +30,7 @@ class Timeline:
     rows: DataFrame
     keys: tuple[str, ...]
     has_hot: bool
+    has_spans: bool
     order: tuple[str, ...]
 
     @classmethod
@@ -52,7 +53,7 @@ class Timeline:
         ).withColumn(
             "block", start + F.when(F.col("hot"), floor_to(time - start, MINUTE)).otherwise(0)
         )
-        return cls(blocked, tuple(keys), bool(hot), ("ts", *ties))
+        return cls(blocked, tuple(keys), bool(hot), bool(span), ("ts", *ties))
 
     @property
     def block_keys(self) -> list[str]:
@@ -72,16 +73,17 @@ class Timeline:
         """Keep some rows, in the same blocks."""
         return replace(self, rows=self.rows.where(condition))
 
-    def earlier(self, across_spans: bool = False, **marks: Column) -> "Timeline":
-        """Add, for each mark, its last non-null value among the key's strictly earlier rows.
+    def with_previous(self) -> "Timeline":
+        """Add ``previous_ts`` and ``previous_value``, both null on a key's first reading."""
+        return self.earlier(previous_ts=F.col("ts"), previous_value=F.col("value"))
 
-        A timeline that was cut into spans must ask to look ``across_spans``.
-        """
+    def earlier(self, **marks: Column) -> "Timeline":
+        """Add, for each mark, its last non-null value among the key's strictly earlier rows."""
         before = self._in_block.rowsBetween(*_BEFORE)
         rows = self.rows.withColumns(
             {name: F.last(mark, ignorenulls=True).over(before) for name, mark in marks.items()}
         )
-        if not (self.has_hot or across_spans):
+        if not (self.has_hot or self.has_spans):
             return replace(self, rows=rows)
         place = F.struct(*self.order)
         closing = {
@@ -89,7 +91,7 @@ class Timeline:
         }
         past = Window.partitionBy(*self.keys).orderBy("block").rowsBetween(*_BEFORE)
         carried = (F.last(end, True).over(past).alias(name) for name, end in closing.items())
-        split = self.rows if across_spans else self.rows.where("hot")
+        split = self.rows if self.has_spans else self.rows.where("hot")
         carry = split.groupBy(*self.block_keys).agg(F.struct(*carried).alias("carry"))
         filled = {name: F.coalesce(name, f"carry.{name}") for name in marks}
         return self._with_carry(rows, carry, filled)
@@ -113,10 +115,3 @@ class Timeline:
     ) -> "Timeline":
         joined = rows.join(carry.hint("merge"), self.block_keys, "left")
         return replace(self, rows=joined.withColumns(columns).drop("carry"))
-
-
-def with_previous(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``previous_ts`` and ``previous_value``, both null on a series' first reading."""
-    line = Timeline.of(readings, keys)
-    line = line.earlier(previous_ts=F.col("ts"), previous_value=F.col("value"))
-    return line.rows.select(*readings.columns, "previous_ts", "previous_value")

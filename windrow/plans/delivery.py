@@ -34,7 +34,8 @@ def result_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def cells_hex_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump the cell table as JSON lines of escaped hex text. Writes ``dump``."""
-    dump = write_dump(fleet.load_cells(spark, data_dir), f"{output_folder(spark, out_dir)}/dump")
+    cells = spread(fleet.load_cells(spark, data_dir))
+    dump = write_dump(cells, f"{output_folder(spark, out_dir)}/dump")
     return dump.toDF("row_key_text", "family", "qualifier_text", "value_text")
 
 

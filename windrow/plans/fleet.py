@@ -49,7 +49,7 @@ def is_before(spark: SparkSession, ts: str, cutoff: str) -> Column:
 
 def load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell table, all families."""
-    return spread(read_table(spark, data_dir, CELLS))
+    return read_table(spark, data_dir, CELLS)
 
 
 def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:

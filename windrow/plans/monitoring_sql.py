@@ -6,8 +6,8 @@ SERIES_GAPS = on_feed("""
     SELECT metric, series_key, make_timestamp(us0) AS gap_start, make_timestamp(us) AS gap_end,
            (us - us0) / 1e6 AS gap_s, usual / 1e6 AS usual_s
     FROM stretches
-    JOIN (SELECT metric, series_key, median((us - us0)::DOUBLE) AS usual FROM stretches GROUP BY ALL)
-        USING (metric, series_key)
+    JOIN (SELECT metric, series_key, median((us - us0)::DOUBLE) AS usual
+          FROM stretches GROUP BY ALL) USING (metric, series_key)
     WHERE us - us0 > 3 * usual""")
 
 THRESHOLD_EPISODES = on_feed("""

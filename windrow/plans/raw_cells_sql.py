@@ -21,7 +21,8 @@ CELLS_UNNEST = on_store(
 
 DECODE_FIELDS = on_store("""
     SELECT row_key_hex, qualifier_hex, base_s, offset_ms,
-           CASE len(qualifier_hex) WHEN 8 THEN ('0x' || qualifier_hex[1])::INTEGER END AS high_flags,
+           CASE len(qualifier_hex)
+                WHEN 8 THEN ('0x' || qualifier_hex[1])::INTEGER END AS high_flags,
            CASE len(qualifier_hex)
                 WHEN 4 THEN ('0x' || qualifier_hex[4])::INTEGER
                 WHEN 8 THEN ('0x' || qualifier_hex[7:8])::INTEGER % 64 END AS low_flags,

@@ -39,12 +39,12 @@ DIRECTION_MEAN = on_feed("""
 
 TOP_SERIES = on_feed("""
     SELECT metric, utc_day,
-           (row_number() OVER (PARTITION BY metric, utc_day ORDER BY peak DESC, series_key))::INTEGER
-               AS place,
+           (row_number() OVER ranking)::INTEGER AS place,
            series_key, peak, peak_ts
     FROM (SELECT metric, utc_day, series_key, max(value) AS peak,
                  make_timestamp(first(us ORDER BY value DESC, us)) AS peak_ts
           FROM fed_readings GROUP BY ALL)
+    WINDOW ranking AS (PARTITION BY metric, utc_day ORDER BY peak DESC, series_key)
     QUALIFY place <= 10""")
 
 DAILY_PERCENTILES = on_feed("""

@@ -51,7 +51,8 @@ PANELS_ALIGN = on_requests("""
         SELECT panel_id, request_id, us, count(*) AS n_points, avg(value) AS mean_value
         FROM selected JOIN requests USING (request_id) WHERE isfinite(value) GROUP BY ALL)
     SELECT panel_id, request_id, make_timestamp(us) AS ts, n_points, mean_value
-    FROM answers JOIN (SELECT panel_id, count(*) AS size FROM requests GROUP BY ALL) USING (panel_id)
+    FROM answers
+    JOIN (SELECT panel_id, count(*) AS size FROM requests GROUP BY ALL) USING (panel_id)
     QUALIFY count(*) OVER (PARTITION BY panel_id, us) = size""")
 
 SERIES_DEMAND = on_requests("""

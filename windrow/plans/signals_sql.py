@@ -49,7 +49,7 @@ SEASONAL_DECOMPOSE = on_feed(f"""
               FROM means a JOIN means b USING (series_key) WHERE abs(a.hour - b.hour) <= 12)
         GROUP BY ALL)
     SELECT series_key, make_timestamp(hour * {HOUR}) AS hour_start, mean_value, trend,
-           avg(mean_value - trend) OVER (PARTITION BY series_key, (hour % 24 + 24) % 24) AS seasonal,
+           avg(mean_value - trend) OVER (PARTITION BY series_key, hour(hour_start)) AS seasonal,
            mean_value - trend - seasonal AS residual
     FROM trends""")
 

@@ -56,7 +56,7 @@ STORE_USAGE = on_store(f"""
            count(*) FILTER (sound AND written_us - us > {HOUR}) AS n_late
     FROM counted LEFT JOIN uid_names ON kind = 'metrics' AND uid = metric_hex GROUP BY ALL""")
 
-HEAVY_TAGS = on_feed("""
+APPROX_HEAVY_TAGS = on_feed("""
     SELECT tag.key AS tag_key, tag.value AS tag_value, count(*) AS n_points
     FROM (SELECT unnest(map_entries(tags)) AS tag FROM fed_points) WHERE tag.value IS NOT NULL
     GROUP BY ALL HAVING 200 * n_points >= (SELECT count(*) FROM fed_points)""")

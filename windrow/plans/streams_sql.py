@@ -44,7 +44,8 @@ STREAM_SESSIONS = on_feed(f"""
         SELECT tags['unit.id'] AS unit, us, count(*) AS n
         FROM fed_points WHERE unit IS NOT NULL GROUP BY ALL),
     numbered AS (
-        SELECT *, count(*) FILTER (gap > 1.5 * {HOUR}) OVER (PARTITION BY unit ORDER BY us) AS number
+        SELECT *,
+               count(*) FILTER (gap > 1.5 * {HOUR}) OVER (PARTITION BY unit ORDER BY us) AS number
         FROM (SELECT *, us - lag(us) OVER (PARTITION BY unit ORDER BY us) AS gap FROM moments))
     SELECT unit, make_timestamp(min(us)) AS start_ts, make_timestamp(max(us)) AS end_ts,
            sum(n)::BIGINT AS n_points

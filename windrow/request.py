@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def read_tags(spark: SparkSession, tags: Tags) -> dict[str, str]:
     """The wanted tags as a mapping; raises ``InvalidRequestError`` for a broken spec."""
     if isinstance(tags, Mapping):
         return dict(tags)
-    wanted = _evaluate(spark, parse_tags(F.lit(tags).cast("string")))
+    wanted = _evaluate(spark, tags, _as_tags())
     if wanted is None:
         raise InvalidRequestError(f"tags must be {ANY} or 'key->value, ...'; got {tags!r}")
     return wanted
@@ -74,12 +75,23 @@ def read_bound(spark: SparkSession, bound: Bound, tz: str = "UTC") -> int | None
         return None
     if isinstance(bound, datetime):
         return epoch_micros(bound, tz)
-    epoch_us = _evaluate(spark, F.unix_micros(parse_date(F.lit(bound), tz)))
+    epoch_us = _evaluate(spark, bound, _as_micros(tz))
     if epoch_us is None:
         raise InvalidRequestError(f"a date must be {ANY} or {DATE_FORMAT} in {tz}; got {bound!r}")
     return epoch_us
 
 
-def _evaluate(spark: SparkSession, constant: Column):
-    """Fold a constant without a job, so one request is read by the same rules as a table."""
-    return spark.sql("VALUES (0)").select(constant).first()[0]
+def _evaluate(spark: SparkSession, spec: str | None, parsed: Column) -> dict | int | None:
+    """Read one spec by the same expression as a table of them. Spark needs no job for this."""
+    row = spark.sql("VALUES (CAST(:spec AS STRING)) AS request(spec)", {"spec": spec})
+    return row.select(parsed).first()[0]
+
+
+@cache
+def _as_tags() -> Column:
+    return parse_tags(F.col("spec"))
+
+
+@cache
+def _as_micros(tz: str) -> Column:
+    return F.unix_micros(parse_date(F.col("spec"), tz))

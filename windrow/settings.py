@@ -17,6 +17,9 @@ class Limit:
         return int(table.sparkSession.conf.get(self.key, str(self.default)))
 
 
+# Spark's own setting, against which a key's share of the rows is judged.
+SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
+
 # A lookup table is broadcast only if it measures at most this many bytes.
 BROADCAST_BYTES = Limit("spark.windrow.broadcastBytes", 64 << 20)
 

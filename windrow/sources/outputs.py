@@ -88,17 +88,20 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
-    max_commits: int = 8
+    max_commits: int = 16
 
     def next_batch(self) -> int:
         """The number of the first batch that the table does not hold."""
         return next_batch(live_commits(self.spark, self.folder))
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Merge ``rows`` in, unless this batch is in the table already."""
+    def upsert(self, rows: DataFrame, batch: int, reduced: bool = False) -> None:
+        """Merge ``rows`` in, unless this batch is in the table already.
+
+        ``reduced`` says that ``merge`` would not change them, which saves a shuffle.
+        """
         if batch < self.next_batch():
             return
-        self._write(self.merge(_conform(rows, self.schema)), batch, batch)
+        self._write(rows if reduced else self.merge(_conform(rows, self.schema)), batch, batch)
         live = live_commits(self.spark, self.folder)
         if len(live) > self.max_commits:
             sizes = [size_on_disk(self.spark, commit) for commit in live]

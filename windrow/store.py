@@ -1,22 +1,22 @@
 """The front door to a binary store: its cell table together with its dictionary."""
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.errors import UnknownMetricError, UnknownTagError, UnknownTagWarning, check_choice
-from windrow.functions import layout
 from windrow.functions.specs import ANY, ARROW
 from windrow.operators.aligning import align
 from windrow.operators.answers import answer_requests
 from windrow.operators.cells import (
+    cell_series,
     data_cells,
     has_pairs,
+    has_point_in,
     in_key_range,
     is_well_formed,
-    may_hold_points,
     narrow_scan,
 )
 from windrow.operators.decode import Decoding, unnamed_points
@@ -25,7 +25,7 @@ from windrow.operators.points import SERIES, epoch_values, last_written
 from windrow.operators.requests import RequestTable
 from windrow.operators.skew import lookup_join
 from windrow.request import Bound, Request, Tags, read_tags
-from windrow.sources.inputs import read_table, spread
+from windrow.sources.inputs import read_table
 from windrow.sources.schemas import CELLS, TIMED_CELLS, UID_CELLS
 from windrow.sources.scratch import checkpoint
 
@@ -47,7 +47,7 @@ class Store:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, unknown_tags: str = "warn") -> "Store":
         """Open ``cells.parquet`` and ``uid_cells.parquet`` in ``data_dir``."""
-        cells = spread(read_table(spark, data_dir, CELLS))
+        cells = read_table(spark, data_dir, CELLS)
         return cls(cells, read_table(spark, data_dir, UID_CELLS), unknown_tags)
 
     def query(
@@ -64,22 +64,20 @@ class Store:
 
         ``tags`` and ``series_key`` are null for a series with a tag that has no name.
         """
-        cells, in_range = self._candidates(Request(metric, tags, start, end, match, tz))
-        ids = cells.select(layout.series_id(F.col("row_key")).alias("series_id")).distinct()
+        [cells] = self._select([Request(metric, tags, start, end, match, tz)])
+        ids = cells.select(cell_series()).distinct()
         names = self.dictionary.name_series(ids).select("series_id", "tags", "series_key", "fault")
         names = checkpoint(names).where(~F.col("fault").eqNullSafe("bad_key"))
-        points = lookup_join(unnamed_points(cells).where(in_range), names, ["series_id"])
+        points = lookup_join(unnamed_points(cells), names, ["series_id"])
         return points.select(F.lit(metric).alias("metric"), "tags", "series_key", "ts", "value")
 
     def values(self, request: Request) -> DataFrame:
         """The same points as ``epoch_s, value`` alone, from one scan and without any join."""
-        cells, in_range = self._candidates(request)
-        return epoch_values(unnamed_points(cells.where(is_well_formed())).where(in_range))
+        return self._values([request])[0]
 
     def align(self, requests: Mapping[str, Request]) -> DataFrame:
         """``epoch_s`` and one column per request, for each combination of points in a second."""
-        answers = {name: self.values(request) for name, request in requests.items()}
-        return align(answers, on=["epoch_s"])
+        return align(dict(zip(requests, self._values(list(requests.values())))), on=["epoch_s"])
 
     def run(self, requests: DataFrame, tz: str = "UTC") -> DataFrame:
         """Answer a table of requests in one job. Requests that cannot run give no rows."""
@@ -94,7 +92,7 @@ class Store:
 
         ``metrics`` is a condition on the column ``metric``; other metrics are not read.
         """
-        cells = self.cells.where(layout.is_finite_value(F.col("value")))
+        cells = self.cells
         if metrics is not None:
             unbounded = F.lit(None).cast("long")
             ranges = self.dictionary.entries.where(F.col("kind") == METRICS).select(
@@ -104,7 +102,7 @@ class Store:
                 unbounded.alias("end_s"),
             )
             cells = narrow_scan(cells, ranges.where(metrics))
-        return Decoding(cells, self.dictionary, keep=metrics).points(*labels)
+        return Decoding(cells, self.dictionary, keep=metrics).points(*labels, finite=True)
 
     def readings(self, metrics: Column | None = None, **labels: Column) -> DataFrame:
         """One finite value per series and time, the one written last, with further labels."""
@@ -125,15 +123,25 @@ class Store:
         uids = self.dictionary.find([*wanted, *wanted.values()])
         return self.cells.where(has_pairs(self._known_pairs(wanted, uids), match))
 
-    def _candidates(self, request: Request) -> tuple[DataFrame, Column]:
-        """The cells whose keys fit the request, and the exact test for their point times."""
-        wanted, period = read_tags(self._spark, request.tags), request.time_range(self._spark)
-        uids = self.dictionary.find([request.metric, *wanted, *wanted.values()])
-        if (METRICS, request.metric) not in uids:
-            raise UnknownMetricError(f"no such metric: {request.metric!r}")
-        in_slice = may_hold_points(uids[METRICS, request.metric], *period.seconds)
-        tagged = has_pairs(self._known_pairs(wanted, uids), request.match)
-        return self.cells.where(in_slice & tagged), period.holds(F.col("ts"))
+    def _values(self, requests: Sequence[Request]) -> list[DataFrame]:
+        selections = self._select(requests)
+        return [epoch_values(unnamed_points(cells.where(is_well_formed()))) for cells in selections]
+
+    def _select(self, requests: Sequence[Request]) -> Iterator[DataFrame]:
+        """Per request, the cells with its metric, tags and times.
+
+        One dictionary scan serves all of them, and its UIDs become constants of the cell scans.
+        """
+        tag_sets = [read_tags(self._spark, request.tags) for request in requests]
+        tag_names = {name for tags in tag_sets for pair in tags.items() for name in pair}
+        uids = self.dictionary.find({request.metric for request in requests} | tag_names)
+        for request, wanted in zip(requests, tag_sets):
+            period = request.time_range(self._spark)
+            if (METRICS, request.metric) not in uids:
+                raise UnknownMetricError(f"no such metric: {request.metric!r}")
+            timely = has_point_in(uids[METRICS, request.metric], period)
+            tagged = has_pairs(self._known_pairs(wanted, uids), request.match)
+            yield self.cells.where(timely & tagged)
 
     def _known_pairs(
         self, wanted: Mapping[str, str], uids: Mapping[tuple[str, str], bytes]

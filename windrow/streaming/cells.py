@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions import layout
 from windrow.functions.clock import hour_start, micros, micros_between
+from windrow.operators.cells import has_finite_value
 from windrow.operators.decode import Decoding
 from windrow.operators.dictionary import Dictionary
 from windrow.operators.points import SERIES
@@ -40,16 +40,20 @@ class DecodedPoints(BatchSink):
 class StandingAnswers(BatchSink):
     """Keep the count, mean and latest finite value of what each saved request selects."""
 
-    _SCHEMA = "request_id long, n_points long, total double, latest struct<ts:timestamp,value:double>"
+    _SCHEMA = (
+        "request_id long, n_points long, total double, latest struct<ts:timestamp,value:double>"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, requests: RequestTable):
         super().__init__(folder)
         self._requests = requests.runnable.select("request_id", *CANONICAL)
-        self.answers = KeyedTable(spark, f"{folder}/answers", self._SCHEMA, ["request_id"], self._merge)
+        self.answers = KeyedTable(
+            spark, f"{folder}/answers", self._SCHEMA, ["request_id"], self._merge
+        )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         minutes = by_minute(
-            sliced_points(_finite_cells(rows)),
+            sliced_points(rows.where(has_finite_value())),
             F.count("*").alias("n_points"),
             F.sum("value").alias("total"),
             F.max(F.struct("ts", "value")).alias("latest"),
@@ -87,7 +91,9 @@ class HourlyRollup(BatchSink):
     )
     _LATE = "metric string, series_key string, ts timestamp, value double, written_at timestamp"
 
-    def __init__(self, spark: SparkSession, folder: str, dictionary: Dictionary, late_after: timedelta):
+    def __init__(
+        self, spark: SparkSession, folder: str, dictionary: Dictionary, late_after: timedelta
+    ):
         super().__init__(folder)
         self._dictionary = dictionary
         self._late_after = late_after
@@ -95,7 +101,7 @@ class HourlyRollup(BatchSink):
         self.late_points = AppendTable(spark, f"{folder}/late_points", self._LATE)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        points = Decoding(_finite_cells(rows), self._dictionary).points(*SERIES)
+        points = Decoding(rows, self._dictionary).points(*SERIES, finite=True)
         late = micros_between("ts", "written_at") > micros(self._late_after)
         self.late_points.append(points.where(late), batch)
         timely_value = F.when(~late, F.col("value"))
@@ -116,7 +122,3 @@ class HourlyRollup(BatchSink):
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
         )
-
-
-def _finite_cells(cells: DataFrame) -> DataFrame:
-    return cells.where(layout.is_finite_value(F.col("value")))

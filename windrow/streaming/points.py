@@ -1,7 +1,8 @@
 """Streaming jobs on the points that loggers deliver."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from windrow.functions.clock import micros, micros_between, slot, utc_day
 from windrow.functions.numbers import is_finite
 from windrow.functions.tags import tag
 from windrow.operators.points import SERIES, fed_points, is_placed
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import fits_broadcast, lookup_join
 from windrow.sources.outputs import AppendTable, KeyedTable
 from windrow.sources.schemas import POINTS
 from windrow.sources.scratch import checkpoint
@@ -61,10 +62,12 @@ class AlignedPairs(BatchSink):
     def apply(self, rows: DataFrame, batch: int) -> None:
         wanted = F.col("metric").isin(*self._metrics.values()) & is_finite("value")
         new = checkpoint(_dated(fed_points(rows).where(wanted)))
-        pairs = self._meet(new, new)
+        meet = partial(lookup_join, on=["series_key", "ts"], fits=fits_broadcast(new))
+        left, right = self._sides(new)
+        pairs = meet(left, right)
         if self.seen.next_batch():
-            old = _same_days(self.seen, new)
-            pairs = pairs.unionByName(self._meet(old, new)).unionByName(self._meet(old, new, -1))
+            old_left, old_right = self._sides(_same_days(self.seen, new))
+            pairs = pairs.unionByName(meet(old_left, right)).unionByName(meet(old_right, left))
         # Pairs come first, so that a batch run again never finds itself among the points seen.
         self.pairs.append(pairs, batch)
         self.seen.append(new, batch)
@@ -72,13 +75,10 @@ class AlignedPairs(BatchSink):
     def read(self) -> DataFrame:
         return self.pairs.read()
 
-    def _meet(self, points: DataFrame, new: DataFrame, direction: int = 1) -> DataFrame:
-        """Pair the first metric of ``points`` with the second of ``new``, or the other way."""
-        one, other = (
-            side.where(F.col("metric") == metric).select("series_key", "ts", F.col("value").alias(name))
-            for side, (name, metric) in zip((points, new), list(self._metrics.items())[::direction])
-        )
-        return lookup_join(one, other, ["series_key", "ts"])
+    def _sides(self, points: DataFrame) -> Iterator[DataFrame]:
+        for name, metric in self._metrics.items():
+            side = points.where(F.col("metric") == metric)
+            yield side.select("series_key", "ts", F.col("value").alias(name))
 
 
 class LatestValues(BatchSink):
@@ -128,7 +128,9 @@ class Sessions(BatchSink):
         # day, however many points it sends.
         points = fed_points(rows).withColumn("unit", tag(self._tag_key)).dropna(subset="unit")
         spans = points.groupBy("unit", slot("ts", self._max_gap)).agg(
-            F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_points")
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("n_points"),
         )
         self.sessions.upsert(spans, batch)
 
