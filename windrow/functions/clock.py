@@ -1,7 +1,7 @@
 """UTC time arithmetic on epoch microseconds, independent of the session's time zone."""
 
 from datetime import datetime, timedelta, timezone
-from zoneinfo import ZoneInfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +19,24 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def slot_width(duration: timedelta) -> int:
+    """The same for a duration that time is divided by, which must be positive."""
+    if duration <= timedelta(0):
+        raise ValueError(f"a step, window or gap must be positive; got {duration}")
+    return micros(duration)
+
+
+def zone(tz: str) -> ZoneInfo:
+    """The time zone of that name."""
+    try:
+        return ZoneInfo(tz)
+    except ZoneInfoNotFoundError:
+        raise ValueError(f"no such time zone: {tz!r}") from None
+
+
 def epoch_micros(moment: datetime, tz: str = "UTC") -> int:
     """``moment`` in epoch microseconds; without a zone of its own it is read in ``tz``."""
-    return micros((moment if moment.tzinfo else moment.replace(tzinfo=ZoneInfo(tz))) - _EPOCH)
+    return micros((moment if moment.tzinfo else moment.replace(tzinfo=zone(tz))) - _EPOCH)
 
 
 def instant(epoch_us: int) -> Column:

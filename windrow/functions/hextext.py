@@ -15,8 +15,8 @@ def bytes_as_hex(table: DataFrame) -> DataFrame:
 
 def to_escaped(raw: Column) -> Column:
     r"""Bytes as ``\x00\xab``; no bytes give a lone ``\x``."""
-    separated = F.regexp_replace(F.lower(F.hex(raw)), "..(?=.)", r"$0\\x")
-    return F.concat(F.lit(ESCAPE), separated)
+    escaped = F.regexp_replace(F.lower(F.hex(raw)), "..", r"\\x$0")
+    return F.when(F.length(raw) == 0, ESCAPE).otherwise(escaped)
 
 
 def from_escaped(text: Column) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from windrow.functions.clock import zone
 from windrow.functions.tags import no_tags
 
 # The request syntax: the wildcard, the sign between a key and its value, and the date format.
@@ -34,7 +35,8 @@ def parse_date(spec: Column, tz: str = "UTC") -> Column:
         F.substring(spec, DATE_FORMAT.index(field) + 1, len(field)).try_cast("int")
         for field in ("yyyy", "MM", "dd", "HH", "mm")
     ]
-    return F.when(spec.rlike(_DATE_SHAPE), F.try_make_timestamp_ltz(*fields, F.lit(0), F.lit(tz)))
+    moment = F.try_make_timestamp_ltz(*fields, F.lit(0), F.lit(zone(tz).key))
+    return F.when(spec.rlike(_DATE_SHAPE), moment)
 
 
 def date_state(spec: Column, parsed: Column) -> Column:

@@ -13,9 +13,10 @@ from windrow.operators.selection import (
     apply_hits,
     by_minute,
     find_hits,
+    index_named_series,
+    index_series,
     requested_cells,
     sliced_points,
-    slices_of,
 )
 from windrow.operators.skew import lookup_join
 from windrow.sources.scratch import checkpoint
@@ -28,9 +29,7 @@ def answer_requests(requests: RequestTable, cells: DataFrame) -> DataFrame:
     """
     asked = requests.runnable.select("request_id", *CANONICAL)
     cells = requested_cells(cells, asked)
-    slices = slices_of(cells)
-    names = requests.dictionary.name_series(slices.select("series_id").distinct())
-    hits = find_hits(asked, slices).join(names.select("series_id", "series_key"), "series_id")
+    hits = find_hits(asked, index_named_series(cells, requests.dictionary).drop("metric"))
     return apply_hits(sliced_points(cells), hits).select("request_id", "series_key", "ts", "value")
 
 
@@ -45,7 +44,7 @@ def summarise_requests(requests: RequestTable, cells: DataFrame) -> DataFrame:
     combined = _extent("n_points", "first_ts", "last_ts", "min_value", "max_value")
     tag_set = layout.pairs_hex(layout.tag_pairs(layout.series_tags(F.col("series_id"))))
     summaries = (
-        apply_hits(minutes, find_hits(requests.distinct, slices_of(cells)))
+        apply_hits(minutes, find_hits(requests.distinct, index_series(cells)))
         .groupBy("request_id", "series_id")
         .agg(*combined)
         .groupBy(F.col("request_id").alias("same_as"))
@@ -55,7 +54,8 @@ def summarise_requests(requests: RequestTable, cells: DataFrame) -> DataFrame:
     refused = requests.refused().select("request_id", F.col("reason").alias("status"))
     counts, limits = ["n_points", "n_series"], ["first_ts", "last_ts", "min_value", "max_value"]
     return (
-        answered.select("request_id", "status", "n_dropped", *counts, *limits)
+        answered.withColumn("n_dropped", F.size("dropped"))
+        .select("request_id", "status", "n_dropped", *counts, *limits)
         .fillna(0, counts)
         .unionByName(refused, allowMissingColumns=True)
     )
@@ -76,7 +76,7 @@ def align_panels(requests: RequestTable, cells: DataFrame) -> DataFrame:
     cells = requested_cells(cells, asked)
     points = sliced_points(cells.where(has_finite_value()))
     return (
-        apply_hits(points, find_hits(asked, slices_of(cells)))
+        apply_hits(points, find_hits(asked, index_series(cells)))
         .groupBy("panel_id", "panel_size", "request_id", "ts")
         .agg(F.count("*").alias("n_points"), F.avg("value").alias("mean_value"))
         .withColumn("present", F.count("*").over(Window.partitionBy("panel_id", "ts")))
@@ -87,23 +87,20 @@ def align_panels(requests: RequestTable, cells: DataFrame) -> DataFrame:
 
 def measure_demand(requests: RequestTable, cells: DataFrame) -> DataFrame:
     """For every named series: its points, the requests that read it and the points they read."""
+    index = index_named_series(cells, requests.dictionary).dropna(subset="series_key")
     minutes = checkpoint(by_minute(sliced_points(cells), F.count("*").alias("n")))
-    read = apply_hits(minutes, find_hits(requests.distinct, slices_of(cells)))
+    read = apply_hits(minutes, find_hits(requests.distinct, index.drop(*SERIES)))
     stored = minutes.select("series_id", F.col("n").alias("n_points"))
     covered = read.select(*SLICE, "ts", F.col("n").alias("n_points_read")).distinct()
     volumes = stored.unionByName(covered.drop("period", "ts"), allowMissingColumns=True)
     volumes = volumes.groupBy("series_id").agg(*_totals("n_points", "n_points_read"))
-    named = requests.dictionary.name_series(volumes).drop("tags")
-    series = checkpoint(named).where(F.isnull("fault"))
-    readers = (
-        read.select("series_id", "request_id", F.col("copies").alias("n_requests"))
-        .distinct()
-        .join(series.select("series_id", *SERIES), "series_id")
-        .select(*SERIES, "request_id", "n_requests")
-        .distinct()
-    )
+    readers = read.select("series_id", "request_id", "copies").distinct()
+    # A series has several ids if its pairs come in several orders; a request still counts once.
     return (
-        series.unionByName(readers, allowMissingColumns=True)
+        volumes.unionByName(readers, allowMissingColumns=True)
+        .join(index, "series_id")
+        .groupBy(*SERIES, "request_id")
+        .agg(F.max("copies").alias("n_requests"), *_totals("n_points", "n_points_read"))
         .groupBy(*SERIES)
         .agg(*_totals("n_points", "n_requests", "n_points_read"))
     )
@@ -122,4 +119,4 @@ def _extent(*inputs: Column | str) -> list[Column]:
 
 
 def _totals(*names: str) -> list[Column]:
-    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in names]

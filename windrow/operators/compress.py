@@ -86,7 +86,9 @@ def _reachable(xs: list[float], ys: list[float], start: int, allowance: float) -
         run, rise = xs[end] - xs[start], ys[end] - ys[start]
         if flattest <= rise / run <= steepest:
             yield end
-        flattest = max(flattest, (rise - allowance) / run)
-        steepest = min(steepest, (rise + allowance) / run)
+        if rise - allowance > flattest * run:
+            flattest = (rise - allowance) / run
+        if rise + allowance < steepest * run:
+            steepest = (rise + allowance) / run
         if flattest > steepest:
             return

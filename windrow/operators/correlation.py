@@ -16,6 +16,7 @@ from windrow.functions.numbers import FLAT, pearson
 from windrow.operators.components import connected_components
 from windrow.operators.points import hourly_arrays, hourly_means
 from windrow.operators.skew import lookup_join
+from windrow.settings import SHUFFLE_PARTITIONS
 from windrow.sources.scratch import checkpoint
 
 BAND_SERIES = 128
@@ -95,7 +96,10 @@ def _per_tile(
         lookup_join(series, bands, ["site"])
         .withColumn("band", F.pmod(F.xxhash64("series_key"), "bands"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .groupBy("site", F.least("band", "partner"), F.greatest("band", "partner"))
+        .withColumn("tile", F.sort_array(F.array("band", "partner")))
+        # A tile is far more work than its size suggests, so Spark must not merge these tasks.
+        .repartition(SHUFFLE_PARTITIONS.of(series), "site", "tile")
+        .groupBy("site", "tile")
         .applyInPandas(work, schema)
     )
 

@@ -13,7 +13,7 @@ from windrow.operators.cells import (
     has_finite_value,
     has_valid_widths,
 )
-from windrow.operators.dictionary import Dictionary
+from windrow.operators.dictionary import BAD_KEY, Dictionary
 from windrow.operators.skew import lookup_join
 from windrow.sources.schemas import CELLS
 from windrow.sources.scratch import checkpoint
@@ -83,9 +83,9 @@ class Decoding:
     def rejects(self) -> DataFrame:
         """The data cells that give no point, bytes intact, with the first ``reason`` to apply."""
         row_key, fault = F.col("row_key"), F.col("fault")
-        bad_key = row_key.isNull() | ~layout.has_whole_pairs(row_key) | (fault == "bad_key")
+        bad_key = row_key.isNull() | ~layout.has_whole_pairs(row_key) | (fault == BAD_KEY)
         reason = (
-            F.when(bad_key, "bad_key")
+            F.when(bad_key, BAD_KEY)
             .when(~layout.is_qualifier(F.col("qualifier")), "bad_qualifier")
             .when(~layout.is_value(F.col("value")), "bad_value")
             .otherwise(fault)

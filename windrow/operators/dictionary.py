@@ -16,6 +16,9 @@ from windrow.sources.schemas import UID_CELLS
 ENTRY_FAMILY = "id"
 METRICS, TAG_KEYS, TAG_VALUES = KINDS = ("metrics", "tagk", "tagv")
 
+# The fault of a key that is malformed, as against one that only lacks a name.
+BAD_KEY = "bad_key"
+
 
 class Dictionary:
     """A dictionary table. It grows with the data, so it is joined and never collected."""
@@ -66,7 +69,7 @@ class Dictionary:
         """
         uids = layout.split_bytes(F.col("series_id"), layout.UID_BYTES)
         # Ids compress so well that Spark, going by bytes, would give all this work to few tasks.
-        series = series.repartition(SHUFFLE_PARTITIONS.of(series), "series_id")
+        series = series.repartition(2 * SHUFFLE_PARTITIONS.of(series), "series_id")
         parts = series.select("*", F.posexplode(uids).alias("position", "uid"))
         parts = parts.withColumn("kind", uid_kind(F.col("position")))
         in_key_order = F.sort_array(F.collect_list(F.struct("position", "name")))["name"]
@@ -118,7 +121,7 @@ def _entries(uid_cells: DataFrame) -> DataFrame:
 
 def _naming_fault() -> Column:
     return (
-        F.when(~layout.has_distinct_keys(layout.series_tags(F.col("series_id"))), "bad_key")
+        F.when(~layout.has_distinct_keys(layout.series_tags(F.col("series_id"))), BAD_KEY)
         .when(F.isnull("metric"), "unknown_metric")
         .when(F.exists("keys", F.isnull), "unknown_tagk")
         .when(F.exists("values", F.isnull), "unknown_tagv")

@@ -1,11 +1,11 @@
 """Keep a decoded points table current, one day of newly written cells at a time."""
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import utc_day
+from windrow.functions.clock import epoch_micros, instant, utc_day
 from windrow.operators.cells import ADDRESS, data_cells
 from windrow.operators.decode import Decoding
 from windrow.operators.dictionary import Dictionary
@@ -47,7 +47,9 @@ class IncrementalLoad:
         if not days:
             return days
 
-        decoding = Decoding(cells.where(write_day.isin(days)), dictionary)
+        # The bound on the bare column is what lets the scan skip older files.
+        recent = F.col("written_at") >= instant(epoch_micros(datetime.combine(days[0], time.min)))
+        decoding = Decoding(cells.where(recent & write_day.isin(days)), dictionary)
         self.quarantine.upsert(decoding.rejects(), self.quarantine.next_batch())
         points = last_written(decoding.points(*SERIES, finite=True))
         if len(days) > 1:

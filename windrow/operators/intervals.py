@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import DAY, HOUR, SECOND, floor_to, micros, utc_day
+from windrow.functions.clock import DAY, HOUR, SECOND, floor_to, micros, slot_width, utc_day
 from windrow.operators.points import SERIES
 from windrow.operators.timeline import Timeline
 
@@ -30,7 +30,7 @@ def counter_increases(readings: DataFrame) -> DataFrame:
 
 def resample(readings: DataFrame, step: timedelta, max_gap: timedelta) -> DataFrame:
     """Put every series on a grid, interpolating linearly over gaps of at most ``max_gap``."""
-    width, end, grid = micros(step), F.col("end"), F.col("grid")
+    width, end, grid = slot_width(step), F.col("end"), F.col("grid")
     after = F.when(_length() <= micros(max_gap), F.col("start")).otherwise(end - 1)
     times = _multiples(floor_to(after, width) + width, end, width)
     return (

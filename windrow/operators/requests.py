@@ -38,37 +38,42 @@ class RequestTable:
         """The parsed requests with ``metric_uid``, null for a metric that does not exist."""
         return self.dictionary.with_uid(self._parsed, METRICS, "metric", "metric_uid")
 
-    @cached_property
+    @property
     def pairs(self) -> DataFrame:
         """One row per request and wanted tag, with both UIDs; it is ``kept`` if both exist."""
-        # An inner explode would parse each spec twice more, to test for an empty map first.
+        return self._tag_rows.where(F.isnotnull("tag_key")).drop("valid")
+
+    @cached_property
+    def _tag_rows(self) -> DataFrame:
+        """The same, with one row of nulls for a request that has no pairs."""
         pairs = self._parsed.select(
-            "request_id", F.explode_outer("wanted").alias("tag_key", "tag_value")
-        ).where(F.col("tag_key").isNotNull())
+            "request_id",
+            F.isnotnull("wanted").alias("valid"),
+            F.explode_outer("wanted").alias("tag_key", "tag_value"),
+        )
         pairs = self.dictionary.with_uid(pairs, TAG_KEYS, "tag_key", "tagk")
         pairs = self.dictionary.with_uid(pairs, TAG_VALUES, "tag_value", "tagv")
         return pairs.withColumn("kept", F.isnotnull("tagk") & F.isnotnull("tagv"))
 
     @cached_property
     def resolved(self) -> DataFrame:
-        """Every request with its ``status``, its canonical form and its ``n_dropped`` pairs."""
-        known = F.sort_array(F.collect_set(F.concat("tagk", "tagv"))).alias("pairs")
-        dropped = F.count_if(~F.col("kept")).cast("int").alias("n_dropped")
-        tags = self.pairs.groupBy("request_id").agg(known, dropped)
+        """Every request with its ``status``, its canonical form and its ``dropped`` pairs."""
+        reason = F.when(F.isnull("tagk"), "unknown_tagk").otherwise("unknown_tagv")
+        pair = F.struct("tag_key", "tag_value", reason.alias("reason"))
+        unknown = F.when(F.isnotnull("tag_key") & ~F.col("kept"), pair)
+        tags = self._tag_rows.groupBy("request_id").agg(
+            F.bool_and("valid").alias("valid"),
+            F.sort_array(F.collect_set(F.concat("tagk", "tagv"))).alias("pairs"),
+            F.collect_list(unknown).alias("dropped"),
+        )
         status = (
-            F.when(F.isnull("wanted"), "bad_tags")
+            F.when(~F.col("valid"), "bad_tags")
             .when(F.isnull("metric_uid"), "unknown_metric")
             .when(F.lit("invalid").isin(F.col("start_state"), F.col("end_state")), "bad_time")
             .otherwise("ok")
         )
-        resolved = self.metrics.join(tags, "request_id", "left").withColumns(
-            {
-                "status": status,
-                "pairs": F.coalesce("pairs", F.array().cast("array<binary>")),
-                "n_dropped": F.coalesce("n_dropped", F.lit(0)),
-            }
-        )
-        return checkpoint(resolved.select(*self._columns, "status", *CANONICAL, "n_dropped"))
+        resolved = self.metrics.join(tags, "request_id").withColumn("status", status)
+        return checkpoint(resolved.select(*self._columns, "status", *CANONICAL, "dropped"))
 
     @property
     def runnable(self) -> DataFrame:
@@ -96,6 +101,4 @@ class RequestTable:
 
     def dropped_pairs(self) -> DataFrame:
         """The wanted tags that the dictionary does not know, which widen their requests."""
-        reason = F.when(F.isnull("tagk"), "unknown_tagk").otherwise("unknown_tagv")
-        dropped = self.pairs.where(~F.col("kept"))
-        return dropped.select("request_id", "tag_key", "tag_value", reason.alias("reason"))
+        return self.resolved.select("request_id", F.inline("dropped"))

@@ -15,6 +15,7 @@ from windrow.functions import layout
 from windrow.functions.clock import MINUTE, floor_to
 from windrow.operators.cells import cell_series, data_cells, narrow_scan
 from windrow.operators.decode import unnamed_points, well_formed_series
+from windrow.operators.dictionary import BAD_KEY, Dictionary
 from windrow.operators.skew import lookup_join
 from windrow.sources.scratch import checkpoint
 
@@ -34,10 +35,15 @@ def requested_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return narrow_scan(data_cells(cells), ranges)
 
 
-def slices_of(cells: DataFrame) -> DataFrame:
-    """The distinct slices with well-formed keys, from a scan of the keys alone."""
-    keys = data_cells(cells).where(layout.has_whole_pairs(F.col("row_key")))
-    return well_formed_series(keys.select(cell_series(), _period()).distinct())
+def index_series(cells: DataFrame) -> DataFrame:
+    """Each well-formed ``series_id`` with the ``periods`` it has rows in, from the keys alone."""
+    return well_formed_series(_series_periods(cells))
+
+
+def index_named_series(cells: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """The same with ``metric`` and ``series_key``; the latter is null if any name is missing."""
+    named = dictionary.name_series(_series_periods(cells)).drop("tags")
+    return checkpoint(named).where(~F.col("fault").eqNullSafe(BAD_KEY)).drop("fault")
 
 
 def sliced_points(cells: DataFrame) -> DataFrame:
@@ -55,37 +61,32 @@ def by_minute(points: DataFrame, *aggregates: Column) -> DataFrame:
     return points.groupBy(minute, *SLICE).agg(*aggregates).withColumnRenamed("minute", "ts")
 
 
-def find_hits(requests: DataFrame, slices: DataFrame) -> DataFrame:
+def find_hits(requests: DataFrame, index: DataFrame) -> DataFrame:
     """One row per runnable request and slice that it may select from.
 
-    The requests' columns are kept, except for ``metric_uid`` and ``pairs``.
+    Further columns of the requests and of the index are carried along.
     """
     series_id = F.col("series_id")
     held = layout.tag_pairs(layout.series_tags(series_id))
     no_pair = F.array(F.lit(b""))
-    postings = slices.select("series_id").distinct()
-    postings = postings.select("series_id", _terms(series_id, F.concat(no_pair, held)))
+    postings = index.select("*", _terms(series_id, F.concat(no_pair, held)))
     frequencies = postings.groupBy("term").agg(F.count("*").alias("n_series"))
 
     asked = F.when(F.size("pairs") > 0, F.col("pairs")).otherwise(no_pair)
-    rarest = F.min(F.struct(F.coalesce("n_series", F.lit(0)), "term"))["term"].alias("term")
-    anchors = (
-        requests.select("request_id", _terms(F.col("metric_uid"), asked))
+    rarest = F.min(F.struct(F.zeroifnull("n_series"), "term"))["term"].alias("term")
+    anchored = (
+        requests.select("*", _terms(F.col("metric_uid"), asked))
         .join(frequencies, "term", "left")
-        .groupBy("request_id")
+        .groupBy(*requests.columns)
         .agg(rarest)
     )
-    matches = requests.join(anchors, "request_id").join(postings, "term")
-    matches = matches.where(F.size(F.array_except("pairs", held)) == 0)
-
-    first_s = layout.unsigned(F.col("period"), _PERIOD_BYTES) * _PERIOD_S
     earliest, too_late = F.col("first_s"), F.col("first_s") + _PERIOD_S + layout.MAX_OFFSET_S
-    reachable = _or_open(F.col("start_s") < too_late) & _or_open(earliest < F.col("end_s"))
     return (
-        matches.drop("term", "metric_uid", "pairs")
-        .join(slices.withColumn("first_s", first_s), "series_id")
-        .where(reachable)
-        .drop("first_s")
+        postings.join(anchored, "term")
+        .where(F.size(F.array_except("pairs", held)) == 0)
+        .select("*", F.inline("periods"))
+        .where(_or_open(F.col("start_s") < too_late) & _or_open(earliest < F.col("end_s")))
+        .drop("term", "metric_uid", "pairs", "periods", "first_s")
     )
 
 
@@ -98,6 +99,14 @@ def apply_hits(points: DataFrame, hits: DataFrame) -> DataFrame:
     return joined.where(started & not_ended).drop("start_s", "end_s")
 
 
+def _series_periods(cells: DataFrame) -> DataFrame:
+    """A period has two bytes, so no list here can be longer than 65,536."""
+    keys = data_cells(cells).where(layout.has_whole_pairs(F.col("row_key")))
+    first_s = layout.unsigned(F.col("period"), _PERIOD_BYTES) * _PERIOD_S
+    periods = F.collect_list(F.struct("period", first_s.alias("first_s"))).alias("periods")
+    return keys.select(cell_series(), _period()).distinct().groupBy("series_id").agg(periods)
+
+
 def _period() -> Column:
     return F.substring("row_key", layout.UID_BYTES + 1, _PERIOD_BYTES).alias("period")
 

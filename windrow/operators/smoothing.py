@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import micros
+from windrow.functions.clock import slot_width
 from windrow.functions.numbers import add_all
 from windrow.operators.points import SERIES
 from windrow.operators.timeline import Timeline
@@ -24,7 +24,7 @@ def trailing_stats(readings: DataFrame, window: timedelta) -> DataFrame:
     reading's own block, the ``tail`` of the block one window earlier, and, for a hot series
     with its short blocks, the whole blocks in the ``middle``.
     """
-    width = micros(window)
+    width = slot_width(window)
     line = Timeline.of(readings, SERIES, span=width)
     value, delay = F.col("value"), F.col("delay")
     # A reading enters the window at its own time and leaves it one width later.
@@ -62,7 +62,7 @@ def smooth(readings: DataFrame, half_life: timedelta) -> DataFrame:
     closed form: ``s`` trails the value by the sum of all steps so far, each decayed from the
     moment it began. Scaled to a common moment, the end of the span, that is a running sum.
     """
-    half = micros(half_life)
+    half = slot_width(half_life)
     span = _HALF_LIVES_PER_SPAN * half
 
     def decay_to_span_end(ts: str) -> Column:

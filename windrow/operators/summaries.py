@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import hour_start, micros, slot, utc_day
+from windrow.functions.clock import hour_start, slot, slot_width, utc_day
 from windrow.functions.numbers import FLAT, is_finite
 from windrow.functions.tags import spell_pair, tag
 from windrow.operators.points import SERIES, fed_readings
@@ -89,7 +89,7 @@ def thin_for_plot(readings: DataFrame, bucket: timedelta) -> DataFrame:
         "min": F.min_by(reading, F.struct("value", "ts")),
         "max": F.min_by(reading, F.struct(-F.col("value"), "ts")),
     }
-    buckets = readings.groupBy(slot("ts", micros(bucket)), *SERIES).agg(
+    buckets = readings.groupBy(slot("ts", slot_width(bucket)), *SERIES).agg(
         *(chosen.alias(role) for role, chosen in roles.items())
     )
     kept = buckets.select("*", F.inline(F.array_distinct(F.array(*roles))))

@@ -31,7 +31,7 @@ class Timeline:
     keys: tuple[str, ...]
     has_hot: bool
     has_spans: bool
-    order: tuple[str, ...]
+    ties: tuple[str, ...]
 
     @classmethod
     def of(
@@ -53,7 +53,7 @@ class Timeline:
         ).withColumn(
             "block", start + F.when(F.col("hot"), floor_to(time - start, MINUTE)).otherwise(0)
         )
-        return cls(blocked, tuple(keys), bool(hot), bool(span), ("ts", *ties))
+        return cls(blocked, tuple(keys), bool(hot), bool(span), tuple(ties))
 
     @property
     def block_keys(self) -> list[str]:
@@ -67,7 +67,7 @@ class Timeline:
 
     @property
     def _in_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.block_keys).orderBy(*self.order)
+        return Window.partitionBy(*self.block_keys).orderBy("ts", *self.ties)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows, in the same blocks."""
@@ -85,7 +85,7 @@ class Timeline:
         )
         if not (self.has_hot or self.has_spans):
             return replace(self, rows=rows)
-        place = F.struct(*self.order)
+        place = F.struct("ts", *self.ties) if self.ties else F.col("ts")
         closing = {
             name: F.max_by(mark, F.when(mark.isNotNull(), place)) for name, mark in marks.items()
         }

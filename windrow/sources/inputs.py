@@ -1,8 +1,8 @@
 """Open input tables, in batch or as streams, failing early on a wrong path or schema."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from py4j.protocol import Py4JJavaError
 
 from windrow.errors import SourceError
 from windrow.sources.schemas import TableSchema
@@ -47,4 +47,6 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, *(name for name in ("row_key", "ts") if name in scan.columns))
+    # Hashing a few columns spares the sort that dealing rows out in turn would need.
+    varied = (name for name in ("row_key", "qualifier", "ts", "value") if name in scan.columns)
+    return scan.repartition(cores, *varied)

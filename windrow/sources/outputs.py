@@ -4,9 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.errors import SourceError
+from windrow.operators.skew import fits_broadcast
 from windrow.sources.commits import Commit, live_commits, next_batch, size_on_disk, write_commit
 
 ROWS_PER_FILE = 5_000_000
@@ -79,7 +81,7 @@ class KeyedTable:
 
     ``merge`` reduces rows that share ``keys`` and must not depend on how they are grouped or
     ordered. An upsert writes only its own rows, so its cost follows the batch and not the
-    table. Reading merges the keys that later batches touched and passes the others through.
+    table. Reading merges the batches; if they touch few keys, only those are shuffled.
     Beyond ``max_commits`` subfolders, the small recent ones are folded into one.
     """
 
@@ -125,7 +127,9 @@ class KeyedTable:
         if len(commits) <= 1:
             return base
         changes, keys = self._scan(commits[1:]), list(self.keys)
-        touched = changes.select(*keys)
+        if not fits_broadcast(changes.select(*keys)):
+            return _conform(self.merge(self._scan(commits)), self.schema)
+        touched = F.broadcast(changes.select(*keys))
         merged = self.merge(base.join(touched, keys, "left_semi").unionByName(changes))
         return _conform(base.join(touched, keys, "left_anti").unionByName(merged), self.schema)
 

@@ -1,5 +1,6 @@
 """The front door to a binary store: its cell table together with its dictionary."""
 
+import os
 import warnings
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -20,7 +21,7 @@ from windrow.operators.cells import (
     narrow_scan,
 )
 from windrow.operators.decode import Decoding, unnamed_points
-from windrow.operators.dictionary import METRICS, TAG_KEYS, TAG_VALUES, Dictionary
+from windrow.operators.dictionary import BAD_KEY, METRICS, TAG_KEYS, TAG_VALUES, Dictionary
 from windrow.operators.points import SERIES, epoch_values, last_written
 from windrow.operators.requests import RequestTable
 from windrow.operators.skew import lookup_join
@@ -67,7 +68,7 @@ class Store:
         [cells] = self._select([Request(metric, tags, start, end, match, tz)])
         ids = cells.select(cell_series()).distinct()
         names = self.dictionary.name_series(ids).select("series_id", "tags", "series_key", "fault")
-        names = checkpoint(names).where(~F.col("fault").eqNullSafe("bad_key"))
+        names = checkpoint(names).where(~F.col("fault").eqNullSafe(BAD_KEY))
         points = lookup_join(unnamed_points(cells), names, ["series_id"])
         return points.select(F.lit(metric).alias("metric"), "tags", "series_key", "ts", "value")
 
@@ -152,8 +153,10 @@ class Store:
                 known.append(uids[TAG_KEYS, key] + uids[TAG_VALUES, value])
             else:
                 unknown.append(f"{key}{ARROW}{value}")
-        if unknown and self._unknown_tags == "fail":
-            raise UnknownTagError(f"unknown tags: {', '.join(unknown)}")
         if unknown:
-            warnings.warn(f"ignoring unknown tags: {', '.join(unknown)}", UnknownTagWarning, 4)
+            message = f"unknown tags: {', '.join(unknown)}"
+            if self._unknown_tags == "fail":
+                raise UnknownTagError(message)
+            package = (os.path.dirname(__file__),)
+            warnings.warn(f"ignoring {message}", UnknownTagWarning, skip_file_prefixes=package)
         return known

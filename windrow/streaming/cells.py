@@ -11,7 +11,13 @@ from windrow.operators.decode import Decoding
 from windrow.operators.dictionary import Dictionary
 from windrow.operators.points import SERIES
 from windrow.operators.requests import CANONICAL, RequestTable
-from windrow.operators.selection import apply_hits, by_minute, find_hits, sliced_points, slices_of
+from windrow.operators.selection import (
+    apply_hits,
+    by_minute,
+    find_hits,
+    index_series,
+    sliced_points,
+)
 from windrow.sources.outputs import AppendTable, KeyedTable
 from windrow.sources.schemas import POINTS, TIMED_CELLS
 from windrow.streaming.sink import BatchSink
@@ -58,7 +64,8 @@ class StandingAnswers(BatchSink):
             F.sum("value").alias("total"),
             F.max(F.struct("ts", "value")).alias("latest"),
         )
-        self.answers.upsert(apply_hits(minutes, find_hits(self._requests, slices_of(rows))), batch)
+        hits = find_hits(self._requests, index_series(rows))
+        self.answers.upsert(apply_hits(minutes, hits), batch)
 
     def read(self) -> DataFrame:
         return self.answers.read().select(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import micros, micros_between, slot, utc_day
+from windrow.functions.clock import micros_between, slot, slot_width, utc_day
 from windrow.functions.numbers import is_finite
 from windrow.functions.tags import tag
 from windrow.operators.points import SERIES, fed_points, is_placed
@@ -120,7 +120,7 @@ class Sessions(BatchSink):
     def __init__(self, spark: SparkSession, folder: str, tag_key: str, max_gap: timedelta):
         super().__init__(folder)
         self._tag_key = tag_key
-        self._max_gap = micros(max_gap)
+        self._max_gap = slot_width(max_gap)
         self.sessions = KeyedTable(spark, f"{folder}/sessions", self._SCHEMA, ["unit"], self._merge)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
