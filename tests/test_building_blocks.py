@@ -25,11 +25,16 @@ from windrow.plans import fleet, similarity_sql
 START = utc("2025-03-05")
 
 
+def on_one_site(spark, rows):
+    return frame(spark, "readings", rows).withColumn("site", F.lit("s"))
+
+
 @pytest.fixture
 def skewed(spark):
     """9,000 rows, seven seconds apart, of which key 0 holds a third."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 400 + 1)
-    return spark.range(9000).select("id", key.alias("key"), F.timestamp_seconds(F.col("id") * 7))
+    ts = F.timestamp_seconds(F.col("id") * 7)
+    return spark.range(0, 9000, numPartitions=16).withColumns({"key": key, "ts": ts})
 
 
 def test_only_keys_with_a_large_share_are_hot(skewed, configure):
@@ -53,17 +58,18 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert_same_rows(lookup_join(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large, configure):
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different", "copies"])
+def test_a_salted_join_spreads_the_hot_key(spark, skewed, as_if_large, configure, columns):
     configure("spark.sql.adaptive.enabled", "false")
-    joined = lookup_join(skewed, spark.range(401).toDF("key"), ["key"])
+    joined = lookup_join(skewed.select(columns), spark.range(401).toDF("key"), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 2400
 
 
 @pytest.mark.parametrize("span", [None, HOUR, 90_500_000])
 def test_a_timeline_equals_a_window_over_the_whole_key(skewed, as_if_large, span):
-    rows, rare = skewed.toDF("id", "key", "ts"), F.when(F.col("id") % 97 == 5, F.col("id"))
-    line = Timeline.of(rows, ["key"], span)
+    rare = F.when(F.col("id") % 97 == 5, F.col("id"))
+    line = Timeline.of(skewed, ["key"], span)
     assert line.rows.groupBy(*line.block_keys).count().agg(F.max("count")).first()[0] < 30
     whole, in_span = (Window.partitionBy(*by).orderBy("ts") for by in (["key"], ["key", "span"]))
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
@@ -116,16 +122,26 @@ def test_a_series_that_is_flat_only_in_the_shared_hours_has_no_correlation(spark
     hours = [START + timedelta(hours=hour) for hour in range(60)]
     rows = [("m", "a", ts, 1234.567 if at < 30 else 1e5 * at) for at, ts in enumerate(hours)]
     rows += [("m", "b", ts, float(at)) for at, ts in enumerate(hours[:30])]
-    pairs = correlate_sites(frame(spark, "readings", rows).withColumn("site", F.lit("s")), 24)
+    pairs = correlate_sites(on_one_site(spark, rows), 24)
     assert pairs.collect() == [("a", "b", "s", 30, None)]
 
 
+def test_correlation_covers_a_history_of_more_than_a_year(spark):
+    x, noise = np.random.default_rng(8).normal(size=(2, 10_000))
+    hours = [START + timedelta(hours=hour) for hour in range(len(x))]
+    rows = [("m", "a", *reading) for reading in zip(hours, x)]
+    rows += [("m", "b", *reading) for reading in zip(hours, x + noise)][::3]
+    pair = correlate_sites(on_one_site(spark, rows), 24).first()
+    assert pair["n_hours"] == 3334
+    assert pair["r"] == pytest.approx(np.corrcoef(x[::3], (x + noise)[::3])[0, 1])
+
+
 def test_a_steep_stretch_leaves_no_residue_in_later_totals(spark):
     tick, minute = timedelta(microseconds=1), timedelta(minutes=1)
     rows = [("m", "calm", START + at * minute, 0.1) for at in (0, 59)]
     rows += [("m", "probe", START + 50 * minute, 0.0)]
     rows += [("m", "spike", START + 31 * minute + at * tick, 1e6 / 3 * at) for at in (0, 3)]
-    readings = frame(spark, "readings", rows).withColumn("site", F.lit("s"))
+    readings = on_one_site(spark, rows)
     totals = to_pandas(sum_series(readings, ["site"], timedelta(hours=2))).sort_values("ts")
     assert list(totals["total"]) == pytest.approx([0.1, 0.1, 1e6 + 0.1, 0.1, 0.1], rel=1e-13)
 

@@ -97,6 +97,12 @@ def test_impossible_dates_never_roll_over(spark, spec):
         read_bound(spark, spec)
 
 
+@pytest.mark.parametrize("bound", ["0101202500:00", datetime(2025, 1, 1)])
+def test_an_unknown_zone_is_an_error_and_not_a_bad_date(spark, bound):
+    with pytest.raises(ValueError, match="no such time zone"):
+        read_bound(spark, bound, "Mars/Base")
+
+
 def test_series_keys_sort_by_key_and_escape_separators(spark):
     keys = {
         "a=1,a.b=2,b=3": [("b", "3"), ("a.b", "2"), ("gone", None), ("a", "1")],

@@ -147,6 +147,12 @@ def test_one_query_a_request_table_and_decoded_points_agree(spark, awkward_dir):
     assert_same_rows(decoded.select(*columns), queried.dropna(subset="series_key"))
 
 
+def test_a_store_opens_from_another_file_format(spark, machines, tmp_path):
+    for name, rows in (("cells", machines.cells), ("uid_cells", machines.uid_cells)):
+        frame(spark, name, rows).write.orc(f"{tmp_path}/{name}.orc")
+    assert values(Store.open(spark, str(tmp_path), file_format="orc"), "cpu", "a->1") == [1, 2, 3]
+
+
 def test_tables_are_checked(spark, machines, tmp_path):
     cells = frame(spark, "cells", machines.cells)
     with pytest.raises(SchemaError, match="cells: qualifier must be binary but is missing"):

@@ -28,7 +28,8 @@ MAX_OFFSET_S = math.ceil(MAX_OFFSET_MS / 1000)
 
 def unsigned(raw: Column, width: int) -> Column:
     """The number in ``raw`` if it has exactly ``width`` bytes, which must be fewer than eight."""
-    return F.when(F.length(raw) == width, F.conv(F.hex(raw), 16, 10).cast("long"))
+    # With the test innermost, Spark converts once however many expressions use the number.
+    return F.conv(F.hex(F.when(F.length(raw) == width, raw)), 16, 10).cast("long")
 
 
 def split_bytes(raw: Column, width: int, step: int | None = None) -> Column:

@@ -14,6 +14,7 @@ ARROW = "->"
 DATE_FORMAT = "ddMMyyyyHH:mm"
 
 _DATE_SHAPE = r"\A[0-9]{4}(?!0000)[0-9]{6}:[0-9]{2}\z"
+_LAST_COMMAS = r"(?<!,),++\z"
 _BLANKS = "".join(map(chr, range(0x21)))
 
 
@@ -24,7 +25,7 @@ def parse_tags(spec: Column) -> Column:
     last value. Every other piece must be one arrow between a key and a value.
     """
     text = _trim(spec)
-    pieces = F.split(F.rtrim(text, F.lit(",")), ",")
+    pieces = F.split(F.regexp_replace(text, _LAST_COMMAS, ""), ",")
     sides = F.transform(pieces, lambda piece: F.transform(F.split(piece, ARROW), _trim))
     return F.when(text == ANY, no_tags()).otherwise(_once(sides, _to_map))
 

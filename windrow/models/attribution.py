@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from windrow.functions.clock import HOUR, slot_start, utc_day
 from windrow.functions.tags import present_tags, series_key
 from windrow.operators.points import fed_readings, hourly_means
+from windrow.operators.ranking import first_places
 from windrow.operators.shapes import HOURS
 from windrow.sources.scratch import checkpoint
 
@@ -64,9 +65,7 @@ def explain_drop(
         excess.alias("excess_drop"),
         (excess / F.sqrt(expected * (1 - weight))).alias("score"),
     )
-    order = [F.desc("score"), "tags_key"]
-    top = scored.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    return first_places(scored, [-F.col("score"), "tags_key"], count)
 
 
 def _totals() -> list[Column]:

@@ -20,6 +20,7 @@ from windrow.settings import SHUFFLE_PARTITIONS
 from windrow.sources.scratch import checkpoint
 
 BAND_SERIES = 128
+_HOURS_PER_STEP = 4096
 
 # A variance this small beside the mean square has lost too many digits and is computed again.
 _CANCELLED = 1e-6
@@ -107,27 +108,22 @@ def _per_tile(
 def _correlate_tile(tile: pd.DataFrame, min_hours: int) -> pd.DataFrame:
     """The pairs across a tile's two bands, or within its only band."""
     tile = tile.sort_values("series_key")
-    means = _hour_matrix(tile)
-    present = np.isfinite(means).astype(float)
-    centred = np.nan_to_num(means - np.nanmean(means, axis=1, keepdims=True))
-    shared = present @ present.T
+    keys, hours, means = (tile[name].to_numpy() for name in ("series_key", "hours", "means"))
+    shared, *sums = _shared_sums(hours, means)
     belongs = tile["partner"].to_numpy()[:, None] == tile["band"].to_numpy()
     a, b = np.nonzero(np.triu(belongs & (shared >= min_hours), 1))
 
-    per_hour = 1 / np.maximum(shared, 1)
-    mean, square = centred @ present.T * per_hour, centred**2 @ present.T * per_hour
-    variance = square - mean**2
-    covariance = centred @ centred.T * per_hour - mean * mean.T
+    mean, square, product = sums / np.maximum(shared, 1)
+    variance, covariance = square - mean**2, product - mean * mean.T
     moments = np.stack([variance[a, b], variance[b, a], covariance[a, b]], axis=1)
     cancelled = variance < _CANCELLED * square
     for at in np.flatnonzero(cancelled[a, b] | cancelled[b, a]):
-        pair = means[[a[at], b[at]]]
-        exact = np.cov(pair[:, np.isfinite(pair).all(axis=0)], bias=True)
+        _, in_a, in_b = np.intersect1d(hours[a[at]], hours[b[at]], return_indices=True)
+        exact = np.cov(means[a[at]][in_a], means[b[at]][in_b], bias=True)
         moments[at] = exact[0, 0], exact[1, 1], exact[0, 1]
 
     spreads = np.sqrt(moments[:, :2])
     scale = np.where((spreads >= FLAT).all(axis=1), spreads.prod(axis=1), np.nan)
-    keys = tile["series_key"].to_numpy()
     return pd.DataFrame(
         {
             "series_a": keys[a],
@@ -138,13 +134,20 @@ def _correlate_tile(tile: pd.DataFrame, min_hours: int) -> pd.DataFrame:
     )
 
 
-def _hour_matrix(tile: pd.DataFrame) -> np.ndarray:
-    """One row per series and one column per hour that any of them has; NaN where it has none."""
-    hours, columns = np.unique(np.concatenate(tile["hours"].tolist()), return_inverse=True)
-    rows = np.repeat(np.arange(len(tile)), tile["hours"].map(len))
-    matrix = np.full((len(tile), len(hours)), np.nan)
-    matrix[rows, columns] = np.concatenate(tile["means"].tolist())
-    return matrix
+def _shared_sums(hours: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """For each two centred series x and y: the sums of 1, x, x² and xy over their shared hours."""
+    rows = np.repeat(np.arange(len(hours)), [len(own) for own in hours])
+    values = np.concatenate([own - own.mean() for own in means])
+    _, hour_numbers = np.unique(np.concatenate(hours), return_inverse=True)
+    steps, columns = np.divmod(hour_numbers, _HOURS_PER_STEP)
+    sums = np.zeros((4, len(hours), len(hours)))
+    for step in range(steps.max() + 1):
+        now = steps == step
+        present, x = np.zeros((2, len(hours), columns[now].max() + 1))
+        present[rows[now], columns[now]] = 1
+        x[rows[now], columns[now]] = values[now]
+        sums += present @ present.T, x @ present.T, x**2 @ present.T, x @ x.T
+    return sums
 
 
 def _spanning_forest(links: pd.DataFrame) -> pd.DataFrame:

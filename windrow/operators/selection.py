@@ -82,7 +82,7 @@ def find_hits(requests: DataFrame, index: DataFrame) -> DataFrame:
     )
     earliest, too_late = F.col("first_s"), F.col("first_s") + _PERIOD_S + layout.MAX_OFFSET_S
     return (
-        postings.join(anchored, "term")
+        lookup_join(postings, checkpoint(anchored), ["term"])
         .where(F.size(F.array_except("pairs", held)) == 0)
         .select("*", F.inline("periods"))
         .where(_or_open(F.col("start_s") < too_late) & _or_open(earliest < F.col("end_s")))

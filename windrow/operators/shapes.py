@@ -5,12 +5,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import HOUR, slot_start, utc_day
 from windrow.functions.numbers import FLAT, is_finite
 from windrow.operators.points import hourly_means
+from windrow.operators.ranking import first_places
 
 HOURS = 24
 SHAPE = ("series_key", "utc_day")
@@ -47,8 +48,7 @@ def search_shapes(
 
     order = [F.round("distance", _RANK_DECIMALS), *SHAPE]
     measured = shapes.select(*SHAPE, distance("shape").alias("distance"))
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    return measured.orderBy(*order).limit(count).select(*SHAPE, place, "distance")
+    return first_places(measured, order, count).select(*SHAPE, "place", "distance")
 
 
 def _warped_distances(shapes: np.ndarray, pattern: Sequence[float], max_shift: int) -> np.ndarray:

@@ -74,8 +74,10 @@ def lookup_join(
     hot = hot_keys(rows, on)
     if not hot:
         return rows.join(table.hint("merge"), list(on), how)
+    # The partition number parts even exact copies, and is the same when a task is run again.
     content = [rows[at] for at, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
-    salt = F.when(hot.match(on), F.pmod(F.hash(*content), F.lit(hot.ways))).otherwise(0)
+    scatter = F.hash(F.spark_partition_id(), *content)
+    salt = F.when(hot.match(on), F.pmod(scatter, F.lit(hot.ways))).otherwise(0)
     table_keys = [F.col(key).cast(rows.schema[key].dataType) for key in on]
     last_salt = F.when(hot.match(table_keys), hot.ways - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")

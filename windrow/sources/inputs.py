@@ -8,10 +8,11 @@ from windrow.errors import SourceError
 from windrow.sources.schemas import TableSchema
 
 
-def read_path(
-    spark: SparkSession, path: str, schema: TableSchema, file_format: str = "parquet"
+def read_table(
+    spark: SparkSession, data_dir: str, schema: TableSchema, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a file or folder in any self-describing Spark format and check its columns."""
+    """Read the file or folder ``<data_dir>/<table name>.<format>`` and check its columns."""
+    path = f"{data_dir}/{schema.name}.{file_format}"
     try:
         table = spark.read.format(file_format).load(path)
     except (PySparkException, Py4JJavaError) as error:
@@ -19,15 +20,10 @@ def read_path(
     return schema.check(table)
 
 
-def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """Read ``<data_dir>/<table name>.parquet``, which may be a file or a folder."""
-    return read_path(spark, f"{data_dir}/{schema.name}.parquet", schema)
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, schema: TableSchema, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Follow the files of the same table as a stream with the declared schema."""
+    """Follow a Parquet table, which must have its first file, as a stream of declared schema."""
     read_table(spark, data_dir, schema)
     # The file source refuses the plain path of a single file, but takes a glob that matches it.
     return (

@@ -48,36 +48,51 @@ def read_published(
 
 
 @dataclass(frozen=True)
-class AppendTable:
-    """A Parquet table that grows by numbered batches and takes each of them exactly once."""
+class BatchTable:
+    """A Parquet table with a declared schema that is written in numbered batches."""
 
     spark: SparkSession
     folder: str
     schema: str
-    partition_by: Sequence[str] = ()
 
     def next_batch(self) -> int:
         """The number of the first batch that the table does not hold."""
-        return next_batch(live_commits(self.spark, self.folder))
+        return next_batch(self._live())
+
+    def _live(self) -> list[Commit]:
+        return live_commits(self.spark, self.folder)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        declared = StructType.fromDDL(self.schema)
+        return rows.select(*declared.names).to(declared)
+
+    def _scan(self, commits: list[Commit], **options: str) -> DataFrame:
+        if not commits:
+            return self.spark.range(0).select().limit(0).to(StructType.fromDDL(self.schema))
+        paths = [commit.path for commit in commits]
+        return self._conform(self.spark.read.load(paths, "parquet", self.schema, **options))
+
+
+@dataclass(frozen=True)
+class AppendTable(BatchTable):
+    """A table that grows by batches and takes each of them exactly once."""
+
+    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless this batch is in the table already."""
         if batch >= self.next_batch():
-            writer = _writer(_conform(rows, self.schema), self.partition_by)
+            writer = _writer(self._conform(rows), self.partition_by)
             write_commit(writer, self.folder, "batch=", batch, batch)
 
     def read(self) -> DataFrame:
         """All rows appended so far. Filters on ``partition_by`` skip whole folders."""
-        paths = [commit.path for commit in live_commits(self.spark, self.folder)]
-        reader = self.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.folder)
-        return _conform(reader.parquet(*paths), self.schema)
+        return self._scan(self._live(), basePath=self.folder)
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet table that takes numbered batches of upserts, each exactly once.
+class KeyedTable(BatchTable):
+    """A table that takes batches of upserts, each exactly once.
 
     ``merge`` reduces rows that share ``keys`` and must not depend on how they are grouped or
     ordered. An upsert writes only its own rows, so its cost follows the batch and not the
@@ -85,17 +100,10 @@ class KeyedTable:
     Beyond ``max_commits`` subfolders, the small recent ones are folded into one.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
     max_commits: int = 16
 
-    def next_batch(self) -> int:
-        """The number of the first batch that the table does not hold."""
-        return next_batch(live_commits(self.spark, self.folder))
-
     def upsert(self, rows: DataFrame, batch: int, reduced: bool = False) -> None:
         """Merge ``rows`` in, unless this batch is in the table already.
 
@@ -103,8 +111,8 @@ class KeyedTable:
         """
         if batch < self.next_batch():
             return
-        self._write(rows if reduced else self.merge(_conform(rows, self.schema)), batch, batch)
-        live = live_commits(self.spark, self.folder)
+        self._write(rows if reduced else self.merge(self._conform(rows)), batch, batch)
+        live = self._live()
         if len(live) > self.max_commits:
             sizes = [size_on_disk(self.spark, commit) for commit in live]
             outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
@@ -112,11 +120,11 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold everything into one subfolder, which then reads as plain Parquet."""
-        self._fold(live_commits(self.spark, self.folder))
+        self._fold(self._live())
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._merged(live_commits(self.spark, self.folder))
+        return self._merged(self._live())
 
     def _fold(self, commits: list[Commit]) -> None:
         if len(commits) > 1:
@@ -128,20 +136,13 @@ class KeyedTable:
             return base
         changes, keys = self._scan(commits[1:]), list(self.keys)
         if not fits_broadcast(changes.select(*keys)):
-            return _conform(self.merge(self._scan(commits)), self.schema)
+            return self._conform(self.merge(self._scan(commits)))
         touched = F.broadcast(changes.select(*keys))
         merged = self.merge(base.join(touched, keys, "left_semi").unionByName(changes))
-        return _conform(base.join(touched, keys, "left_anti").unionByName(merged), self.schema)
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(commit.path for commit in commits))
+        return self._conform(base.join(touched, keys, "left_anti").unionByName(merged))
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        write_commit(_writer(_conform(rows, self.schema), ()), self.folder, "upserts-", first, last)
-
-
-def _conform(rows: DataFrame, schema: str) -> DataFrame:
-    return rows.to(StructType.fromDDL(schema))
+        write_commit(_writer(self._conform(rows), ()), self.folder, "upserts-", first, last)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

@@ -46,10 +46,16 @@ class Store:
         self._spark = cells.sparkSession
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, unknown_tags: str = "warn") -> "Store":
-        """Open ``cells.parquet`` and ``uid_cells.parquet`` in ``data_dir``."""
-        cells = read_table(spark, data_dir, CELLS)
-        return cls(cells, read_table(spark, data_dir, UID_CELLS), unknown_tags)
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        unknown_tags: str = "warn",
+        file_format: str = "parquet",
+    ) -> "Store":
+        """Open ``cells.<format>`` and ``uid_cells.<format>`` in ``data_dir``."""
+        tables = (read_table(spark, data_dir, table, file_format) for table in (CELLS, UID_CELLS))
+        return cls(*tables, unknown_tags)
 
     def query(
         self,

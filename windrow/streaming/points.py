@@ -59,9 +59,11 @@ class AlignedPairs(BatchSink):
         self.pairs = AppendTable(spark, f"{folder}/pairs", pairs)
         self.seen = AppendTable(spark, f"{folder}/seen", f"{_POINT}, utc_day date", ["utc_day"])
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.where(F.col("metric").isin(*self._metrics.values()))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        wanted = F.col("metric").isin(*self._metrics.values()) & is_finite("value")
-        new = checkpoint(_dated(fed_points(rows).where(wanted)))
+        new = checkpoint(_dated(fed_points(rows).where(is_finite("value"))))
         meet = partial(lookup_join, on=["series_key", "ts"], fits=fits_broadcast(new))
         left, right = self._sides(new)
         pairs = meet(left, right)

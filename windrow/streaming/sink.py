@@ -22,11 +22,16 @@ class BatchSink(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
+    def narrow(self, stream: DataFrame) -> DataFrame:
+        """The part of the input that matters. Only a filter made here can reach the file scan."""
+        return stream
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"1 minute"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda rows, batch: self.apply(spread(rows), batch))
+            self.narrow(stream)
+            .writeStream.foreachBatch(lambda rows, batch: self.apply(spread(rows), batch))
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
