@@ -11,11 +11,21 @@ from tests.awkward import write_awkward_tables
 from windrow import build_session, settings
 
 
+# Limits so low that small tables take the paths meant for huge and skewed ones.
+AS_IF_LARGE = {
+    settings.BROADCAST_BYTES.key: 0,
+    settings.HOT_KEY_ROWS.key: 5,
+    settings.GROUP_ROWS.key: 400,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the session's zone, so use one that is not even on the hour.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -59,11 +69,18 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Limits so low that small tables take the paths meant for huge and skewed ones."""
-    configure(settings.BROADCAST_BYTES.key, 0)
-    configure(settings.HOT_KEY_ROWS.key, 5)
-    configure(settings.GROUP_ROWS.key, 400)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Apply ``AS_IF_LARGE`` to the shared session."""
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark: SparkSession) -> SparkSession:
+    """A second session under ``AS_IF_LARGE``, for work that runs beside the first."""
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(params=["fleet", "awkward"])

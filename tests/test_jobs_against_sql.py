@@ -2,10 +2,12 @@
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, to_arrow
 from windrow.plans.catalog import all_jobs
 
 JOBS = all_jobs()
@@ -18,8 +20,26 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def outcomes(
+    request, spark, spark_as_if_large, fleet_dir, awkward_dir
+) -> Iterator[dict[str, Future]]:
+    """The selected cases, run a few at a time: on small tables one job leaves most cores idle."""
+    setups = {"fleet": (spark, fleet_dir), "awkward": (spark_as_if_large, awkward_dir)}
+
+    def run(name: str, tables: str) -> tuple:
+        session, folder = setups[tables]
+        return to_arrow(JOBS[name](session, folder)), run_sql(folder, statement_of(name))
+
+    cases = [case for case in request.session.items if case.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case.name: pool.submit(run, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["fleet", "awkward"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_gives_the_rows_of_its_sql(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, statement_of(name))
+def test_job_gives_the_rows_of_its_sql(request, outcomes, name, tables):
+    result, expected = outcomes.pop(request.node.name).result()
     assert expected.num_rows > 0
     assert_same_rows(result, expected)

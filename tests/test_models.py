@@ -158,3 +158,24 @@ def test_a_planted_drop_is_traced_to_its_tags(spark, tmp_path, cause, tags_key):
     best = ranked.where("place = 1").first()
     assert (best["utc_day"], best["tags_key"]) == (date(2025, 3, 10), tags_key)
     assert best["share_of_drop"] == pytest.approx(1, abs=0.2)
+
+
+def test_attribution_reports_the_totals_of_the_fleets_worst_day(spark, data_dir):
+    days = f"""
+        SELECT series_key, utc_day, sum(value) AS actual, sum(usual) AS expected
+        FROM (SELECT *, avg(value) OVER history AS usual, count(*) OVER history AS n
+              FROM hourly WHERE metric = '{fleet.POWER}'
+              WINDOW history AS (PARTITION BY series_key, (hour % 24 + 24) % 24 ORDER BY hour
+                                 RANGE BETWEEN 28 * 24 PRECEDING AND 1 PRECEDING))
+        WHERE n >= 3 GROUP BY ALL"""
+    series = feed_frame(data_dir, days)
+    worst = (series["actual"] - series["expected"]).groupby(series["utc_day"]).sum().idxmin()
+    series = series[series["utc_day"] == worst]
+    ranked = to_pandas(learning.anomaly_attribution(spark, data_dir)).sort_values("place")
+    assert len(ranked) and ranked["score"].is_monotonic_decreasing
+    for row in ranked.itertuples():
+        pairs = set(row.tags_key.split(","))
+        members = series[[pairs <= set(key.split(",")) for key in series["series_key"]]]
+        assert (row.utc_day, row.n_series) == (worst, len(members))
+        assert row.actual == pytest.approx(members["actual"].sum())
+        assert row.expected == pytest.approx(members["expected"].sum())

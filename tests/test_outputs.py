@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.builders import StoreBuilder, frame, utc
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import Stopped, stop_after_write
 from windrow import Store, export, read_points, read_published, write_points
-from windrow.errors import SourceError
+from windrow.errors import SourceError, WindrowError
 from windrow.operators.dictionary import Dictionary
 from windrow.operators.incremental import IncrementalLoad
 from windrow.operators.points import fed_points
@@ -83,6 +84,14 @@ def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(WindrowError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
 def test_points_read_back_unchanged(spark, awkward_dir, tmp_path, file_format):
     points = fleet.load_points(spark, awkward_dir)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from windrow.models.linear import fit_linear, linear_score
 
-# Just enough shrinkage for the weights to stay finite when the outcomes are separable.
-_SHRINKAGE = 1e-5
+# The change in log-odds of frost that is plausible per unit of each feature. With few examples,
+# pressure and direction would otherwise be credited with whatever weather happened to pass.
+_PRIOR_SDS = (5.0, 0.01, 0.1, 0.1)
 
 
 def train_correction(examples: DataFrame) -> DataFrame:
@@ -42,12 +43,11 @@ def train_frost(examples: DataFrame) -> DataFrame:
     n, learnable = examples.agg(F.count("*"), mixed).first()
     intercept, weights = None, None
     if learnable:
-        labelled = examples.select(
-            array_to_vector(F.array(*_features())).alias("features"),
-            frost.cast("double").alias("label"),
-        )
-        fitted = LogisticRegression(regParam=_SHRINKAGE).fit(labelled)
-        intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
+        scaled = F.array(*(feature * sd for feature, sd in zip(_features(), _PRIOR_SDS)))
+        labelled = examples.select(array_to_vector(scaled), frost.cast("double"))
+        method = LogisticRegression(regParam=1 / n, standardization=False)
+        fitted = method.fit(labelled.toDF("features", "label"))
+        intercept, weights = fitted.intercept, (fitted.coefficients.toArray() * _PRIOR_SDS).tolist()
     return examples.sparkSession.range(0, 1, 1, 1).select(
         F.lit(n).cast("long").alias("n"),
         F.lit(intercept).cast("double").alias("intercept"),

@@ -8,6 +8,7 @@ from windrow.functions.tags import series_key, tag
 from windrow.models import weather
 from windrow.operators import forecasts
 from windrow.operators.aligning import align_series
+from windrow.operators.points import last_written
 from windrow.plans import fleet
 from windrow.sources.outputs import publish
 from windrow.sources.scratch import checkpoint, output_folder
@@ -17,7 +18,7 @@ from windrow.store import Store
 def forecast_align_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Align the three forecast metrics for every site and run at once. Writes ``aligned``."""
     lead_hours = forecasts.lead_time(HOUR).alias("lead_hours")
-    aligned = _aligned_forecasts(Store.open(spark, data_dir))
+    aligned = _align(_forecast_points(spark, data_dir))
     rows = aligned.select("series_key", "ts", "site", lead_hours, *fleet.FORECASTS)
     return publish(rows, f"{output_folder(spark, out_dir)}/aligned")
 
@@ -75,16 +76,20 @@ def _issued() -> Column:
     return forecasts.issue_time(tag(fleet.RUN))
 
 
-def _aligned_forecasts(store: Store) -> DataFrame:
-    wanted = F.col("metric").isin(*fleet.FORECASTS.values())
+def _forecast_points(spark: SparkSession, data_dir: str, *other_metrics: str) -> DataFrame:
+    wanted = F.col("metric").isin(*fleet.FORECASTS.values(), *other_metrics)
     labels = "metric", "series_key", fleet.site(), _issued().alias("issued")
-    points = store.finite_points(*labels, metrics=wanted)
+    return Store.open(spark, data_dir).finite_points(*labels, metrics=wanted)
+
+
+def _align(points: DataFrame) -> DataFrame:
     return align_series(points, fleet.FORECASTS, ["series_key", "site", "issued"], "written_at")
 
 
 def _examples(spark: SparkSession, data_dir: str, train_until: str) -> tuple[DataFrame, DataFrame]:
     """Aligned forecasts with their observed temperature: before the cut-off, and from it on."""
-    earlier, store = fleet.is_before(spark, "ts", train_until), Store.open(spark, data_dir)
-    observations = store.readings(F.col("metric") == fleet.AIR_TEMP, site=tag(fleet.SITE))
-    examples = checkpoint(forecasts.with_observed(_aligned_forecasts(store), observations))
+    earlier = fleet.is_before(spark, "ts", train_until)
+    points = _forecast_points(spark, data_dir, fleet.AIR_TEMP)
+    observations = last_written(points.where(F.col("metric") == fleet.AIR_TEMP))
+    examples = checkpoint(forecasts.with_observed(_align(points), observations))
     return examples.where(earlier), examples.where(~earlier)

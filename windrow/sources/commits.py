@@ -24,32 +24,32 @@ class Commit:
     path: str
 
 
-def write_commit(writer: DataFrameWriter, folder: str, prefix: str, first: int, last: int) -> str:
-    """Run ``writer`` into a new subfolder of ``folder`` and return its path."""
+def write_commit(writer: DataFrameWriter, folder: str, prefix: str, first: int, last: int) -> None:
+    """Run ``writer`` into a new subfolder of ``folder``."""
     path = f"{folder}/{prefix}{first:06d}-{last:06d}-{uuid.uuid4().hex[:8]}"
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-    return path
 
 
 def live_commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The subfolders that make up the output now, oldest first."""
     live: list[Commit] = []
     for commit in sorted(_attempts(spark, folder), key=lambda c: (c.first, -c.last, c.path)):
-        if (not live or commit.last > live[-1].last) and _exists(spark, f"{commit.path}/_SUCCESS"):
+        if (not live or commit.last > live[-1].last) and _is_complete(spark, commit):
             live.append(commit)
     return live
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:
     """The subfolders that are no longer read, for whatever retention policy the owner runs."""
-    live = live_commits(spark, folder)
-    settled = (commit for commit in _attempts(spark, folder) if commit.last < next_batch(live))
-    return sorted(commit.path for commit in set(settled) - set(live))
+    upcoming = next_batch(spark, folder)
+    settled = {commit for commit in _attempts(spark, folder) if commit.last < upcoming}
+    return sorted(commit.path for commit in settled - set(live_commits(spark, folder)))
 
 
-def next_batch(live: list[Commit]) -> int:
-    """The number of the first batch that ``live`` does not hold."""
-    return live[-1].last + 1 if live else 0
+def next_batch(spark: SparkSession, folder: str) -> int:
+    """The number of the first batch that the output does not hold."""
+    newest_first = sorted(_attempts(spark, folder), key=lambda commit: -commit.last)
+    return next((commit.last + 1 for commit in newest_first if _is_complete(spark, commit)), 0)
 
 
 def size_on_disk(spark: SparkSession, commit: Commit) -> int:
@@ -65,8 +65,8 @@ def _attempts(spark: SparkSession, folder: str) -> list[Commit]:
     return [Commit(int(name[1]), int(name[2]), f"{folder}/{name[0]}") for name in names if name]
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _locate(spark, location)
+def _is_complete(spark: SparkSession, commit: Commit) -> bool:
+    filesystem, path = _locate(spark, f"{commit.path}/_SUCCESS")
     return filesystem.exists(path)
 
 

@@ -24,7 +24,7 @@ def publish(
     """Replace the table in ``folder`` with ``rows`` in one step, and return it as read back."""
     spark = rows.sparkSession
     writer = _writer(rows, partition_by).format(file_format).options(**(options or {}))
-    write_commit(writer, folder, "version-", 0, next_batch(live_commits(spark, folder)))
+    write_commit(writer, folder, "version-", 0, next_batch(spark, folder))
     return read_published(spark, folder, rows.schema, file_format, options)
 
 
@@ -57,7 +57,7 @@ class BatchTable:
 
     def next_batch(self) -> int:
         """The number of the first batch that the table does not hold."""
-        return next_batch(self._live())
+        return next_batch(self.spark, self.folder)
 
     def _live(self) -> list[Commit]:
         return live_commits(self.spark, self.folder)

@@ -95,11 +95,11 @@ class Store:
         return Decoding(self.cells, self.dictionary)
 
     def finite_points(self, *labels: Column | str, metrics: Column | None = None) -> DataFrame:
-        """The points with finite values, repeats included, under the given series labels.
+        """The given series labels with ``ts, value, written_at``, for all finite points.
 
         ``metrics`` is a condition on the column ``metric``; other metrics are not read.
         """
-        cells = self.cells
+        cells = TIMED_CELLS.check(self.cells).select(*TIMED_CELLS.columns)
         if metrics is not None:
             unbounded = F.lit(None).cast("long")
             ranges = self.dictionary.entries.where(F.col("kind") == METRICS).select(
@@ -113,10 +113,8 @@ class Store:
 
     def readings(self, metrics: Column | None = None, **labels: Column) -> DataFrame:
         """One finite value per series and time, the one written last, with further labels."""
-        TIMED_CELLS.check(self.cells)
         named = (label.alias(name) for name, label in labels.items())
-        points = self.finite_points(*SERIES, *named, metrics=metrics)
-        return last_written(points.select(*SERIES, *labels, "ts", "value", "written_at"))
+        return last_written(self.finite_points(*SERIES, *named, metrics=metrics))
 
     def key_slice(self, metric: str, start: Bound = ANY, end: Bound = ANY) -> DataFrame:
         """A metric's undecoded cells by base time, in whole rows; none for an unknown metric."""
