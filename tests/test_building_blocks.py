@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, utc
 from tests.compare import assert_same_rows, run_sql, to_pandas
-from windrow import align, settings
+from windrow import align, align_asof, settings
 from windrow.functions.clock import HOUR
 from windrow.operators.aligning import as_record
 from windrow.operators.components import connected_components
 from windrow.operators.correlation import correlate_sites, group_correlated
 from windrow.operators.intervals import sum_series
 from windrow.operators.quantiles import exact_percentiles
-from windrow.operators.skew import fits_broadcast, hot_keys, lookup_join
+from windrow.operators.skew import hot_keys, lookup_join
 from windrow.operators.timeline import Timeline
 from windrow.plans import fleet, similarity_sql
+from windrow.sources.sizes import fits_broadcast
 
 START = utc("2025-03-05")
 
@@ -146,6 +147,16 @@ def test_a_steep_stretch_leaves_no_residue_in_later_totals(spark):
     assert list(totals["total"]) == pytest.approx([0.1, 0.1, 1e6 + 0.1, 0.1, 0.1], rel=1e-13)
 
 
+def test_as_of_rows_keep_their_columns_and_a_missing_key_matches_nothing(spark, as_if_large):
+    ts, site = F.timestamp_seconds(F.col("id") * 20), F.when(F.col("id") % 2 == 0, "s")
+    left = spark.range(400).withColumns({"ts": ts, "site": site, "block": F.lit("mine")})
+    right = left.where("id < 2").withColumn("value", F.lit(7.0))
+    matched = align_asof(left, right, "site", timedelta(hours=1))
+    assert_same_rows(matched.select(left.columns), left)
+    found = matched.where("match_value = 7").select("id").collect()
+    assert sorted(row["id"] for row in found) == list(range(0, 181, 2))
+
+
 def test_aligned_rows_multiply_and_names_may_hold_dots(spark):
     def result(count: int):
         rows = [("m", "", START, float(value)) for value in range(count)]

@@ -90,6 +90,7 @@ def test_escaped_text_gives_the_bytes_back(spark):
 
 
 def test_damaged_hex_is_refused_and_not_repaired(spark):
+    # Made up for the test: odd lengths, wrong escapes, stray spaces and foreign digits.
     damaged = [r"\xabc", "0", "0g", r"\X00", "00 ", "00\n", " 0", "é", "٠٠"]
     assert apply(spark, from_escaped, damaged) == [None] * len(damaged)
     assert apply(spark, from_escaped, ["aB", r"\xA\xb", ""]) == [b"\xab", b"\xab", b""]

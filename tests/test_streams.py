@@ -12,7 +12,9 @@ from tests.compare import TABLES, assert_same_rows, run_sql
 from tests.faults import stop_after_write
 from windrow.plans import decoding_sql, streams, streams_sql
 from windrow.plans.terms_sql import HOUR, on_store
-from windrow.streaming.points import Sessions
+from windrow.sources.inputs import stream_table
+from windrow.sources.schemas import POINTS
+from windrow.streaming.points import LatestValues, Sessions
 
 STREAMED_TABLE = {
     "stream_decode": "cells",
@@ -36,36 +38,71 @@ SIDE_TABLES = {
 }
 
 
+class Landing:
+    """A copy of a folder of tables in which one table arrives in three interleaved parts."""
+
+    def __init__(self, source: str, folder: Path, table: str):
+        self.data_dir, self._files = str(folder), folder / f"{table}.parquet"
+        self._files.mkdir(parents=True)
+        self._rows = pq.read_table(Path(source, self._files.name))
+        for static in set(TABLES) - {table}:
+            shutil.copy(Path(source, f"{static}.parquet"), folder)
+
+    def arrive(self, part: int) -> None:
+        """Let one part appear, whole."""
+        unfinished = self._files / f".part-{part}"
+        pq.write_table(self._rows.take(list(range(part, len(self._rows), 3))), unfinished)
+        unfinished.rename(self._files / f"part-{part}.parquet")
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLE)
 def test_shuffled_batches_and_stops_change_nothing(spark, awkward_dir, tmp_path, name):
-    job, streamed = getattr(streams, name), f"{STREAMED_TABLE[name]}.parquet"
-    data_dir, out_dir = tmp_path / "in", str(tmp_path / "out")
-    (data_dir / streamed).mkdir(parents=True)
-    for static in {f"{table}.parquet" for table in TABLES} - {streamed}:
-        shutil.copy(Path(awkward_dir, static), data_dir)
-    rows = pq.read_table(Path(awkward_dir, streamed))
-
-    def arrive(part: int) -> None:
-        every_third = rows.take(list(range(part, len(rows), 3)))
-        pq.write_table(every_third, data_dir / streamed / f"part-{part}.parquet")
-
-    arrive(0)
-    job(spark, str(data_dir), out_dir)
-    arrive(1)
-    arrive(2)
+    job, out_dir = getattr(streams, name), str(tmp_path / "out")
+    landing = Landing(awkward_dir, tmp_path / "in", STREAMED_TABLE[name])
+    landing.arrive(0)
+    job(spark, landing.data_dir, out_dir)
+    landing.arrive(1)
+    landing.arrive(2)
     # A batch writes each table once, so this stops it after every one of its writes in turn.
     for _ in {table.name for table in Path(out_dir).iterdir()} - {"progress"}:
         with stop_after_write(), pytest.raises(StreamingQueryException, match="Stopped"):
-            job(spark, str(data_dir), out_dir)
+            job(spark, landing.data_dir, out_dir)
     expected = run_sql(awkward_dir, getattr(streams_sql, name.upper()))
-    assert_same_rows(job(spark, str(data_dir), out_dir), expected)
-    assert_same_rows(job(spark, str(data_dir), out_dir), expected)
+    assert_same_rows(job(spark, landing.data_dir, out_dir), expected)
+    assert_same_rows(job(spark, landing.data_dir, out_dir), expected)
     if name in SIDE_TABLES:
         table, statement = SIDE_TABLES[name]
         aside = run_sql(awkward_dir, statement).num_rows
         assert spark.read.parquet(f"{out_dir}/{table}").count() == aside > 0
 
 
+@pytest.mark.parametrize("name", ["stream_dedup", "stream_align", "stream_latest_values"])
+def test_batches_too_large_to_broadcast_change_nothing(
+    spark, awkward_dir, tmp_path, as_if_large, name
+):
+    job, landing = getattr(streams, name), Landing(awkward_dir, tmp_path / "in", "points")
+    for part in range(3):
+        landing.arrive(part)
+        result = job(spark, landing.data_dir, str(tmp_path / "out"))
+    assert_same_rows(result, run_sql(awkward_dir, getattr(streams_sql, name.upper())))
+
+
+def test_a_running_stream_follows_new_files(spark, awkward_dir, tmp_path):
+    landing = Landing(awkward_dir, tmp_path / "in", "points")
+    sink = LatestValues(spark, str(tmp_path / "out"))
+    landing.arrive(0)
+    files = stream_table(spark, landing.data_dir, POINTS, files_per_batch=1)
+    query = sink.start(files, every="1 second")
+    try:
+        landing.arrive(1)
+        landing.arrive(2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sink.latest.next_batch() == 3
+    assert_same_rows(sink.read(), run_sql(awkward_dir, streams_sql.STREAM_LATEST_VALUES))
+
+
 def test_a_late_point_merges_two_sessions(spark, tmp_path):
     times = [utc(f"2025-03-05 {clock}") for clock in ("00:00", "03:00", "01:30")]
     points = [("m", {"unit": "a"}, ts, None) for ts in times]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions.clock import micros, micros_between
 from windrow.functions.numbers import add_all, is_finite
-from windrow.operators.skew import fits_broadcast, lookup_join
+from windrow.operators.skew import lookup_join
 from windrow.operators.timeline import Timeline
 from windrow.sources.scratch import checkpoint
+from windrow.sources.sizes import fits_broadcast
 
 
 def align(results: Mapping[str, DataFrame], on: Sequence[str] = ("ts",)) -> DataFrame:
@@ -92,17 +93,19 @@ def align_asof(left: DataFrame, right: DataFrame, by: str, max_age: timedelta) -
     It comes as ``match_ts`` and ``match_value``, null if there is none; among right readings of
     one time the greatest wins. Both sides are merged in time order, so no pairs are formed.
     """
-    keyed = F.col(by).isNotNull()
-    offers = right.where(keyed).groupBy(by, "ts").agg(F.max("value").alias("offer"))
-    asks = left.where(keyed).withColumn("asks", F.lit(True))
-    merged = asks.unionByName(offers.withColumn("asks", F.lit(False)), allowMissingColumns=True)
-    offered = F.when(~F.col("asks"), F.struct("ts", F.col("offer").alias("value")))
-    rows = Timeline.of(merged, [by], ties=["asks"]).earlier(latest=offered).rows
+    key = F.col(by).alias("key")
+    offers = right.where(F.isnotnull(by)).groupBy(key, "ts").agg(F.max("value").alias("value"))
+    merged = (
+        left.select(key, "ts", F.struct("*").alias("row"))
+        .unionByName(offers, allowMissingColumns=True)
+        .withColumn("is_left", F.isnotnull("row"))
+    )
+    offered = F.when(~F.col("is_left"), F.struct("ts", "value"))
+    rows = Timeline.of(merged, ["key"], ties=["is_left"]).earlier(latest=offered).rows
     match = _if_recent("latest", max_age)
-    matched = rows.where("asks").select(
-        *left.columns, match["ts"].alias("match_ts"), match["value"].alias("match_value")
+    return rows.where("is_left").select(
+        "row.*", match["ts"].alias("match_ts"), match["value"].alias("match_value")
     )
-    return matched.unionByName(left.where(~keyed), allowMissingColumns=True)
 
 
 def _side_by_side(

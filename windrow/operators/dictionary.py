@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from windrow.functions import layout
 from windrow.functions.tags import series_key
-from windrow.operators.skew import fits_broadcast, lookup_join
-from windrow.settings import SHUFFLE_PARTITIONS
+from windrow.operators.skew import lookup_join
 from windrow.sources.schemas import UID_CELLS
+from windrow.sources.scratch import checkpoint
+from windrow.sources.sizes import fits_broadcast
 
 # The column family of dictionary entries, and the qualifiers that name their three kinds.
 ENTRY_FAMILY = "id"
@@ -68,13 +69,11 @@ class Dictionary:
         looked up once per series, which is far less work than once per cell.
         """
         uids = layout.split_bytes(F.col("series_id"), layout.UID_BYTES)
-        # Ids compress so well that Spark, going by bytes, would give all this work to few tasks.
-        series = series.repartition(2 * SHUFFLE_PARTITIONS.of(series), "series_id")
         parts = series.select("*", F.posexplode(uids).alias("position", "uid"))
         parts = parts.withColumn("kind", uid_kind(F.col("position")))
         in_key_order = F.sort_array(F.collect_list(F.struct("position", "name")))["name"]
         spelled = (
-            lookup_join(parts, self.names, ["kind", "uid"], "left", self._fits)
+            self._look_up(parts, self.names, ["kind", "uid"])
             .groupBy(*series.columns)
             .agg(in_key_order.alias("names"))
             .select(
@@ -97,7 +96,18 @@ class Dictionary:
     ) -> DataFrame:
         columns = [F.col(old).alias(new) for old, new in renames.items()]
         of_kind = table.where(F.col("kind") == kind).select(*columns)
-        return lookup_join(rows, of_kind, [on], "left", self._fits)
+        return self._look_up(rows, of_kind, [on])
+
+    def _look_up(self, rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+        """Left-join part of the dictionary. A large one is first cut down to the keys in use.
+
+        So a few rows cost one scan of a dictionary of any size, and no shuffle of it.
+        """
+        if self._fits:
+            return lookup_join(rows, table, on, "left", fits=True)
+        rows = checkpoint(rows)
+        in_use = lookup_join(table, rows.select(*on).distinct(), on, "left_semi")
+        return lookup_join(rows, checkpoint(in_use), on, "left")
 
 
 def uid_kind(position: Column) -> Column:

@@ -39,6 +39,8 @@ def clip_repeatedly(readings: DataFrame, min_readings: int, limit: float) -> Dat
     A series that fits in memory is clipped to the end in one task. The others are clipped
     together by aggregations, one per pass, so no task ever holds one of them.
     """
+    if limit < 1:
+        raise ValueError("a limit below one deviation could remove every value")
     values = checkpoint(readings.select(*SERIES, "value"))
     large = large_groups(values, SERIES)
     if large.isEmpty():

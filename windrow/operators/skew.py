@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from windrow.functions.numbers import add_all
-from windrow.settings import BROADCAST_BYTES, GROUP_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from windrow.settings import GROUP_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from windrow.sources.scratch import checkpoint
+from windrow.sources.sizes import fits_broadcast
 
 # A key is hot when it alone would fill more than a quarter of an average shuffle partition.
 _SHARES_PER_PARTITION = 4
@@ -49,12 +48,6 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpoint(sizes.where(F.col("n") > GROUP_ROWS.of(rows)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's unpacked size and compare it with the broadcast limit."""
-    size = table.agg(F.sum(_unpacked_bytes(F.struct("*"), table.schema))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES.of(table)
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -82,20 +75,3 @@ def lookup_join(
     last_salt = F.when(hot.match(table_keys), hot.ways - 1).otherwise(0)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))).hint("merge")
     return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def _unpacked_bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, (StringType, BinaryType)):
-        body = F.octet_length(value) + 8
-    elif isinstance(kind, StructType):
-        body = add_all(_unpacked_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, MapType):
-        body = _unpacked_bytes(F.map_keys(value), ArrayType(kind.keyType))
-        body += _unpacked_bytes(F.map_values(value), ArrayType(kind.valueType))
-    elif isinstance(kind, ArrayType):
-        body = F.aggregate(
-            value, F.lit(16), lambda size, item: size + _unpacked_bytes(item, kind.elementType)
-        )
-    else:
-        return F.lit(8)
-    return F.coalesce(body, F.lit(0)) + 8

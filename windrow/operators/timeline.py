@@ -21,7 +21,7 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows with non-null ``keys`` and ``ts``, and the blocks they are processed in.
+    """Rows with a ``ts``, and the blocks they are processed in. Nothing carries over a null key.
 
     ``rows`` gains three columns: ``hot`` (the key is split), ``span`` and ``block`` (the starts
     of the row's span and block in epoch microseconds). A block lies within one span.

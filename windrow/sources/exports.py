@@ -64,7 +64,10 @@ def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFr
 
 
 def write_points(points: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Publish points and return them as read back. Parquet is partitioned by metric and day."""
+    """Publish points, which all have a metric and a time, and return them as read back.
+
+    Parquet is partitioned by metric and day.
+    """
     rows = POINTS.check(points).select(*POINTS.columns)
     rows = rows.withColumn("tags", present_tags(F.col("tags")))
     if file_format == "parquet":

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.errors import SourceError
-from windrow.operators.skew import fits_broadcast
 from windrow.sources.commits import Commit, live_commits, next_batch, size_on_disk, write_commit
+from windrow.sources.sizes import fits_broadcast
 
 ROWS_PER_FILE = 5_000_000
 

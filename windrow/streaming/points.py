@@ -11,10 +11,11 @@ from windrow.functions.clock import micros_between, slot, slot_width, utc_day
 from windrow.functions.numbers import is_finite
 from windrow.functions.tags import tag
 from windrow.operators.points import SERIES, fed_points, is_placed
-from windrow.operators.skew import fits_broadcast, lookup_join
+from windrow.operators.skew import lookup_join
 from windrow.sources.outputs import AppendTable, KeyedTable
 from windrow.sources.schemas import POINTS
 from windrow.sources.scratch import checkpoint
+from windrow.sources.sizes import fits_broadcast
 from windrow.streaming.sink import BatchSink
 
 _POINT = "metric string, series_key string, ts timestamp, value double"
@@ -33,16 +34,20 @@ class DistinctPoints(BatchSink):
         reason = F.when(F.isnull("metric"), "no_metric").otherwise("no_ts")
         self.quarantine.append(rows.where(~is_placed()).withColumn("reason", reason), batch)
         new = _dated(fed_points(rows)).distinct()
-        if self.points.next_batch():
-            new = checkpoint(new)
-            held = _same_days(self.points, new).toDF(*(f"held_{name}" for name in new.columns))
-            same = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in new.columns]
-            new = new.join(held, same, "left_anti")
-        self.points.append(new, batch)
+        self.points.append(self._unseen(checkpoint(new)) if batch else new, batch)
 
     def read(self) -> DataFrame:
         return self.points.read().drop("utc_day")
 
+    def _unseen(self, new: DataFrame) -> DataFrame:
+        """A small batch only scans the days it touches; their rows are not shuffled."""
+        held, keys = _same_days(self.points, new), new.select(*SERIES, "ts")
+        if fits_broadcast(keys):
+            held = held.join(F.broadcast(keys), keys.columns, "left_semi")
+        held = held.toDF(*(f"held_{name}" for name in held.columns)).hint("merge")
+        same = [F.col(name).eqNullSafe(F.col(f"held_{name}")) for name in new.columns]
+        return new.join(held, same, "left_anti")
+
 
 class AlignedPairs(BatchSink):
     """Append a row for every two finite points of two metrics with equal tags and time.
