@@ -106,6 +106,11 @@ def _clean_feed(rng: random.Random) -> Iterator[tuple]:
                     yield f"turbine.{name}", tags, ts + clock, value
     for ts in _times("2025-03-08 21:00", 0.3, 0.1):
         yield "grid.frequency", {"unit.id": "meter"}, ts, 50 + rng.gauss(0, 0.02) / rng.random()
+    # A burst: thousands of readings within seconds, and some exactly three hours later.
+    for step in range(3500):
+        ts = utc("2025-03-08 23:59:59") + timedelta(microseconds=281 * step)
+        for delay in [timedelta(0)] + [timedelta(hours=3)] * (step % 90 == 0):
+            yield "grid.frequency", {"unit.id": "meter"}, ts + delay, rng.gauss(50, 0.05)
     # A dense turbine, whose alarms and runs cross many minutes.
     for ts in _times("2025-03-06 23:00", 0.1, 0.1):
         yield "turbine.gear_temp", TURBINES[0], ts, round(60 + 4 * _wave(ts, 0.4), 1)

@@ -81,6 +81,11 @@ def test_a_timeline_equals_a_window_over_the_whole_key(skewed, as_if_large, span
     assert_same_rows(result.select("id", "seen", "sum"), expected)
 
 
+def test_a_burst_within_one_minute_is_cut_into_many_blocks(spark, awkward_dir, as_if_large):
+    line = Timeline.of(fleet.load_readings(spark, awkward_dir), ["metric", "series_key"], 3 * HOUR)
+    assert line.rows.groupBy(*line.block_keys).count().agg(F.max("count")).first()[0] < 400
+
+
 def test_percentiles_stay_exact_when_brackets_are_narrowed_twice(spark, configure):
     configure(settings.GROUP_ROWS.key, 100)
     rng = np.random.default_rng(3)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from windrow.errors import UndecodableCellError
 from windrow.functions import layout
+from windrow.functions.clock import instant
 from windrow.operators.cells import (
     cell_series,
     cell_time,
@@ -38,7 +39,8 @@ def unnamed_points(cells: DataFrame) -> DataFrame:
     readable = data_cells(cells).where(has_valid_widths())
     return readable.select(
         cell_series(),
-        cell_time().alias("ts"),
+        # The time is never null here. Saying so keeps joins from decoding it again to test that.
+        F.coalesce(cell_time(), instant(0)).alias("ts"),
         cell_value().alias("value"),
         *(name for name in cells.columns if name not in CELLS.columns),
     )

@@ -25,6 +25,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def overflows(self) -> bool:
+        """Whether the largest key alone is more than an average shuffle partition."""
+        return self.ways > _SHARES_PER_PARTITION
+
     def match(self, keys: Sequence[Column | str]) -> Column:
         """Whether a row's key is hot. A hash collision only splits a key needlessly."""
         return F.xxhash64(*keys).isin(*self.hashes) if self else F.lit(False)

@@ -1,8 +1,9 @@
 """Ordered passes over series of any size.
 
 A window partitioned by series sends a dense series to one task. A timeline instead cuts the hot
-series into blocks of a minute and runs the window inside each block. What a block needs from
-its past comes from a summary with one row per block, which the calendar keeps small.
+series into blocks of a minute, cuts a minute that is still hot further, and runs the window inside
+each block. What a block needs from its past comes from a summary with one row per block, which
+the calendar keeps small.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import MINUTE, floor_to
+from windrow.functions.clock import MINUTE, SECOND, floor_to
 from windrow.operators.skew import hot_keys
 from windrow.sources.scratch import checkpoint
 
+_BURST_BLOCK = SECOND // 50
+
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -24,7 +27,7 @@ class Timeline:
     """Rows with a ``ts``, and the blocks they are processed in. Nothing carries over a null key.
 
     ``rows`` gains three columns: ``hot`` (the key is split), ``span`` and ``block`` (the starts
-    of the row's span and block in epoch microseconds). A block lies within one span.
+    of the row's span and block in epoch microseconds). All spans of a key are cut alike.
     """
 
     rows: DataFrame
@@ -47,12 +50,14 @@ class Timeline:
         """
         rows = checkpoint(rows)
         hot = hot_keys(rows, keys)
-        time, start = F.unix_micros("ts"), F.col("span")
-        blocked = rows.withColumns(
-            {"hot": hot.match(keys), "span": floor_to(time, span) if span else F.lit(0)}
-        ).withColumn(
-            "block", start + F.when(F.col("hot"), floor_to(time - start, MINUTE)).otherwise(0)
-        )
+        start = floor_to(F.unix_micros("ts"), span) if span else F.lit(0)
+        into_span = F.unix_micros("ts") - start
+        offset = F.when(hot.match(keys), floor_to(into_span, MINUTE)).otherwise(0)
+        if hot.overflows:
+            bursts = hot_keys(rows.withColumn("offset", offset), [*keys, "offset"])
+            in_burst = hot.match(keys) & bursts.match([*keys, offset])
+            offset = F.when(in_burst, floor_to(into_span, _BURST_BLOCK)).otherwise(offset)
+        blocked = rows.withColumns({"hot": hot.match(keys), "span": start, "block": start + offset})
         return cls(blocked, tuple(keys), bool(hot), bool(span), tuple(ties))
 
     @property
