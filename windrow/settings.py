@@ -1,8 +1,10 @@
 """Size limits that decide how work is spread, read from the Spark session's configuration."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -28,3 +30,19 @@ HOT_KEY_ROWS = Limit("spark.windrow.hotKeyRows", 50_000)
 
 # The most values of one group that a task may hold in memory at once.
 GROUP_ROWS = Limit("spark.windrow.groupRows", 100_000)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``values`` to the session, and put back what was there afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

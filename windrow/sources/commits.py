@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from windrow.sources.filesystem import locate
+
 _NAME = re.compile(r"[a-z]+[-=](\d+)-(\d+)-[0-9a-f]{8}")
 
 
@@ -54,23 +56,17 @@ def next_batch(spark: SparkSession, folder: str) -> int:
 
 def size_on_disk(spark: SparkSession, commit: Commit) -> int:
     """The bytes in a commit's files."""
-    filesystem, path = _locate(spark, commit.path)
+    filesystem, path = locate(spark, commit.path)
     return filesystem.getContentSummary(path).getLength()
 
 
 def _attempts(spark: SparkSession, folder: str) -> list[Commit]:
-    filesystem, path = _locate(spark, folder)
+    filesystem, path = locate(spark, folder)
     children = filesystem.listStatus(path) if filesystem.exists(path) else []
     names = (_NAME.fullmatch(child.getPath().getName()) for child in children)
     return [Commit(int(name[1]), int(name[2]), f"{folder}/{name[0]}") for name in names if name]
 
 
 def _is_complete(spark: SparkSession, commit: Commit) -> bool:
-    filesystem, path = _locate(spark, f"{commit.path}/_SUCCESS")
+    filesystem, path = locate(spark, f"{commit.path}/_SUCCESS")
     return filesystem.exists(path)
-
-
-def _locate(spark: SparkSession, location: str):
-    """The Hadoop file system and path of a location, for which PySpark has no wrapper."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

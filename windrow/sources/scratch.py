@@ -9,6 +9,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.errors import WindrowError
+from windrow.settings import session_settings
+from windrow.sources.filesystem import locate
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -19,6 +23,33 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stash(table: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet, which suits large or wide tables.
+
+    Later steps read only the columns that they need, and the shuffle files behind the table are
+    freed at once. The copy lasts until the application ends.
+    """
+    spark = table.sparkSession
+    return spark.read.schema(table.schema).parquet(stash_folder(table))
+
+
+def stash_folder(table: DataFrame) -> str:
+    """Write the copy that ``stash`` reads, and return its folder."""
+    folder = transient_folder(table.sparkSession)
+    with session_settings(table.sparkSession, _FREE_SHUFFLE_FILES):
+        table.write.parquet(folder, mode="append", compression="zstd")
+    return folder
+
+
+def transient_folder(spark: SparkSession) -> str:
+    """Make a new folder in shared storage, which is removed when the application ends."""
+    folder = scratch_folder(spark)
+    filesystem, path = locate(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A path in shared storage that nothing else uses."""
     return f"{_shared_root(spark).rstrip('/')}/windrow-{uuid.uuid4().hex}"
@@ -33,7 +64,7 @@ def _shared_root(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise WindrowError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_root()
 
