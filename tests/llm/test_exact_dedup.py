@@ -52,5 +52,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept, *docs.columns) == bag(frame(spark, staying), *kept.columns)
 
 
+def test_a_plain_folder_is_not_copied_but_a_filtered_one_is(spark, tmp_path):
+    docs = spark.read.parquet(write_tables(tmp_path, documents=[(1, "a"), (2, "A"), (3, "a")]))
+    kept = drop_exact_copies(docs)
+    assert bag(kept, "doc_id") == {(3,): 1} and docs.inputFiles()[0] in kept.inputFiles()
+    assert bag(drop_exact_copies(docs.where("doc_id < 3")), "doc_id") == {(2,): 1}
+
+
 def test_an_empty_table(spark):
     assert drop_exact_copies(frame(spark, [])).count() == 0

@@ -7,6 +7,7 @@ are compared with those at the stored place, and rows that differ are grouped by
 
 import re
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,15 +120,28 @@ class ExactDedup:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of any DataFrame that ``ExactDedup`` keeps, with all their columns.
 
-    A locator points into a file, so the rows are first written to scratch space.
+    A locator points into a file, so rows that are not just a Parquet folder's are first written to
+    scratch space.
     """
     spark = docs.sparkSession
     typed = {name: F.col(name).cast(kind) for name, kind in DOCUMENTS.columns.items()}
     names = [name if name in typed else f"extra_{at}" for at, name in enumerate(docs.columns)]
-    source = stash_folder(docs.toDF(*names).withColumns(typed))
+    source = _scanned_folder(docs) or stash_folder(docs.toDF(*names).withColumns(typed))
     return ExactDedup(spark, source, transient_folder(spark)).survivors().toDF(*docs.columns)
 
 
+def _scanned_folder(docs: DataFrame) -> str | None:
+    """The folder of which ``docs`` is the whole and unchanged content, if there is one."""
+    files = docs.inputFiles()
+    if not files or not DOCUMENTS.columns.items() <= dict(docs.dtypes).items():
+        return None
+    folder, reader = files[0].rpartition("/")[0], docs.sparkSession.read.schema(docs.schema)
+    if not re.fullmatch(r"[\w:/@.=-]+", folder):
+        return None
+    spellings = (folder, urlparse(folder).path) if folder.startswith("file:") else (folder,)
+    return next((path for path in spellings if docs.sameSemantics(reader.parquet(path))), None)
+
+
 def _compare_bytes(hits: DataFrame) -> DataFrame:
     """Confirm ``keeper`` and ``group_size`` of the rows that share a digest, or correct them."""
     originals = hits.where(F.col("locator") == F.col("keeper.locator"))
