@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.pretokens import tiktoken_pre_tokenizer
-from windrow.llm.ragged import Ragged, slices
+from windrow.llm.ragged import Ragged, runs, slices
 from windrow.llm.tables import whole_text
 from windrow.llm.vocabulary import Ranks, merger, token_table
 from windrow.sources.scratch import stash
 
 _CACHED_PIECES = 300_000
 _LONGEST_CACHED_PIECE = 64
+_IDS_AT_ONCE = 500_000
 
 
 def encode(
@@ -65,13 +66,17 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     """
     tokens = token_table(ranks)
 
-    @F.arrow_udf("binary")
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        numbers = Ragged.of_arrow(lists)
+    def concatenate(numbers: Ragged) -> pa.Array:
         known = (numbers.values >= 0) & (numbers.values < len(tokens))
         pieces = tokens.take(pa.array(numbers.values, pa.int32(), mask=~known))
         return pc.binary_join(numbers.to_arrow(pieces), b"")
 
+    @F.arrow_udf("binary")
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        numbers = Ragged.of_arrow(lists)
+        parts = runs(numbers.sizes, _IDS_AT_ONCE)
+        return pa.concat_arrays([concatenate(numbers[part]) for part in parts])
+
     return decode_ids(ids)
 
 
