@@ -43,8 +43,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the byte-level BPE ``ids`` and ``n_tokens`` of each document."""
-    return bpe.encode(docs, read_ranks()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's byte-level BPE ``ids``, and a digest of what they decode to as a control."""
+    ranks = read_ranks()
+    return bpe.encode(docs, ranks).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
