@@ -40,7 +40,7 @@ class Phase(NamedTuple):
 PHASES = (Phase(1, 64, 0.03), Phase(3, 128, 0.02), Phase(12, 192, 0.01))
 
 # Each distinct word of a slice is spelled once, so large slices save most of that work.
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 
 _SCORING_BATCH_WINDOWS = 128
 _WEIGHTS_PER_ROW = 32
@@ -88,7 +88,7 @@ def fit_language_model(
     ranks: Ranks,
     shape: Architecture = Architecture(),
     phases: Sequence[Phase] = PHASES,
-    frequent_bytes: int = 16 << 20,
+    frequent_bytes: int = 8 << 20,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from every ``text`` of ``docs``; a repeated row counts as often as it occurs.

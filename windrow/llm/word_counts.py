@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.llm.ragged import slices
 from windrow.sources.scratch import stash
 
 # Counts are binned by this many steps for each doubling, which gives a few hundred bins at most.
 _BINS_PER_DOUBLING = 4
 _ENTRY_OVERHEAD_BYTES = 12
+_SLICE_BYTES = 14 << 20
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def count_words(texts: DataFrame, frequent_bytes: int) -> WordCounts:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, limit=_SLICE_BYTES):
         pieces = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"])).flatten()
         words, counts = pc.value_counts(pieces).flatten()
         yield pa.record_batch({"word": words, "n": counts}).filter(pc.not_equal(words, ""))
