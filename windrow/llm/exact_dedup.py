@@ -22,9 +22,11 @@ _DISK_STATE = {
     f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A run has few, large batches, so stores need not stay open from one to the next.
+    f"{_STORE}.unloadOnCommit": "true",
     # All stores of an executor share one memory budget, and none reserves disk ahead of need.
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -113,7 +115,7 @@ class ExactDedup:
 
     def _settings(self) -> dict[str, str]:
         """Disk-backed state, with any tuning that the session has of its own."""
-        tuned = {key: self.spark.conf.get(key, None) for key in _DISK_STATE if ".rocksdb." in key}
+        tuned = {key: self.spark.conf.get(key, None) for key in _DISK_STATE if "Class" not in key}
         return _DISK_STATE | {key: value for key, value in tuned.items() if value}
 
 

@@ -30,6 +30,7 @@ from windrow.llm.tables import boxed, text_digest, unboxed, whole_text
 from windrow.llm.tiles import VERIFIED, verify_tile
 from windrow.operators.components import connected_components
 from windrow.operators.skew import lookup_join
+from windrow.settings import SHUFFLE_PARTITIONS
 from windrow.sources.scratch import stash
 
 # A set takes one place in a tile, or one for each so many shingles if that is more.
@@ -110,25 +111,25 @@ def _loners(contents: DataFrame, similarity: Similarity) -> DataFrame:
                     {
                         "signature": filled.values,
                         "owner": batch["owner"].take(sets),
-                        "size": shingles.sizes[sets],
-                        "reach": signed.reach[filled.owners],
+                        "sizes": (signed.reach << 30)[filled.owners] | shingles.sizes[sets],
                     }
                 )
 
-    size = F.col("size")
-    greatest = (F.max(name).alias(name) for name in ("owner", "size", "reach"))
+    # This is by far the largest shuffle, so a set's size and reach share one column.
+    size, reach = F.col("sizes") % (1 << 30), F.shiftrightunsigned("sizes", 30)
+    greatest = (F.max(name).alias(name) for name in ("owner", "sizes"))
     return (
         contents.select(F.xxhash64("digest").alias("owner"), "text")
-        .mapInArrow(sign_batches, "signature long, owner long, size long, reach long")
+        .mapInArrow(sign_batches, "signature long, owner long, sizes long")
         .groupBy("signature")
         .agg(F.min("owner").alias("least"), *greatest)
         .where("least = owner")
-        .groupBy("owner", "size", "reach")
+        .groupBy("owner", "sizes")
         .count()
-        .where(similarity.rules_out(F.col("count"), size, F.col("reach")))
-        .groupBy("owner", "size")
+        .where(similarity.rules_out(F.col("count"), size, reach))
+        .groupBy("owner", size.alias("size"))
         .count()
-        .where(F.col("count") == similarity.n_bands(size))
+        .where(F.col("count") == similarity.n_bands(F.col("size")))
         .drop("count")
     )
 
@@ -187,7 +188,9 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
                     }
                 )
 
-    entries = sets.select("set_id", "text").mapInArrow(
+    # A text's entries take fifty times its stored size, so file splits would be too large as tasks.
+    texts = sets.select("set_id", "text").repartition(SHUFFLE_PARTITIONS.of(sets), "set_id")
+    entries = texts.mapInArrow(
         sign_batches, "signature long, set_id long, whole boolean, segment long"
     )
     lists = entries.groupBy("signature").agg(

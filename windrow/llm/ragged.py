@@ -102,8 +102,9 @@ def slices(
     """Cut batches so that each holds at most ``limit`` bytes of ``column`` and one more row."""
     for batch in batches:
         yield from (batch[run] for run in runs(pc.binary_length(batch[column]).to_numpy(), limit))
-        # Workers outlive their tasks, and Arrow's allocator would keep its largest footprint.
-        pa.default_memory_pool().release_unused()
+    # Workers outlive their tasks, and both allocators would keep their largest footprint.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:

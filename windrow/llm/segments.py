@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from windrow.llm.ragged import Ragged, ranges, scramble
 
 # The largest size in each band, up to more shingles than a Spark string can hold.
-_BAND_TOPS = np.unique([math.ceil(1.5**power) for power in range(56)])
+_BAND_TOPS = np.unique([math.ceil(1.5**power) for power in range(53)])
 
 # Segments beyond the pigeonhole minimum let a set pass over those that it shares with many others.
 _SPARE_SHARE, _SPARE_SEGMENTS = 0.15, 2
