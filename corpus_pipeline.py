@@ -43,9 +43,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's byte-level BPE ``ids``, and a digest of what they decode to as a control."""
+    """Each document's byte-level BPE ``ids``, and as a control a digest of what they decode to.
+
+    The ids are stored before they are decoded, so that a task needs one Python worker, not two.
+    """
     ranks = read_ranks()
-    return bpe.encode(docs, ranks).select(
+    return stash(bpe.encode(docs, ranks)).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
