@@ -15,7 +15,7 @@ from windrow.operators.cells import (
     has_valid_widths,
 )
 from windrow.operators.dictionary import BAD_KEY, Dictionary
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import HotKeys, hot_keys_by_size, lookup_join
 from windrow.sources.schemas import CELLS
 from windrow.sources.scratch import checkpoint
 
@@ -59,15 +59,16 @@ def well_formed_series(summaries: DataFrame) -> DataFrame:
 class Decoding:
     """A cell table split into points and rejects; every data cell is in exactly one of them.
 
-    A first pass reads only the row keys and names each distinct series. Cells then meet their
-    names in a single lookup join. With ``keep``, a condition on ``metric`` or ``tags``, only
-    those series give points.
+    A first pass reads only the row keys, and names and counts each distinct series. Cells then meet
+    their names in a single lookup join, which knows the hot series from those counts. With
+    ``keep``, a condition on ``metric`` or ``tags``, only those series give points.
     """
 
     def __init__(self, cells: DataFrame, dictionary: Dictionary, keep: Column | None = None):
         self._cells = data_cells(cells)
         keys = self._cells.where(layout.has_whole_pairs(F.col("row_key")))
-        self._series = checkpoint(dictionary.name_series(keys.select(cell_series()).distinct()))
+        sizes = keys.groupBy(cell_series()).agg(F.count("*").alias("n"))
+        self._series = checkpoint(dictionary.name_series(sizes))
         self._keep = F.isnull("fault") if keep is None else F.isnull("fault") & keep
 
     def points(self, *labels: Column | str, finite: bool = False) -> DataFrame:
@@ -79,9 +80,13 @@ class Decoding:
         named = self._series.where(self._keep)
         series = named.select("series_id", *(labels or ("metric", "tags", "series_key")))
         points = unnamed_points(self._cells.where(has_finite_value()) if finite else self._cells)
-        joined = lookup_join(points, series, ["series_id"])
+        joined = lookup_join(points, series, ["series_id"], sizes=self._series)
         return joined.select(*series.columns[1:], *points.columns[1:])
 
+    def hot_series(self) -> HotKeys:
+        """The series that hold too many of the cells."""
+        return hot_keys_by_size(self._series, ["series_id"])
+
     def rejects(self) -> DataFrame:
         """The data cells that give no point, bytes intact, with the first ``reason`` to apply."""
         row_key, fault = F.col("row_key"), F.col("fault")
@@ -93,8 +98,9 @@ class Decoding:
             .otherwise(fault)
         )
         faulty = self._series.where(fault.isNotNull()).select("series_id", "fault")
+        cells = self._cells.select("*", cell_series())
         return (
-            lookup_join(self._cells.select("*", cell_series()), faulty, ["series_id"], "left")
+            lookup_join(cells, faulty, ["series_id"], "left", sizes=self._series)
             .select(*self._cells.columns, reason.alias("reason"))
             .where(F.col("reason").isNotNull())
         )

@@ -16,7 +16,7 @@ _LOG_REGISTERS = 14
 
 def sketch_series(cells: DataFrame) -> DataFrame:
     """One mergeable ``sketch`` of the distinct series per ``metric_uid`` and ``utc_day``."""
-    days = unnamed_points(cells).select("series_id", utc_day("ts").alias("utc_day")).distinct()
+    days = unnamed_points(cells).select("series_id", utc_day("ts").alias("utc_day"))
     series_id = F.col("series_id")
     metric_uid, tag_bytes = layout.metric_uid(series_id), layout.series_tags(series_id)
     # The sketch ignores empty text, which a series without tags would otherwise be.

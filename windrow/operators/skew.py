@@ -37,12 +37,20 @@ class HotKeys:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows of each key. At most four keys per shuffle partition can be hot."""
-    shares = _SHARES_PER_PARTITION * SHUFFLE_PARTITIONS.of(rows)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("n"))
+    return _hot_among(rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("n")))
+
+
+def hot_keys_by_size(sizes: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The same from a table that already has each key's number ``n`` of rows."""
+    return _hot_among(sizes.select(F.xxhash64(*keys).alias("key"), "n"))
+
+
+def _hot_among(counts: DataFrame) -> HotKeys:
+    shares = _SHARES_PER_PARTITION * SHUFFLE_PARTITIONS.of(counts)
     largest = counts.orderBy(F.desc("n")).limit(shares)
     total = counts.agg(F.lit(None).alias("key"), F.sum("n").alias("n"))
     sizes = dict(largest.union(total).collect())
-    limit = max(HOT_KEY_ROWS.of(rows), (sizes.pop(None) or 0) / shares)
+    limit = max(HOT_KEY_ROWS.of(counts), (sizes.pop(None) or 0) / shares)
     hot = {key: n for key, n in sizes.items() if n > limit}
     return HotKeys(tuple(sorted(hot)), math.ceil(max(hot.values()) / limit) if hot else 1)
 
@@ -59,17 +67,19 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     fits: bool | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join many, possibly skewed ``rows`` to a smaller ``table`` that also grows with the data.
 
     The table is broadcast if it is measured to fit; pass ``fits`` if that is known already.
     Otherwise both sides are shuffled, with the rows of each hot key salted over several tasks.
     Measuring evaluates the table, so checkpoint one that is costly to compute. ``how`` is
-    ``inner`` or one of the left joins.
+    ``inner`` or one of the left joins. ``sizes``, each key with its number ``n`` of rows, saves the
+    pass over ``rows`` that would count them.
     """
     if fits_broadcast(table) if fits is None else fits:
         return rows.join(F.broadcast(table), list(on), how)
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on) if sizes is None else hot_keys_by_size(sizes, on)
     if not hot:
         return rows.join(table.hint("merge"), list(on), how)
     # The partition number parts even exact copies, and is the same when a task is run again.

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import hour_start, slot, slot_width, utc_day
+from windrow.functions.clock import slot, slot_width, utc_day
 from windrow.functions.numbers import FLAT, is_finite
 from windrow.functions.tags import spell_pair, tag
 from windrow.operators.points import SERIES, fed_readings
@@ -18,8 +18,8 @@ _NORTH_WITHIN = 1e-6
 
 
 def summarise_hours(readings: DataFrame) -> DataFrame:
-    """Count, extremes, mean, and the opening and closing value per series and clock hour."""
-    return readings.groupBy(*SERIES, hour_start("ts").alias("hour_start")).agg(
+    """Count, extremes, mean, and the opening and closing value per series and ``hour_start``."""
+    return readings.groupBy(*SERIES, "hour_start").agg(
         F.count("*").alias("n"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

@@ -14,7 +14,7 @@ from windrow.store import Store
 
 def downsample_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce every stored series to one summary per hour. Writes ``hourly``."""
-    hourly = summaries.summarise_hours(Store.open(spark, data_dir).readings())
+    hourly = summaries.summarise_hours(Store.open(spark, data_dir).readings_by_hour())
     return publish(hourly, f"{output_folder(spark, out_dir)}/hourly")
 
 
