@@ -3,8 +3,9 @@
 Expressions on the fixed cell columns take hundreds of calls into the JVM to build, and are cached.
 """
 
-from collections.abc import Iterable
-from functools import cache
+import operator
+from collections.abc import Iterable, Iterator
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,17 +110,27 @@ def has_point_in(metric_uid: bytes, period: TimeRange) -> Column:
 
 
 def narrow_scan(cells: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Skip what lies outside all rows of ``metric_uid, start_s, end_s``, if those are few.
+    """Skip what lies outside all rows of ``metric_uid, start_s, end_s``.
 
-    This only saves reading. With many ranges every cell stays, so callers still filter.
+    This only saves reading. Of many ranges, neighbouring ones are merged, so callers still filter.
     """
     few = ranges.select("metric_uid", "start_s", "end_s").take(MAX_PUSHED_RANGES + 1)
     if len(few) > MAX_PUSHED_RANGES:
-        return cells
-    wanted = F.lit(False)
-    for metric_uid, start_s, end_s in few:
-        wanted |= may_hold_points(bytes(metric_uid), start_s, end_s)
-    return cells.where(wanted)
+        tests = _merged_ranges(ranges)
+    else:
+        tests = (may_hold_points(bytes(uid), start_s, end_s) for uid, start_s, end_s in few)
+    return cells.where(reduce(operator.or_, tests, F.lit(False)))
+
+
+def _merged_ranges(ranges: DataFrame) -> Iterator[Column]:
+    """One key range for the wanted metrics in each of ``MAX_PUSHED_RANGES`` stretches of UIDs."""
+    number = layout.unsigned(F.col("metric_uid"), layout.UID_BYTES)
+    least, greatest = ranges.agg(F.min(number), F.max(number)).first()
+    stretch = F.floor((number - least) * MAX_PUSHED_RANGES / (greatest - least + 1))
+    merged = ranges.groupBy(stretch).agg(F.min("metric_uid"), F.max("metric_uid"))
+    for _, first, last in sorted(merged.collect()):
+        reached, end = F.col("row_key") >= first, _first_key(bytes(last), layout.MAX_BASE_S + 1)
+        yield reached if end is None else reached & (F.col("row_key") < end)
 
 
 def has_pairs(pairs: Iterable[bytes], match: str = "all") -> Column:

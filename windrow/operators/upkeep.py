@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.cells import ADDRESS, data_cells
+from windrow.operators.skew import lookup_join
 from windrow.sources.outputs import KeyedTable
 from windrow.sources.schemas import CELL_EDITS, CELLS, TIMED_CELLS
+from windrow.sources.scratch import checkpoint
 
 PUT, DELETE = "put", "delete"
 
@@ -76,12 +78,26 @@ class EditedCells:
         self.table.upsert(cell_versions(cells), 0)
 
     def merge(self, edits: DataFrame) -> None:
-        """Apply a log's inserts, updates and deletes."""
-        self.table.upsert(edit_versions(edits), self.table.next_batch())
+        """Apply a log's inserts, updates and deletes. If none of them wins, nothing is written."""
+        address, rank = F.struct(*ADDRESS).alias("address"), F.struct("written_at", "edit_id")
+        offered = checkpoint(winning_versions(edit_versions(edits)).select("*", address))
+        held = self.table.read().select(address, rank.alias("held"))
+        contested = lookup_join(held, offered.select("address"), ["address"], "left_semi")
+        wins = F.col("held").isNull() | (rank > F.col("held"))
+        winners = checkpoint(offered.join(contested, "address", "left").where(wins))
+        if not winners.isEmpty():
+            self.table.upsert(winners, self.table.next_batch(), reduced=True)
 
     def read(self) -> DataFrame:
         """The cells as they now stand."""
-        return self.table.read().where(~F.col("deleted")).select(*TIMED_CELLS.columns)
+        return live_cells(self.table.read())
+
+
+def live_cells(cells: DataFrame) -> DataFrame:
+    """A cell table without its markers of deleted addresses, if it has any."""
+    if "deleted" not in cells.columns:
+        return cells
+    return cells.where(~F.col("deleted")).select(*TIMED_CELLS.columns)
 
 
 def _is_change() -> Column:

@@ -1,5 +1,6 @@
 """Jobs that put several metrics side by side."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +19,28 @@ def forecast_align(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    unbounded: Sequence[str] = (fleet.FORECASTS["air_temp"],),
+    bounded: Sequence[str] = (fleet.FORECASTS["wind_dir"], fleet.FORECASTS["air_pressure"]),
     tags: str = "geo.site->velmorqua-0, fc.run->2702202506",
     start: str = "2802202506:00",
     end: str = "0303202500:00",
     file_format: str = "parquet",
     unknown_tags: str = "warn",
 ) -> DataFrame:
-    """Query three forecast metrics of one site and run from the store, and align them on time.
+    """Query metrics with the same tags from the store, and align them on time.
 
-    Temperature is read without bounds, wind direction and pressure from ``start`` to ``end``.
-    Writes ``aligned``.
+    The ``unbounded`` metrics are read whole, the ``bounded`` ones from ``start`` to ``end``. By
+    default they are three forecasts of one site and run. A column is named after the last part of
+    its metric, or after all of it if two would clash. Writes ``aligned``.
     """
-    aligned = Store.open(spark, data_dir, unknown_tags).align(
-        {
-            "air_temp": Request(fleet.FORECASTS["air_temp"], tags),
-            "wind_dir": Request(fleet.FORECASTS["wind_dir"], tags, start, end),
-            "air_pressure": Request(fleet.FORECASTS["air_pressure"], tags, start, end),
-        }
-    )
+    requests = [Request(metric, tags) for metric in unbounded]
+    requests += [Request(metric, tags, start, end) for metric in bounded]
+    names = [request.metric.rpartition(".")[2] for request in requests]
+    if len(set(names)) < len(names):
+        names = [request.metric.replace(".", "_") for request in requests]
+    if not names or len(set(names)) < len(names):
+        raise ValueError("name at least one metric, and each only once")
+    aligned = Store.open(spark, data_dir, unknown_tags).align(dict(zip(names, requests)))
     return export(aligned, f"{output_folder(spark, out_dir)}/aligned", file_format)
 
 

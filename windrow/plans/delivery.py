@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from windrow.functions.hextext import bytes_as_hex
 from windrow.functions.numbers import finite
+from windrow.operators.cells import ADDRESS
 from windrow.operators.points import SERIES, fed_points
 from windrow.plans import fleet
 from windrow.sources.exports import FORMAT_OPTIONS, write_points
 from windrow.sources.hexdump import bad_lines, good_cells, parse_dump, write_dump
 from windrow.sources.inputs import read_table, spread
-from windrow.sources.outputs import publish
+from windrow.sources.outputs import in_key_order, publish
 from windrow.sources.schemas import CELLS, HEX_LINES
 from windrow.sources.scratch import checkpoint, output_folder
 
@@ -44,7 +45,7 @@ def cells_hex_import(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_folder(spark, out_dir)
     lines = read_table(spark, data_dir, HEX_LINES.plus(line_id="bigint"))
     parsed = checkpoint(parse_dump(spread(lines)))
-    publish(good_cells(parsed), f"{out_dir}/cells")
+    publish(in_key_order(good_cells(parsed), [*ADDRESS, "line_id"]), f"{out_dir}/cells")
     publish(bad_lines(parsed), f"{out_dir}/quarantine")
     return bytes_as_hex(parsed.select("line_id", "status", *CELLS.columns))
 

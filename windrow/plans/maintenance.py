@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.functions.hextext import bytes_as_hex
-from windrow.operators.cells import unnest
+from windrow.operators.cells import ADDRESS, unnest
 from windrow.operators.incremental import IncrementalLoad
 from windrow.operators.upkeep import EditedCells, consolidate, foreign_edits
 from windrow.plans import fleet
 from windrow.sources.hexdump import bad_lines, good_cells, parse_dump
 from windrow.sources.inputs import read_table, spread
-from windrow.sources.outputs import publish
+from windrow.sources.outputs import in_key_order, publish
 from windrow.sources.schemas import CELL_EDITS, HEX_LINES, WIDE_ROWS
 from windrow.sources.scratch import checkpoint, output_folder
 
@@ -17,20 +17,22 @@ from windrow.sources.scratch import checkpoint, output_folder
 def store_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unite the snapshot, the nested archive and the text dump, trusting them in that order.
 
-    Writes ``cells`` and, for damaged dump lines, ``quarantine``.
+    Writes ``cells`` in key order and, for damaged dump lines, ``quarantine``.
     """
     out_dir = output_folder(spark, out_dir)
     snapshot, archive = fleet.load_cells(spark, data_dir), read_table(spark, data_dir, WIDE_ROWS)
     dump = checkpoint(parse_dump(spread(read_table(spark, data_dir, HEX_LINES))))
     publish(bad_lines(dump), f"{out_dir}/quarantine")
     sources = {"cells": snapshot, "wide_rows": unnest(archive), "hex_lines": good_cells(dump)}
-    return bytes_as_hex(publish(consolidate(sources), f"{out_dir}/cells").drop("family"))
+    cells = in_key_order(consolidate(sources), ADDRESS)
+    return bytes_as_hex(publish(cells, f"{out_dir}/cells").drop("family"))
 
 
 def cells_merge_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring a copy of the cell table up to date with the log of puts and deletes.
 
-    Keeps the copy in ``cells``, and writes log rows with another op to ``quarantine``.
+    Keeps the copy in ``cells``, merged and in key order, and writes log rows with another op to
+    ``quarantine``.
     """
     out_dir = output_folder(spark, out_dir)
     snapshot, edits = fleet.load_cells(spark, data_dir), read_table(spark, data_dir, CELL_EDITS)
@@ -38,6 +40,7 @@ def cells_merge_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     target.start_from(snapshot)
     publish(foreign_edits(edits), f"{out_dir}/quarantine")
     target.merge(edits)
+    target.table.compact()
     return bytes_as_hex(target.read())
 
 

@@ -1,19 +1,23 @@
 """Crash-safe output folders: every write goes to a new subfolder and counts once it is complete.
 
 A subfolder's name carries the range of batches that it stands for, and Spark's ``_SUCCESS``
-marker says that it is whole. One that covers another supersedes it. Nothing is overwritten or
+marker says that it is whole. One that covers another supersedes it. No data is overwritten or
 deleted, so a stopped job cannot damage what is there and readers never see half a table.
 An output has one writer at a time.
 """
 
 import re
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from windrow.sources.filesystem import locate
 
+# For readers without this library: a text file that names the current subfolder.
+POINTER = "_CURRENT"
+
 _NAME = re.compile(r"[a-z]+[-=](\d+)-(\d+)-[0-9a-f]{8}")
 
 
@@ -32,6 +36,13 @@ def write_commit(writer: DataFrameWriter, folder: str, prefix: str, first: int,
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
 
 
+def point_to(spark: SparkSession, folder: str, path: str) -> None:
+    """Write the name of the subfolder at ``path`` into the folder's pointer file."""
+    filesystem, pointer = locate(spark, f"{folder}/{POINTER}")
+    with closing(filesystem.create(pointer, True)) as stream:
+        stream.write(f"{path.rpartition('/')[2]}\n".encode())
+
+
 def live_commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The subfolders that make up the output now, oldest first."""
     live: list[Commit] = []

@@ -69,5 +69,6 @@ def _whole_record(line: Column) -> Column:
     """
     seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit("["), line, F.lit(',{"family":"'), seal, F.lit('"}]'))
-    records = F.from_json(sealed, f"array<{_RECORD}>", {"allowSingleQuotes": "false"})
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    records = F.from_json(sealed, f"array<{_RECORD}>", strict)
     return F.when(F.get(records, 1)["family"].cast("string") == seal, F.get(records, 0))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow.errors import SourceError
-from windrow.sources.commits import Commit, live_commits, next_batch, size_on_disk, write_commit
+from windrow.sources.commits import (
+    Commit,
+    live_commits,
+    next_batch,
+    point_to,
+    size_on_disk,
+    write_commit,
+)
 from windrow.sources.sizes import fits_broadcast
 
 ROWS_PER_FILE = 5_000_000
@@ -25,6 +32,7 @@ def publish(
     spark = rows.sparkSession
     writer = _writer(rows, partition_by).format(file_format).options(**(options or {}))
     write_commit(writer, folder, "version-", 0, next_batch(spark, folder))
+    point_to(spark, folder, published_path(spark, folder))
     return read_published(spark, folder, rows.schema, file_format, options)
 
 
@@ -33,7 +41,14 @@ def published_path(spark: SparkSession, folder: str) -> str:
     live = live_commits(spark, folder)
     if not live:
         raise SourceError(f"nothing has been published in {folder}")
-    return live[-1].path
+    if len(live) > 1:
+        raise SourceError(f"{folder} holds a table of several batches; read or compact it as such")
+    return live[0].path
+
+
+def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ranged and sorted by ``keys``, so that bounds on them skip most files and row groups."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def read_published(
@@ -62,6 +77,15 @@ class BatchTable:
     def _live(self) -> list[Commit]:
         return live_commits(self.spark, self.folder)
 
+    def _due_for_folding(self, max_commits: int) -> list[Commit]:
+        """Beyond ``max_commits`` subfolders, those from the first that later ones have outgrown."""
+        live = self._live()
+        if len(live) <= max_commits:
+            return []
+        sizes = [size_on_disk(self.spark, commit) for commit in live]
+        outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+        return live[next(outgrown, len(live) - 2) :]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(self.schema)
         return rows.select(*declared.names).to(declared)
@@ -75,20 +99,29 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class AppendTable(BatchTable):
-    """A table that grows by batches and takes each of them exactly once."""
+    """A table that grows by batches and takes each of them exactly once.
+
+    Beyond ``max_commits`` subfolders, the small recent ones are folded into one.
+    """
 
     partition_by: Sequence[str] = ()
+    max_commits: int = 16
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless this batch is in the table already."""
         if batch >= self.next_batch():
-            writer = _writer(self._conform(rows), self.partition_by)
-            write_commit(writer, self.folder, "batch=", batch, batch)
+            self._write(rows, batch, batch)
+            if due := self._due_for_folding(self.max_commits):
+                self._write(self._scan(due, basePath=self.folder), due[0].first, due[-1].last)
 
     def read(self) -> DataFrame:
         """All rows appended so far. Filters on ``partition_by`` skip whole folders."""
         return self._scan(self._live(), basePath=self.folder)
 
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        writer = _writer(self._conform(rows), self.partition_by)
+        write_commit(writer, self.folder, "batch=", first, last)
+
 
 @dataclass(frozen=True)
 class KeyedTable(BatchTable):
@@ -112,24 +145,19 @@ class KeyedTable(BatchTable):
         if batch < self.next_batch():
             return
         self._write(rows if reduced else self.merge(self._conform(rows)), batch, batch)
-        live = self._live()
-        if len(live) > self.max_commits:
-            sizes = [size_on_disk(self.spark, commit) for commit in live]
-            outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
-            self._fold(live[next(outgrown, len(live) - 2) :])
+        if due := self._due_for_folding(self.max_commits):
+            self._write(self._merged(due), due[0].first, due[-1].last)
 
     def compact(self) -> None:
-        """Fold everything into one subfolder, which then reads as plain Parquet."""
-        self._fold(self._live())
+        """Fold several subfolders into one, in key order, which then reads as plain Parquet."""
+        live = self._live()
+        if len(live) > 1:
+            self._write(in_key_order(self._merged(live), self.keys), live[0].first, live[-1].last)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         return self._merged(self._live())
 
-    def _fold(self, commits: list[Commit]) -> None:
-        if len(commits) > 1:
-            self._write(self._merged(commits), commits[0].first, commits[-1].last)
-
     def _merged(self, commits: list[Commit]) -> DataFrame:
         base = self._scan(commits[:1])
         if len(commits) <= 1:

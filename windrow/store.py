@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.errors import UnknownMetricError, UnknownTagError, UnknownTagWarning, check_choice
+from windrow.functions.clock import hour_start
 from windrow.functions.specs import ANY, ARROW
 from windrow.operators.aligning import align
 from windrow.operators.answers import answer_requests
@@ -25,8 +26,10 @@ from windrow.operators.dictionary import BAD_KEY, METRICS, TAG_KEYS, TAG_VALUES,
 from windrow.operators.points import SERIES, epoch_values, last_written
 from windrow.operators.requests import RequestTable
 from windrow.operators.skew import lookup_join
+from windrow.operators.upkeep import live_cells
 from windrow.request import Bound, Request, Tags, read_tags
 from windrow.sources.inputs import read_table
+from windrow.sources.outputs import read_published
 from windrow.sources.schemas import CELLS, TIMED_CELLS, UID_CELLS
 from windrow.sources.scratch import checkpoint
 
@@ -57,6 +60,14 @@ class Store:
         tables = (read_table(spark, data_dir, table, file_format) for table in (CELLS, UID_CELLS))
         return cls(*tables, unknown_tags)
 
+    @classmethod
+    def open_published(
+        cls, cells_dir: str, uid_cells: DataFrame, unknown_tags: str = "warn"
+    ) -> "Store":
+        """Open the ``cells`` folder that a consolidation, an import or a merge of edits wrote."""
+        cells = read_published(uid_cells.sparkSession, cells_dir)
+        return cls(live_cells(cells), uid_cells, unknown_tags)
+
     def query(
         self,
         metric: str,
@@ -116,6 +127,18 @@ class Store:
         named = (label.alias(name) for name, label in labels.items())
         return last_written(self.finite_points(*SERIES, *named, metrics=metrics))
 
+    def readings_by_hour(self) -> DataFrame:
+        """All readings with their ``hour_start``, laid out so that hourly summaries are local.
+
+        If one series outweighs a whole task, its repeats are instead combined before any shuffle.
+        """
+        cells = TIMED_CELLS.check(self.cells).select(*TIMED_CELLS.columns)
+        decoding = Decoding(cells, self.dictionary)
+        points = decoding.points(*SERIES, finite=True).withColumn("hour_start", hour_start("ts"))
+        if not decoding.hot_series().overflows:
+            points = points.repartition(*SERIES, "hour_start")
+        return last_written(points)
+
     def key_slice(self, metric: str, start: Bound = ANY, end: Bound = ANY) -> DataFrame:
         """A metric's undecoded cells by base time, in whole rows; none for an unknown metric."""
         period = Request(metric, ANY, start, end).time_range(self._spark)
