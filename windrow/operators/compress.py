@@ -1,94 +1,100 @@
 """Shrink series to the few readings from which they can be redrawn within a set error."""
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import DAY, floor_div, slot
+from windrow.operators.chains import Gates, fewest_corners, summarise
 from windrow.operators.points import SERIES
 from windrow.operators.skew import lookup_join
 from windrow.settings import GROUP_ROWS
-from windrow.sources.scratch import checkpoint
+from windrow.sources.scratch import checkpoint, stash
 
-# How many of the farthest readings that n lines reach are tried as the start of one more.
-_BEAM = 8
+_DAY_KEYS = (*SERIES, "day")
+_THINNED = (
+    "metric string, series_key string, day long, size long, done boolean, "
+    "time long, value double, low double, high double, corner boolean, anchor long"
+)
+
+# A smaller piece would be little larger than its summary.
+_SMALLEST_PIECE = 256
 
 
 def compress(readings: DataFrame, tolerance: float) -> DataFrame:
     """Keep readings such that straight lines between them pass close to all the others.
 
     Close means within ``tolerance`` times the series' whole range of values. The first and last
-    reading of each UTC day stay, so days can be stored and redrawn on their own. A day too large
-    for memory is compressed in pieces, at the cost of two more readings for each.
-    """
-
-    @F.pandas_udf("array<int>")
-    def corners(times: pd.Series, values: pd.Series, allowances: pd.Series) -> pd.Series:
-        return pd.Series([_corners(*piece) for piece in zip(times, values, allowances)])
+    reading of each UTC day stay, so days can be stored and redrawn on their own.
 
-    piece = F.col("piece")
-    return (
-        _pieces(checkpoint(readings), tolerance)
-        .withColumn("kept", corners(piece["time"], piece["value"], "allowance"))
-        .select(*SERIES, F.inline(F.transform("kept", lambda at: piece[at])))
-        .select(*SERIES, F.timestamp_micros("time").alias("ts"), "value")
+    A day that fits a task keeps the fewest readings possible. A larger one is solved in pieces.
+    Each hands on its kept readings and a few gates that stand for the others, and these are solved
+    again in longer pieces, so that a border forces no reading. That goes on until the day is one
+    piece, or its lines are so short that borders hardly count.
+    """
+    rows = stash(
+        readings.select(
+            *SERIES,
+            slot("ts", DAY).alias("day"),
+            F.lit(None).cast("long").alias("size"),
+            *(F.unix_micros("ts").alias(name) for name in ("time", "anchor")),
+            "value",
+            *(F.lit(None).cast("double").alias(name) for name in ("low", "high")),
+            F.lit(True).alias("corner"),
+        )
     )
+    finished = []
+    while not (finished and rows.isEmpty()):
+        thinned = stash(_pieces(rows, tolerance).mapInArrow(_thin, _THINNED))
+        finished.append(thinned.where("done"))
+        rows = thinned.where(~F.col("done"))
+    kept = reduce(DataFrame.union, finished)
+    return kept.select(*SERIES, F.timestamp_micros("time").alias("ts"), "value")
 
 
-def _pieces(readings: DataFrame, tolerance: float) -> DataFrame:
-    """One row per series, day and bounded run of its readings, with the series' ``allowance``."""
-    limit, day_keys, time = GROUP_ROWS.of(readings), [*SERIES, "day"], F.col("time")
-    rows = readings.withColumns({"time": F.unix_micros("ts"), "day": slot("ts", DAY)})
+def _pieces(rows: DataFrame, tolerance: float) -> DataFrame:
+    """One row per series, day and bounded run of its gates, cut only before a corner."""
+    limit, anchor, size = max(GROUP_ROWS.of(rows), _SMALLEST_PIECE), F.col("anchor"), F.count("*")
     history = Window.partitionBy(*SERIES)
     value_range = F.max(F.max("value")).over(history) - F.min(F.min("value")).over(history)
-    days = rows.groupBy(*day_keys).agg(
+    days = rows.groupBy(*_DAY_KEYS).agg(
         (tolerance * value_range).alias("allowance"),
-        F.min(time).alias("first"),
-        (F.ceil(F.count("*") / limit) / (F.max(time) - F.min(time) + 1)).alias("density"),
+        F.min(anchor).alias("first"),
+        (F.ceil(size / limit) / (F.max(anchor) - F.min(anchor) + 1)).alias("density"),
+        ((size <= limit) | (size > 0.75 * F.max("size")).eqNullSafe(True)).alias("done"),
+        size.alias("size"),
     )
+    value, allowance = F.col("value"), F.col("allowance")
+    gates = {"low": F.nvl("low", value - allowance), "high": F.nvl("high", value + allowance)}
     # Slices of equal duration spread a dense day over tasks; counting bounds a burst within one.
-    in_slice = Window.partitionBy(*day_keys, "slice").orderBy("time")
+    in_slice = Window.partitionBy(*_DAY_KEYS, "slice").orderBy(anchor)
     return (
-        lookup_join(rows, checkpoint(days), day_keys)
-        .withColumn("slice", F.floor((time - F.col("first")) * F.col("density")))
-        .withColumn("run", floor_div(F.row_number().over(in_slice) - 1, 2 * limit))
-        .groupBy(*day_keys, "slice", "run", "allowance")
-        .agg(F.sort_array(F.collect_list(F.struct("time", "value"))).alias("piece"))
+        lookup_join(rows.drop("size", "done"), checkpoint(days), _DAY_KEYS)
+        .withColumns({**gates, "slice": F.floor((anchor - F.col("first")) * F.col("density"))})
+        .withColumn("run", floor_div(F.rank().over(in_slice) - 1, 2 * limit))
+        .groupBy(*_DAY_KEYS, "slice", "run", "size", "done")
+        .agg(F.sort_array(F.collect_list(F.struct(*Gates._fields))).alias("piece"))
+        .drop("slice", "run")
     )
 
 
-def _corners(times: np.ndarray, values: np.ndarray, allowance: float) -> list[int]:
-    """A short chain of lines from the first reading to the last, by breadth-first search."""
-    xs, ys, last = (times - times[0]).astype(float).tolist(), values.tolist(), len(times) - 1
-    came_from, frontier = {0: 0}, [0]
-    while last not in came_from:
-        reached = []
-        for start in frontier:
-            for end in _reachable(xs, ys, start, allowance):
-                if end not in came_from:
-                    came_from[end] = start
-                    reached.append(end)
-        frontier = sorted(reached, reverse=True)[:_BEAM]
-    chain = [last]
-    while chain[-1]:
-        chain.append(came_from[chain[-1]])
-    return chain
-
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The kept corners of each piece and, unless its day is done, the gates between them."""
+    for batch in batches:
+        sizes = batch["piece"].value_lengths().to_numpy()
+        fields = batch["piece"].flatten().flatten()
+        gates = Gates(*(field.to_numpy(zero_copy_only=False) for field in fields))
+        kept = fewest_corners(gates, np.append(0, np.cumsum(sizes)))
+        gates, needed = summarise(gates, kept)
 
-def _reachable(xs: list[float], ys: list[float], start: int, allowance: float) -> Iterator[int]:
-    """The readings that a line from ``start`` can end on while staying close to those between."""
-    flattest, steepest = -math.inf, math.inf
-    for end in range(start + 1, len(xs)):
-        run, rise = xs[end] - xs[start], ys[end] - ys[start]
-        if flattest <= rise / run <= steepest:
-            yield end
-        if rise - allowance > flattest * run:
-            flattest = (rise - allowance) / run
-        if rise + allowance < steepest * run:
-            steepest = (rise + allowance) / run
-        if flattest > steepest:
-            return
+        pieces = np.repeat(np.arange(len(sizes)), sizes)
+        needed &= kept | ~batch["done"].to_numpy(zero_copy_only=False)[pieces]
+        anchors = gates.time[kept][np.cumsum(kept) - 1]
+        thinned = batch.drop_columns("piece").take(pieces[needed])
+        for name, values in {**gates._asdict(), "anchor": anchors}.items():
+            thinned = thinned.append_column(name, pa.array(values[needed]))
+        yield thinned
