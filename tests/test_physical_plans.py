@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from windrow import Request, read_points, select_points, write_points
+from windrow import Request, Store, read_points, select_points, write_points
+from windrow.operators.summaries import summarise_hours
 from windrow.plans import fleet
 from windrow.plans.catalog import all_jobs
 
@@ -69,6 +70,17 @@ def test_the_large_table_is_shuffled_no_more_than_needed(plan_of, job, shuffles)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("job", ["resample_linear", "moving_stats", "counter_rate"])
+def test_ordered_passes_shuffle_the_feed_once_and_keep_no_copy(plan_of, job):
+    plan = plan_of(job)
+    assert len(re.findall(r"\bExchange\b", plan)) == 1 and "ExistingRDD" not in plan
+
+
+def test_hourly_summaries_shuffle_the_points_once(spark, fleet_dir, plan_of):
+    plan = plan_of(summarise_hours(Store.open(spark, fleet_dir).readings_by_hour()))
+    assert len(re.findall(r"\bExchange\b", plan)) == 1
+
+
 def test_a_top_list_is_cut_in_every_task_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_series"))
 

@@ -10,14 +10,14 @@ from windrow.operators.points import SERIES
 from windrow.operators.quantiles import exact_percentiles
 from windrow.operators.skew import lookup_join
 from windrow.operators.timeline import Timeline
-from windrow.sources.scratch import checkpoint
+from windrow.sources.scratch import checkpoint, stash
 
 
 def find_gaps(readings: DataFrame, factor: float) -> DataFrame:
     """The spacings that are more than ``factor`` times their series' median spacing."""
-    spacing, rows = F.col("spacing"), Timeline.of(readings, SERIES).with_previous().rows
+    spacing, rows = F.col("spacing"), Timeline.of_series(readings).with_previous().rows
     spacings = rows.select(*SERIES, "ts", micros_between("previous_ts", "ts").alias("spacing"))
-    spacings = checkpoint(spacings.where(spacing.isNotNull()))
+    spacings = stash(spacings.where(spacing.isNotNull()))
     usual = checkpoint(exact_percentiles(spacings, SERIES, spacing, {"usual": 0.5}))
     return (
         lookup_join(spacings, usual, SERIES)

@@ -1,4 +1,7 @@
-"""Computations on the stretch between two consecutive readings of a series."""
+"""Computations on the stretch between two consecutive readings of a series.
+
+Readings are finite and may repeat a time, of which the greatest value counts.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,8 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import DAY, HOUR, SECOND, floor_to, micros, slot_width, utc_day
+from windrow.functions.numbers import add_all
 from windrow.operators.points import SERIES
 from windrow.operators.timeline import Timeline
+from windrow.sources.scratch import stash
+
+# A band of lines spans this many powers of two, so doubles need some thirty bands at most.
+_BAND_BITS = 32
+
+# Values are first scaled down by so much that even the steepest line does not overflow.
+_HEADROOM_BITS = 64
 
 
 def counter_increases(readings: DataFrame) -> DataFrame:
@@ -68,24 +79,41 @@ def sum_series(readings: DataFrame, by: Sequence[str], max_gap: timedelta) -> Da
     ``max_gap``. Evaluating each series at each time would be quadratic. But a sum of straight
     lines is a straight line, so each stretch adds its coefficients where it begins and takes
     them away where it ends, and a running sum gives the total.
+
+    Lines are summed in bands of magnitude, and a band counts only while it has an open line. So a
+    huge reading cannot wipe out the other series, nor leave anything behind.
     """
-    changes = _line_changes(readings.dropna(subset=list(by)), by, micros(max_gap))
-    # Whole parts add and cancel without any error, so a steep line leaves no residue behind.
-    parts = {}
+    changes = stash(_line_changes(readings.dropna(subset=list(by)), by, micros(max_gap)))
+    # Whole parts add and cancel without any error, so a steep line leaves no residue in its band.
+    parts = {"n_lines": F.col("n_lines")}
     for name in ("level", "slope"):
         parts |= {f"{name}_whole": F.rint(name), f"{name}_rest": F.col(name) - F.rint(name)}
-    terms = {**parts, **{name: F.col(name) for name in ("n_lines", "exact", "n_exact")}}
+    bands = sorted({0, *changes.agg(F.collect_set("band")).first()[0]})
+    banded = {
+        f"{name}_{band}": F.when(F.col("band") == band, part).otherwise(0)
+        for band in bands
+        for name, part in parts.items()
+    }
+    terms = {**banded, "exact": F.col("exact"), "n_exact": F.col("n_exact")}
     events = changes.groupBy(*by, "ts").agg(*(F.sum(t).alias(name) for name, t in terms.items()))
-    running = {f"open_{name}": F.col(name) for name in (*parts, "n_lines")}
+    running = {f"open_{name}": F.col(name) for name in banded}
     rows = Timeline.of(events, by, span=HOUR).running_sums(**running).rows
 
-    level, slope = (F.col(f"open_{c}_whole") + F.col(f"open_{c}_rest") for c in ("level", "slope"))
-    lines = level + slope * ((F.unix_micros("ts") - F.col("span")) / HOUR)
+    def lines(band: int) -> Column:
+        level, slope = (
+            F.col(f"open_{name}_whole_{band}") + F.col(f"open_{name}_rest_{band}")
+            for name in ("level", "slope")
+        )
+        in_units = level + slope * ((F.unix_micros("ts") - F.col("span")) / HOUR)
+        total = in_units * 2.0 ** (band * _BAND_BITS - _HEADROOM_BITS) * 2.0**_HEADROOM_BITS
+        return F.when(F.col(f"open_n_lines_{band}") > 0, total).otherwise(0.0)
+
+    n_lines = add_all(F.col(f"open_n_lines_{band}") for band in bands)
     return rows.where(F.col("n_exact") > 0).select(
         *by,
         "ts",
-        (F.col("exact") + F.when(F.col("open_n_lines") > 0, lines).otherwise(0.0)).alias("total"),
-        (F.col("n_exact") + F.col("open_n_lines")).alias("n_series"),
+        (add_all(map(lines, reversed(bands))) + F.col("exact")).alias("total"),
+        (F.col("n_exact") + n_lines).alias("n_series"),
         "n_exact",
     )
 
@@ -93,25 +121,31 @@ def sum_series(readings: DataFrame, by: Sequence[str], max_gap: timedelta) -> Da
 def _line_changes(readings: DataFrame, by: Sequence[str], max_gap: int) -> DataFrame:
     """Two events per stretch and clock hour: its line begins, and it ends in a reading.
 
-    A line is its ``level`` at the start of the hour and its ``slope`` per hour. Starting afresh
-    every hour keeps both small.
+    A line is its ``level`` at the start of the hour and its ``slope`` per hour, in the unit of its
+    ``band``. Starting afresh every hour keeps both small.
     """
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
     bridged = (_length() <= max_gap).eqNullSafe(True)
     first_hour = floor_to(F.when(bridged, start + 1).otherwise(end), HOUR)
-    slope = (F.col("value") - F.col("previous_value")) * (HOUR / _length())
+    before, after = (F.col(name) * 0.5**_HEADROOM_BITS for name in ("previous_value", "value"))
+    level = before + (after - before) * ((hour - start) / _length())
+    slope = (after - before) * (HOUR / _length())
+    bits = F.log2(F.greatest(F.abs(level), F.abs(slope))) + _HEADROOM_BITS
     begins, sign = F.col("sign") > 0, F.col("sign")
+    to_unit = sign * F.pow(2.0, _HEADROOM_BITS - F.col("band") * _BAND_BITS)
     moment = F.when(begins, F.greatest(start + 1, hour)).otherwise(end)
     return (
         _stretches(readings)
         .withColumn("hour", F.explode(_multiples(first_hour, end, HOUR)))
+        .withColumn("band", F.greatest(F.lit(0), F.floor(bits / _BAND_BITS)))
         .withColumn("sign", F.explode(F.lit([1, -1])))
         .where(F.when(begins, bridged).otherwise(end < hour + HOUR))
         .select(
             *by,
             F.timestamp_micros(moment).alias("ts"),
-            F.when(bridged, sign * _line_at(hour)).otherwise(0.0).alias("level"),
-            F.when(bridged, sign * slope).otherwise(0.0).alias("slope"),
+            "band",
+            F.when(bridged, to_unit * level).otherwise(0.0).alias("level"),
+            F.when(bridged, to_unit * slope).otherwise(0.0).alias("slope"),
             F.when(bridged, sign).otherwise(0).alias("n_lines"),
             F.when(begins, 0.0).otherwise(F.col("value")).alias("exact"),
             F.when(begins, 0).otherwise(1).alias("n_exact"),
@@ -122,7 +156,7 @@ def _line_changes(readings: DataFrame, by: Sequence[str], max_gap: int) -> DataF
 def _stretches(readings: DataFrame) -> DataFrame:
     """Each reading with the ``start`` and ``end``, in microseconds, of the stretch up to it."""
     ends = {"start": F.unix_micros("previous_ts"), "end": F.unix_micros("ts")}
-    return Timeline.of(readings, SERIES).with_previous().rows.withColumns(ends)
+    return Timeline.of_series(readings).with_previous().rows.withColumns(ends)
 
 
 def _length() -> Column:

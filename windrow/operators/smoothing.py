@@ -1,11 +1,12 @@
 """Trailing statistics and exponential smoothing, in time linear in the number of readings."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import slot_width
+from windrow.functions.clock import micros_between, slot_width
 from windrow.functions.numbers import add_all
 from windrow.operators.points import SERIES
 from windrow.operators.timeline import Timeline
@@ -25,7 +26,7 @@ def trailing_stats(readings: DataFrame, window: timedelta) -> DataFrame:
     with its short blocks, the whole blocks in the ``middle``.
     """
     width = slot_width(window)
-    line = Timeline.of(readings, SERIES, span=width)
+    line = Timeline.of_series(readings, span=width)
     value, delay = F.col("value"), F.col("delay")
     # A reading enters the window at its own time and leaves it one width later.
     moves = line.rows.withColumn("delay", F.explode(F.lit([0, width]).cast("array<long>")))
@@ -59,24 +60,30 @@ def smooth(readings: DataFrame, half_life: timedelta) -> DataFrame:
     """Add ``smoothed``, an exponentially weighted mean that allows for uneven spacing.
 
     The recurrence ``s = w * s + (1 - w) * value`` with ``w = 0.5 ** (gap / half_life)`` has a
-    closed form: ``s`` trails the value by the sum of all steps so far, each decayed from the
-    moment it began. Scaled to a common moment, the end of the span, that is a running sum.
+    closed form: ``s`` is the sum of all ``(1 - w) * value`` so far, each decayed from its own time.
+    Scaled to a common moment, the end of the span, that is a running sum in which nothing cancels.
     """
     half = slot_width(half_life)
     span = _HALF_LIVES_PER_SPAN * half
-
-    def decay_to_span_end(ts: str) -> Column:
-        return F.pow(0.5, (F.col("span") + span - F.unix_micros(ts)) / half)
+    decay_to_span_end = F.pow(0.5, (F.col("span") + span - F.unix_micros("ts")) / half)
+    uptake = -F.expm1(micros_between("previous_ts", "ts") * (math.log(0.5) / half))
 
     line = Timeline.of(readings, SERIES, span=span).with_previous()
-    step = (F.col("previous_value") - F.col("value")) * decay_to_span_end("previous_ts")
-    steps = line.rows.withColumn("step", F.coalesce(step, F.lit(0.0)))
-    blocks = steps.groupBy(*line.block_keys, "span").agg(F.sum("step").alias("step"))
-    carry = blocks.select(*line.block_keys, _earlier_steps(span).alias("carried"))
-    rows = steps.withColumn("steps", F.sum("step").over(line.so_far))
-    lag = (F.col("steps") + F.col("carried")) / decay_to_span_end("ts")
-    return rows.join(carry.hint("merge"), line.block_keys, "left").select(
-        *readings.columns, (F.col("value") + lag).alias("smoothed")
+    step = F.col("value") * F.coalesce(uptake, F.lit(1.0)) * decay_to_span_end
+    steps = line.rows.withColumn("step", step)
+    extremes = {"low": F.min, "high": F.max}
+    blocks = steps.groupBy(*line.block_keys, "span").agg(
+        F.sum("step").alias("step"), *(of("value").alias(name) for name, of in extremes.items())
+    )
+    past = Window.partitionBy(*SERIES).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (of(name).over(past).alias(name) for name, of in extremes.items())
+    carry = blocks.select(*line.block_keys, _earlier_steps(span).alias("carried"), *earlier)
+    mean = (F.sum("step").over(line.so_far) + F.col("carried")) / decay_to_span_end
+    # Rounding must not carry the mean past the values so far, least of all for a constant series.
+    low = F.least("low", F.min("value").over(line.so_far))
+    high = F.greatest("high", F.max("value").over(line.so_far))
+    return steps.join(carry.hint("merge"), line.block_keys, "left").select(
+        *readings.columns, F.greatest(low, F.least(high, mean)).alias("smoothed")
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import MINUTE, SECOND, floor_to
-from windrow.operators.skew import hot_keys
+from windrow.operators.points import SERIES
+from windrow.operators.skew import HotKeys, hot_keys
 from windrow.sources.scratch import checkpoint
 
 _BURST_BLOCK = SECOND // 50
@@ -49,7 +50,31 @@ class Timeline:
         ``ties`` order the rows of one key and time.
         """
         rows = checkpoint(rows)
-        hot = hot_keys(rows, keys)
+        return cls._cut(rows, keys, hot_keys(rows, keys), span, ties)
+
+    @classmethod
+    def of_series(cls, points: DataFrame, span: int | None = None) -> "Timeline":
+        """The same by series, for finite points straight from a scan, which is not copied.
+
+        Of the points at one time the greatest ``value`` stays. That takes no shuffle beyond the one
+        into blocks, unless a series outweighs a whole task: it may be copies, which no cut parts.
+        """
+        hot = hot_keys(points, SERIES)
+        line = cls._cut(points, SERIES, hot, span, ())
+        dealt = line.rows.repartition(*(line.block_keys if hot else SERIES))
+        rows = line.rows if hot.overflows else dealt
+        others = [name for name in rows.columns if name != "value"]
+        return replace(line, rows=rows.groupBy(*others).agg(F.max("value").alias("value")))
+
+    @classmethod
+    def _cut(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        hot: HotKeys,
+        span: int | None,
+        ties: Sequence[str],
+    ) -> "Timeline":
         start = floor_to(F.unix_micros("ts"), span) if span else F.lit(0)
         into_span = F.unix_micros("ts") - start
         offset = F.when(hot.match(keys), floor_to(into_span, MINUTE)).otherwise(0)

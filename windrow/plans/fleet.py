@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.numbers import is_finite
 from windrow.functions.tags import tag
 from windrow.operators.dictionary import Dictionary
-from windrow.operators.points import fed_points, fed_readings
+from windrow.operators.points import SERIES, fed_points, fed_readings
 from windrow.request import TimeRange, read_bound
 from windrow.sources.inputs import read_table, spread
 from windrow.sources.schemas import CELLS, POINTS, UID_CELLS
@@ -68,6 +69,14 @@ def load_points(spark: SparkSession, data_dir: str, metric: str | None = None) -
     return points if metric is None else points.where(F.col("metric") == metric)
 
 
+def load_finite_points(
+    spark: SparkSession, data_dir: str, metric: str | None = None, *labels: Column
+) -> DataFrame:
+    """The same points if they are finite, repeats included, with ``labels`` instead of tags."""
+    points = load_points(spark, data_dir, metric).where(is_finite("value"))
+    return points.select(*SERIES, *labels, "ts", "value")
+
+
 def load_readings(
     spark: SparkSession, data_dir: str, metric: str | None = None, *labels: Column
 ) -> DataFrame:

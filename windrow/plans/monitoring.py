@@ -12,7 +12,7 @@ from windrow.plans import fleet
 
 def series_gaps(spark: SparkSession, data_dir: str, *, factor: float = 3.0) -> DataFrame:
     """Find outages in each series, judged against its own usual spacing."""
-    return episodes.find_gaps(fleet.load_readings(spark, data_dir), factor)
+    return episodes.find_gaps(fleet.load_finite_points(spark, data_dir), factor)
 
 
 def threshold_episodes(

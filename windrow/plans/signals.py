@@ -18,25 +18,26 @@ def resample_linear(
 ) -> DataFrame:
     """Put every series on a common grid by linear interpolation."""
     step, max_gap = timedelta(minutes=step_minutes), timedelta(hours=max_gap_hours)
-    return intervals.resample(fleet.load_readings(spark, data_dir), step, max_gap)
+    return intervals.resample(fleet.load_finite_points(spark, data_dir), step, max_gap)
 
 
 def sum_interpolated(
     spark: SparkSession, data_dir: str, *, metric: str = fleet.POWER, max_gap_hours: float = 2.0
 ) -> DataFrame:
     """Add up series that report at different times: each site's total power."""
-    readings = fleet.load_readings(spark, data_dir, metric, fleet.site())
+    readings = fleet.load_finite_points(spark, data_dir, metric, fleet.site())
     return intervals.sum_series(readings, ["site"], timedelta(hours=max_gap_hours))
 
 
 def counter_rate(spark: SparkSession, data_dir: str, *, metric: str = fleet.ENERGY) -> DataFrame:
     """Turn cumulative counters into increases and rates, allowing for resets."""
-    return intervals.counter_increases(fleet.load_readings(spark, data_dir, metric)).drop("metric")
+    readings = fleet.load_finite_points(spark, data_dir, metric)
+    return intervals.counter_increases(readings).drop("metric")
 
 
 def moving_stats(spark: SparkSession, data_dir: str, *, window_hours: float = 3.0) -> DataFrame:
     """Give every reading the statistics of its series over the trailing hours."""
-    readings = fleet.load_readings(spark, data_dir)
+    readings = fleet.load_finite_points(spark, data_dir)
     return smoothing.trailing_stats(readings, timedelta(hours=window_hours))
 
 
