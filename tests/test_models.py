@@ -160,14 +160,37 @@ def test_a_planted_drop_is_traced_to_its_tags(spark, tmp_path, cause, tags_key):
     assert best["share_of_drop"] == pytest.approx(1, abs=0.2)
 
 
+@pytest.mark.parametrize(
+    "cause, silent",
+    [({"a": "0", "b": "1", "c": "0"}, False), ({"b": "2"}, True)],
+    ids=["three tags", "silence"],
+)
+def test_a_drop_of_three_tags_or_by_silence_takes_first_place(spark, tmp_path, cause, silent):
+    rng, rows = random.Random(4), []
+    for unit in range(24):
+        tags = {"a": f"{unit % 2}", "b": f"{unit % 3}", "c": f"{unit // 12}", "unit": f"u{unit}"}
+        for hour in range(6 * 24):
+            hit = hour // 24 == 5 and cause.items() <= tags.items()
+            ts = utc("2025-03-05") + timedelta(hours=hour)
+            if not (hit and silent):
+                rows.append((fleet.POWER, tags, ts, rng.gauss(100, 3) * (0.3 if hit else 1)))
+    ranked = learning.anomaly_attribution(spark, write_tables(tmp_path, points=rows))
+    best = ranked.where("place = 1").first()
+    assert best["tags_key"] == ",".join(f"{key}={value}" for key, value in cause.items())
+    assert best["silent_hours"] == (8 * 24 if silent else 0)
+
+
 def test_attribution_reports_the_totals_of_the_fleets_worst_day(spark, data_dir):
+    power = f"(SELECT series_key, hour, value FROM hourly WHERE metric = '{fleet.POWER}')"
     days = f"""
-        SELECT series_key, utc_day, sum(value) AS actual, sum(usual) AS expected
-        FROM (SELECT *, avg(value) OVER history AS usual, count(*) OVER history AS n
-              FROM hourly WHERE metric = '{fleet.POWER}'
-              WINDOW history AS (PARTITION BY series_key, (hour % 24 + 24) % 24 ORDER BY hour
-                                 RANGE BETWEEN 28 * 24 PRECEDING AND 1 PRECEDING))
-        WHERE n >= 3 GROUP BY ALL"""
+        SELECT series_key, DATE '1970-01-01' + floor(hour / 24)::INT AS utc_day,
+               sum(coalesce(value, 0)) AS actual, sum(usual) AS expected
+        FROM (SELECT * FROM (SELECT series_key, hour + 24 * ahead AS hour, avg(value) AS usual
+                             FROM {power}, range(1, 29) AS later(ahead)
+                             GROUP BY 1, 2 HAVING count(*) >= 3)
+              LEFT JOIN {power} USING (series_key, hour)
+              QUALIFY avg((value IS NOT NULL)::INT) OVER (PARTITION BY hour) >= 0.1)
+        GROUP BY ALL"""
     series = feed_frame(data_dir, days)
     worst = (series["actual"] - series["expected"]).groupby(series["utc_day"]).sum().idxmin()
     series = series[series["utc_day"] == worst]

@@ -1,5 +1,6 @@
 """Explain a fleet-wide drop in an additive metric by the tag combinations behind it."""
 
+from collections.abc import Iterator
 from datetime import date
 from functools import reduce
 
@@ -11,30 +12,52 @@ from windrow.functions.tags import present_tags, series_key
 from windrow.operators.points import fed_readings, hourly_means
 from windrow.operators.ranking import first_places
 from windrow.operators.shapes import HOURS
+from windrow.operators.skew import lookup_join
 from windrow.sources.scratch import checkpoint
 
+# An hour counts only if this share of the series expected in it report. Below that the feed has
+# ended or is down as a whole, which no tag explains.
+_QUORUM = 0.1
+
 
 def learn_baselines(points: DataFrame, history_days: int, min_days: int) -> DataFrame:
     """Per series and day, the ``actual`` and the ``expected`` sum of its hourly means.
 
-    An hour is expected to repeat the mean of that hour of day over the ``history_days`` before.
-    Hours without a reading, or with fewer than ``min_days`` of history, are in neither sum.
+    An hour is expected to repeat the mean of that hour of day over the ``history_days`` before, if
+    at least ``min_days`` of those have it. An expected hour without a reading adds nothing to
+    ``actual``, and is one of the ``silent_hours``.
     """
-    same_hour = Window.partitionBy("series_key", F.pmod("hour", F.lit(HOURS))).orderBy("hour")
+    hour = F.col("hour")
+    same_hour = Window.partitionBy("series_key", "hour_of_day").orderBy("hour")
     history = same_hour.rangeBetween(-history_days * HOURS, -1)
-    return (
+    last_missed = F.least(F.lead(hour).over(same_hour) - HOURS, hour + history_days * HOURS)
+    expected = {"expected": F.avg("value").over(history), "days": F.count("value").over(history)}
+    hours = checkpoint(
         hourly_means(fed_readings(points), ["series_key"])
-        .withColumns({"expected": F.avg("value").over(history), "days": F.count("*").over(history)})
+        .withColumn("hour_of_day", F.pmod(hour, F.lit(HOURS)))
+        .withColumns({"reported": hour, "last_missed": last_missed})
+        .withColumn("hour", F.explode(F.sequence("reported", "last_missed", F.lit(HOURS))))
+        .withColumn("value", F.when(hour == F.col("reported"), F.col("value")))
+        .withColumns(expected)
         .where(F.col("days") >= min_days)
+        .select("series_key", "hour", "value", "expected")
+    )
+    turnout = hours.groupBy("hour").agg((F.count("value") / F.count("*")).alias("turnout"))
+    return (
+        lookup_join(hours, turnout.where(F.col("turnout") >= _QUORUM), ["hour"], "left_semi")
         .groupBy("series_key", utc_day(slot_start("hour", HOUR)).alias("utc_day"))
-        .agg(F.sum("value").alias("actual"), F.sum("expected").alias("expected"))
+        .agg(
+            F.sum(F.zeroifnull("value")).alias("actual"),
+            F.sum("expected").alias("expected"),
+            F.count_if(F.isnull("value")).alias("silent_hours"),
+        )
     )
 
 
 def explain_drop(
-    points: DataFrame, baselines: DataFrame, count: int, max_tags: int, day: date | None = None
+    points: DataFrame, baselines: DataFrame, count: int, day: date | None = None
 ) -> DataFrame:
-    """Rank the combinations of up to ``max_tags`` tags that fell most, against the rest.
+    """Rank the combinations of any number of tags that fell most, against the rest.
 
     ``day`` defaults to the one on which the fleet was furthest below its baseline.
     ``excess_drop`` is what a combination lost beyond its part of a drop spread evenly over the
@@ -49,7 +72,7 @@ def explain_drop(
     tags = points.groupBy("series_key").agg(F.first("tags").alias("tags"))
     series = baselines.withColumn("fleet", fleet).where(F.col("utc_day") == F.col("fleet.utc_day"))
     tagged = checkpoint(series.join(tags, "series_key"))
-    groups = _distinct_groups(_tag_combinations(tagged, max_tags))
+    groups = _distinct_groups(reduce(DataFrame.unionByName, _tag_combinations(tagged)))
 
     expected, actual = F.col("expected"), F.col("actual")
     weight = F.try_divide(expected, F.col("fleet.expected"))
@@ -61,6 +84,7 @@ def explain_drop(
         "n_series",
         "expected",
         "actual",
+        "silent_hours",
         F.when(fleet_drop > 0, (expected - actual) / fleet_drop).alias("share_of_drop"),
         excess.alias("excess_drop"),
         (excess / F.sqrt(expected * (1 - weight))).alias("score"),
@@ -69,33 +93,46 @@ def explain_drop(
 
 
 def _totals() -> list[Column]:
-    return [F.sum("actual").alias("actual"), F.sum("expected").alias("expected")]
+    return [F.sum(name).alias(name) for name in ("actual", "expected", "silent_hours")]
 
 
-def _tag_combinations(series: DataFrame, max_tags: int) -> DataFrame:
-    """One row per series and ``combination`` of its own tags, in key order."""
-    entries = F.explode(F.map_entries(present_tags(F.col("tags"))))
-    sizes = [series.withColumn("entry", entries).withColumn("combination", F.array("entry"))]
-    while len(sizes) < max_tags:
-        longer = sizes[-1].withColumn("entry", entries)
-        longer = longer.where(F.col("entry.key") > F.element_at("combination", -1)["key"])
-        sizes.append(longer.withColumn("combination", F.concat("combination", F.array("entry"))))
-    return reduce(DataFrame.unionByName, sizes)
+def _tag_combinations(series: DataFrame) -> Iterator[DataFrame]:
+    """The totals of each ``combination`` of tags, in key order, for one more tag at a time.
+
+    A combination is not extended if that can give no new group: if it has only one series, or the
+    same series as without its last tag.
+    """
+    members = F.bit_xor(F.xxhash64("series_key")).alias("members")
+    entries = F.map_entries(present_tags(F.col("tags")))
+    last_key = F.try_element_at("combination", F.lit(-1))["key"]
+    rows = series.withColumns({"combination": F.slice(entries, 1, 0), "n_before": F.lit(0)})
+    while True:
+        longer = (
+            rows.withColumn("entry", F.explode(entries))
+            .where(last_key.isNull() | (F.col("entry.key") > last_key))
+            .withColumn("combination", F.concat("combination", F.array("entry")))
+        )
+        groups = longer.groupBy("combination", "fleet", "n_before")
+        groups = checkpoint(groups.agg(F.count("*").alias("n_series"), members, *_totals()))
+        yield groups.drop("n_before")
+        growing = groups.where("n_series > 1 AND n_series <> n_before")
+        if growing.isEmpty():
+            return
+        growing = growing.select("combination", F.col("n_series").alias("n_before"))
+        rows = checkpoint(lookup_join(longer.drop("n_before"), growing, ["combination"]))
 
 
 def _distinct_groups(combinations: DataFrame) -> DataFrame:
-    """Totals per combination; those with the same members, told by a checksum, become one."""
-    members = F.bit_xor(F.xxhash64("series_key")).alias("members")
+    """Combinations with the same members, told by a checksum, become one."""
     label = F.struct(
         F.size("combination").alias("n_tags"),
         series_key(F.map_from_entries("combination")).alias("tags_key"),
         "actual",
         "expected",
+        "silent_hours",
     )
     return (
-        combinations.groupBy("combination", "fleet")
-        .agg(F.count("*").alias("n_series"), members, *_totals())
-        .groupBy("members", "n_series", "fleet")
+        combinations.groupBy("members", "n_series", "fleet")
         .agg(F.min(label).alias("simplest"))
         .select("fleet", "n_series", "simplest.*")
     )

@@ -89,7 +89,6 @@ def anomaly_attribution(
     day: str | None = None,
     history_days: int = 28,
     min_days: int = 3,
-    max_tags: int = 2,
     count: int = 20,
 ) -> DataFrame:
     """Explain a fleet-wide drop by the tag combinations that fell most below their baselines.
@@ -100,4 +99,4 @@ def anomaly_attribution(
     baselines = attribution.learn_baselines(points, history_days, min_days)
     saved = publish(baselines, f"{output_folder(spark, out_dir)}/baselines")
     chosen = date.fromisoformat(day) if day else None
-    return attribution.explain_drop(points, saved, count, max_tags, chosen)
+    return attribution.explain_drop(points, saved, count, chosen)
