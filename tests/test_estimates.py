@@ -71,7 +71,7 @@ def test_compression_redraws_every_reading_from_nearly_the_fewest(spark, data_di
             assert stays[0] and stays[-1]
             assert np.abs(np.interp(times, times[stays], values[stays]) - values).max() <= allowance
             fewest += fewest_corners(times, values, allowance)
-    assert len(kept) <= 1.1 * fewest
+    assert len(kept) <= 1.02 * fewest
 
 
 def made_up_shapes(vectors: np.ndarray) -> pd.DataFrame:
@@ -93,22 +93,25 @@ def share_of_near_neighbours(found: pd.DataFrame, shapes: pd.DataFrame) -> float
     )
     table = found.assign(own=own).pivot(index="own", columns="place", values="distance").to_numpy()
     assert (np.diff(table) >= 0).all()
-    truth = [np.sort(np.linalg.norm(vectors - one, axis=1))[1 : count + 1] for one in vectors]
+    # All shapes are equally long, so the nearest have the greatest inner products.
+    nearest = (vectors[np.argpartition(vectors @ -v, count)[: count + 1]] - v for v in vectors)
+    truth = [np.sort(np.linalg.norm(offsets, axis=1))[1:] for offsets in nearest]
     return (table <= 1.25 * np.array(truth) + 1e-9).mean()
 
 
-def test_few_days_get_their_exact_neighbours(spark, data_dir):
+def test_the_fleets_days_get_near_neighbours(spark, data_dir):
     found = to_pandas(similarity.approx_similar_days(spark, data_dir))
-    assert share_of_near_neighbours(found, shapes_of(data_dir, fleet.AIR_TEMP)) == 1
+    assert share_of_near_neighbours(found, shapes_of(data_dir, fleet.AIR_TEMP)) >= 0.9
 
 
-def test_many_days_get_near_neighbours_even_if_a_third_are_equal(spark):
+@pytest.mark.parametrize("size, run", [(4500, 32), (20_000, None)])
+def test_many_days_get_near_neighbours_even_if_a_third_are_equal(spark, size, run):
     rng = np.random.default_rng(5)
-    cycles = np.sin(np.linspace(0, 2 * np.pi, 24) + rng.uniform(0, 3, (4500, 1)))
-    vectors = cycles + rng.normal(size=cycles.shape) * rng.choice([0.02, 0.5], (4500, 1))
-    vectors[:1500] = vectors[0]
+    cycles = np.sin(np.linspace(0, 2 * np.pi, 24) + rng.uniform(0, 3, (size, 1)))
+    vectors = cycles + rng.normal(size=cycles.shape) * rng.choice([0.02, 0.5], (size, 1))
+    vectors[: size // 3] = vectors[0]
     shapes = made_up_shapes(vectors)
-    found = similar_shapes(spark.createDataFrame(pa.Table.from_pandas(shapes)), 5, run=32)
+    found = similar_shapes(spark.createDataFrame(pa.Table.from_pandas(shapes)), 5, run)
     assert share_of_near_neighbours(to_pandas(found), shapes) >= 0.9
 
 

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours among day shapes, in ``n log n`` time.
+"""Approximate nearest neighbours among day shapes, in nearly linear time.
 
 Shapes are sorted by a locality-sensitive code, which puts similar ones close together, and are
 searched exactly within short runs of that order. Several independent orders make up for what
@@ -23,17 +23,18 @@ _RUNS_PER_TASK = 64
 _FOUND = "series_key string, utc_day date, other_series string, other_day date, distance double"
 
 
-def similar_shapes(shapes: DataFrame, count: int, run: int = 512) -> DataFrame:
+def similar_shapes(shapes: DataFrame, count: int, run: int | None = None) -> DataFrame:
     """For each shape, ``count`` others that are nearly its nearest, with their true distances.
 
-    Fewer than two runs of shapes are searched exactly. Beyond that, one more order is added
-    whenever their number doubles. A longer ``run`` gives better neighbours for more work.
+    One more order is added whenever the number of shapes doubles. A longer ``run`` gives better
+    neighbours for more work; by default it grows with the square of that number's logarithm.
     """
-    if run <= count:
-        raise ValueError("a run must hold more shapes than the neighbours wanted")
     shapes = checkpoint(shapes)
     total = shapes.count()
-    orders = 2 + math.ceil(math.log2(total / run)) if total >= 2 * run else 1
+    run = run or count + math.ceil(math.log(total + 2) ** 2)
+    if run <= count:
+        raise ValueError("a run must hold more shapes than the neighbours wanted")
+    orders = 2 + math.ceil(math.log2(1 + total / run))
     tasks = max(1, math.ceil(total / (run * _RUNS_PER_TASK)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
