@@ -1,6 +1,6 @@
 """Answer a whole table of requests in one job, and report on what they read."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions import layout
@@ -65,24 +65,25 @@ def align_panels(requests: RequestTable, cells: DataFrame) -> DataFrame:
     """Each request's count and mean at the times that all requests of its panel share.
 
     Only finite values count, and a panel with a request that cannot run gives nothing. Shared
-    times are found by counting, so a panel of any size takes the same two shuffles.
+    times are found by counting, first within each task, so a huge panel is no hot key.
     """
     shown = requests.resolved.where(F.col("panel_id").isNotNull())
     panels = shown.groupBy("panel_id").agg(
         F.count("*").alias("panel_size"), F.bool_and(F.col("status") == "ok").alias("runs")
     )
-    asked = shown.join(panels.where("runs"), "panel_id")
+    asked = lookup_join(shown, checkpoint(panels.where("runs")), ["panel_id"])
     asked = checkpoint(asked.select("panel_id", "panel_size", "request_id", *CANONICAL))
     cells = requested_cells(cells, asked)
     points = sliced_points(cells.where(has_finite_value()))
-    return (
+    means = checkpoint(
         apply_hits(points, find_hits(asked, index_series(cells)))
         .groupBy("panel_id", "panel_size", "request_id", "ts")
         .agg(F.count("*").alias("n_points"), F.avg("value").alias("mean_value"))
-        .withColumn("present", F.count("*").over(Window.partitionBy("panel_id", "ts")))
-        .where(F.col("present") == F.col("panel_size"))
-        .drop("present", "panel_size")
     )
+    common = means.groupBy("panel_id", "panel_size", "ts").count().where("count = panel_size")
+    common = checkpoint(common.select("panel_id", "ts"))
+    shared = lookup_join(means, common, common.columns, "left_semi")
+    return shared.select("panel_id", "request_id", "ts", "n_points", "mean_value")
 
 
 def measure_demand(requests: RequestTable, cells: DataFrame) -> DataFrame:

@@ -74,12 +74,9 @@ def find_hits(requests: DataFrame, index: DataFrame) -> DataFrame:
 
     asked = F.when(F.size("pairs") > 0, F.col("pairs")).otherwise(no_pair)
     rarest = F.min(F.struct(F.zeroifnull("n_series"), "term"))["term"].alias("term")
-    anchored = (
-        requests.select("*", _terms(F.col("metric_uid"), asked))
-        .join(frequencies, "term", "left")
-        .groupBy(*requests.columns)
-        .agg(rarest)
-    )
+    terms = requests.select("*", _terms(F.col("metric_uid"), asked))
+    counted = lookup_join(terms, checkpoint(frequencies), ["term"], "left")
+    anchored = counted.groupBy(*requests.columns).agg(rarest)
     earliest, too_late = F.col("first_s"), F.col("first_s") + _PERIOD_S + layout.MAX_OFFSET_S
     return (
         lookup_join(postings, checkpoint(anchored), ["term"])
