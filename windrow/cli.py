@@ -7,7 +7,7 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +18,9 @@ from windrow.sources.exports import FORMAT_OPTIONS, export
 from windrow.sources.outputs import published_path
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of ``jobs``, by default those on time series, and return the exit status."""
+    options = vars(build_parser(jobs).parse_args(argv))
     job, folder, file_format = (options.pop(name) for name in ("job", "result", "result_format"))
     spark = SparkSession.getActiveSession() or build_session(f"windrow {job.__name__}")
     try:
@@ -36,11 +36,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("windrow", description="Jobs on tagged time series.")
+    parser = argparse.ArgumentParser("windrow", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         _add_arguments(commands.add_parser(name, help=about.split("\n")[0], description=about), job)
     return parser
