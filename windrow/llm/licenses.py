@@ -5,11 +5,12 @@ pairs. A term's rarity is that among the templates, so a file's result does not
 other files are scanned with it. Each distinct passage is compared once, however often it occurs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.tables import text_digest, whole_text
 from windrow.operators.skew import lookup_join
+from windrow.settings import SHUFFLE_PARTITIONS
 from windrow.sources.scratch import stash
 
 # The SPDX word for a licence that is there but is not recognised.
@@ -122,7 +123,8 @@ def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     n_templates = known.count()
     rarity = 1 + F.log((1 + n_templates) / (1 + F.zeroifnull("n_templates")))
     weight = (F.col("frequency") * rarity).alias("weight")
-    norm = F.sqrt(F.sum(F.pow("weight", 2))).alias("norm")
+    squares = F.sum(F.pow("weight", 2))
+    norm = F.sqrt(squares).alias("norm")
 
     template_terms = _term_frequencies(known, "template")
     counts = stash(template_terms.groupBy("term").agg(F.count("*").alias("n_templates")))
@@ -130,19 +132,27 @@ def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     units = weighted.join(weighted.groupBy("template").agg(norm), "template")
     units = stash(units.select("template", "term", (F.col("weight") / F.col("norm")).alias("unit")))
 
-    terms = lookup_join(_term_frequencies(passages, "passage"), counts, ["term"], "left")
-    vectors = stash(terms.select("passage", "term", weight))
-    products = (
-        lookup_join(vectors, units, ["term"])
-        .groupBy("passage", "template")
-        .agg(F.round(F.sum(F.col("weight") * F.col("unit")), 9).alias("evidence"))
+    # Every later step groups within a passage, so its many products need never be shuffled.
+    dealt = passages.repartition(SHUFFLE_PARTITIONS.of(passages), "passage")
+    vectors = (
+        lookup_join(_term_frequencies(dealt, "passage"), counts, ["term"], "left")
+        .select("passage", "term", weight)
+        .withColumn("norm", F.sqrt(squares.over(Window.partitionBy("passage"))))
     )
     best = F.min(F.struct(-F.col("evidence"), "template.license", "evidence"))
     return (
-        products.groupBy("passage")
-        .agg(best["license"].alias("license"), best["evidence"].alias("evidence"))
-        .join(vectors.groupBy("passage").agg(norm), "passage")
-        .withColumn("cosine", F.round(F.col("evidence") / F.col("norm"), 6))
+        lookup_join(vectors, units, ["term"])
+        .groupBy("passage", "template")
+        .agg(
+            F.round(F.sum(F.col("weight") * F.col("unit")), 9).alias("evidence"),
+            F.max("norm").alias("norm"),
+        )
+        .groupBy("passage")
+        .agg(
+            best["license"].alias("license"),
+            best["evidence"].alias("evidence"),
+            F.round(best["evidence"] / F.max("norm"), 6).alias("cosine"),
+        )
     )
 
 
