@@ -188,7 +188,7 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
                     }
                 )
 
-    # A text's entries take fifty times its stored size, so file splits would be too large as tasks.
+    # Entries take fifty times a text's stored size, so file splits would be too large as tasks.
     texts = sets.select("set_id", "text").repartition(SHUFFLE_PARTITIONS.of(sets), "set_id")
     entries = texts.mapInArrow(
         sign_batches, "signature long, set_id long, whole boolean, segment long"
