@@ -34,6 +34,7 @@ _PREVIOUS_STATE = "previous_state"
 _PSEUDO_COUNT = 0.1
 
 # This share of each distribution is spread evenly, so that no one unusual event can veto a path.
+# Speakers' names are exempt: a known one should outweigh an unusual order of turns.
 _NOISE = 0.01
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
@@ -127,10 +128,10 @@ def _events(transcript: str, openings: list | None, roles: Sequence[str]) -> Ite
     """``feature, value, state`` for each observation and transition of a labelled transcript."""
     role_at = {opening["line"]: opening["role"] for opening in openings or () if opening}
     role, previous = None, ""
-    for number, line in enumerate(observe(re.split(LINE_BREAK, transcript))):
-        role = role_at.get(number, role)
+    for line in observe(re.split(LINE_BREAK, transcript)):
+        role = role_at.get(line.number, role)
         if role in roles:
-            state = 2 * roles.index(role) + (number not in role_at)
+            state = 2 * roles.index(role) + (line.number not in role_at)
             observed = {**line.features._asdict(), _PREVIOUS_STATE: previous}
             yield from ((feature, value, state) for feature, value in observed.items())
             previous = str(state)
@@ -144,45 +145,48 @@ def _estimate(counts: Sequence[tuple], roles: Sequence[str]) -> TranscriptModel:
         tables[feature].setdefault(value, np.zeros(len(states)))[state] += n
 
     moves = np.array(list(tables.pop(_PREVIOUS_STATE).values())) + _PSEUDO_COUNT
-    moves = _log_shares(moves.T).T
+    moves = _log_shares(moves.T, _NOISE).T
     # A turn can be continued only by the role that opened it. Row 0 is the transcript's start.
     previous_role = np.append(-1, states // 2)[:, None]
     moves[(states % 2 == 1) & (states // 2 != previous_role)] = -np.inf
-    emissions = [_emission_table(table) for table in tables.values()]
+    emissions = [
+        _emission_table(table, 0.0 if feature == "speaker" else _NOISE)
+        for feature, table in tables.items()
+    ]
     return TranscriptModel(roles, moves[0], moves[1:], emissions)
 
 
-def _emission_table(table: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _emission_table(table: Mapping[str, np.ndarray], noise: float) -> dict[str, np.ndarray]:
     """Each state is smoothed towards all states that open a turn, or all that continue one."""
     counts = np.array(list(table.values()))
     pooled = counts.reshape(len(table), -1, 2).sum(axis=1) + _PSEUDO_COUNT
-    smoothed = counts + np.tile(pooled / pooled.sum(axis=0), counts.shape[1] // 2)
-    return dict(zip(table, _log_shares(smoothed)))
+    smoothed = counts + _PSEUDO_COUNT * np.tile(pooled / pooled.sum(axis=0), counts.shape[1] // 2)
+    return dict(zip(table, _log_shares(smoothed, noise)))
 
 
-def _log_shares(counts: np.ndarray) -> np.ndarray:
+def _log_shares(counts: np.ndarray, noise: float) -> np.ndarray:
     """Each column as a distribution."""
-    return np.log((1 - _NOISE) * counts / counts.sum(axis=0) + _NOISE / len(counts))
+    return np.log((1 - noise) * counts / counts.sum(axis=0) + noise / len(counts))
 
 
 def _parse(transcripts: list[str], model: TranscriptModel) -> Iterator[list[tuple[str, str]]]:
     split = [re.split(LINE_BREAK, text) if text else [] for text in map(str.strip, transcripts)]
-    lines = [line for raw in split for line in observe(raw)]
-    by_features = {features: model.emission(features) for features in {f for f, _ in lines}}
-    emission = np.array([by_features[line.features] for line in lines])
-    offsets = np.cumsum([0, *map(len, split)])
+    observed = [list(observe(raw)) for raw in split]
+    steps = [line.features for lines in observed for line in lines]
+    by_features = {features: model.emission(features) for features in set(steps)}
+    emission = np.array([by_features[features] for features in steps])
+    offsets = np.cumsum([0, *map(len, observed)])
     states = viterbi(model.start, model.transition, emission.reshape(-1, len(model.start)), offsets)
-    for raw, (start, end) in zip(split, pairwise(offsets)):
-        yield _turns(raw, lines[start:end], states[start:end], model.roles)
+    for raw, lines, (start, end) in zip(split, observed, pairwise(offsets)):
+        yield _turns(raw, lines, states[start:end], model.roles)
 
 
 def _turns(
     raw: list[str], lines: list[Line], states: np.ndarray, roles: Sequence[str]
 ) -> list[tuple[str, str]]:
-    turns: list[tuple[str, list[str]]] = []
-    for text, line, state in zip(raw, lines, states.tolist()):
-        role, continues = divmod(state, 2)
-        if not continues:
-            turns.append((roles[role], []))
-        turns[-1][1].append(text if continues else line.body)
-    return [(role, "\n".join(parts).strip()) for role, parts in turns]
+    openings = [(line, roles[state // 2]) for line, state in zip(lines, states) if state % 2 == 0]
+    ends = [*(line.number for line, _ in openings[1:]), len(raw)]
+    return [
+        (role, "\n".join([line.body, *raw[line.number + 1 : end]]).strip())
+        for (line, role), end in zip(openings, ends)
+    ]

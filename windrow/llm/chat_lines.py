@@ -36,17 +36,20 @@ class Features(NamedTuple):
 
 
 class Line(NamedTuple):
-    """A line's features, and its text without the marker."""
+    """A line's number from 0, its features, and its text without the marker."""
 
+    number: int
     features: Features
     body: str
 
 
 def observe(lines: Sequence[str]) -> Iterator[Line]:
-    """Describe each line of one transcript."""
+    """Describe the lines of one transcript. Blank ones are only spacing, and are left out."""
     last_seen: dict[str, int] = {}
-    first_style, n_markers, in_code, after_blank = None, 0, False, False
-    for line in lines:
+    first_style, n_markers, in_code = None, 0, False
+    for number, line in enumerate(lines):
+        if not line.strip():
+            continue
         marker = _MARKER.match(line)
         speaker = style = recurrence = ""
         if marker:
@@ -57,10 +60,9 @@ def observe(lines: Sequence[str]) -> Iterator[Line]:
             last_seen[speaker] = n_markers
             n_markers += 1
         body = line[marker.end() :] if marker else line
-        setting = "code" if in_code else "gap" if after_blank else "flow"
+        setting = "code" if in_code else "prose"
         last = body.rstrip()[-1:]
         ending = last if last in "?!.:" else "other"
         length = str(min(5, len(body).bit_length() // 2))
-        yield Line(Features(speaker, style, recurrence, setting, length, ending), body)
+        yield Line(number, Features(speaker, style, recurrence, setting, length, ending), body)
         in_code ^= body.lstrip().startswith("```") and body.count("```") == 1
-        after_blank = not line.strip()
