@@ -51,11 +51,14 @@ def write_awkward_tables(folder: Path) -> None:
     """Write all seven tables."""
     rng = random.Random(11)
     store = _store(rng)
+    # The store's oldest row, which the archive overlaps: one address in both, one only there.
+    oldest = store.key("wx.observed.air_temp", int(utc("2025-02-25").timestamp()), MAIN)
+    overlap = (oldest, {short(0): encode_value(2), short(60): encode_value(3)})
     write_tables(
         folder,
-        cells=store.cells,
+        cells=[*store.cells, (oldest, "t", short(0), encode_value(1), utc("2025-02-28"))],
         uid_cells=store.uid_cells + _odd_dictionary_rows(store),
-        wide_rows=_wide_rows(rng, store.cells),
+        wide_rows=[*_wide_rows(rng, store.cells), overlap],
         hex_lines=enumerate(_hex_lines(rng, store.cells)),
         cell_edits=_edits(rng, store.cells),
         points=_feed(rng),

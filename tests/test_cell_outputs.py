@@ -97,6 +97,6 @@ def test_any_metrics_can_be_aligned_as_a_job(spark, tmp_path):
     for metric, value in (("cpu.load", 1), ("disk.load", 2)):
         store.put(metric, {"host": "a"}, utc("2025-03-01"), value)
     folder = write_tables(tmp_path, cells=store.cells, uid_cells=store.uid_cells)
-    options = {"unbounded": ["cpu.load"], "bounded": ["disk.load"], "tags": "host->a"}
-    [row] = alignment.forecast_align(spark, folder, **options).collect()
+    requests = ["cpu.load;host->a;*;*", "disk.load;host->a;2802202506:00;0303202500:00"]
+    [row] = alignment.forecast_align(spark, folder, requests=requests).collect()
     assert (row.cpu_load, row.disk_load) == (1, 2)

@@ -7,11 +7,12 @@ import argparse
 import inspect
 import sys
 import typing
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from windrow.errors import WindrowError
+from windrow.errors import UnknownMetricWarning, WindrowError
 from windrow.plans.catalog import Job, all_jobs
 from windrow.session import build_session
 from windrow.sources.exports import FORMAT_OPTIONS, export
@@ -24,7 +25,9 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     job, folder, file_format = (options.pop(name) for name in ("job", "result", "result_format"))
     spark = SparkSession.getActiveSession() or build_session(f"windrow {job.__name__}")
     try:
-        result = job(spark, **options)
+        with warnings.catch_warnings():
+            warnings.simplefilter("error", UnknownMetricWarning)
+            result = job(spark, **options)
     except (WindrowError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -29,6 +29,14 @@ class UndecodableCellError(WindrowError):
     """A data cell cannot become a point."""
 
 
+class DictionaryFullError(WindrowError):
+    """There are more new names of a kind than free UIDs."""
+
+
+class UnknownMetricWarning(UnknownMetricError, UserWarning):
+    """A job gave no rows because its metric is unknown. The command line makes this an error."""
+
+
 class UnknownTagWarning(UserWarning):
     """A requested tag was dropped, so the answer is wider than the request."""
 

@@ -58,6 +58,10 @@ class Dictionary:
         """Add column ``uid`` for the names in column ``name``; null for an unknown name."""
         return self._translate(rows, self.entries, kind, {"name": name, "uid": uid}, on=name)
 
+    def with_uids(self, rows: DataFrame) -> DataFrame:
+        """Add ``uid`` to rows with a ``kind`` and a ``name``; null for an unknown name."""
+        return self._look_up(rows, self.entries, ["kind", "name"])
+
     def with_name(self, rows: DataFrame, kind: str, uid: str, name: str) -> DataFrame:
         """Add column ``name`` for the UIDs in column ``uid``; null for an unnamed UID."""
         return self._translate(rows, self.names, kind, {"name": name, "uid": uid}, on=uid)

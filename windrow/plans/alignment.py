@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.errors import UnknownMetricError
 from windrow.operators import aligning
 from windrow.operators.points import select_points
 from windrow.plans import fleet
@@ -13,37 +14,48 @@ from windrow.sources.exports import export
 from windrow.sources.scratch import output_folder
 from windrow.store import Store
 
+_ONE_RUN = "geo.site->velmorqua-0, fc.run->2702202506"
+FORECAST_REQUESTS = (
+    f"{fleet.FORECASTS['air_temp']};{_ONE_RUN};*;*",
+    f"{fleet.FORECASTS['wind_dir']};{_ONE_RUN};2802202506:00;0303202500:00",
+    f"{fleet.FORECASTS['air_pressure']};{_ONE_RUN};2802202506:00;0303202500:00",
+)
+
 
 def forecast_align(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    unbounded: Sequence[str] = (fleet.FORECASTS["air_temp"],),
-    bounded: Sequence[str] = (fleet.FORECASTS["wind_dir"], fleet.FORECASTS["air_pressure"]),
-    tags: str = "geo.site->velmorqua-0, fc.run->2702202506",
-    start: str = "2802202506:00",
-    end: str = "0303202500:00",
+    requests: Sequence[str] = FORECAST_REQUESTS,
     file_format: str = "parquet",
     unknown_tags: str = "warn",
 ) -> DataFrame:
-    """Query metrics with the same tags from the store, and align them on time.
+    """Answer two or more requests from the store, and align their points on time.
 
-    The ``unbounded`` metrics are read whole, the ``bounded`` ones from ``start`` to ``end``. By
-    default they are three forecasts of one site and run. A column is named after the last part of
-    its metric, or after all of it if two would clash. Writes ``aligned``.
+    Each request is ``metric;tags;start;end``. By default they are three forecasts of one site and
+    run. Writes ``aligned``. An unknown metric is reported, and then nothing is returned or written.
     """
-    requests = [Request(metric, tags) for metric in unbounded]
-    requests += [Request(metric, tags, start, end) for metric in bounded]
-    names = [request.metric.rpartition(".")[2] for request in requests]
-    if len(set(names)) < len(names):
-        names = [request.metric.replace(".", "_") for request in requests]
-    if not names or len(set(names)) < len(names):
-        raise ValueError("name at least one metric, and each only once")
-    aligned = Store.open(spark, data_dir, unknown_tags).align(dict(zip(names, requests)))
+    if len(requests) < 2:
+        raise ValueError("aligning takes at least two requests")
+    parsed = [Request.parse(line) for line in requests]
+    names = _column_names([request.metric for request in parsed])
+    try:
+        aligned = Store.open(spark, data_dir, unknown_tags).align(dict(zip(names, parsed)))
+    except UnknownMetricError as error:
+        return fleet.no_answer(spark, error, {"epoch_s": "long", **dict.fromkeys(names, "double")})
     return export(aligned, f"{output_folder(spark, out_dir)}/aligned", file_format)
 
 
+def _column_names(metrics: Sequence[str]) -> list[str]:
+    """The metrics' last parts; if those clash, their whole names; if those do, numbered ones."""
+    whole = [metric.replace(".", "_") for metric in metrics]
+    for names in ([metric.rpartition(".")[2] for metric in metrics], whole):
+        if len({name.lower() for name in names} - {"epoch_s", ""}) == len(names):
+            return names
+    return [f"{name}_{number}" for number, name in enumerate(whole, 1)]
+
+
 def align_pair(spark: SparkSession, data_dir: str, *, site: str = fleet.MAIN_SITE) -> DataFrame:
     """Join every turbine's power with one site's temperature, on the timestamp alone."""
     feed = fleet.load_feed(spark, data_dir)

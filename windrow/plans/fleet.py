@@ -1,8 +1,11 @@
 """The wind-farm fleet's metric names and tag keys, and the inputs that many jobs start from."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.errors import UnknownMetricError, UnknownMetricWarning
 from windrow.functions.numbers import is_finite
 from windrow.functions.tags import tag
 from windrow.operators.dictionary import Dictionary
@@ -48,6 +51,13 @@ def is_before(spark: SparkSession, ts: str, cutoff: str) -> Column:
     return TimeRange(end_us=read_bound(spark, cutoff)).holds(F.col(ts))
 
 
+def no_answer(spark: SparkSession, error: UnknownMetricError, columns: dict[str, str]) -> DataFrame:
+    """Report an unknown metric, and give an empty result with the columns' names and types."""
+    warnings.warn(str(error), UnknownMetricWarning, stacklevel=3)
+    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+    return spark.range(0).select(*nulls)
+
+
 def load_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell table, all families."""
     return read_table(spark, data_dir, CELLS)

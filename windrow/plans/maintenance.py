@@ -1,17 +1,33 @@
 """Jobs that keep cell and points tables whole and current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from windrow.functions import layout
 from windrow.functions.hextext import bytes_as_hex
-from windrow.operators.cells import ADDRESS, unnest
+from windrow.operators.backfill import Backfill, as_cell_table
+from windrow.operators.cells import ADDRESS, cell_value, unnest
+from windrow.operators.dictionary import Dictionary
 from windrow.operators.incremental import IncrementalLoad
+from windrow.operators.regions import in_regions, with_positions
+from windrow.operators.repair import Repair
+from windrow.operators.retention import TIERS, Retention, raw_tier, with_means
 from windrow.operators.upkeep import EditedCells, consolidate, foreign_edits
 from windrow.plans import fleet
 from windrow.sources.hexdump import bad_lines, good_cells, parse_dump
 from windrow.sources.inputs import read_table, spread
-from windrow.sources.outputs import in_key_order, publish
-from windrow.sources.schemas import CELL_EDITS, HEX_LINES, WIDE_ROWS
-from windrow.sources.scratch import checkpoint, output_folder
+from windrow.sources.outputs import (
+    ROWS_PER_FILE,
+    in_key_order,
+    is_published,
+    publish,
+    read_published,
+)
+from windrow.sources.schemas import CELL_EDITS, HEX_LINES, UID_CELLS, WIDE_ROWS
+from windrow.sources.scratch import checkpoint, output_folder, stash
+from windrow.store import Store
 
 
 def store_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,3 +70,82 @@ def points_incremental_load(
     load = IncrementalLoad(spark, output_folder(spark, out_dir))
     load.run(fleet.load_cells(spark, data_dir), fleet.load_dictionary(spark, data_dir))
     return load.points.read()
+
+
+def store_key_order(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    region_rows: int = ROWS_PER_FILE,
+) -> DataFrame:
+    """Rewrite the cell table as balanced, sorted key ranges, so that a query reads few of them.
+
+    Writes ``cells``, with a folder for each region; ``metric_query`` opens it as ``cells_dir``.
+    """
+    cells = in_regions(fleet.load_cells(spark, data_dir), region_rows)
+    stored = publish(cells, f"{output_folder(spark, out_dir)}/cells", ["region"], keep_order=True)
+    return bytes_as_hex(with_positions(stored))
+
+
+def store_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compact the store into one nested row per series and hour, with one value per point.
+
+    Writes ``wide_rows`` and, for unusable and superseded cells, ``quarantine``. Returns the points
+    as written, each with the number of cells in its row.
+    """
+    out_dir = output_folder(spark, out_dir)
+    repair = Repair(spread(fleet.load_cells(spark, data_dir)))
+    publish(repair.rejects(), f"{out_dir}/quarantine")
+    rows = publish(repair.wide_rows(), f"{out_dir}/wide_rows")
+    sized = rows.withColumn("row_cells", F.size("cell_map").cast("long"))
+    cells = sized.select("row_key", "row_cells", F.explode("cell_map").alias("qualifier", "value"))
+    offset = layout.offset_millis(F.col("qualifier")).alias("offset_ms")
+    return bytes_as_hex(cells.select("row_key", offset, cell_value().alias("value"), "row_cells"))
+
+
+def points_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill the store: encode the whole feed as cells, and give its new names UIDs.
+
+    Writes ``uid_cells``, the dictionary with the new entries, and only then ``cells``. Rows that
+    cannot be stored go to ``quarantine``. A rerun starts from the dictionary that it wrote, so
+    names keep their UIDs; nothing else may hand out UIDs until the store has adopted it.
+    """
+    out_dir = output_folder(spark, out_dir)
+    uid_cells = read_table(spark, data_dir, UID_CELLS).select(*UID_CELLS.columns)
+    snapshot, dictionary_dir = fleet.load_cells(spark, data_dir), f"{out_dir}/uid_cells"
+    backfill = Backfill(fleet.load_feed(spark, data_dir))
+    if is_published(spark, dictionary_dir):
+        earlier = read_published(spark, dictionary_dir, UID_CELLS.ddl)
+        added_since = uid_cells.join(earlier.hint("merge"), list(ADDRESS), "left_anti")
+        uid_cells = earlier.unionByName(added_since)
+    entries = backfill.new_entries(Dictionary(uid_cells), snapshot)
+    dictionary = Dictionary(publish(uid_cells.unionByName(entries), dictionary_dir))
+    publish(backfill.rejects(), f"{out_dir}/quarantine")
+    encoded = stash(backfill.encode(dictionary))
+    publish(as_cell_table(encoded), f"{out_dir}/cells")
+    return bytes_as_hex(encoded)
+
+
+def store_retention(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: str = "2025-03-05",
+    first_as_of: str = "2025-03-03",
+    raw_days: int = 2,
+    hourly_days: int = 6,
+) -> DataFrame:
+    """Expire raw readings into hourly summaries, and those into daily ones, as of a UTC date.
+
+    Keeps ``tiers``, with a folder for each of the three, and replaces them together. The first run
+    builds them from the store as of ``first_as_of``. From then on they are aged without the store.
+    """
+    policy, today = Retention(raw_days, hourly_days), date.fromisoformat(as_of)
+    folder = f"{output_folder(spark, out_dir)}/tiers"
+    if not is_published(spark, folder):
+        readings = raw_tier(Store.open(spark, data_dir).readings())
+        publish(policy.age(readings, min(date.fromisoformat(first_as_of), today)), folder, ["tier"])
+    aged = policy.age(read_published(spark, folder, TIERS), today)
+    return with_means(publish(aged, folder, ["tier"], keep_order=True))

@@ -1,6 +1,6 @@
 """The results of the ``maintenance`` jobs, in DuckDB SQL."""
 
-from windrow.plans.terms_sql import on_store
+from windrow.plans.terms_sql import DAY, HOUR, SECOND, at, floor_to, on_store
 
 STORE_CONSOLIDATE = on_store("""
     WITH candidates(row_key_hex, qualifier_hex, value_hex, source, place) AS (
@@ -24,3 +24,23 @@ POINTS_INCREMENTAL_LOAD = on_store("""
     SELECT metric, series_key, make_timestamp(us) AS ts, value,
            make_timestamp(written_us) AS written_at
     FROM stored_readings""")
+
+STORE_REPAIR = on_store(f"""
+    SELECT *, count(*) OVER (PARTITION BY row_key_hex) AS row_cells
+    FROM (
+        SELECT metric_hex || printf('%08X', {floor_to("us", HOUR)} // {SECOND})
+                   || coalesce(array_to_string(list_sort(pairs), ''), '') AS row_key_hex,
+               us % {HOUR} // 1000 AS offset_ms, value
+        FROM well_formed WHERE isfinite(value) AND us < {at("2106-01-01")}
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY metric_hex, list_sort(pairs), us ORDER BY written_us DESC, value DESC))""")
+
+STORE_RETENTION = on_store(f"""
+    SELECT metric, series_key, tier,
+           make_timestamp(CASE tier WHEN 'raw' THEN us WHEN 'hour' THEN {floor_to("us", HOUR)}
+                                    ELSE {floor_to("us", DAY)} END) AS start_ts,
+           count(*) AS n, min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+    FROM (SELECT *, CASE WHEN us >= {at("2025-03-03")} THEN 'raw'
+                         WHEN us >= {at("2025-02-27")} THEN 'hour' ELSE 'day' END AS tier
+          FROM stored_readings)
+    GROUP BY ALL""")

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from windrow.errors import UnknownMetricError
 from windrow.functions.specs import ANY
 from windrow.operators.points import SERIES, epoch_values, select_points
 from windrow.plans import fleet
 from windrow.request import Request
+from windrow.sources.inputs import read_table
+from windrow.sources.schemas import CELLS, UID_CELLS, WIDE_ROWS
 from windrow.store import Store
 
 
@@ -20,12 +23,45 @@ def metric_query(
     match: str = "all",
     tz: str = "UTC",
     unknown_tags: str = "warn",
+    cells_dir: str | None = None,
 ) -> DataFrame:
-    """Read a metric's epoch seconds and values from the store, by tags and time range."""
-    store = Store.open(spark, data_dir, unknown_tags)
+    """Read a metric's epoch seconds and values from the store, by tags and time range.
+
+    ``cells_dir`` names a ``cells`` folder that another job wrote, to be read instead of the snapshot.
+    """
+    if cells_dir is None:
+        store = Store.open(spark, data_dir, unknown_tags)
+    else:
+        uid_cells = read_table(spark, data_dir, UID_CELLS)
+        store = Store.open_published(cells_dir, uid_cells, unknown_tags)
     return store.values(Request(metric, tags, start, end, match, tz))
 
 
+def archive_query(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    metric: str = fleet.AIR_TEMP,
+    tags: str = "geo.zone->coast",
+    start: str = "2402202514:30",
+    end: str = "2502202508:30",
+    live: bool = True,
+    unknown_tags: str = "warn",
+) -> DataFrame:
+    """Answer one request from the nested archive and the live cells, without uniting them first.
+
+    Without ``live``, only the archive is read. An unknown metric is reported and gives no rows.
+    """
+    archive = read_table(spark, data_dir, WIDE_ROWS)
+    cells = fleet.load_cells(spark, data_dir) if live else spark.createDataFrame([], CELLS.ddl)
+    store = Store(cells, read_table(spark, data_dir, UID_CELLS), unknown_tags)
+    try:
+        return store.query_with_archive(Request(metric, tags, start, end), archive)
+    except UnknownMetricError as error:
+        columns = {"source": "string", "series_key": "string", "ts": "timestamp", "value": "double"}
+        return fleet.no_answer(spark, error, columns)
+
+
 def tags_wildcard(
     spark: SparkSession,
     data_dir: str,

@@ -39,3 +39,14 @@ POINTS_PROJECT = on_feed(f"""
     SELECT {floor_to("us", SECOND)} // {SECOND} AS epoch_s, value FROM fed_points""")
 
 SERIES_KEY = on_feed("SELECT metric, series_key, make_timestamp(us) AS ts, value FROM fed_points")
+
+ARCHIVE_QUERY = on_store(
+    f"""
+    SELECT if(written_us IS NULL, 'wide_rows', 'cells') AS source, series_key,
+           make_timestamp(us) AS ts, value
+    FROM well_formed LEFT JOIN named_tails USING (tail)
+    WHERE metric_hex = {uid_of("metrics", "wx.observed.air_temp")}
+      AND {carries([("geo.zone", "coast")])}
+      AND us >= {at("2025-02-24 14:30:00")} AND us < {at("2025-02-25 08:30:00")}""",
+    cells="visible_cells",
+)

@@ -69,6 +69,9 @@ archived_cells AS (
     SELECT row_key, 't' AS family, unnest(map_keys(cell_map)) AS qualifier,
            unnest(map_values(cell_map)) AS value, NULL::TIMESTAMPTZ AS written_at
     FROM wide_rows),
+visible_cells AS (
+    SELECT row_key, family, qualifier, value, written_at FROM cells
+    UNION ALL FROM archived_cells ANTI JOIN cells USING (row_key, family, qualifier)),
 edited_cells AS (
     FROM (SELECT *, 'put' AS op FROM cells
           UNION ALL BY NAME SELECT * FROM cell_edits WHERE op IN ('put', 'delete'))

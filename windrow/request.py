@@ -54,6 +54,15 @@ class Request:
     match: str = "all"
     tz: str = "UTC"
 
+    @classmethod
+    def parse(cls, line: str) -> "Request":
+        """From ``metric;tags;start;end``. Only the tags may hold further semicolons."""
+        fields = line.split(";")
+        if len(fields) < 4:
+            raise InvalidRequestError(f"a request must be 'metric;tags;start;end'; got {line!r}")
+        metric, *tags, start, end = fields
+        return cls(metric, ";".join(tags), start, end)
+
     def time_range(self, spark: SparkSession) -> TimeRange:
         """The bounds; raises ``InvalidRequestError`` for a date that cannot be read."""
         return TimeRange(*(read_bound(spark, bound, self.tz) for bound in (self.start, self.end)))

@@ -27,15 +27,24 @@ def publish(
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
-    """Replace the table in ``folder`` with ``rows`` in one step, and return it as read back."""
+    """Replace the table in ``folder`` with ``rows`` in one step, and return it as read back.
+
+    ``keep_order`` says that the rows are already laid out by ``partition_by``, and stay as they lie.
+    """
     spark = rows.sparkSession
-    writer = _writer(rows, partition_by).format(file_format).options(**(options or {}))
+    writer = _writer(rows, partition_by, keep_order).format(file_format).options(**(options or {}))
     write_commit(writer, folder, "version-", 0, next_batch(spark, folder))
     point_to(spark, folder, published_path(spark, folder))
     return read_published(spark, folder, rows.schema, file_format, options)
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a complete version of a table."""
+    return next_batch(spark, folder) > 0
+
+
 def published_path(spark: SparkSession, folder: str) -> str:
     """The plain folder of files that holds the current version, for any tool to read."""
     live = live_commits(spark, folder)
@@ -173,8 +182,10 @@ class KeyedTable(BatchTable):
         write_commit(_writer(self._conform(rows), ()), self.folder, "upserts-", first, last)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, partition_by: Sequence[str], keep_order: bool = False
+) -> DataFrameWriter:
     # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    balanced = rows.hint("rebalance", *partition_by) if partition_by and not keep_order else rows
     writer = balanced.write.format("parquet").option("maxRecordsPerFile", ROWS_PER_FILE)
     return writer.partitionBy(*partition_by) if partition_by else writer

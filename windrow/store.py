@@ -13,6 +13,7 @@ from windrow.functions.specs import ANY, ARROW
 from windrow.operators.aligning import align
 from windrow.operators.answers import answer_requests
 from windrow.operators.cells import (
+    ADDRESS,
     cell_series,
     data_cells,
     has_pairs,
@@ -20,6 +21,7 @@ from windrow.operators.cells import (
     in_key_range,
     is_well_formed,
     narrow_scan,
+    unnest,
 )
 from windrow.operators.decode import Decoding, unnamed_points
 from windrow.operators.dictionary import BAD_KEY, METRICS, TAG_KEYS, TAG_VALUES, Dictionary
@@ -30,7 +32,7 @@ from windrow.operators.upkeep import live_cells
 from windrow.request import Bound, Request, Tags, read_tags
 from windrow.sources.inputs import read_table
 from windrow.sources.outputs import read_published
-from windrow.sources.schemas import CELLS, TIMED_CELLS, UID_CELLS
+from windrow.sources.schemas import CELLS, TIMED_CELLS, UID_CELLS, WIDE_ROWS
 from windrow.sources.scratch import checkpoint
 
 
@@ -82,13 +84,25 @@ class Store:
 
         ``tags`` and ``series_key`` are null for a series with a tag that has no name.
         """
-        [cells] = self._select([Request(metric, tags, start, end, match, tz)])
-        ids = cells.select(cell_series()).distinct()
-        names = self.dictionary.name_series(ids).select("series_id", "tags", "series_key", "fault")
-        names = checkpoint(names).where(~F.col("fault").eqNullSafe(BAD_KEY))
-        points = lookup_join(unnamed_points(cells), names, ["series_id"])
+        [wanted] = self._conditions([Request(metric, tags, start, end, match, tz)])
+        points = self._named_points(self.cells.where(wanted))
         return points.select(F.lit(metric).alias("metric"), "tags", "series_key", "ts", "value")
 
+    def query_with_archive(self, request: Request, wide_rows: DataFrame) -> DataFrame:
+        """``source, series_key, ts, value`` from the live cells and from nested rows together.
+
+        A live cell, even a malformed one, hides the archived items at its address. The request is a
+        condition on addresses, so both tables are cut down to it before they meet.
+        """
+        [wanted] = self._conditions([request])
+        live = self.cells.where(wanted).select(*CELLS.columns)
+        taken = live.select(*ADDRESS).distinct()
+        archived = lookup_join(unnest(wide_rows).where(wanted), taken, ADDRESS, "left_anti")
+        cells = live.withColumn("source", F.lit(CELLS.name)).unionByName(
+            archived.withColumn("source", F.lit(WIDE_ROWS.name))
+        )
+        return self._named_points(cells).select("source", "series_key", "ts", "value")
+
     def values(self, request: Request) -> DataFrame:
         """The same points as ``epoch_s, value`` alone, from one scan and without any join."""
         return self._values([request])[0]
@@ -152,11 +166,17 @@ class Store:
         return self.cells.where(has_pairs(self._known_pairs(wanted, uids), match))
 
     def _values(self, requests: Sequence[Request]) -> list[DataFrame]:
-        selections = self._select(requests)
+        selections = (self.cells.where(wanted) for wanted in self._conditions(requests))
         return [epoch_values(unnamed_points(cells.where(is_well_formed()))) for cells in selections]
 
-    def _select(self, requests: Sequence[Request]) -> Iterator[DataFrame]:
-        """Per request, the cells with its metric, tags and times.
+    def _named_points(self, cells: DataFrame) -> DataFrame:
+        ids = cells.select(cell_series()).distinct()
+        names = self.dictionary.name_series(ids).select("series_id", "tags", "series_key", "fault")
+        names = checkpoint(names).where(~F.col("fault").eqNullSafe(BAD_KEY))
+        return lookup_join(unnamed_points(cells), names, ["series_id"])
+
+    def _conditions(self, requests: Sequence[Request]) -> Iterator[Column]:
+        """Per request, whether a cell's address has its metric, tags and times.
 
         One dictionary scan serves all of them, and its UIDs become constants of the cell scans.
         """
@@ -168,8 +188,7 @@ class Store:
             if (METRICS, request.metric) not in uids:
                 raise UnknownMetricError(f"no such metric: {request.metric!r}")
             timely = has_point_in(uids[METRICS, request.metric], period)
-            tagged = has_pairs(self._known_pairs(wanted, uids), request.match)
-            yield self.cells.where(timely & tagged)
+            yield timely & has_pairs(self._known_pairs(wanted, uids), request.match)
 
     def _known_pairs(
         self, wanted: Mapping[str, str], uids: Mapping[tuple[str, str], bytes]
