@@ -77,7 +77,7 @@ def test_scores_equal_attention_computed_token_by_token(spark, model):
             seen = layers.embedding[classes.embedding_of[before[start : at + 1]]]
             bias = layers.position[at - start, : len(seen)]
             attention = np.exp(np.clip(seen @ (seen[-1] @ layers.query), -30, 30) + bias)
-            hidden = np.tanh(seen[-1] + attention @ seen / attention.sum() @ layers.value)
+            hidden = np.clip(seen[-1] + attention @ seen / attention.sum() @ layers.value, -1, 1)
             odds = np.exp(layers.output @ hidden + layers.bias[:, 0])
             total += np.log10(odds[classes.class_of[token]] / odds.sum())
             total += classes.log10_share[token]

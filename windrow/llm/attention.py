@@ -3,6 +3,7 @@
 It reads windows of token embeddings and predicts, at each position, the class of the next token.
 With one head the key projection folds into the query projection, so the inputs are the keys.
 Word order enters as a learned bias of the attention scores for each pair of positions.
+The activation is the hard tanh, a clip to [-1, 1], which costs a tenth of the smooth one.
 """
 
 import math
@@ -13,7 +14,7 @@ import numpy as np
 
 from windrow.llm.ragged import ranges
 
-# Attention scores are clipped to this, so that their exponentials stay within single precision.
+# Attention scores and biases are clipped to this, so that their exponentials fit single precision.
 _MAX_SCORE = 30.0
 
 
@@ -97,11 +98,15 @@ class Windows(NamedTuple):
 
 class _Pass(NamedTuple):
     inputs: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
-    probabilities: np.ndarray
+    # Class ``c`` has the probability ``prior[c] * odds[c, at] / total[at]`` at position ``at``.
+    prior: np.ndarray
+    odds: np.ndarray
+    total: np.ndarray
 
 
 class Network:
@@ -119,23 +124,28 @@ class Network:
 
     def log10_probabilities(self, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """For each position, of ``classes`` there given ``tokens`` up to there."""
-        probabilities = self._forward(tokens).probabilities
-        chosen = probabilities[classes.ravel(), np.arange(classes.size)]
+        *_, prior, odds, total = self._forward(tokens)
+        wanted = classes.ravel()
+        chosen = prior[wanted] * odds[wanted, np.arange(classes.size)] / total
         return np.log10(np.maximum(chosen, 1e-30)).reshape(classes.shape)
 
     def gradient(self, tokens: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the counted positions."""
         layers, into = self._layers, self._gradients
-        inputs, queries, attention, mixed, hidden, d_logits = self._forward(tokens)
-        d_logits[classes.ravel(), np.arange(classes.size)] -= 1
-        d_logits *= counted.ravel() / np.float32(np.count_nonzero(counted))
-        into.output[:] = d_logits @ _rows(hidden)
-        into.bias[:] = d_logits.sum(axis=1, keepdims=True)
-
-        d_inputs = (d_logits.T @ layers.output).reshape(inputs.shape) * (1 - hidden * hidden)
+        inputs, keys, queries, attention, mixed, hidden, prior, errors, total = self._forward(tokens)
+        # The logits' gradient is ``prior * errors``; the prior is applied to the small matrices.
+        wanted, share = classes.ravel(), counted.ravel() / np.float32(np.count_nonzero(counted))
+        errors *= share / total
+        errors[wanted, np.arange(classes.size)] -= share / prior[wanted]
+        into.output[:] = prior[:, None] * (errors @ _rows(hidden))
+        into.bias[:, 0] = prior * (errors @ np.ones_like(total))
+
+        d_inputs = (errors.T @ (prior[:, None] * layers.output)).reshape(inputs.shape)
+        d_inputs *= np.abs(hidden) < 1
         into.value[:] = _rows(mixed).T @ _rows(d_inputs)
         d_mixed = _project(d_inputs, layers.value.T.copy())
-        d_scores = attention * (d_mixed @ inputs.mT)
+        d_scores = d_mixed @ keys
+        d_scores *= attention
         d_scores -= attention * _project(d_scores, self._ones)
         into.position[:] = d_scores.sum(axis=0)
         d_queries = d_scores @ inputs
@@ -160,22 +170,21 @@ class Network:
     def _forward(self, tokens: np.ndarray) -> _Pass:
         layers = self._layers
         inputs = layers.embedding.take(tokens, axis=0)
-        queries = _project(inputs, layers.query)
-        attention = queries @ inputs.mT
+        keys, queries = inputs.mT.copy(), _project(inputs, layers.query)
+        attention = queries @ keys
         np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
         attention *= self._causal * np.exp(layers.position.clip(-_MAX_SCORE, _MAX_SCORE))
         attention /= _project(attention, self._ones)
         mixed = attention @ inputs
         hidden = _project(mixed, layers.value)
         hidden += inputs
-        np.tanh(hidden, out=hidden)
+        hidden.clip(-1, 1, out=hidden)
 
         logits = layers.output @ _rows(hidden).T
-        logits += layers.bias
         logits -= logits.max(axis=0)
-        probabilities = np.exp(logits, out=logits)
-        probabilities *= 1 / probabilities.sum(axis=0)
-        return _Pass(inputs, queries, attention, mixed, hidden, probabilities)
+        odds = np.exp(logits, out=logits)
+        prior = np.exp(layers.bias[:, 0].clip(-_MAX_SCORE, _MAX_SCORE))
+        return _Pass(inputs, keys, queries, attention, mixed, hidden, prior, odds, prior @ odds)
 
 
 def _rows(batch: np.ndarray) -> np.ndarray:
