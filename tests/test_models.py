@@ -102,6 +102,19 @@ def test_without_any_frost_in_training_the_forecast_stands(spark, tmp_path):
     assert set(to_pandas(forecasting.frost_classifier(spark, folder))["probability"]) == {0, 1}
 
 
+def test_a_frost_rule_that_stops_holding_during_training_is_not_trusted(spark, tmp_path):
+    mended = utc("2025-03-02 08:00")
+    store = StoreBuilder()
+    for hour in range(96):
+        ts, forecast = utc("2025-03-01") + timedelta(hours=hour), hour % 9 - 4.0
+        for metric, value in zip(fleet.FORECASTS.values(), (forecast, 90.0, 1000.0)):
+            store.put(metric, {fleet.SITE: "a"}, ts, value)
+        store.put(fleet.AIR_TEMP, {fleet.SITE: "a"}, ts, forecast - 3 * (ts < mended))
+    folder = write_tables(tmp_path, cells=store.cells, uid_cells=store.uid_cells)
+    scored = to_pandas(forecasting.frost_classifier(spark, folder))
+    assert len(scored) == 48 and (scored["probability"] == scored["frost"]).all()
+
+
 def test_autoregression_matches_direct_fits(spark, data_dir):
     hourly = feed_frame(data_dir, f"FROM hourly WHERE metric = '{fleet.AIR_TEMP}'")
     means = hourly[["series_key", "hour", "value"]]

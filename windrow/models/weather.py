@@ -15,6 +15,8 @@ from windrow.models.linear import fit_linear, linear_score
 # pressure and direction would otherwise be credited with whatever weather happened to pass.
 _PRIOR_SDS = (5.0, 0.01, 0.1, 0.1)
 
+_VALIDATION_SHARE = 0.3
+
 
 def train_correction(examples: DataFrame) -> DataFrame:
     """Fit the forecast's error. Without examples the model corrects nothing."""
@@ -35,9 +37,27 @@ def is_frost(temperature: str) -> Column:
 def train_frost(examples: DataFrame) -> DataFrame:
     """Fit a logistic regression; ``examples`` is read several times, so checkpoint it.
 
-    The model has no weights, and then repeats the forecast, if the examples lack either outcome
-    or the forecast was right about all of them.
+    Its ``trust``, from 0 to 1, is how far it may move an answer away from the bare forecast: the
+    blend that does best at the end of the training period with a trial fit on the time before.
     """
+    micros = F.unix_micros("ts")
+    split = examples.agg(F.percentile_approx(micros, 1 - _VALIDATION_SHARE)).first()[0]
+    earlier = micros < F.lit(split)
+    trial = _with_model(examples.where(~earlier), _fit_frost(examples.where(earlier)))
+    move, miss = _frost_move(), is_frost("observed").cast("double") - _bare_frost()
+    best = F.zeroifnull(F.try_divide(F.sum(move * miss), F.sum(move * move)))
+    trust = min(max(trial.agg(best).first()[0], 0.0), 1.0)
+    return _fit_frost(examples).withColumn("trust", F.lit(trust))
+
+
+def score_frost(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``probability`` of frost."""
+    probability = _bare_frost() + F.col("trust") * _frost_move()
+    return _with_model(examples, model).select(*examples.columns, probability.alias("probability"))
+
+
+def _fit_frost(examples: DataFrame) -> DataFrame:
+    """Without weights if the examples lack either outcome or the forecast was always right."""
     frost = is_frost("observed")
     mixed = F.bool_or(frost) & F.bool_or(~frost) & F.bool_or(frost != is_frost("air_temp"))
     n, learnable = examples.agg(F.count("*"), mixed).first()
@@ -55,11 +75,13 @@ def train_frost(examples: DataFrame) -> DataFrame:
     )
 
 
-def score_frost(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the ``probability`` of frost."""
-    learned = 1 / (1 + F.exp(-linear_score(_features())))
-    probability = F.coalesce(learned, is_frost("air_temp").cast("double"))
-    return _with_model(examples, model).select(*examples.columns, probability.alias("probability"))
+def _bare_frost() -> Column:
+    return is_frost("air_temp").cast("double")
+
+
+def _frost_move() -> Column:
+    """From the bare forecast to the regression's answer; zero for a model without weights."""
+    return F.zeroifnull(1 / (1 + F.exp(-linear_score(_features()))) - _bare_frost())
 
 
 def _features() -> list[Column]:
@@ -68,5 +90,5 @@ def _features() -> list[Column]:
 
 
 def _with_model(examples: DataFrame, model: DataFrame) -> DataFrame:
-    only_row = model.select(F.struct("intercept", "weights")).scalar()
+    only_row = model.select(F.struct(*model.drop("n").columns)).scalar()
     return examples.withColumn("model", only_row).select(*examples.columns, "model.*")
