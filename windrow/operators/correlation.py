@@ -19,7 +19,10 @@ from windrow.operators.skew import lookup_join
 from windrow.settings import SHUFFLE_PARTITIONS
 from windrow.sources.scratch import checkpoint
 
+# A band has this many places. A series takes one for each year of history, so tiles stay one size.
 BAND_SERIES = 128
+_HOURS_PER_PLACE = 366 * 24
+
 _HOURS_PER_STEP = 4096
 
 # A variance this small beside the mean square has lost too many digits and is computed again.
@@ -91,8 +94,10 @@ def _site_series(readings: DataFrame) -> DataFrame:
 def _per_tile(
     series: DataFrame, band: int, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
 ) -> DataFrame:
-    sites = series.groupBy("site").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-    bands = sites.select("site", F.ceil(F.col("n") / band).alias("bands"))
+    places = F.sum(F.ceil(F.size("hours") / _HOURS_PER_PLACE))
+    sites = series.groupBy("site").agg(F.count("*").alias("n"), places.alias("places"))
+    n_bands = F.least(F.ceil(F.col("places") / band), "n").alias("bands")
+    bands = sites.where(F.col("n") > 1).select("site", n_bands)
     return (
         lookup_join(series, bands, ["site"])
         .withColumn("band", F.pmod(F.xxhash64("series_key"), "bands"))
