@@ -132,7 +132,8 @@ class Network:
     def gradient(self, tokens: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the counted positions."""
         layers, into = self._layers, self._gradients
-        inputs, keys, queries, attention, mixed, hidden, prior, errors, total = self._forward(tokens)
+        forward = self._forward(tokens)
+        inputs, keys, queries, attention, mixed, hidden, prior, errors, total = forward
         # The logits' gradient is ``prior * errors``; the prior is applied to the small matrices.
         wanted, share = classes.ravel(), counted.ravel() / np.float32(np.count_nonzero(counted))
         errors *= share / total
