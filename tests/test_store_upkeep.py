@@ -1,4 +1,4 @@
-"""Rewriting, repairing, backfilling and ageing a store, against plain Python and hand-worked cases."""
+"""Rewriting, repairing, backfilling and ageing a store, against plain Python and worked cases."""
 
 import math
 import struct
@@ -47,7 +47,7 @@ def test_regions_are_balanced_sorted_and_split_no_key(spark, tmp_path, as_if_lar
         assert len(held) <= len(cells) / 8 + max(Counter(row[0] for row in held).values())
         region = Path(published_path(spark, f"{tmp_path}/cells"), f"region={number}")
         files = map(pq.read_table, sorted(region.glob("*.parquet")))
-        stored = [qualifier.as_py().hex().upper() for file in files for qualifier in file["qualifier"]]
+        stored = [raw.as_py().hex().upper() for file in files for raw in file["qualifier"]]
         assert stored == [row.qualifier_hex for row in held]
 
 
@@ -98,7 +98,8 @@ def test_a_backfill_decodes_to_the_feed(spark, fleet_dir, tmp_path):
         GROUP BY ALL"""
     expected = run_sql(fleet_dir, on_feed(select))
     assert_same_rows(result.select("metric", "series_key", "ts"), expected.drop_columns("value"))
-    store = Store.open_published(f"{tmp_path}/cells", read_published(spark, f"{tmp_path}/uid_cells"))
+    uid_cells = read_published(spark, f"{tmp_path}/uid_cells")
+    store = Store.open_published(f"{tmp_path}/cells", uid_cells)
     decoded = store.decode().points("metric").drop("written_at")
     assert_same_rows(decoded, expected.drop_columns("series_key"))
 
@@ -149,7 +150,7 @@ def test_a_backfill_stops_when_uids_run_out(spark, tmp_path, monkeypatch):
 
 def test_tiers_age_without_the_store_and_count_each_reading_once(spark, tmp_path):
     store = StoreBuilder()
-    times = ("03-03T00:00", "03-02T23:59", "02-27T00:00", "02-26T23:59", "02-26T23:01", "02-26T01:00")
+    times = ("03-03", "03-02T23:59", "02-27", "02-26T23:59", "02-26T23:01", "02-26T01:00")
     for value, time in enumerate(times):
         store.put("m", {}, utc(f"2025-{time}"), value * value)
     folder = write_tables(tmp_path / "in", cells=store.cells * 2, uid_cells=store.uid_cells)

@@ -1,6 +1,6 @@
 """Write the bytes that ``layout`` reads, in one canonical spelling.
 
-Rows begin on the UTC hour, tag pairs ascend, flags are zero, and each field is as narrow as it can be.
+Rows begin on the UTC hour, tag pairs ascend, flags are zero, and fields are as narrow as can be.
 """
 
 from datetime import datetime
@@ -56,7 +56,8 @@ def qualifier(ts: Column) -> Column:
 def value_bytes(value: Column) -> Column:
     """A storable number: one byte if it is whole and from 0 to 255, else the nearest single."""
     is_byte = value.between(0, 255) & (value == F.rint(value))
-    return F.when(is_byte, unsigned_bytes(value, 1)).otherwise(unsigned_bytes(_single_bits(value), 4))
+    single = unsigned_bytes(_single_bits(value), 4)
+    return F.when(is_byte, unsigned_bytes(value, 1)).otherwise(single)
 
 
 def _single_bits(value: Column) -> Column:

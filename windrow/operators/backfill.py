@@ -24,7 +24,7 @@ _BUCKETS = 256
 
 
 class Backfill:
-    """Delivered rows on their way into the store. Names are handled once per series, not per point."""
+    """Delivered rows on their way into the store. Names are handled once per series."""
 
     def __init__(self, rows: DataFrame):
         self._rows = POINTS.check(rows).select(*POINTS.columns)

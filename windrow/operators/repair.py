@@ -25,7 +25,8 @@ class Repair:
         usable = self._cells.where(_fault().isNull())
         points = usable.select("*", cell_series(), cell_time().alias("ts"))
         series, ts = encoding.canonical_series(F.col("series_id")), F.col("ts")
-        claim = F.struct("written_at", cell_value().alias("number"), "row_key", "qualifier", "value")
+        number = cell_value().alias("number")
+        claim = F.struct("written_at", number, "row_key", "qualifier", "value")
         self._claims = points.select(
             encoding.row_key(series, ts).alias("new_key"),
             encoding.qualifier(ts).alias("new_qualifier"),
@@ -36,7 +37,7 @@ class Repair:
         self._winners = stash(self._claims.groupBy(*_POINT).agg(*outcome))
 
     def wide_rows(self) -> DataFrame:
-        """``row_key, cell_map`` in key order. A map has at most a cell per millisecond of an hour."""
+        """``row_key, cell_map`` in key order. A map is bounded by the milliseconds in an hour."""
         cells = self._winners.select(
             F.col("new_key").alias("row_key"),
             F.struct("new_qualifier", "winner.value").alias("cell"),

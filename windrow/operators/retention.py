@@ -42,7 +42,8 @@ class Retention:
             .when(start < instant(midnight - self.raw_days * DAY), HOURLY)
             .otherwise(tier)
         )
-        period = F.when(due == DAILY, slot_start(slot(start, DAY), DAY)).otherwise(hour_start(start))
+        day_start = slot_start(slot(start, DAY), DAY)
+        period = F.when(due == DAILY, day_start).otherwise(hour_start(start))
         expired = (
             tiers.where(due != tier)
             .groupBy(*SERIES, due.alias("tier"), period.alias("start_ts"))

@@ -27,7 +27,7 @@ def metric_query(
 ) -> DataFrame:
     """Read a metric's epoch seconds and values from the store, by tags and time range.
 
-    ``cells_dir`` names a ``cells`` folder that another job wrote, to be read instead of the snapshot.
+    ``cells_dir`` names a ``cells`` folder that another job wrote, to read instead of the snapshot.
     """
     if cells_dir is None:
         store = Store.open(spark, data_dir, unknown_tags)

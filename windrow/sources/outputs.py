@@ -31,7 +31,7 @@ def publish(
 ) -> DataFrame:
     """Replace the table in ``folder`` with ``rows`` in one step, and return it as read back.
 
-    ``keep_order`` says that the rows are already laid out by ``partition_by``, and stay as they lie.
+    ``keep_order`` says that the rows are already laid out by ``partition_by`` and stay so.
     """
     spark = rows.sparkSession
     writer = _writer(rows, partition_by, keep_order).format(file_format).options(**(options or {}))
