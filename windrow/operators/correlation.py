@@ -1,40 +1,39 @@
 """Correlate the hourly means of series: within a site, and against a shifted signal.
 
 Series of a site are never joined with each other. They are dealt into bands, and each two bands
-make a tile whose correlations one task gets from a few matrix products. A large site becomes
-many tiles of bounded size, and no row exists per pair and hour.
+make a tile. A task reads a tile one period of time after another, gets each period's moments from
+a few matrix products, and merges them. So neither a large site nor a long history is ever held
+whole, and no row exists per pair and hour.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.numbers import FLAT, pearson
+from windrow.functions.clock import HOUR, slot
+from windrow.functions.numbers import pearson
 from windrow.operators.components import connected_components
+from windrow.operators.moments import PairMoments
 from windrow.operators.points import hourly_arrays, hourly_means
 from windrow.operators.skew import lookup_join
 from windrow.settings import SHUFFLE_PARTITIONS
 from windrow.sources.scratch import checkpoint
 
-# A band has this many places. A series takes one for each year of history, so tiles stay one size.
 BAND_SERIES = 128
-_HOURS_PER_PLACE = 366 * 24
-
-_HOURS_PER_STEP = 4096
-
-# A variance this small beside the mean square has lost too many digits and is computed again.
-_CANCELLED = 1e-6
+PERIOD_HOURS = 1024
 
 
 def correlate_sites(readings: DataFrame, min_hours: int, band: int = BAND_SERIES) -> DataFrame:
     """Pearson's ``r`` for each two series of one metric and ``site`` that share ``min_hours``."""
     return _per_tile(
-        _site_series(readings),
+        _periods(readings),
         band,
-        lambda tile: _correlate_tile(tile, min_hours).assign(site=tile["site"].iat[0]),
+        lambda site, tile: _correlate_tile(tile, min_hours).assign(site=site),
         "series_a string, series_b string, site string, n_hours long, r double",
     )
 
@@ -47,14 +46,14 @@ def group_correlated(
     A tile hands on only a spanning forest of its links, so fewer edges than it has series.
     """
 
-    def spanning_links(tile: pd.DataFrame) -> pd.DataFrame:
+    def spanning_links(_: str, tile: Iterable[tuple]) -> pd.DataFrame:
         pairs = _correlate_tile(tile, min_hours)
         return _spanning_forest(pairs[pairs["r"] >= min_r])
 
-    series = _site_series(readings)
-    links = _per_tile(series, band, spanning_links, "node string, root string")
+    periods = _periods(readings)
+    links = _per_tile(periods, band, spanning_links, "node string, root string")
     roots = connected_components(links, "node", "root").withColumnRenamed("node", "series_key")
-    members = series.join(roots, "series_key", "left")
+    members = periods.select("series_key").distinct().join(roots, "series_key", "left")
     members = members.select("series_key", F.coalesce("root", "series_key").alias("group_key"))
     sizes = roots.groupBy(F.col("root").alias("group_key")).agg(F.count("*").alias("others"))
     return lookup_join(members, sizes, ["group_key"], "left").select(
@@ -87,74 +86,66 @@ def correlate_lagged(
     )
 
 
-def _site_series(readings: DataFrame) -> DataFrame:
-    return checkpoint(hourly_arrays(readings.dropna(subset="site"), ["site", "series_key"]))
+def _periods(readings: DataFrame) -> DataFrame:
+    """A row of ``hours`` and ``means`` for each series and ``period``."""
+    placed = readings.dropna(subset="site").withColumn("period", slot("ts", PERIOD_HOURS * HOUR))
+    return checkpoint(hourly_arrays(placed, ["site", "series_key", "period"]))
 
 
 def _per_tile(
-    series: DataFrame, band: int, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+    periods: DataFrame,
+    band: int,
+    work: Callable[[str, Iterable[tuple]], pd.DataFrame],
+    schema: str,
 ) -> DataFrame:
-    places = F.sum(F.ceil(F.size("hours") / _HOURS_PER_PLACE))
-    sites = series.groupBy("site").agg(F.count("*").alias("n"), places.alias("places"))
-    n_bands = F.least(F.ceil(F.col("places") / band), "n").alias("bands")
-    bands = sites.where(F.col("n") > 1).select("site", n_bands)
+    """Call ``work`` with the site of each tile and its rows in the order of their periods."""
+
+    def work_through(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for (site, _), tile in groupby(rows, attrgetter("site", "tile")):
+            yield work(site, tile)
+
+    sites = periods.groupBy("site").agg(F.count_distinct("series_key").alias("n"))
+    bands = sites.where(F.col("n") > 1).select("site", F.ceil(F.col("n") / band).alias("bands"))
+    tile = F.least("band", "partner") * F.col("bands") + F.greatest("band", "partner")
     return (
-        lookup_join(series, bands, ["site"])
+        lookup_join(periods, checkpoint(bands), ["site"])
         .withColumn("band", F.pmod(F.xxhash64("series_key"), "bands"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .withColumn("tile", F.sort_array(F.array("band", "partner")))
+        .withColumn("tile", tile)
         # A tile is far more work than its size suggests, so Spark must not merge these tasks.
-        .repartition(SHUFFLE_PARTITIONS.of(series), "site", "tile")
-        .groupBy("site", "tile")
-        .applyInPandas(work, schema)
+        .repartition(SHUFFLE_PARTITIONS.of(periods), "site", "tile")
+        .sortWithinPartitions("site", "tile", "period")
+        .mapInPandas(work_through, schema)
     )
 
 
-def _correlate_tile(tile: pd.DataFrame, min_hours: int) -> pd.DataFrame:
+def _correlate_tile(tile: Iterable[tuple], min_hours: int) -> pd.DataFrame:
     """The pairs across a tile's two bands, or within its only band."""
-    tile = tile.sort_values("series_key")
-    keys, hours, means = (tile[name].to_numpy() for name in ("series_key", "hours", "means"))
-    shared, *sums = _shared_sums(hours, means)
-    belongs = tile["partner"].to_numpy()[:, None] == tile["band"].to_numpy()
-    a, b = np.nonzero(np.triu(belongs & (shared >= min_hours), 1))
-
-    mean, square, product = sums / np.maximum(shared, 1)
-    variance, covariance = square - mean**2, product - mean * mean.T
-    moments = np.stack([variance[a, b], variance[b, a], covariance[a, b]], axis=1)
-    cancelled = variance < _CANCELLED * square
-    for at in np.flatnonzero(cancelled[a, b] | cancelled[b, a]):
-        _, in_a, in_b = np.intersect1d(hours[a[at]], hours[b[at]], return_indices=True)
-        exact = np.cov(means[a[at]][in_a], means[b[at]][in_b], bias=True)
-        moments[at] = exact[0, 0], exact[1, 1], exact[0, 1]
-
-    spreads = np.sqrt(moments[:, :2])
-    scale = np.where((spreads >= FLAT).all(axis=1), spreads.prod(axis=1), np.nan)
+    identity, places = attrgetter("series_key", "band", "partner"), {}
+    moments = PairMoments.of(np.empty((0, 0)))
+    for _, period in groupby(tile, attrgetter("period")):
+        rows = {places.setdefault(identity(row), len(places)): row for row in period}
+        hours = np.unique(np.concatenate([row.hours for row in rows.values()]))
+        means = np.full((len(places), len(hours)), np.nan)
+        for place, row in rows.items():
+            means[place, hours.searchsorted(row.hours)] = row.means
+        moments = moments.then(PairMoments.of(means))
+
+    keys, bands, partners = np.array(list(places), object).T
+    rank = keys.argsort().argsort()
+    belongs = (partners[:, None] == bands) & (rank[:, None] < rank)
+    a, b = np.nonzero(belongs & (moments.n >= min_hours))
     return pd.DataFrame(
         {
             "series_a": keys[a],
             "series_b": keys[b],
-            "n_hours": shared[a, b].astype("int64"),
-            "r": np.clip(moments[:, 2] / scale, -1, 1),
+            "n_hours": moments.n[a, b].astype("int64"),
+            "r": moments.correlations()[a, b],
         }
     )
 
 
-def _shared_sums(hours: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """For each two centred series x and y: the sums of 1, x, x² and xy over their shared hours."""
-    rows = np.repeat(np.arange(len(hours)), [len(own) for own in hours])
-    values = np.concatenate([own - own.mean() for own in means])
-    _, hour_numbers = np.unique(np.concatenate(hours), return_inverse=True)
-    steps, columns = np.divmod(hour_numbers, _HOURS_PER_STEP)
-    sums = np.zeros((4, len(hours), len(hours)))
-    for step in range(steps.max() + 1):
-        now = steps == step
-        present, x = np.zeros((2, len(hours), columns[now].max() + 1))
-        present[rows[now], columns[now]] = 1
-        x[rows[now], columns[now]] = values[now]
-        sums += present @ present.T, x @ present.T, x**2 @ present.T, x @ x.T
-    return sums
-
-
 def _spanning_forest(links: pd.DataFrame) -> pd.DataFrame:
     """Link every series straight to the least one that it is connected with in this tile."""
     ends, keys = pd.factorize(pd.concat([links["series_a"], links["series_b"]]), sort=True)
