@@ -151,7 +151,7 @@ def test_a_stopped_load_resumes_with_the_day_it_had_not_recorded(spark, awkward_
     assert load.run(store.cells, store.dictionary) == [date(2025, 3, 1), date(2025, 3, 2)]
     assert load.run(store.cells, store.dictionary) == []
     expected = run_sql(awkward_dir, maintenance_sql.POINTS_INCREMENTAL_LOAD)
-    assert_same_rows(load.points.read(), expected)
+    assert_same_rows(load.read(), expected)
     assert_same_rows(load.quarantine.read(), store.decode().rejects().distinct())
 
 

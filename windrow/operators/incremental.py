@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import epoch_micros, instant, utc_day
@@ -14,7 +14,10 @@ from windrow.sources.outputs import AppendTable, KeyedTable, publish
 from windrow.sources.schemas import TIMED_CELLS
 from windrow.sources.scratch import checkpoint, scratch_folder
 
-_POINTS = "metric string, series_key string, ts timestamp, value double, written_at timestamp"
+_POINTS = (
+    "metric string, series_key string, ts timestamp, value double, written_at timestamp, "
+    "utc_day date"
+)
 _REJECTS = TIMED_CELLS.plus(reason="string").ddl
 _LEDGER = "write_day date, n_cells bigint, last_written timestamp"
 
@@ -24,22 +27,39 @@ class IncrementalLoad:
 
     A day enters the ledger only after its points are in, and loading a day twice changes
     nothing, so a load that was stopped anywhere is simply run again. The ledger also notes each
-    day's size; a day that has grown since is loaded again.
+    day's size; a day that has grown since is loaded again. Points are partitioned by their own
+    day, so a large increment is merged only with the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.points = KeyedTable(spark, f"{folder}/points", _POINTS, (*SERIES, "ts"), last_written)
+        keys = (*SERIES, "ts")
+        self.points = KeyedTable(
+            spark, f"{folder}/points", _POINTS, keys, last_written, partition_by=["utc_day"]
+        )
         self.quarantine = KeyedTable(
             spark, f"{folder}/quarantine", _REJECTS, ADDRESS, lambda rejects: rejects.distinct()
         )
         self.ledger = AppendTable(spark, f"{folder}/increments", _LEDGER)
 
+    def read(self) -> DataFrame:
+        """The points loaded so far."""
+        return self.points.read().drop("utc_day")
+
     def run(
-        self, cells: DataFrame, dictionary: Dictionary, through: date | None = None
+        self,
+        cells: DataFrame,
+        dictionary: Dictionary,
+        through: date | None = None,
+        since: date | None = None,
     ) -> list[date]:
-        """Load the days that are not done, up to ``through`` if given, and return them."""
+        """Load the days that are not done, from ``since`` up to ``through``, and return them.
+
+        With ``since``, files of older cells are not read. Without it, the write times of all cells
+        are, which also finds cells that were added to a day long past.
+        """
         cells = data_cells(TIMED_CELLS.check(cells)).select(*TIMED_CELLS.columns)
+        cells = cells.where(_written_since(since)) if since else cells
         cells = cells.withColumn("write_day", utc_day("written_at"))
         write_day = F.col("write_day")
         pending = self._pending(cells.where(write_day <= through) if through else cells)
@@ -47,16 +67,14 @@ class IncrementalLoad:
         if not days:
             return days
 
-        # The bound on the bare column is what lets the scan skip older files.
-        recent = F.col("written_at") >= instant(epoch_micros(datetime.combine(days[0], time.min)))
-        decoding = Decoding(cells.where(recent & write_day.isin(days)), dictionary)
+        decoding = Decoding(cells.where(_written_since(days[0]) & write_day.isin(days)), dictionary)
         self.quarantine.upsert(decoding.rejects(), self.quarantine.next_batch())
         points = last_written(decoding.points(*SERIES, finite=True))
         if len(days) > 1:
             # A backlog is decoded once and laid out by day, not scanned again for every day.
             points = publish(points, scratch_folder(self._spark), ["write_day"])
         for day in days:
-            increment = points.where(write_day == day)
+            increment = points.where(write_day == day).withColumn("utc_day", utc_day("ts"))
             self.points.upsert(increment, self.points.next_batch(), reduced=True)
             self.ledger.append(pending.where(write_day == day), self.ledger.next_batch())
         return days
@@ -66,3 +84,8 @@ class IncrementalLoad:
             F.count("*").alias("n_cells"), F.max("written_at").alias("last_written")
         )
         return checkpoint(increments.join(self.ledger.read(), increments.columns, "left_anti"))
+
+
+def _written_since(day: date) -> Column:
+    """A bound on the bare column, which lets the scan skip older files."""
+    return F.col("written_at") >= instant(epoch_micros(datetime.combine(day, time.min)))

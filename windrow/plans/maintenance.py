@@ -61,15 +61,17 @@ def cells_merge_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def points_incremental_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: str | None = None
 ) -> DataFrame:
     """Load each day's newly written cells into a points table, upserting late corrections.
 
     Keeps ``points``, ``quarantine`` and ``increments``, the record of the days that are done.
+    ``since``, a date as ``yyyy-MM-dd``, spares a daily run from looking at cells written before.
     """
     load = IncrementalLoad(spark, output_folder(spark, out_dir))
-    load.run(fleet.load_cells(spark, data_dir), fleet.load_dictionary(spark, data_dir))
-    return load.points.read()
+    cells, dictionary = fleet.load_cells(spark, data_dir), fleet.load_dictionary(spark, data_dir)
+    load.run(cells, dictionary, since=date.fromisoformat(since) if since else None)
+    return load.read()
 
 
 def store_key_order(

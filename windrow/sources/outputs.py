@@ -1,7 +1,8 @@
 """The three ways a job leaves a table behind: replace it, append to it, or upsert into it."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from windrow.sources.sizes import fits_broadcast
 
 ROWS_PER_FILE = 5_000_000
 
+# A Parquet page is the least that a reader can skip, so tables that are looked up have short ones.
+_SORTED_PAGE_ROWS = 2000
+
 
 def publish(
     rows: DataFrame,
@@ -110,11 +114,13 @@ class BatchTable:
 class AppendTable(BatchTable):
     """A table that grows by batches and takes each of them exactly once.
 
-    Beyond ``max_commits`` subfolders, the small recent ones are folded into one.
+    Beyond ``max_commits`` subfolders, the small recent ones are folded into one. Every file is
+    in the order of ``sort_by``, so that bounds on those columns skip most of its pages.
     """
 
     partition_by: Sequence[str] = ()
     max_commits: int = 16
+    sort_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless this batch is in the table already."""
@@ -128,7 +134,7 @@ class AppendTable(BatchTable):
         return self._scan(self._live(), basePath=self.folder)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        writer = _writer(self._conform(rows), self.partition_by)
+        writer = _writer(self._conform(rows), self.partition_by, sort_by=self.sort_by)
         write_commit(writer, self.folder, "batch=", first, last)
 
 
@@ -140,11 +146,15 @@ class KeyedTable(BatchTable):
     ordered. An upsert writes only its own rows, so its cost follows the batch and not the
     table. Reading merges the batches; if they touch few keys, only those are shuffled.
     Beyond ``max_commits`` subfolders, the small recent ones are folded into one.
+
+    ``partition_by`` names columns that follow from the keys. Batches that touch many keys are then
+    merged with the partitions that they touch, and the rest of the table is not shuffled.
     """
 
     keys: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
     max_commits: int = 16
+    partition_by: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, batch: int, reduced: bool = False) -> None:
         """Merge ``rows`` in, unless this batch is in the table already.
@@ -161,31 +171,51 @@ class KeyedTable(BatchTable):
         """Fold several subfolders into one, in key order, which then reads as plain Parquet."""
         live = self._live()
         if len(live) > 1:
-            self._write(in_key_order(self._merged(live), self.keys), live[0].first, live[-1].last)
+            ordered = in_key_order(self._merged(live), [*self.partition_by, *self.keys])
+            self._write(ordered, live[0].first, live[-1].last, keep_order=True)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         return self._merged(self._live())
 
     def _merged(self, commits: list[Commit]) -> DataFrame:
-        base = self._scan(commits[:1])
+        scan = partial(self._scan, basePath=self.folder) if self.partition_by else self._scan
+        base = scan(commits[:1])
         if len(commits) <= 1:
             return base
-        changes, keys = self._scan(commits[1:]), list(self.keys)
-        if not fits_broadcast(changes.select(*keys)):
-            return self._conform(self.merge(self._scan(commits)))
-        touched = F.broadcast(changes.select(*keys))
-        merged = self.merge(base.join(touched, keys, "left_semi").unionByName(changes))
-        return self._conform(base.join(touched, keys, "left_anti").unionByName(merged))
-
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        write_commit(_writer(self._conform(rows), ()), self.folder, "upserts-", first, last)
+        changes = scan(commits[1:])
+        touched = next(filter(fits_broadcast, self._touched_by(changes)), None)
+        if touched is None:
+            return self._conform(self.merge(scan(commits)))
+        meet = partial(base.join, F.broadcast(touched), touched.columns)
+        merged = self.merge(meet("left_semi").unionByName(changes))
+        return self._conform(meet("left_anti").unionByName(merged))
+
+    def _touched_by(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """Ways to name the rows that ``changes`` may affect, the most exact first."""
+        yield changes.select(*self.keys)
+        if self.partition_by:
+            yield changes.select(*self.partition_by).distinct()
+
+    def _write(self, rows: DataFrame, first: int, last: int, keep_order: bool = False) -> None:
+        # Spark finds partitions below several subfolders only if those look like partitions too.
+        prefix = "upserts=" if self.partition_by else "upserts-"
+        writer = _writer(self._conform(rows), self.partition_by, keep_order)
+        write_commit(writer, self.folder, prefix, first, last)
 
 
 def _writer(
-    rows: DataFrame, partition_by: Sequence[str], keep_order: bool = False
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    keep_order: bool = False,
+    sort_by: Sequence[str] = (),
 ) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by) if partition_by and not keep_order else rows
-    writer = balanced.write.format("parquet").option("maxRecordsPerFile", ROWS_PER_FILE)
+    options = {"maxRecordsPerFile": ROWS_PER_FILE}
+    if partition_by and not keep_order:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+        options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+    writer = rows.write.format("parquet").options(**options)
     return writer.partitionBy(*partition_by) if partition_by else writer
