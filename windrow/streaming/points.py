@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import micros_between, slot, slot_width, utc_day
+from windrow.functions.clock import micros_between, slot, slot_width
 from windrow.functions.numbers import is_finite
 from windrow.functions.tags import tag
 from windrow.operators.points import SERIES, fed_points, is_placed
@@ -16,32 +16,31 @@ from windrow.sources.outputs import AppendTable, KeyedTable
 from windrow.sources.schemas import POINTS
 from windrow.sources.scratch import checkpoint
 from windrow.sources.sizes import fits_broadcast
+from windrow.streaming.history import LAYOUT, POINT, history_table, read_near, shelved
 from windrow.streaming.sink import BatchSink
 
-_POINT = "metric string, series_key string, ts timestamp, value double"
-
 
 class DistinctPoints(BatchSink):
     """Append each point the first time it is delivered, however late its copies come."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.points = AppendTable(spark, f"{folder}/points", f"{_POINT}, utc_day date", ["utc_day"])
+        self.points = history_table(spark, f"{folder}/points")
         unplaced = POINTS.plus(reason="string")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", unplaced.ddl)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         reason = F.when(F.isnull("metric"), "no_metric").otherwise("no_ts")
         self.quarantine.append(rows.where(~is_placed()).withColumn("reason", reason), batch)
-        new = _dated(fed_points(rows)).distinct()
+        new = shelved(fed_points(rows)).distinct()
         self.points.append(self._unseen(checkpoint(new)) if batch else new, batch)
 
     def read(self) -> DataFrame:
-        return self.points.read().drop("utc_day")
+        return self.points.read().drop(*LAYOUT)
 
     def _unseen(self, new: DataFrame) -> DataFrame:
-        """A small batch only scans the days it touches; their rows are not shuffled."""
-        held, keys = _same_days(self.points, new), new.select(*SERIES, "ts")
+        """A small batch only scans the shelves it touches; their rows are not shuffled."""
+        held, keys = read_near(self.points, new), new.select(*SERIES, "ts")
         if fits_broadcast(keys):
             held = held.join(F.broadcast(keys), keys.columns, "left_semi")
         held = held.toDF(*(f"held_{name}" for name in held.columns)).hint("merge")
@@ -53,7 +52,7 @@ class AlignedPairs(BatchSink):
     """Append a row for every two finite points of two metrics with equal tags and time.
 
     ``metrics`` maps the two column names to metric names. A batch's points meet each other and
-    the points ``seen`` before, of which only the same days are read.
+    the points ``seen`` before, of which only the same shelves are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, metrics: Mapping[str, str]):
@@ -62,18 +61,18 @@ class AlignedPairs(BatchSink):
         left, right = metrics
         pairs = f"series_key string, ts timestamp, `{left}` double, `{right}` double"
         self.pairs = AppendTable(spark, f"{folder}/pairs", pairs)
-        self.seen = AppendTable(spark, f"{folder}/seen", f"{_POINT}, utc_day date", ["utc_day"])
+        self.seen = history_table(spark, f"{folder}/seen")
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("metric").isin(*self._metrics.values()))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        new = checkpoint(_dated(fed_points(rows).where(is_finite("value"))))
+        new = checkpoint(shelved(fed_points(rows).where(is_finite("value"))))
         meet = partial(lookup_join, on=["series_key", "ts"], fits=fits_broadcast(new))
         left, right = self._sides(new)
         pairs = meet(left, right)
         if self.seen.next_batch():
-            old_left, old_right = self._sides(_same_days(self.seen, new))
+            old_left, old_right = self._sides(read_near(self.seen, new))
             pairs = pairs.unionByName(meet(old_left, right)).unionByName(meet(old_right, left))
         # Pairs come first, so that a batch run again never finds itself among the points seen.
         self.pairs.append(pairs, batch)
@@ -93,7 +92,7 @@ class LatestValues(BatchSink):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.latest = KeyedTable(spark, f"{folder}/latest", _POINT, SERIES, self._merge)
+        self.latest = KeyedTable(spark, f"{folder}/latest", POINT, SERIES, self._merge)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.latest.upsert(fed_points(rows).where(is_finite("value")), batch)
@@ -158,13 +157,3 @@ class Sessions(BatchSink):
             )
             .drop("session")
         )
-
-
-def _dated(points: DataFrame) -> DataFrame:
-    return points.select(*SERIES, "ts", "value", utc_day("ts").alias("utc_day"))
-
-
-def _same_days(table: AppendTable, points: DataFrame) -> DataFrame:
-    """The table's rows on the days of ``points``; its other partitions are not read."""
-    days = [day for (day,) in points.select(F.unix_date("utc_day")).distinct().collect()]
-    return table.read().where(F.unix_date("utc_day").isin(days))
