@@ -1,11 +1,13 @@
 """Turn binary cells into named, typed points, and account for the cells that cannot be."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.errors import UndecodableCellError
 from windrow.functions import layout
-from windrow.functions.clock import instant
+from windrow.functions.clock import instant, utc_day
 from windrow.operators.cells import (
     cell_series,
     cell_time,
@@ -16,8 +18,10 @@ from windrow.operators.cells import (
 )
 from windrow.operators.dictionary import BAD_KEY, Dictionary
 from windrow.operators.skew import HotKeys, hot_keys_by_size, lookup_join
+from windrow.sources.exports import POINT_PARTITIONS, metric_dir
 from windrow.sources.schemas import CELLS
 from windrow.sources.scratch import checkpoint
+from windrow.sources.sizes import fits_broadcast
 
 
 def cell_fields(cells: DataFrame) -> DataFrame:
@@ -83,6 +87,23 @@ class Decoding:
         joined = lookup_join(points, series, ["series_id"], sizes=self._series)
         return joined.select(*series.columns[1:], *points.columns[1:])
 
+    def partitioned_points(self) -> DataFrame:
+        """The points with the columns ``POINT_PARTITIONS``, and dealt to tasks by those.
+
+        If the names can be broadcast they are attached after that shuffle, which then carries only
+        series ids, times and values.
+        """
+        labels = ("metric", "tags", "series_key", metric_dir(F.col("metric")).alias("metric_dir"))
+        series = self._series.where(self._keep).select("series_id", *labels)
+        points = unnamed_points(self._cells).withColumn("utc_day", utc_day("ts"))
+        name = partial(lookup_join, table=series, on=["series_id"], sizes=self._series)
+        if fits_broadcast(series):
+            keyed = points.withColumn("metric_uid", F.substring("series_id", 1, layout.UID_BYTES))
+            named = name(keyed.hint("rebalance", "metric_uid", "utc_day"), fits=True)
+        else:
+            named = name(points, fits=False).hint("rebalance", *POINT_PARTITIONS)
+        return named.select(*series.columns[1:], *points.columns[1:])
+
     def hot_series(self) -> HotKeys:
         """The series that hold too many of the cells."""
         return hot_keys_by_size(self._series, ["series_id"])

@@ -8,7 +8,7 @@ from windrow.operators.cells import unnest
 from windrow.operators.decode import Decoding
 from windrow.operators.points import SERIES
 from windrow.plans import fleet
-from windrow.sources.exports import POINT_PARTITIONS, with_partitions
+from windrow.sources.exports import POINT_PARTITIONS
 from windrow.sources.inputs import read_table
 from windrow.sources.outputs import publish
 from windrow.sources.schemas import WIDE_ROWS
@@ -30,8 +30,9 @@ def decode_points(
     if on_error == "fail":
         decoding.require_clean()
     publish(decoding.rejects(), f"{out_dir}/quarantine")
-    points = publish(with_partitions(decoding.points()), f"{out_dir}/points", POINT_PARTITIONS)
-    return points.select(*SERIES, "ts", "value")
+    points = decoding.partitioned_points()
+    stored = publish(points, f"{out_dir}/points", POINT_PARTITIONS, keep_order=True)
+    return stored.select(*SERIES, "ts", "value")
 
 
 def decode_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
