@@ -14,6 +14,7 @@ from windrow.llm.attention import Architecture, Network, Windows
 from windrow.llm.jobs_sql import WORD_FREQUENCY_SCORES
 from windrow.llm.lm_scoring import Phase, fit_language_model, score_texts
 from windrow.llm.ragged import Ragged, split_words
+from windrow.llm.subwords import Subwords
 from windrow.llm.vocabulary import read_ranks
 
 SMALL = Architecture(context=6, overlap=2, width=4, classes=5, embeddings=9)
@@ -55,6 +56,24 @@ def test_the_gradient_equals_finite_differences():
     np.testing.assert_allclose(gradient, differences, atol=2e-4)
 
 
+@pytest.mark.parametrize("scale", [1, 50, 1000])
+def test_classes_keep_a_total_probability_of_one_however_large_the_weights(scale):
+    network = Network(SMALL, scale * SMALL.initial_weights(0))
+    tokens = np.random.default_rng(0).integers(0, SMALL.embeddings, (20, 6))
+    each = [np.full(tokens.shape, number) for number in range(SMALL.classes)]
+    total = sum(10 ** network.log10_probabilities(tokens, classes) for classes in each)
+    np.testing.assert_allclose(total, 1, atol=1e-4)
+    assert np.isfinite(network.gradient(tokens, each[0], tokens >= 0)).all()
+
+
+@pytest.mark.parametrize("known", [[], ["unused"], ["日本", "unused", "the"], ["wörds", "the", "日本"]])
+def test_words_spelled_in_advance_get_the_same_ids(spark, known):
+    plain = Subwords.of(spark, read_ranks())
+    prepared = plain.knowing(spark, pa.array(known, pa.string()))
+    for words in (pa.array(["the", "wörds", "日本", "the"]), pa.array([], pa.string())):
+        assert prepared.spell(words).to_arrow() == plain.spell(words).to_arrow()
+
+
 @pytest.mark.parametrize("overlap", [0, 2, 5])
 def test_windows_count_each_position_once_and_stay_inside_its_text(overlap):
     texts = Ragged.of_sizes(np.arange(210), np.arange(1, 21))

@@ -16,6 +16,9 @@ from windrow.llm.ragged import ranges
 # Attention scores are clipped to this, so that their exponentials stay within single precision.
 _MAX_SCORE = 30.0
 
+# Up to this, a logit's exponential times that of a bias needs no shift to stay within it too.
+_SAFE_LOGIT = 50.0
+
 
 class Layers(NamedTuple):
     """Views of one flat vector of weights, or of their gradients."""
@@ -97,11 +100,22 @@ class Windows(NamedTuple):
 
 class _Pass(NamedTuple):
     inputs: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
-    probabilities: np.ndarray
+
+
+class _Softmax(NamedTuple):
+    """Class ``c`` has the probability ``prior[c] * odds[c, i] / totals[i]`` at position ``i``.
+
+    Keeping the three factors apart saves most passes over the largest array of a batch.
+    """
+
+    prior: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
 
 
 class Network:
@@ -109,7 +123,7 @@ class Network:
 
     def __init__(self, architecture: Architecture, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
-        self._gradient, self._mean, self._square = (np.zeros_like(self.weights) for _ in range(3))
+        self._gradient, self._sum, self._squares = (np.zeros_like(self.weights) for _ in range(3))
         self._layers = architecture.layers(self.weights)
         self._gradients = architecture.layers(self._gradient)
         # Multiplying by ones gives each entry its row's sum, far faster than summing short rows.
@@ -118,64 +132,92 @@ class Network:
         self._steps = 0
 
     def log10_probabilities(self, tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """For each position, of ``classes`` there given ``tokens`` up to there."""
-        probabilities = self._forward(tokens).probabilities
-        chosen = probabilities[classes.ravel(), np.arange(classes.size)]
+        """For each position, of ``classes`` there given ``tokens`` up to there.
+
+        ``classes`` may cover only the last positions of the windows; the others are then context.
+        """
+        hidden = self._forward(tokens, tokens.shape[1] - classes.shape[1]).hidden
+        prior, odds, totals = self._softmax(hidden)
+        chosen = prior.take(classes.ravel()) * odds.take(_cells_of(classes)) / totals
         return np.log10(np.maximum(chosen, 1e-30)).reshape(classes.shape)
 
     def gradient(self, tokens: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the counted positions."""
         layers, into = self._layers, self._gradients
-        inputs, queries, attention, mixed, hidden, d_logits = self._forward(tokens)
-        d_logits[classes.ravel(), np.arange(classes.size)] -= 1
-        d_logits *= counted.ravel() / np.float32(np.count_nonzero(counted))
-        into.output[:] = d_logits @ _rows(hidden)
-        into.bias[:] = d_logits.sum(axis=1, keepdims=True)
-
-        d_inputs = (d_logits.T @ layers.output).reshape(inputs.shape) * (1 - hidden * hidden)
+        inputs, keys, queries, attention, mixed, hidden = self._forward(tokens)
+        prior, errors, totals = self._softmax(hidden)
+        shares = counted.ravel() / np.float32(np.count_nonzero(counted))
+        # These are the gradients of the logits, each divided by its class's prior.
+        errors *= shares / totals
+        errors.ravel()[_cells_of(classes)] -= shares / prior.take(classes.ravel())
+        into.output[:] = prior[:, None] * (errors @ _rows(hidden))
+        into.bias[:, 0] = prior * (errors @ np.ones_like(totals))
+
+        d_inputs = (errors.T @ (prior[:, None] * layers.output)).reshape(inputs.shape)
+        d_inputs *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         into.value[:] = _rows(mixed).T @ _rows(d_inputs)
-        d_mixed = _project(d_inputs, layers.value.T.copy())
-        d_scores = attention * (d_mixed @ inputs.mT)
-        d_scores -= attention * _project(d_scores, self._ones)
+        # From here on, arrays that are done with take the next results and so stay in the cache.
+        d_mixed = _project(d_inputs, layers.value.T.copy(), out=mixed)
+        d_inputs += np.matmul(attention.mT, d_mixed, out=hidden)
+        d_scores = d_mixed @ keys
+        d_scores *= attention
+        attention *= _project(d_scores, self._ones)
+        d_scores -= attention
         into.position[:] = d_scores.sum(axis=0)
-        d_queries = d_scores @ inputs
+        d_inputs += np.matmul(d_scores.mT, queries, out=hidden)
+        d_queries = np.matmul(d_scores, inputs, out=queries)
         into.query[:] = _rows(inputs).T @ _rows(d_queries)
-
-        d_inputs += attention.mT @ d_mixed
-        d_inputs += d_scores.mT @ queries
-        d_inputs += _project(d_queries, layers.query.T.copy())
+        d_inputs += _project(d_queries, layers.query.T.copy(), out=hidden)
         _sum_rows_into(into.embedding, tokens.ravel(), _rows(d_inputs))
         return self._gradient
 
     def learn(self, tokens: np.ndarray, classes: np.ndarray, counted: np.ndarray, rate: float):
-        """Take one step of Adam."""
-        gradient = self.gradient(tokens, classes, counted)
+        """Take one step of Adam, whose two moments are kept as decayed sums."""
+        work = self.gradient(tokens, classes, counted)
         self._steps += 1
         # The tiny addend keeps the moments of unused embeddings out of the slow subnormal range.
-        self._mean += 0.1 * (gradient + 1e-20 - self._mean)
-        self._square += 0.01 * (gradient * gradient + 1e-20 - self._square)
-        step = rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        self.weights -= step * self._mean / (np.sqrt(self._square) + 1e-8)
-
-    def _forward(self, tokens: np.ndarray) -> _Pass:
+        work += 1e-15
+        self._sum *= 0.9
+        self._sum += work
+        self._squares *= 0.99
+        self._squares += np.square(work, out=work)
+        np.sqrt(self._squares, out=work)
+        work += 1e-7
+        np.divide(self._sum, work, out=work)
+        work *= rate * math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
+        self.weights -= work
+
+    def _forward(self, tokens: np.ndarray, first: int = 0) -> _Pass:
+        """The hidden states of the positions from ``first`` on."""
         layers = self._layers
         inputs = layers.embedding.take(tokens, axis=0)
-        queries = _project(inputs, layers.query)
-        attention = queries @ inputs.mT
+        asking = np.ascontiguousarray(inputs[:, first:])
+        # Small products are much slower with a transposed view on the right than with a copy.
+        keys = inputs.mT.copy()
+        queries = _project(asking, layers.query)
+        attention = queries @ keys
         np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
-        attention *= self._causal * np.exp(layers.position.clip(-_MAX_SCORE, _MAX_SCORE))
+        attention *= (self._causal * np.exp(layers.position.clip(-_MAX_SCORE, _MAX_SCORE)))[first:]
         attention /= _project(attention, self._ones)
         mixed = attention @ inputs
         hidden = _project(mixed, layers.value)
-        hidden += inputs
-        np.tanh(hidden, out=hidden)
+        hidden += asking
+        return _Pass(inputs, keys, queries, attention, mixed, np.tanh(hidden, out=hidden))
 
+    def _softmax(self, hidden: np.ndarray) -> _Softmax:
+        layers = self._layers
         logits = layers.output @ _rows(hidden).T
-        logits += layers.bias
-        logits -= logits.max(axis=0)
-        probabilities = np.exp(logits, out=logits)
-        probabilities *= 1 / probabilities.sum(axis=0)
-        return _Pass(inputs, queries, attention, mixed, hidden, probabilities)
+        # Hidden states lie between -1 and 1, so the weights alone bound the logits.
+        if np.abs(layers.output).sum(axis=1).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=0)
+        prior = np.exp(layers.bias[:, 0].clip(-_MAX_SCORE, _MAX_SCORE))
+        odds = np.exp(logits, out=logits)
+        return _Softmax(prior, odds, prior @ odds)
+
+
+def _cells_of(classes: np.ndarray) -> np.ndarray:
+    """Where each position's class lies in a flattened array of classes by position."""
+    return classes.ravel().astype(np.intp) * classes.size + np.arange(classes.size)
 
 
 def _rows(batch: np.ndarray) -> np.ndarray:
@@ -189,6 +231,8 @@ def _sum_rows_into(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> N
         np.add.at(sums, places, amounts)
 
 
-def _project(batch: np.ndarray, square: np.ndarray) -> np.ndarray:
+def _project(batch: np.ndarray, square: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """``batch @ square`` as one large product instead of one for each window."""
-    return (_rows(batch) @ square).reshape(batch.shape)
+    out = np.empty_like(batch) if out is None else out
+    np.matmul(_rows(batch), square, out=_rows(out))
+    return out

@@ -66,13 +66,16 @@ class Predictor:
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
         """Of each token, given the earlier tokens of the window that is responsible for it."""
         network, (before, classes) = Network(self.shape, self.weights), self.examples(ids)
-        windows = Windows.over(ids.offsets, self.shape.context, self.shape.overlap)
-        found = []
-        for start in range(0, len(windows.start), _SCORING_BATCH_WINDOWS):
-            chosen = slice(start, start + _SCORING_BATCH_WINDOWS)
-            at, counted = windows.batch(chosen, self.shape.context)
-            found.append(network.log10_probabilities(before[at], classes[at])[counted])
-        return np.concatenate(found) + self.classes.log10_share[ids.values]
+        context, overlap = self.shape.context, self.shape.overlap
+        windows = Windows.over(ids.offsets, context, overlap)
+        found = self.classes.log10_share[ids.values]
+        for first in {0, overlap}:
+            at, counted = windows.batch(windows.first - windows.start == first, context)
+            asked, counted = at[:, first:], counted[:, first:]
+            batches = _batches(_SCORING_BATCH_WINDOWS, before[at], classes[asked])
+            if scores := [network.log10_probabilities(*batch) for batch in batches]:
+                found[asked[counted]] += np.concatenate(scores)[counted]
+        return found
 
 
 @dataclass(frozen=True)
@@ -100,6 +103,7 @@ def fit_language_model(
     words = count_words(texts, frequent_bytes)
     subwords = Subwords.of(docs.sparkSession, ranks)
     classes = SubwordClasses.of(subwords.count(words.table, words.n_texts), subwords, shape)
+    subwords = subwords.knowing(docs.sparkSession, words.frequent["word"].combine_chunks())
     predictor = Predictor(shape, shape.initial_weights(seed), subwords, classes)
 
     lot = F.pmod(F.xxhash64("text"), F.lit(sum(phase.share for phase in phases)))
@@ -146,6 +150,12 @@ def _words_of(batch: pa.RecordBatch) -> tuple[pa.Array, Ragged]:
     return split_words(pc.ascii_lower(batch["text"]))
 
 
+def _batches(size: int, *arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Cut arrays of one length into the fewest even batches of at most ``size`` rows."""
+    if count := math.ceil(len(arrays[0]) / size):
+        yield from zip(*(np.array_split(array, count) for array in arrays))
+
+
 def _train(predictor: Predictor, texts: DataFrame, phase: Phase, seed: int) -> Predictor:
     """One pass over ``texts``; the tasks' weights are averaged by their numbers of tokens."""
     context = predictor.shape.context
@@ -157,10 +167,9 @@ def _train(predictor: Predictor, texts: DataFrame, phase: Phase, seed: int) -> P
         for ids in (run for words in split for run in predictor.subwords.sequences(*words)):
             before, classes = predictor.examples(ids)
             windows = Windows.over(ids.offsets, context, overlap=0)
-            order = chance.permutation(len(windows.start))
-            for chosen in np.array_split(order, math.ceil(len(order) / phase.batch_windows)):
-                at, counted = windows.batch(chosen, context)
-                network.learn(before[at], classes[at], counted, phase.rate)
+            at, counted = windows.batch(chance.permutation(len(windows.start)), context)
+            for batch in _batches(phase.batch_windows, before[at], classes[at], counted):
+                network.learn(*batch, phase.rate)
             n_tokens += len(classes)
         if n_tokens:
             yield _weight_rows(network.weights, n_tokens)
@@ -187,7 +196,7 @@ def _weight_rows(weights: np.ndarray, n_tokens: int) -> pa.RecordBatch:
 def _score_in_tasks(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """The network's score, the baseline's sum over frequent words, and the words that are left."""
     predictor = model.predictor
-    frequent = texts.sparkSession.sparkContext.broadcast(model.words.frequent())
+    frequent = texts.sparkSession.sparkContext.broadcast(model.words.frequent)
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=_SLICE_BYTES):

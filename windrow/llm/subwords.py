@@ -1,7 +1,7 @@
 """Subword ids of words, and the classes of subwords that the language model predicts."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ class Subwords:
 
     merges: Broadcast
     opens_word: np.ndarray
+    known: Broadcast | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, ranks: Ranks) -> "Subwords":
@@ -39,8 +40,25 @@ class Subwords:
         """The id that ends a text, one past the vocabulary."""
         return len(self.opens_word)
 
+    def knowing(self, spark: SparkSession, words: pa.Array) -> "Subwords":
+        """The same, with ``words`` spelled once for all tasks. They must fit a broadcast."""
+        known = words, self._merge(words).to_arrow()
+        return replace(self, known=spark.sparkContext.broadcast(known))
+
     def spell(self, words: pa.Array) -> Ragged:
         """The ids of each word."""
+        if self.known is None:
+            return self._merge(words)
+        known_words, known_ids = self.known.value
+        places = pc.index_in(known_words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(known_ids) + np.arange(len(new))
+        spellings = pa.concat_arrays([known_ids, self._merge(words.take(new)).to_arrow()])
+        return Ragged.of_arrow(spellings.take(rows))
+
+    def _merge(self, words: pa.Array) -> Ragged:
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
         ids = self.merges.value.encode_to_numpy(f" {joined}", disallowed_special=())
         starts = np.flatnonzero(self.opens_word[ids])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +31,7 @@ class WordCounts:
     n_words: int
     n_distinct: int
 
+    @cached_property
     def frequent(self) -> pa.Table:
         """``word`` and ``n`` of the frequent words."""
         return self.table.where("frequent").drop("frequent").toArrow().combine_chunks()
