@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests.compare import assert_same_rows, feed_frame, readings_of, shapes_of
 from windrow.plans import fleet, learning, monitoring, signals, similarity
@@ -14,15 +15,17 @@ from windrow.plans import fleet, learning, monitoring, signals, similarity
 SERIES = ["metric", "series_key"]
 
 
-def test_smoothing_follows_the_recurrence(spark, data_dir):
+@pytest.mark.parametrize("half_life_s", [3600, 9, 0.1])
+def test_smoothing_follows_the_recurrence(spark, data_dir, half_life_s):
     readings, state, smoothed = readings_of(data_dir), {}, []
     for row in readings.itertuples():
         then, level = state.get((row.metric, row.series_key), (row.us, row.value))
-        weight = 0.5 ** ((row.us - then) / 3.6e9)
+        weight = 0.5 ** ((row.us - then) / 1e6 / half_life_s)
         smoothed.append(weight * level + (1 - weight) * row.value)
         state[row.metric, row.series_key] = row.us, smoothed[-1]
     expected = readings[[*SERIES, "ts", "value"]].assign(smoothed=smoothed)
-    assert_same_rows(signals.smooth_exponential(spark, data_dir), expected)
+    result = signals.smooth_exponential(spark, data_dir, half_life_hours=half_life_s / 3600)
+    assert_same_rows(result, expected)
 
 
 def test_clipping_repeats_until_nothing_is_removed(spark, data_dir):

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from windrow.functions.clock import micros_between, slot_width
+from windrow.functions.clock import floor_to, micros_between, slot_width
 from windrow.functions.numbers import add_all
 from windrow.operators.points import SERIES
 from windrow.operators.timeline import Timeline
@@ -16,6 +16,8 @@ from windrow.operators.timeline import Timeline
 _HALF_LIVES_PER_SPAN = 256
 _SPANS_BACK = 4
 
+_EXTREMES = {"low": F.min, "high": F.max}
+
 
 def trailing_stats(readings: DataFrame, window: timedelta) -> DataFrame:
     """Count, mean, minimum and maximum of each series over ``(ts - window, ts]``.
@@ -68,23 +70,23 @@ def smooth(readings: DataFrame, half_life: timedelta) -> DataFrame:
     decay_to_span_end = F.pow(0.5, (F.col("span") + span - F.unix_micros("ts")) / half)
     uptake = -F.expm1(micros_between("previous_ts", "ts") * (math.log(0.5) / half))
 
-    line = Timeline.of(readings, SERIES, span=span).with_previous()
+    line = Timeline.of_series(readings).with_previous()
     step = F.col("value") * F.coalesce(uptake, F.lit(1.0)) * decay_to_span_end
-    steps = line.rows.withColumn("step", step)
-    extremes = {"low": F.min, "high": F.max}
-    blocks = steps.groupBy(*line.block_keys, "span").agg(
-        F.sum("step").alias("step"), *(of("value").alias(name) for name, of in extremes.items())
-    )
-    past = Window.partitionBy(*SERIES).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (of(name).over(past).alias(name) for name, of in extremes.items())
-    carry = blocks.select(*line.block_keys, _earlier_steps(span).alias("carried"), *earlier)
-    mean = (F.sum("step").over(line.so_far) + F.col("carried")) / decay_to_span_end
+    spanned = line.rows.withColumn("span", floor_to(F.unix_micros("ts"), span))
+    steps = spanned.withColumn("step", step)
+    in_span = Window.partitionBy(*line.block_keys, "span").orderBy("ts")
+    extremes = {name: of("value").over(line.so_far) for name, of in _EXTREMES.items()}
+    rows = steps.withColumns(extremes).withColumn("running", F.sum("step").over(in_span))
+    rows = rows.withColumn("carried", _earlier_spans(line, span))
+    carried, low, high = F.col("carried"), F.col("low"), F.col("high")
+    if line.has_hot:
+        carry = _earlier_blocks(steps.where("hot"), span).hint("merge")
+        rows = rows.join(carry, [*line.block_keys, "span"], "left")
+        carried = F.coalesce("carry.steps", carried)
+        low, high = F.least("carry.low", low), F.greatest("carry.high", high)
+    mean = (F.col("running") + carried) / decay_to_span_end
     # Rounding must not carry the mean past the values so far, least of all for a constant series.
-    low = F.least("low", F.min("value").over(line.so_far))
-    high = F.greatest("high", F.max("value").over(line.so_far))
-    return steps.join(carry.hint("merge"), line.block_keys, "left").select(
-        *readings.columns, F.greatest(low, F.least(high, mean)).alias("smoothed")
-    )
+    return rows.select(*readings.columns, F.greatest(low, F.least(high, mean)).alias("smoothed"))
 
 
 def _part(value: Column, frame: WindowSpec) -> Column:
@@ -104,6 +106,32 @@ def _middles(line: Timeline, width: int) -> DataFrame:
     return line.rows.where("hot").groupBy(*line.block_keys).agg(middle.alias("middle"))
 
 
+def _earlier_spans(line: Timeline, span: int) -> Column:
+    """The steps of the block's earlier spans, decayed to the end of this row's span."""
+    by_span = Window.partitionBy(*line.block_keys).orderBy("span")
+
+    def total(back: int) -> Column:
+        # Unlike a sliding frame, a growing one keeps no rows in memory.
+        frame = by_span.rangeBetween(Window.unboundedPreceding, -back * span)
+        has_rows = F.max("span").over(frame) == F.col("span") - back * span
+        closing = F.when(has_rows, F.max_by("running", "ts").over(frame)).otherwise(0.0)
+        return closing * 0.5 ** (back * _HALF_LIVES_PER_SPAN)
+
+    return add_all(map(total, range(1, _SPANS_BACK + 1)))
+
+
+def _earlier_blocks(steps: DataFrame, span: int) -> DataFrame:
+    """For each block and span, the ``carry`` of all the series' steps and extremes before it."""
+    pieces = steps.groupBy(*SERIES, "block", "span").agg(
+        F.sum("step").alias("step"), *(of("value").alias(name) for name, of in _EXTREMES.items())
+    )
+    in_order = Window.partitionBy(*SERIES).orderBy("block", "span")
+    past = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    extremes = (of(name).over(past).alias(name) for name, of in _EXTREMES.items())
+    carry = F.struct(_earlier_steps(span).alias("steps"), *extremes)
+    return pieces.select(*SERIES, "block", "span", carry.alias("carry"))
+
+
 def _earlier_steps(span: int) -> Column:
     """The steps of all earlier blocks, decayed to the end of this block's span."""
     by_block = Window.partitionBy(*SERIES, "span").orderBy("block")

@@ -45,7 +45,8 @@ def smooth_exponential(
     spark: SparkSession, data_dir: str, *, half_life_hours: float = 1.0
 ) -> DataFrame:
     """Smooth every series with an exponentially weighted mean that allows for uneven spacing."""
-    return smoothing.smooth(fleet.load_readings(spark, data_dir), timedelta(hours=half_life_hours))
+    readings = fleet.load_finite_points(spark, data_dir)
+    return smoothing.smooth(readings, timedelta(hours=half_life_hours))
 
 
 def seasonal_decompose(
