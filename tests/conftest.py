@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
+from tests.bulky import write_bulky_tables
 from windrow import build_session, settings
 
 
@@ -50,6 +51,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def bulky_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Regular tables with rows enough to count a job's work against."""
+    folder = tmp_path_factory.mktemp("bulky")
+    write_bulky_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings until the test ends."""

@@ -13,12 +13,16 @@ _METRICS = {
     "internal.metrics.input.recordsRead": "rows_read",
     "internal.metrics.shuffle.write.recordsWritten": "rows_shuffled",
     "internal.metrics.shuffle.write.bytesWritten": "bytes_shuffled",
+    "internal.metrics.output.bytesWritten": "bytes_written",
 }
 
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Gives a counter that holds the totals of ``_METRICS`` once the block has ended."""
+    """Gives a counter that holds the totals of ``_METRICS`` once the block has ended.
+
+    It also holds ``task_rows``, the most rows that one task took from files and shuffles.
+    """
     jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false")
     conf.set("spark.eventLog.rolling.enabled", "false")
@@ -41,3 +45,8 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
                 for metric in event["Stage Info"]["Accumulables"]:
                     if metric["Name"] in _METRICS:
                         totals[_METRICS[metric["Name"]]] += metric["Value"]
+            elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+                task = event["Task Metrics"]
+                taken = task["Shuffle Read Metrics"]["Total Records Read"]
+                taken += task["Input Metrics"]["Records Read"]
+                totals["task_rows"] = max(totals["task_rows"], taken)

@@ -1,5 +1,6 @@
 """Turn binary cells into named, typed points, and account for the cells that cannot be."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from windrow.sources.exports import POINT_PARTITIONS, metric_dir
 from windrow.sources.schemas import CELLS
 from windrow.sources.scratch import checkpoint
 from windrow.sources.sizes import fits_broadcast
+from windrow.sources.tasks import deal
 
 
 def cell_fields(cells: DataFrame) -> DataFrame:
@@ -104,6 +106,30 @@ class Decoding:
             named = name(points, fits=False).hint("rebalance", *POINT_PARTITIONS)
         return named.select(*series.columns[1:], *points.columns[1:])
 
+    def cells_with_points(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The cells that ``choose`` keeps, with ``metric, series_key, ts`` and a decoded ``value``.
+
+        All four are null for a reject. ``choose`` gets the cells with their ``series_id`` and
+        groups within it, so that choosing and naming share a shuffle that carries no names.
+        """
+        names = self._series.where(self._keep).select("series_id", "metric", "series_key")
+        hot = self.hot_series()
+        cells, is_hot = self._cells.select(cell_series(), "*"), hot.match(["series_id"])
+        dealt = deal(cells.where(~is_hot), ["series_id"], hot.table_rows)
+        named = choose(dealt).join(names.hint("merge"), "series_id", "left")
+        if hot:
+            few = F.broadcast(names.where(is_hot))
+            named = named.unionByName(choose(cells.where(is_hot)).join(few, "series_id", "left"))
+        is_point = F.isnotnull("metric") & has_valid_widths()
+        of_point = {name: F.when(is_point, F.col(name)) for name in named.columns}
+        decoded = {
+            "metric": of_point["metric"],
+            "series_key": of_point["series_key"],
+            "ts": layout.point_time(F.col("row_key"), of_point["qualifier"]),
+            "value": layout.point_value(of_point["value"]),
+        }
+        return named.withColumns(decoded).drop("series_id")
+
     def hot_series(self) -> HotKeys:
         """The series that hold too many of the cells."""
         return hot_keys_by_size(self._series, ["series_id"])

@@ -17,10 +17,11 @@ _SHARES_PER_PARTITION = 4
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's hot keys, and how many ways the largest must be split."""
+    """The hashes of a table's hot keys, how many ways the largest must be split, and its size."""
 
     hashes: tuple[int, ...]
     ways: int
+    table_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -50,9 +51,11 @@ def _hot_among(counts: DataFrame) -> HotKeys:
     largest = counts.orderBy(F.desc("n")).limit(shares)
     total = counts.agg(F.lit(None).alias("key"), F.sum("n").alias("n"))
     sizes = dict(largest.union(total).collect())
-    limit = max(HOT_KEY_ROWS.of(counts), (sizes.pop(None) or 0) / shares)
+    table_rows = sizes.pop(None) or 0
+    limit = max(HOT_KEY_ROWS.of(counts), table_rows / shares)
     hot = {key: n for key, n in sizes.items() if n > limit}
-    return HotKeys(tuple(sorted(hot)), math.ceil(max(hot.values()) / limit) if hot else 1)
+    ways = math.ceil(max(hot.values()) / limit) if hot else 1
+    return HotKeys(tuple(sorted(hot)), ways, table_rows)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

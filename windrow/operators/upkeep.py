@@ -1,6 +1,6 @@
 """Keep cell tables whole and current: unite overlapping copies and merge a log of edits."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,11 +57,15 @@ def foreign_edits(edits: DataFrame) -> DataFrame:
     return CELL_EDITS.check(edits).where(~_is_change()).withColumn("reason", F.lit("unknown_op"))
 
 
-def winning_versions(versions: DataFrame) -> DataFrame:
-    """Per address, the version written last; on a tie an edit, and then the later edit."""
-    payload = F.struct(*(name for name in versions.columns if name not in ADDRESS))
+def winning_versions(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per address, the version written last; on a tie an edit, and then the later edit.
+
+    ``within`` names columns that follow from the address and that the rows may be dealt by.
+    """
+    keys = (*within, *ADDRESS)
+    payload = F.struct(*(name for name in versions.columns if name not in keys))
     winner = F.max_by(payload, F.struct("written_at", "edit_id")).alias("winner")
-    return versions.groupBy(*ADDRESS).agg(winner).select(*ADDRESS, "winner.*")
+    return versions.groupBy(*keys).agg(winner).select(*keys, "winner.*")
 
 
 class EditedCells:

@@ -14,6 +14,7 @@ from windrow.plans import fleet
 from windrow.sources.inputs import read_table, stream_table
 from windrow.sources.schemas import CELL_EDITS, POINTS, REQUESTS, TIMED_CELLS
 from windrow.sources.scratch import output_folder
+from windrow.sources.tasks import sized_by
 from windrow.streaming.cells import DecodedPoints, HourlyRollup, StandingAnswers
 from windrow.streaming.edits import EditedPoints
 from windrow.streaming.points import AlignedPairs, DistinctPoints, LatestValues, Sessions
@@ -44,6 +45,7 @@ def stream_hourly_rollup(
     return sink.catch_up(stream_table(spark, data_dir, TIMED_CELLS))
 
 
+@sized_by(TIMED_CELLS, CELL_EDITS)
 def stream_apply_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep decoded ``points`` in step with puts and deletes; other ops go to ``quarantine``."""
     dictionary = fleet.load_dictionary(spark, data_dir)

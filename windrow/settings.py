@@ -16,7 +16,11 @@ class Limit:
 
     def of(self, table: DataFrame) -> int:
         """The limit in force in the session that ``table`` belongs to."""
-        return int(table.sparkSession.conf.get(self.key, str(self.default)))
+        return self.in_session(table.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        """The limit in force in ``spark``."""
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # Spark's own setting, against which a key's share of the rows is judged.
@@ -31,6 +35,9 @@ HOT_KEY_ROWS = Limit("spark.windrow.hotKeyRows", 50_000)
 # The most values of one group that a task may hold in memory at once.
 GROUP_ROWS = Limit("spark.windrow.groupRows", 100_000)
 
+# About how many rows of a large table one task sorts or aggregates. More rows take more tasks.
+TASK_ROWS = Limit("spark.windrow.taskRows", 500_000)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

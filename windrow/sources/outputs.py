@@ -1,8 +1,8 @@
 """The three ways a job leaves a table behind: replace it, append to it, or upsert into it."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,17 @@ from windrow.sources.commits import (
     size_on_disk,
     write_commit,
 )
+from windrow.sources.sieve import sieve
 from windrow.sources.sizes import fits_broadcast
+from windrow.sources.tasks import deal
 
 ROWS_PER_FILE = 5_000_000
 
 # A Parquet page is the least that a reader can skip, so tables that are looked up have short ones.
 _SORTED_PAGE_ROWS = 2000
 
+_PARQUET_CODEC = "spark.sql.parquet.compression.codec"
+
 
 def publish(
     rows: DataFrame,
@@ -38,7 +42,8 @@ def publish(
     ``keep_order`` says that the rows are already laid out by ``partition_by`` and stay so.
     """
     spark = rows.sparkSession
-    writer = _writer(rows, partition_by, keep_order).format(file_format).options(**(options or {}))
+    writer = _writer(rows, partition_by, keep_order, file_format=file_format)
+    writer = writer.options(**(options or {}))
     write_commit(writer, folder, "version-", 0, next_batch(spark, folder))
     point_to(spark, folder, published_path(spark, folder))
     return read_published(spark, folder, rows.schema, file_format, options)
@@ -144,7 +149,7 @@ class KeyedTable(BatchTable):
 
     ``merge`` reduces rows that share ``keys`` and must not depend on how they are grouped or
     ordered. An upsert writes only its own rows, so its cost follows the batch and not the
-    table. Reading merges the batches; if they touch few keys, only those are shuffled.
+    table. Reading merges the batches, and shuffles little more than the keys that they touch.
     Beyond ``max_commits`` subfolders, the small recent ones are folded into one.
 
     ``partition_by`` names columns that follow from the keys. Batches that touch many keys are then
@@ -184,18 +189,21 @@ class KeyedTable(BatchTable):
         if len(commits) <= 1:
             return base
         changes = scan(commits[1:])
-        touched = next(filter(fits_broadcast, self._touched_by(changes)), None)
-        if touched is None:
-            return self._conform(self.merge(scan(commits)))
-        meet = partial(base.join, F.broadcast(touched), touched.columns)
-        merged = self.merge(meet("left_semi").unionByName(changes))
-        return self._conform(meet("left_anti").unionByName(merged))
-
-    def _touched_by(self, changes: DataFrame) -> Iterator[DataFrame]:
-        """Ways to name the rows that ``changes`` may affect, the most exact first."""
-        yield changes.select(*self.keys)
-        if self.partition_by:
-            yield changes.select(*self.partition_by).distinct()
+        keys = changes.select(*self.keys)
+        if fits_broadcast(keys):
+            near, *untouched = _split(base, keys)
+        else:
+            near, *untouched = self._in_touched_partitions(base, changes)
+            near, far = sieve(near, keys)
+            untouched.append(far)
+        contested = deal(near.unionByName(changes), self.keys, 2 * changes.count())
+        return self._conform(reduce(DataFrame.unionByName, untouched, self.merge(contested)))
+
+    def _in_touched_partitions(self, base: DataFrame, changes: DataFrame) -> list[DataFrame]:
+        """The rows in the partitions of ``changes`` and then, if there can be any, the others."""
+        if not self.partition_by:
+            return [base]
+        return _split(base, changes.select(*self.partition_by).distinct())
 
     def _write(self, rows: DataFrame, first: int, last: int, keep_order: bool = False) -> None:
         # Spark finds partitions below several subfolders only if those look like partitions too.
@@ -204,18 +212,26 @@ class KeyedTable(BatchTable):
         write_commit(writer, self.folder, prefix, first, last)
 
 
+def _split(rows: DataFrame, keys: DataFrame) -> list[DataFrame]:
+    """The rows that have one of a few ``keys``, and the others."""
+    return [rows.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti")]
+
+
 def _writer(
     rows: DataFrame,
     partition_by: Sequence[str],
     keep_order: bool = False,
     sort_by: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> DataFrameWriter:
     options = {"maxRecordsPerFile": ROWS_PER_FILE}
+    if file_format == "parquet":
+        options["compression"] = rows.sparkSession.conf.get(_PARQUET_CODEC, "zstd")
     if partition_by and not keep_order:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
         options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
-    writer = rows.write.format("parquet").options(**options)
+    writer = rows.write.format(file_format).options(**options)
     return writer.partitionBy(*partition_by) if partition_by else writer

@@ -1,5 +1,7 @@
 """Keep decoded points in step with a stream of puts and deletes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +37,16 @@ class EditedPoints(BatchSink):
     def start_from(self, cells: DataFrame) -> None:
         """Load the snapshot as the table's first batch, unless that has been done."""
         if self.points.next_batch() == 0:
-            self.points.upsert(self._decode(cell_versions(cells)), 0)
+            self.points.upsert(self._decode(cell_versions(cells)), 0, reduced=True)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.quarantine.append(foreign_edits(rows), batch)
-        self.points.upsert(self._decode(edit_versions(rows)), batch + 1)
+        self.points.upsert(self._decode(edit_versions(rows)), batch + 1, reduced=True)
 
     def read(self) -> DataFrame:
         live = self.points.read().where(F.col("metric").isNotNull())
         return live.select(*SERIES, "ts", "value", "written_at")
 
     def _decode(self, versions: DataFrame) -> DataFrame:
-        decoding = Decoding(versions.withColumn("address", F.struct(*ADDRESS)), self._dictionary)
-        without_point = decoding.rejects().select("address", "written_at", "edit_id")
-        decoded = decoding.points(*SERIES).unionByName(without_point, allowMissingColumns=True)
-        return decoded.select("*", "address.*")
+        winners = partial(winning_versions, within=["series_id"])
+        return Decoding(versions, self._dictionary).cells_with_points(winners)
