@@ -45,6 +45,7 @@ def work_of(spark, bulky_dir):
 
 SIZED_JOBS = [
     "stream_apply_edits",
+    "cells_merge_edits",
 ]
 
 
@@ -76,3 +77,7 @@ def test_a_sieve_loses_no_row_and_misses_no_key(spark, configure, limit, most):
 
 def test_a_snapshot_is_shuffled_once_on_its_way_to_edited_points(work_of):
     assert work_of("stream_apply_edits")["rows_shuffled"] < 1.5 * N_ROWS
+
+
+def test_merging_edits_shuffles_the_hashes_and_the_cells_once_each(work_of):
+    assert work_of("cells_merge_edits")["rows_shuffled"] < 2.5 * N_ROWS

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.cells import ADDRESS, data_cells
-from windrow.operators.skew import lookup_join
 from windrow.sources.outputs import KeyedTable
 from windrow.sources.schemas import CELL_EDITS, CELLS, TIMED_CELLS
 from windrow.sources.scratch import checkpoint
+from windrow.sources.sieve import sieve
 
 PUT, DELETE = "put", "delete"
 
@@ -78,15 +78,22 @@ class EditedCells:
         self.table = KeyedTable(spark, folder, _VERSIONS.ddl, ADDRESS, winning_versions)
 
     def start_from(self, cells: DataFrame) -> None:
-        """Copy the snapshot in, unless that has been done."""
-        self.table.upsert(cell_versions(cells), 0)
+        """Copy the snapshot in, unless that has been done.
+
+        Repeated addresses are found by their hashes, so the other cells are copied as they lie.
+        """
+        if self.table.next_batch() == 0:
+            versions = cell_versions(cells).withColumn("digest", F.xxhash64(*ADDRESS))
+            repeated = versions.groupBy("digest").count().where(F.col("count") > 1)
+            suspects, single = sieve(versions, checkpoint(repeated.select("digest")))
+            self.table.upsert(single.unionByName(winning_versions(suspects)), 0, reduced=True)
 
     def merge(self, edits: DataFrame) -> None:
         """Apply a log's inserts, updates and deletes. If none of them wins, nothing is written."""
         address, rank = F.struct(*ADDRESS).alias("address"), F.struct("written_at", "edit_id")
         offered = checkpoint(winning_versions(edit_versions(edits)).select("*", address))
-        held = self.table.read().select(address, rank.alias("held"))
-        contested = lookup_join(held, offered.select("address"), ["address"], "left_semi")
+        near, _ = sieve(self.table.read(), offered.select(*ADDRESS))
+        contested = near.select(address, rank.alias("held")).hint("merge")
         wins = F.col("held").isNull() | (rank > F.col("held"))
         winners = checkpoint(offered.join(contested, "address", "left").where(wins))
         if not winners.isEmpty():

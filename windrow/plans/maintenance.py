@@ -25,8 +25,9 @@ from windrow.sources.outputs import (
     publish,
     read_published,
 )
-from windrow.sources.schemas import CELL_EDITS, HEX_LINES, UID_CELLS, WIDE_ROWS
+from windrow.sources.schemas import CELLS, CELL_EDITS, HEX_LINES, UID_CELLS, WIDE_ROWS
 from windrow.sources.scratch import checkpoint, output_folder, stash
+from windrow.sources.tasks import sized_by
 from windrow.store import Store
 
 
@@ -44,6 +45,7 @@ def store_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None =
     return bytes_as_hex(publish(cells, f"{out_dir}/cells").drop("family"))
 
 
+@sized_by(CELLS, CELL_EDITS)
 def cells_merge_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring a copy of the cell table up to date with the log of puts and deletes.
 
