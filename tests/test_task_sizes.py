@@ -46,6 +46,7 @@ def work_of(spark, bulky_dir):
 SIZED_JOBS = [
     "stream_apply_edits",
     "cells_merge_edits",
+    "points_incremental_load",
 ]
 
 
@@ -81,3 +82,7 @@ def test_a_snapshot_is_shuffled_once_on_its_way_to_edited_points(work_of):
 
 def test_merging_edits_shuffles_the_hashes_and_the_cells_once_each(work_of):
     assert work_of("cells_merge_edits")["rows_shuffled"] < 2.5 * N_ROWS
+
+
+def test_a_backlog_is_shuffled_only_to_be_named_and_reduced(work_of):
+    assert work_of("points_incremental_load")["rows_shuffled"] < 2.5 * N_ROWS

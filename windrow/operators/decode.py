@@ -1,6 +1,6 @@
 """Turn binary cells into named, typed points, and account for the cells that cannot be."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -83,7 +83,26 @@ class Decoding:
         ``labels`` are computed once per series from ``metric``, ``tags`` and ``series_key``,
         and are these three by default. ``finite`` leaves out NaN and the infinities.
         """
-        named = self._series.where(self._keep)
+        return self._points_of(self._series.where(self._keep), labels, finite)
+
+    def reduce_series(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``work`` to the finite points; it groups by ``metric``, ``series_key`` and more.
+
+        A series is dealt to one task, so that ``work`` needs no shuffle of its own and the repeated
+        names take little room. Hot series are left to ``work``, which combines and spreads them.
+        """
+        keys, named = ("metric", "series_key"), self._series.where(self._keep)
+        hot = hot_keys_by_size(named.groupBy(*keys).agg(F.sum("n").alias("n")), keys)
+        ordinary = self._points_of(named.where(~hot.match(keys)), keys, finite=True)
+        done = work(deal(ordinary, keys, hot.table_rows))
+        if not hot:
+            return done
+        dense = self._points_of(named.where(hot.match(keys)), keys, finite=True)
+        return done.unionByName(work(dense))
+
+    def _points_of(
+        self, named: DataFrame, labels: Sequence[Column | str], finite: bool
+    ) -> DataFrame:
         series = named.select("series_id", *(labels or ("metric", "tags", "series_key")))
         points = unnamed_points(self._cells.where(has_finite_value()) if finite else self._cells)
         joined = lookup_join(points, series, ["series_id"], sizes=self._series)

@@ -12,7 +12,7 @@ from windrow.operators.dictionary import Dictionary
 from windrow.operators.points import SERIES, last_written
 from windrow.sources.outputs import AppendTable, KeyedTable, publish
 from windrow.sources.schemas import TIMED_CELLS
-from windrow.sources.scratch import checkpoint, scratch_folder
+from windrow.sources.scratch import checkpoint, transient_folder
 
 _POINTS = (
     "metric string, series_key string, ts timestamp, value double, written_at timestamp, "
@@ -69,13 +69,13 @@ class IncrementalLoad:
 
         decoding = Decoding(cells.where(_written_since(days[0]) & write_day.isin(days)), dictionary)
         self.quarantine.upsert(decoding.rejects(), self.quarantine.next_batch())
-        points = last_written(decoding.points(*SERIES, finite=True))
-        if len(days) > 1:
-            # A backlog is decoded once and laid out by day, not scanned again for every day.
-            points = publish(points, scratch_folder(self._spark), ["write_day"])
+        # A backlog is decoded once and laid out by day, not scanned again for every day.
+        points = decoding.reduce_series(last_written)
+        ordered = points.sortWithinPartitions("write_day", *SERIES, "ts")
+        points = publish(ordered, transient_folder(self._spark), ["write_day"], keep_order=True)
         for day in days:
-            increment = points.where(write_day == day).withColumn("utc_day", utc_day("ts"))
-            self.points.upsert(increment, self.points.next_batch(), reduced=True)
+            increment = _by_point_day(points.where(write_day == day), day)
+            self.points.upsert(increment, self.points.next_batch(), reduced=True, keep_order=True)
             self.ledger.append(pending.where(write_day == day), self.ledger.next_batch())
         return days
 
@@ -86,6 +86,12 @@ class IncrementalLoad:
         return checkpoint(increments.join(self.ledger.read(), increments.columns, "left_anti"))
 
 
+def _by_point_day(increment: DataFrame, day: date) -> DataFrame:
+    """The day's own points fill their files as they lie; those of other days are gathered."""
+    dated, timely = increment.withColumn("utc_day", utc_day("ts")), F.col("utc_day") == day
+    return dated.where(timely).unionByName(dated.where(~timely).hint("rebalance", "utc_day"))
+
+
 def _written_since(day: date) -> Column:
     """A bound on the bare column, which lets the scan skip older files."""
     return F.col("written_at") >= instant(epoch_micros(datetime.combine(day, time.min)))

@@ -62,6 +62,7 @@ def cells_merge_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     return bytes_as_hex(target.read())
 
 
+@sized_by(CELLS)
 def points_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: str | None = None
 ) -> DataFrame:

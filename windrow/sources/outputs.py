@@ -1,5 +1,7 @@
 """The three ways a job leaves a table behind: replace it, append to it, or upsert into it."""
 
+import operator
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -152,8 +154,8 @@ class KeyedTable(BatchTable):
     table. Reading merges the batches, and shuffles little more than the keys that they touch.
     Beyond ``max_commits`` subfolders, the small recent ones are folded into one.
 
-    ``partition_by`` names columns that follow from the keys. Batches that touch many keys are then
-    merged with the partitions that they touch, and the rest of the table is not shuffled.
+    ``partition_by`` names columns that follow from the keys. A partition that only one batch has
+    written to is then read as it is, and in the others the smaller batches join the largest.
     """
 
     keys: Sequence[str]
@@ -161,14 +163,17 @@ class KeyedTable(BatchTable):
     max_commits: int = 16
     partition_by: Sequence[str] = ()
 
-    def upsert(self, rows: DataFrame, batch: int, reduced: bool = False) -> None:
+    def upsert(
+        self, rows: DataFrame, batch: int, reduced: bool = False, keep_order: bool = False
+    ) -> None:
         """Merge ``rows`` in, unless this batch is in the table already.
 
         ``reduced`` says that ``merge`` would not change them, which saves a shuffle.
+        ``keep_order`` says that they are laid out by ``partition_by``, which saves another.
         """
         if batch < self.next_batch():
             return
-        self._write(rows if reduced else self.merge(self._conform(rows)), batch, batch)
+        self._write(rows if reduced else self.merge(self._conform(rows)), batch, batch, keep_order)
         if due := self._due_for_folding(self.max_commits):
             self._write(self._merged(due), due[0].first, due[-1].last)
 
@@ -185,25 +190,38 @@ class KeyedTable(BatchTable):
 
     def _merged(self, commits: list[Commit]) -> DataFrame:
         scan = partial(self._scan, basePath=self.folder) if self.partition_by else self._scan
-        base = scan(commits[:1])
         if len(commits) <= 1:
-            return base
-        changes = scan(commits[1:])
+            return scan(commits)
+        if self.partition_by:
+            return self._merged_by_partition(commits)
+        return self._with_changes(scan(commits[:1]), scan(commits[1:]))
+
+    def _merged_by_partition(self, commits: list[Commit]) -> DataFrame:
+        """Each partition's base is the subfolder that holds most of it, which may be any."""
+        paths, schema = [commit.path for commit in commits], f"{self.schema}, upserts string"
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=self.folder)
+        partition = F.xxhash64(*self.partition_by)
+        sizes = rows.groupBy(partition.alias("partition"), "upserts").count()
+        layout = sizes.groupBy("partition").agg(F.max_by("upserts", "count"), F.count("*"))
+        bases, shared = defaultdict(list), []
+        for digest, largest, n_commits in layout.collect():
+            if n_commits > 1:
+                bases[largest].append(digest)
+                shared.append(digest)
+        if not shared:
+            return self._conform(rows)
+        owned = ((F.col("upserts") == name) & partition.isin(held) for name, held in bases.items())
+        is_base, is_shared = reduce(operator.or_, owned), partition.isin(shared)
+        base, changes, alone = (
+            self._conform(rows.where(part)) for part in (is_base, is_shared & ~is_base, ~is_shared)
+        )
+        return alone.unionByName(self._with_changes(base, changes))
+
+    def _with_changes(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         keys = changes.select(*self.keys)
-        if fits_broadcast(keys):
-            near, *untouched = _split(base, keys)
-        else:
-            near, *untouched = self._in_touched_partitions(base, changes)
-            near, far = sieve(near, keys)
-            untouched.append(far)
+        near, untouched = _split(base, keys) if fits_broadcast(keys) else sieve(base, keys)
         contested = deal(near.unionByName(changes), self.keys, 2 * changes.count())
-        return self._conform(reduce(DataFrame.unionByName, untouched, self.merge(contested)))
-
-    def _in_touched_partitions(self, base: DataFrame, changes: DataFrame) -> list[DataFrame]:
-        """The rows in the partitions of ``changes`` and then, if there can be any, the others."""
-        if not self.partition_by:
-            return [base]
-        return _split(base, changes.select(*self.partition_by).distinct())
+        return self._conform(untouched.unionByName(self.merge(contested)))
 
     def _write(self, rows: DataFrame, first: int, last: int, keep_order: bool = False) -> None:
         # Spark finds partitions below several subfolders only if those look like partitions too.
