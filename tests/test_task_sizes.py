@@ -47,6 +47,7 @@ SIZED_JOBS = [
     "stream_apply_edits",
     "cells_merge_edits",
     "points_incremental_load",
+    "result_export",
 ]
 
 
@@ -86,3 +87,7 @@ def test_merging_edits_shuffles_the_hashes_and_the_cells_once_each(work_of):
 
 def test_a_backlog_is_shuffled_only_to_be_named_and_reduced(work_of):
     assert work_of("points_incremental_load")["rows_shuffled"] < 2.5 * N_ROWS
+
+
+def test_three_formats_take_less_room_than_one_of_plain_text(work_of):
+    assert 0 < work_of("result_export")["bytes_written"] < 80 * N_ROWS

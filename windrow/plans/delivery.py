@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from windrow.functions.hextext import bytes_as_hex
 from windrow.functions.numbers import finite
+from windrow.functions.tags import series_key
 from windrow.operators.cells import ADDRESS
-from windrow.operators.points import SERIES, fed_points
+from windrow.operators.points import SERIES
 from windrow.plans import fleet
 from windrow.sources.exports import FORMAT_OPTIONS, write_points
 from windrow.sources.hexdump import bad_lines, good_cells, parse_dump, write_dump
 from windrow.sources.inputs import read_table, spread
 from windrow.sources.outputs import in_key_order, publish
-from windrow.sources.schemas import CELLS, HEX_LINES
+from windrow.sources.schemas import CELLS, HEX_LINES, POINTS
 from windrow.sources.scratch import checkpoint, output_folder
+from windrow.sources.tasks import sized_by
 
 
+@sized_by(POINTS, finish=True)
 def result_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver the feed's points as Parquet, JSON and CSV, with control totals per series.
 
@@ -51,12 +54,20 @@ def cells_hex_import(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _control_totals(points: DataFrame, file_format: str) -> DataFrame:
-    series = fed_points(points).groupBy(F.lit(file_format).alias("file_format"), *SERIES)
-    return series.agg(
+    """Totals are first taken by tags as they are spelled, which leaves few keys to work out."""
+    spelling = F.map_keys("tags").alias("keys"), F.map_values("tags").alias("values")
+    spelled = points.groupBy("metric", *spelling).agg(
         F.count("*").alias("n_points"),
         F.count_if(F.isnull("value")).alias("n_null"),
         F.count(finite("value")).alias("n_finite"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.coalesce(F.sum(F.abs(finite("value"))), F.lit(0.0)).alias("abs_sum"),
+        F.sum(F.abs(finite("value"))).alias("abs_sum"),
+    )
+    named = spelled.withColumn("series_key", series_key(F.map_from_arrays("keys", "values")))
+    return named.groupBy(F.lit(file_format).alias("file_format"), *SERIES).agg(
+        *(F.sum(name).alias(name) for name in ("n_points", "n_null", "n_finite")),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.coalesce(F.sum("abs_sum"), F.lit(0.0)).alias("abs_sum"),
     )

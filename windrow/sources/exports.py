@@ -28,6 +28,9 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Text spells out the names in every line, so even the fastest level shrinks it many times over.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 POINT_PARTITIONS = ("metric_dir", "utc_day")
 
 _STORED_AS = {
@@ -53,26 +56,34 @@ def with_partitions(points: DataFrame) -> DataFrame:
     return points.withColumns({"metric_dir": metric_dir(F.col("metric")), "utc_day": utc_day("ts")})
 
 
-def export(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Publish any result and return it as stored. In CSV, nested columns become JSON text."""
+def export(
+    rows: DataFrame, folder: str, file_format: str = "parquet", gzip: bool = False
+) -> DataFrame:
+    """Publish any result and return it as stored. In CSV, nested columns become JSON text.
+
+    ``gzip`` packs JSON and CSV files; Parquet is always compressed.
+    """
     check_choice("file_format", file_format, *FORMAT_OPTIONS)
     if file_format == "csv":
         nested = (ArrayType, MapType, StructType)
         names = [field.name for field in rows.schema if isinstance(field.dataType, nested)]
         rows = rows.withColumns({name: F.to_json(name) for name in names})
-    return publish(rows, folder, file_format=file_format, options=FORMAT_OPTIONS[file_format])
+    options = FORMAT_OPTIONS[file_format] | (_GZIP if gzip and file_format != "parquet" else {})
+    return publish(rows, folder, file_format=file_format, options=options)
 
 
-def write_points(points: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
+def write_points(
+    points: DataFrame, folder: str, file_format: str = "parquet", gzip: bool = True
+) -> DataFrame:
     """Publish points, which all have a metric and a time, and return them as read back.
 
-    Parquet is partitioned by metric and day.
+    Parquet is partitioned by metric and day. JSON and CSV are packed unless ``gzip`` is off.
     """
     rows = POINTS.check(points).select(*POINTS.columns)
     rows = rows.withColumn("tags", present_tags(F.col("tags")))
     if file_format == "parquet":
         return publish(with_partitions(rows), folder, POINT_PARTITIONS)
-    return _as_points(export(rows, folder, file_format), file_format)
+    return _as_points(export(rows, folder, file_format, gzip), file_format)
 
 
 def read_points(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
