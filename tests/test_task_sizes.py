@@ -48,6 +48,9 @@ SIZED_JOBS = [
     "cells_merge_edits",
     "points_incremental_load",
     "result_export",
+    "clipped_baseline",
+    "plot_reduce",
+    "rollup_by_tags",
 ]
 
 

@@ -11,7 +11,7 @@ from windrow.functions.numbers import is_finite
 from windrow.operators.points import SERIES
 from windrow.operators.quantiles import exact_percentiles
 from windrow.operators.skew import large_groups, lookup_join
-from windrow.sources.scratch import checkpoint
+from windrow.sources.scratch import checkpoint, stash
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_SD = 1.4826
@@ -41,13 +41,13 @@ def clip_repeatedly(readings: DataFrame, min_readings: int, limit: float) -> Dat
     """
     if limit < 1:
         raise ValueError("a limit below one deviation could remove every value")
-    values = checkpoint(readings.select(*SERIES, "value"))
+    values = stash(readings.select(*SERIES, "value"))
     large = large_groups(values, SERIES)
     if large.isEmpty():
         return _clip_in_memory(values, min_readings, limit)
     small = _clip_in_memory(lookup_join(values, large, SERIES, "left_anti"), min_readings, limit)
     large = large.where(F.col("n") >= min_readings)
-    large_values = checkpoint(lookup_join(values, large, SERIES, "left_semi"))
+    large_values = stash(lookup_join(values, large, SERIES, "left_semi"))
     return small.unionByName(_clip_by_aggregation(large_values, large, limit))
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from windrow.functions.clock import HOUR, SECOND, instant, slot, utc_day
 from windrow.functions.numbers import is_finite
 from windrow.functions.tags import combine_tests, series_key, tag
+from windrow.operators.skew import hot_keys
 from windrow.request import Request, TimeRange, read_tags
 from windrow.sources.exports import POINT_PARTITIONS, metric_dir
 from windrow.sources.schemas import POINTS
+from windrow.sources.tasks import deal
 
 SERIES = ("metric", "series_key")
 
@@ -56,6 +58,22 @@ def fed_readings(points: DataFrame, *labels: Column | str) -> DataFrame:
     return usable.groupBy(*SERIES, *labels, "ts").agg(F.max("value").alias("value"))
 
 
+def readings_by_series(points: DataFrame, *labels: Column | str) -> DataFrame:
+    """The same for a large feed, in tasks of bounded size that keep each series together.
+
+    Nearly every point is a reading of its own, so combining before the shuffle would only hold a
+    whole file split in memory. Hot series do combine first, as they may be copies, and are spread.
+    """
+    usable = points.where(is_finite("value"))
+    # The tag values tell series apart well enough to weigh them, at far less cost than their keys.
+    likeness = F.xxhash64("metric", F.sort_array(F.map_values("tags")))
+    hot = hot_keys(usable.select(likeness.alias("likeness")), ["likeness"])
+    is_hot = hot.match([likeness])
+    ordinary = usable.where(~is_hot).select(*SERIES, "ts", "value", *labels)
+    readings = fed_readings(deal(ordinary, SERIES, hot.table_rows), *ordinary.columns[4:])
+    return readings.unionByName(fed_readings(usable.where(is_hot), *labels)) if hot else readings
+
+
 def last_written(points: DataFrame) -> DataFrame:
     """One point per series and time: the one written last, then the greatest value."""
     labels = [name for name in points.columns if name not in ("ts", "value", "written_at")]

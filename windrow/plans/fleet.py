@@ -9,10 +9,11 @@ from windrow.errors import UnknownMetricError, UnknownMetricWarning
 from windrow.functions.numbers import is_finite
 from windrow.functions.tags import tag
 from windrow.operators.dictionary import Dictionary
-from windrow.operators.points import SERIES, fed_points, fed_readings
+from windrow.operators.points import SERIES, fed_points, fed_readings, readings_by_series
 from windrow.request import TimeRange, read_bound
 from windrow.sources.inputs import read_table, spread
 from windrow.sources.schemas import CELLS, POINTS, UID_CELLS
+from windrow.sources.tasks import tasks_for
 
 ZONE, SITE, UNIT, RUN = "geo.zone", "geo.site", "unit.id", "fc.run"
 
@@ -91,4 +92,6 @@ def load_readings(
     spark: SparkSession, data_dir: str, metric: str | None = None, *labels: Column
 ) -> DataFrame:
     """The same points as one reading per series and time."""
-    return fed_readings(load_points(spark, data_dir, metric), *labels)
+    is_large = tasks_for(spark, f"{data_dir}/{POINTS.name}.parquet") > 1
+    to_readings = readings_by_series if is_large else fed_readings
+    return to_readings(load_points(spark, data_dir, metric), *labels)

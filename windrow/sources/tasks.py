@@ -50,7 +50,7 @@ def sized_for(spark: SparkSession, *paths: str) -> Iterator[bool]:
     Settings of the session that already give smaller tasks are left as they are.
     """
     task_bytes = TASK_ROWS.in_session(spark) * _STORED_ROW_BYTES
-    n_tasks = math.ceil(sum(_stored_bytes(spark, path) for path in paths) / task_bytes)
+    n_tasks = tasks_for(spark, *paths)
     if n_tasks <= 1:
         yield False
         return
@@ -67,6 +67,12 @@ def sized_for(spark: SparkSession, *paths: str) -> Iterator[bool]:
         yield True
 
 
+def tasks_for(spark: SparkSession, *paths: str) -> int:
+    """How many tasks the files under ``paths`` fill."""
+    n_rows = sum(_stored_bytes(spark, path) for path in paths) / _STORED_ROW_BYTES
+    return math.ceil(n_rows / TASK_ROWS.in_session(spark))
+
+
 def deal(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Shuffle about ``n_rows`` rows by ``keys``, to enough tasks whenever the plan is run."""
     n_tasks = math.ceil(n_rows / TASK_ROWS.of(rows))
