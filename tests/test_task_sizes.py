@@ -51,6 +51,8 @@ SIZED_JOBS = [
     "clipped_baseline",
     "plot_reduce",
     "rollup_by_tags",
+    "daily_percentiles",
+    "robust_outliers",
 ]
 
 
