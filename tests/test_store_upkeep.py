@@ -210,3 +210,18 @@ def test_an_unknown_metric_is_reported_and_fails_the_command(spark, tmp_path, ca
     assert main(["forecast_align", folder, "--out", str(out)]) == 1
     assert main(["archive_query", folder, "--result", str(out)]) == 1
     assert "no such metric" in capsys.readouterr().err and not out.exists()
+
+
+def test_repair_reads_keys_of_any_length_and_order(spark, tmp_path, as_if_large):
+    head = (1).to_bytes(3) + struct.pack(">I", int(NOON.timestamp()))
+    pairs = [(0x3FFFFF + 0x100000 * number).to_bytes(3) + bytes(3) for number in range(11)]
+    cells = []
+    for size in range(2, len(pairs) + 1):
+        *first, one, other = pairs[:size]
+        for value, last in enumerate([(one, other), (other, one), (one, one[:5] + b"\x01")]):
+            cells.append((b"".join([head, *first, *last]), "t", short(0), bytes([value]), NOON))
+    folder = write_tables(tmp_path / "in", cells=cells)
+    points = maintenance.store_repair(spark, folder, str(tmp_path)).collect()
+    assert sorted(points) == [(cell[0].hex().upper(), 0, 1, 1) for cell in cells[::3]]
+    reasons = Counter(row["reason"] for row in written(spark, tmp_path / "quarantine"))
+    assert reasons == {"superseded": 10, "bad_key": 10}

@@ -53,6 +53,7 @@ SIZED_JOBS = [
     "rollup_by_tags",
     "daily_percentiles",
     "robust_outliers",
+    "store_repair",
 ]
 
 

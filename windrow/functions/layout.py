@@ -25,6 +25,8 @@ MAX_BASE_S = (1 << 32) - 1
 MAX_OFFSET_MS = (1 << 22) - 1
 MAX_OFFSET_S = math.ceil(MAX_OFFSET_MS / 1000)
 
+_USUAL_PAIRS = 8
+
 
 def unsigned(raw: Column, width: int) -> Column:
     """The number in ``raw`` if it has exactly ``width`` bytes, which must be fewer than eight."""
@@ -86,6 +88,20 @@ def has_distinct_keys(tag_bytes: Column) -> Column:
     return F.size(F.array_distinct(keys)) * PAIR_BYTES == F.length(tag_bytes)
 
 
+def has_ascending_keys(row_key: Column) -> Column:
+    """Whether a key of whole pairs has eight at most, with tag keys that strictly ascend.
+
+    Stores write their keys so. Such a key is sound and canonical, and this tells it without the
+    cost of cutting it into an array.
+    """
+    length, end = F.length(row_key), HEAD_BYTES + _USUAL_PAIRS * PAIR_BYTES
+    ascending = length <= end
+    for used in range(end - PAIR_BYTES, HEAD_BYTES, -PAIR_BYTES):
+        before, key = (F.substring(row_key, at + 1, UID_BYTES) for at in (used - PAIR_BYTES, used))
+        ascending = (length <= used) | ((before < key) & ascending)
+    return ascending
+
+
 def is_qualifier(qualifier: Column) -> Column:
     """Whether the bytes have the width of a qualifier; false for null."""
     return qualifier.isNotNull() & F.length(qualifier).isin(2, 4)

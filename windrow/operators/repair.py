@@ -8,9 +8,14 @@ from windrow.operators.cells import cell_series, cell_time, cell_value, data_cel
 from windrow.operators.dictionary import BAD_KEY
 from windrow.operators.skew import lookup_join
 from windrow.sources.schemas import TIMED_CELLS
-from windrow.sources.scratch import stash
+from windrow.sources.scratch import checkpoint, stash
+from windrow.sources.sieve import sieve
 
-_POINT = ("new_key", "new_qualifier")
+# Grouping by these sorts the cells. With the time first, most comparisons end at that number.
+_POINT = ("ts", "series_id")
+
+# Base times below these bytes are before August 2105, so their points are in range undecoded.
+_LATE_BASE = b"\xff"
 
 
 class Repair:
@@ -21,26 +26,33 @@ class Repair:
     """
 
     def __init__(self, cells: DataFrame):
-        self._cells = data_cells(TIMED_CELLS.check(cells)).select(*TIMED_CELLS.columns)
-        usable = self._cells.where(_fault().isNull())
-        points = usable.select("*", cell_series(), cell_time().alias("ts"))
-        series, ts = encoding.canonical_series(F.col("series_id")), F.col("ts")
+        cells = data_cells(TIMED_CELLS.check(cells)).select(*TIMED_CELLS.columns)
+        row_key = F.col("row_key")
+        # Keys in the usual order need no arrays, so Spark compiles their branch as a whole.
+        usual = F.coalesce(layout.has_ascending_keys(row_key), F.lit(False))
+        sound = layout.has_distinct_keys(layout.key_tags(row_key))
+        judged = _judge(cells.where(usual), F.lit(True), cell_series()).unionByName(
+            _judge(cells.where(~usual), sound, encoding.canonical_series(cell_series()))
+        )
+        # Hashes tell which points may have a second cell. Only those cells are set aside to be
+        # compared, together with the unusable ones, which have no hash.
+        judged = judged.withColumn("digest", F.when(F.isnull("reason"), F.xxhash64(*_POINT)))
+        doubtful = judged.groupBy("digest").count().where((F.col("count") > 1) | F.isnull("digest"))
+        aside, self._unrivalled = sieve(judged, checkpoint(doubtful.select("digest")))
+        self._aside = stash(aside.drop("digest"))
         number = cell_value().alias("number")
         claim = F.struct("written_at", number, "row_key", "qualifier", "value")
-        self._claims = points.select(
-            encoding.row_key(series, ts).alias("new_key"),
-            encoding.qualifier(ts).alias("new_qualifier"),
-            claim.alias("claim"),
-        )
+        self._claims = self._aside.where(F.isnull("reason")).select(*_POINT, claim.alias("claim"))
         best, worst = F.max("claim"), F.min("claim")
         outcome = best.alias("winner"), (best != worst).alias("contested")
         self._winners = stash(self._claims.groupBy(*_POINT).agg(*outcome))
 
     def wide_rows(self) -> DataFrame:
         """``row_key, cell_map`` in key order. A map is bounded by the milliseconds in an hour."""
-        cells = self._winners.select(
-            F.col("new_key").alias("row_key"),
-            F.struct("new_qualifier", "winner.value").alias("cell"),
+        ts, won = F.col("ts"), self._winners.select(*_POINT, "winner.value")
+        cells = won.unionByName(self._unrivalled.select(*won.columns)).select(
+            encoding.row_key(F.col("series_id"), ts).alias("row_key"),
+            F.struct(encoding.qualifier(ts), "value").alias("cell"),
         )
         cell_map = F.map_from_entries(F.sort_array(F.collect_list("cell"))).alias("cell_map")
         rows = cells.repartitionByRange("row_key").groupBy("row_key").agg(cell_map)
@@ -48,20 +60,22 @@ class Repair:
 
     def rejects(self) -> DataFrame:
         """The data cells that are unusable or lost to another, bytes intact, with a ``reason``."""
-        unusable = self._cells.withColumn("reason", _fault()).dropna(subset="reason")
+        unusable = self._aside.drop(*_POINT).dropna(subset="reason")
         rivals = lookup_join(self._claims, self._winners.where("contested"), _POINT)
         lost = rivals.where(F.col("claim") != F.col("winner")).select("claim.*").drop("number")
         labels = {"family": F.lit(layout.DATA_FAMILY), "reason": F.lit("superseded")}
         return unusable.unionByName(lost.withColumns(labels))
 
 
-def _fault() -> Column:
+def _judge(cells: DataFrame, distinct_keys: Column, series: Column) -> DataFrame:
+    """Add each cell's canonical ``series_id``, its ``ts`` and, if it is unusable, a ``reason``."""
     row_key = F.col("row_key")
-    sound_key = layout.has_whole_pairs(row_key) & layout.has_distinct_keys(layout.key_tags(row_key))
-    return (
-        F.when(row_key.isNull() | ~sound_key, BAD_KEY)
+    base = F.substring(row_key, layout.UID_BYTES + 1, layout.TIME_BYTES)
+    reason = (
+        F.when(row_key.isNull() | ~(layout.has_whole_pairs(row_key) & distinct_keys), BAD_KEY)
         .when(~layout.is_qualifier(F.col("qualifier")), "bad_qualifier")
         .when(~layout.is_value(F.col("value")), "bad_value")
         .when(~has_finite_value(), "not_finite")
-        .when(~encoding.is_storable_time(cell_time()), "time_out_of_range")
+        .when((base >= _LATE_BASE) & ~encoding.is_storable_time(cell_time()), "time_out_of_range")
     )
+    return cells.withColumns({"reason": reason, "series_id": series, "ts": cell_time()})

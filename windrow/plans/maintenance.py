@@ -16,6 +16,7 @@ from windrow.operators.repair import Repair
 from windrow.operators.retention import TIERS, Retention, raw_tier, with_means
 from windrow.operators.upkeep import EditedCells, consolidate, foreign_edits
 from windrow.plans import fleet
+from windrow.settings import session_settings
 from windrow.sources.hexdump import bad_lines, good_cells, parse_dump
 from windrow.sources.inputs import read_table, spread
 from windrow.sources.outputs import (
@@ -30,6 +31,9 @@ from windrow.sources.scratch import checkpoint, output_folder, stash
 from windrow.sources.tasks import sized_by
 from windrow.store import Store
 
+# With many small groups Spark gives up hashing, and would then sort the rows thrice and not once.
+_COLLECT_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def store_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unite the snapshot, the nested archive and the text dump, trusting them in that order.
@@ -93,6 +97,7 @@ def store_key_order(
     return bytes_as_hex(with_positions(stored))
 
 
+@sized_by(CELLS)
 def store_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the store into one nested row per series and hour, with one value per point.
 
@@ -102,7 +107,8 @@ def store_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = output_folder(spark, out_dir)
     repair = Repair(spread(fleet.load_cells(spark, data_dir)))
     publish(repair.rejects(), f"{out_dir}/quarantine")
-    rows = publish(repair.wide_rows(), f"{out_dir}/wide_rows")
+    with session_settings(spark, _COLLECT_BY_SORTING):
+        rows = publish(repair.wide_rows(), f"{out_dir}/wide_rows")
     sized = rows.withColumn("row_cells", F.size("cell_map").cast("long"))
     cells = sized.select("row_key", "row_cells", F.explode("cell_map").alias("qualifier", "value"))
     offset = layout.offset_millis(F.col("qualifier")).alias("offset_ms")
