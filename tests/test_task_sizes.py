@@ -55,6 +55,7 @@ SIZED_JOBS = [
     "robust_outliers",
     "store_repair",
     "points_bulk_load",
+    "series_compress",
 ]
 
 

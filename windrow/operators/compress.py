@@ -68,12 +68,14 @@ def _pieces(rows: DataFrame, tolerance: float) -> DataFrame:
         ((size <= limit) | (size > 0.75 * F.max("size")).eqNullSafe(True)).alias("done"),
         size.alias("size"),
     )
+    days = checkpoint(days)
+    sizes = days.withColumnRenamed("size", "n")
     value, allowance = F.col("value"), F.col("allowance")
     gates = {"low": F.nvl("low", value - allowance), "high": F.nvl("high", value + allowance)}
     # Slices of equal duration spread a dense day over tasks; counting bounds a burst within one.
     in_slice = Window.partitionBy(*_DAY_KEYS, "slice").orderBy(anchor)
     return (
-        lookup_join(rows.drop("size", "done"), checkpoint(days), _DAY_KEYS)
+        lookup_join(rows.drop("size", "done"), days, _DAY_KEYS, sizes=sizes)
         .withColumns({**gates, "slice": F.floor((anchor - F.col("first")) * F.col("density"))})
         .withColumn("run", floor_div(F.rank().over(in_slice) - 1, 2 * limit))
         .groupBy(*_DAY_KEYS, "slice", "run", "size", "done")

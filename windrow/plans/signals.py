@@ -64,6 +64,7 @@ def plot_reduce(spark: SparkSession, data_dir: str, *, bucket_hours: float = 6.0
     return thin_for_plot(fleet.load_readings(spark, data_dir), timedelta(hours=bucket_hours))
 
 
+@sized_by(POINTS)
 def series_compress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tolerance: float = 0.05
 ) -> DataFrame:
