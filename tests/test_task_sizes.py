@@ -103,3 +103,7 @@ def test_three_formats_take_less_room_than_one_of_plain_text(work_of):
 
 def test_a_backfill_shuffles_to_reduce_to_name_and_to_order_only(work_of):
     assert work_of("points_bulk_load")["rows_shuffled"] < 3.5 * N_ROWS
+
+
+def test_peaks_are_sorted_out_of_small_splits(work_of):
+    assert 0 < work_of("top_series")["task_rows"] < N_ROWS / 8
