@@ -107,3 +107,7 @@ def test_a_backfill_shuffles_to_reduce_to_name_and_to_order_only(work_of):
 
 def test_peaks_are_sorted_out_of_small_splits(work_of):
     assert 0 < work_of("top_series")["task_rows"] < N_ROWS / 8
+
+
+def test_a_dump_takes_no_more_room_than_the_bare_cells(work_of):
+    assert 0 < work_of("cells_hex_export")["bytes_written"] < 26 * N_ROWS

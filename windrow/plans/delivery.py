@@ -36,6 +36,7 @@ def result_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return reduce(DataFrame.unionByName, totals)
 
 
+@sized_by(CELLS)
 def cells_hex_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump the cell table as JSON lines of escaped hex text. Writes ``dump``."""
     cells = spread(fleet.load_cells(spark, data_dir))

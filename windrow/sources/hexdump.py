@@ -13,11 +13,14 @@ _BYTE_FIELDS = ("row_key", "qualifier", "value")
 _RECORD = "struct<row_key variant, family variant, qualifier variant, value variant>"
 
 
-def write_dump(cells: DataFrame, folder: str) -> DataFrame:
-    """Publish the cells as JSON lines and return their text fields as read back."""
+def write_dump(cells: DataFrame, folder: str, gzip: bool = True) -> DataFrame:
+    """Publish the cells as JSON lines and return their text fields as read back.
+
+    A byte takes five characters, so the files are packed unless ``gzip`` is off.
+    """
     fields = CELLS.check(cells).select(*CELLS.columns)
     text = fields.withColumns({name: to_escaped(F.col(name)) for name in _BYTE_FIELDS})
-    return export(text, folder, "json")
+    return export(text, folder, "json", gzip)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
