@@ -56,6 +56,7 @@ SIZED_JOBS = [
     "store_repair",
     "points_bulk_load",
     "series_compress",
+    "store_retention",
 ]
 
 
@@ -111,3 +112,7 @@ def test_peaks_are_sorted_out_of_small_splits(work_of):
 
 def test_a_dump_takes_no_more_room_than_the_bare_cells(work_of):
     assert 0 < work_of("cells_hex_export")["bytes_written"] < 26 * N_ROWS
+
+
+def test_tiers_are_built_in_the_tasks_that_hold_the_readings(work_of):
+    assert work_of("store_retention")["rows_shuffled"] < 2.5 * N_ROWS

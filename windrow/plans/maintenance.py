@@ -24,11 +24,12 @@ from windrow.sources.outputs import (
     in_key_order,
     is_published,
     publish,
+    published_path,
     read_published,
 )
 from windrow.sources.schemas import CELLS, CELL_EDITS, HEX_LINES, POINTS, UID_CELLS, WIDE_ROWS
 from windrow.sources.scratch import checkpoint, output_folder, stash
-from windrow.sources.tasks import sized_by
+from windrow.sources.tasks import sized_by, sized_for
 from windrow.store import Store
 
 # With many small groups Spark gives up hashing, and would then sort the rows thrice and not once.
@@ -139,6 +140,7 @@ def points_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return bytes_as_hex(encoded)
 
 
+@sized_by(CELLS)
 def store_retention(
     spark: SparkSession,
     data_dir: str,
@@ -157,7 +159,9 @@ def store_retention(
     policy, today = Retention(raw_days, hourly_days), date.fromisoformat(as_of)
     folder = f"{output_folder(spark, out_dir)}/tiers"
     if not is_published(spark, folder):
-        readings = raw_tier(Store.open(spark, data_dir).readings())
-        publish(policy.age(readings, min(date.fromisoformat(first_as_of), today)), folder, ["tier"])
-    aged = policy.age(read_published(spark, folder, TIERS), today)
-    return with_means(publish(aged, folder, ["tier"], keep_order=True))
+        first, store = min(date.fromisoformat(first_as_of), today), Store.open(spark, data_dir)
+        tiers = store.reduce_readings(lambda readings: policy.age(raw_tier(readings), first))
+        publish(tiers, folder, ["tier"], keep_order=True)
+    with sized_for(spark, published_path(spark, folder)):
+        aged = policy.age(read_published(spark, folder, TIERS), today)
+        return with_means(publish(aged, folder, ["tier"], keep_order=True))

@@ -2,7 +2,7 @@
 
 import os
 import warnings
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,6 +141,12 @@ class Store:
         named = (label.alias(name) for name, label in labels.items())
         return last_written(self.finite_points(*SERIES, *named, metrics=metrics))
 
+    def reduce_readings(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``work``, which groups within series, in the tasks that produce the readings."""
+        cells = TIMED_CELLS.check(self.cells).select(*TIMED_CELLS.columns)
+        decoding = Decoding(cells, self.dictionary)
+        return decoding.reduce_series(lambda points: work(last_written(points)))
+
     def readings_by_hour(self) -> DataFrame:
         """All readings with their ``hour_start``, laid out so that hourly summaries are local.
 
