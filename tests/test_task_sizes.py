@@ -57,6 +57,7 @@ SIZED_JOBS = [
     "points_bulk_load",
     "series_compress",
     "store_retention",
+    "requests_report",
 ]
 
 
@@ -116,3 +117,7 @@ def test_a_dump_takes_no_more_room_than_the_bare_cells(work_of):
 
 def test_tiers_are_built_in_the_tasks_that_hold_the_readings(work_of):
     assert work_of("store_retention")["rows_shuffled"] < 2.5 * N_ROWS
+
+
+def test_a_report_on_requests_shuffles_the_points_once(work_of):
+    assert work_of("requests_report")["rows_shuffled"] < 1.7 * N_ROWS

@@ -11,6 +11,7 @@ from windrow.operators.requests import CANONICAL, RequestTable
 from windrow.operators.selection import (
     SLICE,
     apply_hits,
+    apply_hits_by_minute,
     by_minute,
     find_hits,
     index_named_series,
@@ -40,11 +41,12 @@ def summarise_requests(requests: RequestTable, cells: DataFrame) -> DataFrame:
     """
     cells = requested_cells(cells, requests.distinct)
     values = finite("value")
-    minutes = by_minute(sliced_points(cells), *_extent(F.lit(1), "ts", "ts", values, values))
+    extent = _extent(F.lit(1), "ts", "ts", values, values)
+    hits = find_hits(requests.distinct, index_series(cells))
     combined = _extent("n_points", "first_ts", "last_ts", "min_value", "max_value")
     tag_set = layout.pairs_hex(layout.tag_pairs(layout.series_tags(F.col("series_id"))))
     summaries = (
-        apply_hits(minutes, find_hits(requests.distinct, index_series(cells)))
+        apply_hits_by_minute(sliced_points(cells), hits, lambda points: by_minute(points, *extent))
         .groupBy("request_id", "series_id")
         .agg(*combined)
         .groupBy(F.col("request_id").alias("same_as"))

@@ -8,6 +8,8 @@ requests are first matched with *slices*, a series' rows over some 18 hours:
 3. Cells join these hits on their slice, so each meets only requests that are likely to want it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,9 @@ from windrow.functions.clock import MINUTE, floor_to
 from windrow.operators.cells import cell_series, data_cells, narrow_scan
 from windrow.operators.decode import unnamed_points, well_formed_series
 from windrow.operators.dictionary import BAD_KEY, Dictionary
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import hot_keys, lookup_join, within_keys
 from windrow.sources.scratch import checkpoint
+from windrow.sources.sizes import fits_broadcast
 
 SLICE = ("series_id", "period")
 
@@ -89,10 +92,29 @@ def find_hits(requests: DataFrame, index: DataFrame) -> DataFrame:
 
 def apply_hits(points: DataFrame, hits: DataFrame) -> DataFrame:
     """One row per sliced point, or minute, and request that selects it."""
+    return _in_time(lookup_join(points, checkpoint(hits), SLICE))
+
+
+def apply_hits_by_minute(
+    points: DataFrame, hits: DataFrame, to_minutes: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The same for the minutes that ``to_minutes`` makes of the points, in a single shuffle.
+
+    However dense a slice is, it has some 1,200 minutes at most, so the join needs no salt.
+    """
+    hits = checkpoint(hits)
+    hits = F.broadcast(hits) if fits_broadcast(hits) else hits.hint("merge")
+
+    def meet(part: DataFrame) -> DataFrame:
+        return _in_time(to_minutes(part).join(hits, list(SLICE)))
+
+    return within_keys(points, SLICE, hot_keys(points, SLICE), meet)
+
+
+def _in_time(joined: DataFrame) -> DataFrame:
     ts = F.col("ts")
     started = _or_open(ts >= F.timestamp_seconds("start_s"))
     not_ended = _or_open(ts < F.timestamp_seconds("end_s"))
-    joined = lookup_join(points, checkpoint(hits), SLICE)
     return joined.where(started & not_ended).drop("start_s", "end_s")
 
 

@@ -1,7 +1,7 @@
 """Find the keys that hold too much of a table, and join so that they overload no task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from windrow.settings import GROUP_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from windrow.sources.scratch import checkpoint
 from windrow.sources.sizes import fits_broadcast
+from windrow.sources.tasks import deal
 
 # A key is hot when it alone would fill more than a quarter of an average shuffle partition.
 _SHARES_PER_PARTITION = 4
@@ -58,6 +59,19 @@ def _hot_among(counts: DataFrame) -> HotKeys:
     return HotKeys(tuple(sorted(hot)), ways, table_rows)
 
 
+def within_keys(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, all of whose groups lie within one of ``keys``, with a single shuffle.
+
+    A key's rows travel side by side, which packs them tightly. Hot keys are left to the shuffles of
+    ``work`` itself, which combine their copies first and spread the rest.
+    """
+    is_hot = hot.match(keys)
+    ordinary = work(deal(rows.where(~is_hot), keys, hot.table_rows))
+    return ordinary.unionByName(work(rows.where(is_hot))) if hot else ordinary
+
+
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, and the size ``n``, of the groups that are too large to hold in memory."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"))

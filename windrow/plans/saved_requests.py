@@ -11,8 +11,9 @@ from windrow.operators.requests import RequestTable, parse_requests
 from windrow.plans import fleet
 from windrow.sources.inputs import read_table
 from windrow.sources.outputs import publish
-from windrow.sources.schemas import PANEL_REQUESTS, REQUESTS, TableSchema
+from windrow.sources.schemas import CELLS, PANEL_REQUESTS, REQUESTS, TableSchema
 from windrow.sources.scratch import output_folder
+from windrow.sources.tasks import sized_by
 
 
 def requests_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,7 @@ def requests_run(
     return publish(answers.answer_requests(requests, cells), f"{out_dir}/answers")
 
 
+@sized_by(CELLS, REQUESTS)
 def requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every saved request a status and a summary of its answer."""
     return answers.summarise_requests(_load(spark, data_dir), fleet.load_cells(spark, data_dir))
