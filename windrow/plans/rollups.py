@@ -8,15 +8,16 @@ from windrow.operators import summaries
 from windrow.operators.intervals import time_weighted_means
 from windrow.plans import fleet
 from windrow.sources.outputs import publish
-from windrow.sources.schemas import POINTS
+from windrow.sources.schemas import CELLS, POINTS
 from windrow.sources.scratch import output_folder
 from windrow.sources.tasks import sized_by
 from windrow.store import Store
 
 
+@sized_by(CELLS)
 def downsample_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce every stored series to one summary per hour. Writes ``hourly``."""
-    hourly = summaries.summarise_hours(Store.open(spark, data_dir).readings_by_hour())
+    hourly = Store.open(spark, data_dir).readings_by_hour(summaries.summarise_hours)
     return publish(hourly, f"{output_folder(spark, out_dir)}/hourly")
 
 

@@ -147,17 +147,16 @@ class Store:
         decoding = Decoding(cells, self.dictionary)
         return decoding.reduce_series(lambda points: work(last_written(points)))
 
-    def readings_by_hour(self) -> DataFrame:
-        """All readings with their ``hour_start``, laid out so that hourly summaries are local.
+    def readings_by_hour(
+        self, summarise: Callable[[DataFrame], DataFrame] = lambda readings: readings
+    ) -> DataFrame:
+        """All readings with their ``hour_start``, or what ``summarise`` makes of them per series.
 
-        If one series outweighs a whole task, its repeats are instead combined before any shuffle.
+        Summaries take no further shuffle, except for the hot series, which are spread over tasks.
         """
-        cells = TIMED_CELLS.check(self.cells).select(*TIMED_CELLS.columns)
-        decoding = Decoding(cells, self.dictionary)
-        points = decoding.points(*SERIES, finite=True).withColumn("hour_start", hour_start("ts"))
-        if not decoding.hot_series().overflows:
-            points = points.repartition(*SERIES, "hour_start")
-        return last_written(points)
+        return self.reduce_readings(
+            lambda readings: summarise(readings.withColumn("hour_start", hour_start("ts")))
+        )
 
     def key_slice(self, metric: str, start: Bound = ANY, end: Bound = ANY) -> DataFrame:
         """A metric's undecoded cells by base time, in whole rows; none for an unknown metric."""
