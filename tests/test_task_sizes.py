@@ -59,6 +59,7 @@ SIZED_JOBS = [
     "store_retention",
     "requests_report",
     "downsample_hourly",
+    "stream_requests",
 ]
 
 

@@ -28,6 +28,7 @@ def stream_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return points.select(*SERIES, "ts", "value", "written_at")
 
 
+@sized_by(TIMED_CELLS, REQUESTS)
 def stream_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the ``answers`` of standing requests current as cells arrive."""
     dictionary = fleet.load_dictionary(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.clock import hour_start, micros, micros_between
@@ -12,7 +12,8 @@ from windrow.operators.dictionary import Dictionary
 from windrow.operators.points import SERIES
 from windrow.operators.requests import CANONICAL, RequestTable
 from windrow.operators.selection import (
-    apply_hits,
+    SLICE,
+    apply_hits_by_minute,
     by_minute,
     find_hits,
     index_series,
@@ -22,6 +23,8 @@ from windrow.sources.outputs import AppendTable, KeyedTable
 from windrow.sources.schemas import POINTS, TIMED_CELLS
 from windrow.streaming.sink import BatchSink
 
+_READING = ("ts", "value")
+
 
 class DecodedPoints(BatchSink):
     """Append every cell to ``points`` or, with a reason, to ``quarantine``."""
@@ -58,14 +61,23 @@ class StandingAnswers(BatchSink):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        minutes = by_minute(
-            sliced_points(rows.where(has_finite_value())),
-            F.count("*").alias("n_points"),
-            F.sum("value").alias("total"),
-            F.max(F.struct("ts", "value")).alias("latest"),
-        )
+        points = sliced_points(rows.where(has_finite_value()))
         hits = find_hits(self._requests, index_series(rows))
-        self.answers.upsert(apply_hits(minutes, hits), batch)
+        hits = hits.withColumn("until", F.timestamp_seconds("end_s"))
+        # Taking the greatest struct would sort every minute of every request. A slice's latest
+        # point is in the last minute that the request takes, so plain numbers can carry it.
+        is_last = F.isnull("next_ts") | (F.col("next_ts") >= F.col("until"))
+        latest = (F.max(F.when(is_last, F.col(f"latest.{name}"))).alias(name) for name in _READING)
+        slices = (
+            apply_hits_by_minute(points, hits, self._minutes)
+            .groupBy("request_id", *SLICE)
+            .agg(
+                F.sum("n_points").alias("n_points"),
+                F.sum("total").alias("total"),
+                F.struct(*latest).alias("latest"),
+            )
+        )
+        self.answers.upsert(slices, batch)
 
     def read(self) -> DataFrame:
         return self.answers.read().select(
@@ -76,6 +88,17 @@ class StandingAnswers(BatchSink):
             F.col("latest.value").alias("last_value"),
         )
 
+    @staticmethod
+    def _minutes(points: DataFrame) -> DataFrame:
+        minutes = by_minute(
+            points,
+            F.count("*").alias("n_points"),
+            F.sum("value").alias("total"),
+            F.max(F.struct(*_READING)).alias("latest"),
+        )
+        in_order = Window.partitionBy(*SLICE).orderBy("ts")
+        return minutes.withColumn("next_ts", F.lead("ts").over(in_order))
+
     @staticmethod
     def _merge(answers: DataFrame) -> DataFrame:
         return answers.groupBy("request_id").agg(
