@@ -60,6 +60,7 @@ SIZED_JOBS = [
     "requests_report",
     "downsample_hourly",
     "stream_requests",
+    "stream_dedup",
 ]
 
 

@@ -56,6 +56,7 @@ def stream_apply_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sink.catch_up(edits)
 
 
+@sized_by(POINTS)
 def stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the feed without its redelivered points. Appends to ``points`` and ``quarantine``."""
     sink = DistinctPoints(spark, output_folder(spark, out_dir))
