@@ -61,6 +61,7 @@ SIZED_JOBS = [
     "downsample_hourly",
     "stream_requests",
     "stream_dedup",
+    "store_key_order",
 ]
 
 

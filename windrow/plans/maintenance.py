@@ -82,6 +82,7 @@ def points_incremental_load(
     return load.read()
 
 
+@sized_by(CELLS)
 def store_key_order(
     spark: SparkSession,
     data_dir: str,
