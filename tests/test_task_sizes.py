@@ -62,6 +62,7 @@ SIZED_JOBS = [
     "stream_requests",
     "stream_dedup",
     "store_key_order",
+    "approx_percentiles",
 ]
 
 

@@ -11,7 +11,9 @@ from windrow.operators import inventory, sketches
 from windrow.operators.points import SERIES
 from windrow.plans import fleet
 from windrow.sources.outputs import publish
+from windrow.sources.schemas import CELLS
 from windrow.sources.scratch import output_folder
+from windrow.sources.tasks import sized_by
 from windrow.store import Store
 
 
@@ -54,6 +56,7 @@ def approx_active_series(
     return _with_metric_hex(sketches.estimate_series(saved))
 
 
+@sized_by(CELLS, finish=True)
 def approx_percentiles(
     spark: SparkSession, data_dir: str, *, rank_error: float = 0.001
 ) -> DataFrame:
