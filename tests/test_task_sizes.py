@@ -63,6 +63,7 @@ SIZED_JOBS = [
     "stream_dedup",
     "store_key_order",
     "approx_percentiles",
+    "stuck_sensors",
 ]
 
 
