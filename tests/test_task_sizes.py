@@ -64,6 +64,7 @@ SIZED_JOBS = [
     "store_key_order",
     "approx_percentiles",
     "stuck_sensors",
+    "moving_stats",
 ]
 
 
@@ -127,3 +128,7 @@ def test_tiers_are_built_in_the_tasks_that_hold_the_readings(work_of):
 
 def test_a_report_on_requests_shuffles_the_points_once(work_of):
     assert work_of("requests_report")["rows_shuffled"] < 1.7 * N_ROWS
+
+
+def test_a_dense_series_costs_the_others_no_second_shuffle(work_of):
+    assert work_of("moving_stats")["rows_shuffled"] < 2 * N_ROWS

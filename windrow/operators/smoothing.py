@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from windrow.functions.clock import floor_to, micros_between, slot_width
 from windrow.functions.numbers import add_all
 from windrow.operators.points import SERIES
+from windrow.operators.skew import HotKeys, hot_keys
 from windrow.operators.timeline import Timeline
+from windrow.sources.scratch import stash
 
 # Smoothing works in spans short enough for 2 ** half-lives to fit a double. It looks back over
 # 1,024 half-lives, beyond which a weight is below the smallest normal double.
@@ -26,9 +28,19 @@ def trailing_stats(readings: DataFrame, window: timedelta) -> DataFrame:
     is put together from three parts that running aggregates provide: the ``head`` of the
     reading's own block, the ``tail`` of the block one window earlier, and, for a hot series
     with its short blocks, the whole blocks in the ``middle``.
+
+    Short blocks take a second shuffle of twice the rows, so hot series are worked out apart.
     """
-    width = slot_width(window)
-    line = Timeline.of_series(readings, span=width)
+    width, hot = slot_width(window), hot_keys(readings, SERIES)
+    is_hot, none_hot = hot.match(SERIES), HotKeys((), 1, hot.table_rows)
+    ordinary = _trailing(Timeline.of_series(readings.where(~is_hot), width, none_hot), width)
+    if not hot:
+        return ordinary
+    dense = Timeline.of_series(stash(readings.where(is_hot)), width, hot)
+    return ordinary.unionByName(stash(_trailing(dense, width)))
+
+
+def _trailing(line: Timeline, width: int) -> DataFrame:
     value, delay = F.col("value"), F.col("delay")
     # A reading enters the window at its own time and leaves it one width later.
     moves = line.rows.withColumn("delay", F.explode(F.lit([0, width]).cast("array<long>")))

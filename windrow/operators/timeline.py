@@ -16,6 +16,7 @@ from windrow.functions.clock import MINUTE, SECOND, floor_to
 from windrow.operators.points import SERIES
 from windrow.operators.skew import HotKeys, hot_keys
 from windrow.sources.scratch import checkpoint
+from windrow.sources.tasks import deal
 
 _BURST_BLOCK = SECOND // 50
 
@@ -53,15 +54,18 @@ class Timeline:
         return cls._cut(rows, keys, hot_keys(rows, keys), span, ties)
 
     @classmethod
-    def of_series(cls, points: DataFrame, span: int | None = None) -> "Timeline":
+    def of_series(
+        cls, points: DataFrame, span: int | None = None, hot: HotKeys | None = None
+    ) -> "Timeline":
         """The same by series, for finite points straight from a scan, which is not copied.
 
         Of the points at one time the greatest ``value`` stays. That takes no shuffle beyond the one
         into blocks, unless a series outweighs a whole task: it may be copies, which no cut parts.
+        Pass ``hot`` if the hot series are known already.
         """
-        hot = hot_keys(points, SERIES)
+        hot = hot_keys(points, SERIES) if hot is None else hot
         line = cls._cut(points, SERIES, hot, span, ())
-        dealt = line.rows.repartition(*(line.block_keys if hot else SERIES))
+        dealt = deal(line.rows, line.block_keys if hot else SERIES, hot.table_rows)
         rows = line.rows if hot.overflows else dealt
         others = [name for name in rows.columns if name != "value"]
         return replace(line, rows=rows.groupBy(*others).agg(F.max("value").alias("value")))

@@ -37,6 +37,7 @@ def counter_rate(spark: SparkSession, data_dir: str, *, metric: str = fleet.ENER
     return intervals.counter_increases(readings).drop("metric")
 
 
+@sized_by(POINTS)
 def moving_stats(spark: SparkSession, data_dir: str, *, window_hours: float = 3.0) -> DataFrame:
     """Give every reading the statistics of its series over the trailing hours."""
     readings = fleet.load_finite_points(spark, data_dir)
