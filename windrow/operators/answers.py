Merge overlapping requests before they meet series in series_demand

Symptom: series_demand paired every request with every series and minute it reads, so fleet-wide requests made the work grow with the square of the fleet.
Evidence: on ten times the data, the request and series pairs shuffled grew from 23,364 to 388,473 and the per-series partial sums from 44,053 to 790,493; total shuffle grew from 16.6 to 175.6 MB.
Fix: requests with the same tags and overlapping ranges meet a series once, as one span, and those that fall into a gap of the series are subtracted. Points are counted in the index pass, so only slices that a span can reach are grouped by minute.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1515 -> 853 s, shuffle 5.62 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.84 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 839 -> 547 MB; at 6 GB of input CPU 8162 -> 3823 s, shuffle 46.10 -> 17.30 GB, spill 0.32 -> 0.12 GB, read 3.90 -> 5.15 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 872 -> 684 MB; with hot keys, at 1 GB of input CPU 1587 -> 919 s, shuffle 5.62 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.84 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 839 -> 514 MB.

@@ -20,7 +20,9 @@ from windrow.operators.selection import (
     sliced_points,
 )
 from windrow.operators.skew import lookup_join
+from windrow.operators.spans import Spans, runs_read
 from windrow.sources.scratch import checkpoint
+from windrow.sources.sieve import sieve
 
 
 def answer_requests(requests: RequestTable, cells: DataFrame) -> DataFrame:
@@ -89,21 +91,27 @@ def align_panels(requests: RequestTable, cells: DataFrame) -> DataFrame:
 
 
 def measure_demand(requests: RequestTable, cells: DataFrame) -> DataFrame:
-    """For every named series: its points, the requests that read it and the points they read."""
-    index = index_named_series(cells, requests.dictionary).dropna(subset="series_key")
-    minutes = checkpoint(by_minute(sliced_points(cells), F.count("*").alias("n")))
-    read = apply_hits(minutes, find_hits(requests.distinct, index.drop(*SERIES)))
-    stored = minutes.select("series_id", F.col("n").alias("n_points"))
-    covered = read.select(*SLICE, "ts", F.col("n").alias("n_points_read")).distinct()
-    volumes = stored.unionByName(covered.drop("period", "ts"), allowMissingColumns=True)
-    volumes = volumes.groupBy("series_id").agg(*_totals("n_points", "n_points_read"))
-    readers = read.select("series_id", "request_id", "copies").distinct()
+    """For every named series: its points, the requests that read it and the points they read.
+
+    Requests meet the series merged into spans, so a series costs the same however many read it.
+    """
+    index = index_named_series(cells, requests.dictionary, count_points=True)
+    index = index.where(F.isnotnull("series_key") & (F.col("n_points") > 0))
+    spans = Spans(requests.distinct)
+    hits = checkpoint(find_hits(spans.merged(), index.select("series_id", "periods")))
+    in_reach, _ = sieve(sliced_points(cells), hits.select(*SLICE))
+    minutes = checkpoint(by_minute(in_reach, F.count("*").alias("n")))
+    runs = runs_read(apply_hits(minutes, hits))
     # A series has several ids if its pairs come in several orders; a request still counts once.
+    runs = checkpoint(runs.join(index.select("series_id", *SERIES), "series_id").drop("series_id"))
+    readers = F.max("copies") - F.zeroifnull(F.sum("n_missed"))
     return (
-        volumes.unionByName(readers, allowMissingColumns=True)
-        .join(index, "series_id")
-        .groupBy(*SERIES, "request_id")
-        .agg(F.max("copies").alias("n_requests"), *_totals("n_points", "n_points_read"))
+        index.select(*SERIES, "n_points")
+        .unionByName(runs, allowMissingColumns=True)
+        .unionByName(spans.missed(runs, SERIES), allowMissingColumns=True)
+        .repartition(*SERIES)
+        .groupBy(*SERIES, "span")
+        .agg(readers.alias("n_requests"), *_totals("n_points", "n_points_read"))
         .groupBy(*SERIES)
         .agg(*_totals("n_points", "n_requests", "n_points_read"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions import layout
 from windrow.functions.clock import MINUTE, floor_to
-from windrow.operators.cells import cell_series, data_cells, narrow_scan
+from windrow.operators.cells import cell_series, data_cells, has_valid_widths, narrow_scan
 from windrow.operators.decode import unnamed_points, well_formed_series
 from windrow.operators.dictionary import BAD_KEY, Dictionary
 from windrow.operators.skew import hot_keys, lookup_join, within_keys
@@ -43,9 +43,14 @@ def index_series(cells: DataFrame) -> DataFrame:
     return well_formed_series(_series_periods(cells))
 
 
-def index_named_series(cells: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """The same with ``metric`` and ``series_key``; the latter is null if any name is missing."""
-    named = dictionary.name_series(_series_periods(cells)).drop("tags")
+def index_named_series(
+    cells: DataFrame, dictionary: Dictionary, count_points: bool = False
+) -> DataFrame:
+    """The same with ``metric`` and ``series_key``; the latter is null if any name is missing.
+
+    ``count_points`` adds ``n_points``, for which qualifiers and values are read too.
+    """
+    named = dictionary.name_series(_series_periods(cells, count_points)).drop("tags")
     return checkpoint(named).where(~F.col("fault").eqNullSafe(BAD_KEY)).drop("fault")
 
 
@@ -118,12 +123,15 @@ def _in_time(joined: DataFrame) -> DataFrame:
     return joined.where(started & not_ended).drop("start_s", "end_s")
 
 
-def _series_periods(cells: DataFrame) -> DataFrame:
+def _series_periods(cells: DataFrame, count_points: bool = False) -> DataFrame:
     """A period has two bytes, so no list here can be longer than 65,536."""
     keys = data_cells(cells).where(layout.has_whole_pairs(F.col("row_key")))
     first_s = layout.unsigned(F.col("period"), _PERIOD_BYTES) * _PERIOD_S
     periods = F.collect_list(F.struct("period", first_s.alias("first_s"))).alias("periods")
-    return keys.select(cell_series(), _period()).distinct().groupBy("series_id").agg(periods)
+    if not count_points:
+        return keys.select(cell_series(), _period()).distinct().groupBy("series_id").agg(periods)
+    slices = keys.groupBy(cell_series(), _period()).agg(F.count_if(has_valid_widths()).alias("n"))
+    return slices.groupBy("series_id").agg(periods, F.sum("n").alias("n_points"))
 
 
 def _period() -> Column:
