@@ -65,6 +65,7 @@ SIZED_JOBS = [
     "approx_percentiles",
     "stuck_sensors",
     "moving_stats",
+    "series_gaps",
 ]
 
 

Hold less in each task of series_gaps

Symptom: the memory of a series_gaps task grew with the feed, so large feeds spill to disk.
Evidence: one dense series made every point pass through hash tables on both sides of an extra shuffle, in a fixed number of tasks; the most memory in a task rose from 76 to 185 MB on ten times the data.
Fix: hot series are worked out apart. The others are shuffled once and only sorted, and a repeated time is dropped as a spacing of zero. Splits and partitions are sized by the feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2502 -> 1920 s, shuffle 4.93 -> 1.90 GB, spill 0.99 -> 0.00 GB, read 1.44 -> 1.40 GB, longest task 50 -> 9 s, peak JVM execution memory of a task 908 -> 168 MB; at 6 GB of input CPU 12600 -> 9110 s, shuffle 31.26 -> 11.71 GB, spill 7.92 -> 0.00 GB, read 8.59 -> 8.37 GB, longest task 68 -> 8 s, peak JVM execution memory of a task 1109 -> 336 MB; with hot keys, at 1 GB of input CPU 2426 -> 1919 s, shuffle 4.93 -> 1.90 GB, spill 1.04 -> 0.00 GB, read 1.44 -> 1.40 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 942 -> 168 MB.

@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 from windrow.functions.clock import SECOND, micros, micros_between
 from windrow.operators.points import SERIES
 from windrow.operators.quantiles import exact_percentiles
-from windrow.operators.skew import lookup_join
+from windrow.operators.skew import HotKeys, hot_keys, lookup_join
 from windrow.operators.timeline import Timeline
 from windrow.sources.scratch import checkpoint, stash
 
 
 def find_gaps(readings: DataFrame, factor: float) -> DataFrame:
-    """The spacings that are more than ``factor`` times their series' median spacing."""
-    spacing, rows = F.col("spacing"), Timeline.of_series(readings).with_previous().rows
-    spacings = rows.select(*SERIES, "ts", micros_between("previous_ts", "ts").alias("spacing"))
-    spacings = stash(spacings.where(spacing.isNotNull()))
+    """The spacings that are more than ``factor`` times their series' median spacing.
+
+    Hot series are worked out apart, so that the others need only be sorted, in small tasks.
+    """
+    spacing, hot = F.col("spacing"), hot_keys(readings, SERIES)
+    is_hot = hot.match(SERIES)
+    spacings = _spacings(readings.where(~is_hot), HotKeys((), 1, hot.table_rows))
+    if hot:
+        spacings = spacings.unionByName(_spacings(stash(readings.where(is_hot)), hot))
+    spacings = stash(spacings)
     usual = checkpoint(exact_percentiles(spacings, SERIES, spacing, {"usual": 0.5}))
     return (
         lookup_join(spacings, usual, SERIES)
@@ -32,6 +38,13 @@ def find_gaps(readings: DataFrame, factor: float) -> DataFrame:
     )
 
 
+def _spacings(readings: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each ``ts`` of a series, but its first, with the ``spacing`` from the one before."""
+    rows = Timeline.of_series(readings, hot=hot, allow_repeats=True).with_previous().rows
+    spacing = micros_between("previous_ts", "ts").alias("spacing")
+    return rows.select(*SERIES, "ts", spacing).where(F.col("spacing") > 0)
+
+
 def find_alarms(readings: DataFrame, raise_at: float, clear_below: float) -> DataFrame:
     """Episodes from a value of ``raise_at`` or more to the next one under ``clear_below``.
 

@@ -55,17 +55,24 @@ class Timeline:
 
     @classmethod
     def of_series(
-        cls, points: DataFrame, span: int | None = None, hot: HotKeys | None = None
+        cls,
+        points: DataFrame,
+        span: int | None = None,
+        hot: HotKeys | None = None,
+        allow_repeats: bool = False,
     ) -> "Timeline":
         """The same by series, for finite points straight from a scan, which is not copied.
 
         Of the points at one time the greatest ``value`` stays. That takes no shuffle beyond the one
         into blocks, unless a series outweighs a whole task: it may be copies, which no cut parts.
-        Pass ``hot`` if the hot series are known already.
+        Pass ``hot`` if the hot series are known already. ``allow_repeats`` says that the other
+        points of a time may stay too, which spares each task a hash table of all its rows.
         """
         hot = hot_keys(points, SERIES) if hot is None else hot
         line = cls._cut(points, SERIES, hot, span, ())
         dealt = deal(line.rows, line.block_keys if hot else SERIES, hot.table_rows)
+        if allow_repeats and not hot.overflows:
+            return replace(line, rows=dealt)
         rows = line.rows if hot.overflows else dealt
         others = [name for name in rows.columns if name != "value"]
         return replace(line, rows=rows.groupBy(*others).agg(F.max("value").alias("value")))
