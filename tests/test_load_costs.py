@@ -1,6 +1,6 @@
 """An increment is merged with what it touches, and a daily load skips older cells."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -45,3 +45,34 @@ def test_a_daily_load_does_not_read_the_files_of_older_days(spark, tmp_path):
         days = load.run(spark.read.parquet(folder), dictionary, since=date(2025, 3, 1))
     assert days == [date(2025, 3, 1)] and 0 < work["rows_read"] < 100
     assert [row.value for row in load.read().collect()] == [2]
+
+
+def test_a_backlog_is_read_back_once(spark, tmp_path):
+    builder, folder, n_cells = StoreBuilder(), str(tmp_path / "cells"), 3000
+    for number in range(n_cells):
+        ts = utc("2025-03-01") + timedelta(minutes=number)
+        builder.put("cpu", {"a": "1"}, ts, 1, ts + timedelta(days=number % 100 == 0))
+    frame(spark, "cells", builder.cells).write.parquet(folder)
+    dictionary = Dictionary(frame(spark, "uid_cells", builder.uid_cells))
+    load = IncrementalLoad(spark, str(tmp_path / "out"))
+    with measured(spark) as work:
+        load.run(spark.read.parquet(folder), dictionary)
+    # The cells are read for their days, names, rejects and points; the points once more.
+    assert work["rows_read"] < 5.1 * n_cells
+    with measured(spark) as work:
+        points = load.read()
+    assert work["rows_read"] < 0.1 * n_cells
+    assert points.count() == n_cells
+
+
+def test_partitions_with_odd_values_are_merged_like_any_other(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id", "zone", "day").agg(F.sum("n").alias("n"))
+
+    schema, zones = "id long, n long, zone string, day long", [None, "a/b=c", "*", "x y%20", "{é}"]
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], add_up, partition_by=["zone", "day"])
+    rows = [(at, 1, zone, at % 2) for at, zone in enumerate(zones)]
+    for batch, upserts in enumerate([rows, [], rows * 2 + [(9, 1, "new", None)]]):
+        table.upsert(spark.createDataFrame(upserts, schema), batch)
+    merged = [(at, 3, zone, day) for at, _, zone, day in rows]
+    assert sorted(table.read().collect()) == [*merged, (9, 1, "new", None)]

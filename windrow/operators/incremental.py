@@ -69,12 +69,16 @@ class IncrementalLoad:
 
         decoding = Decoding(cells.where(_written_since(days[0]) & write_day.isin(days)), dictionary)
         self.quarantine.upsert(decoding.rejects(), self.quarantine.next_batch())
-        # A backlog is decoded once and laid out by day, not scanned again for every day.
+        # A backlog is decoded once and laid out by day, not scanned again for every day. A day's
+        # own points lie apart from its others, so that each kind is read without the other.
         points = decoding.reduce_series(last_written)
-        ordered = points.sortWithinPartitions("write_day", *SERIES, "ts")
-        points = publish(ordered, transient_folder(self._spark), ["write_day"], keep_order=True)
+        timely, layout = utc_day("ts") == write_day, ["write_day", "timely"]
+        ordered = points.sortWithinPartitions("write_day", timely, *SERIES, "ts")
+        # The column is added after the sort, whose rows it would only widen.
+        ordered = ordered.withColumn("timely", timely)
+        points = publish(ordered, transient_folder(self._spark), layout, keep_order=True)
         for day in days:
-            increment = _by_point_day(points.where(write_day == day), day)
+            increment = _by_point_day(points.where(write_day == day))
             self.points.upsert(increment, self.points.next_batch(), reduced=True, keep_order=True)
             self.ledger.append(pending.where(write_day == day), self.ledger.next_batch())
         return days
@@ -86,9 +90,9 @@ class IncrementalLoad:
         return checkpoint(increments.join(self.ledger.read(), increments.columns, "left_anti"))
 
 
-def _by_point_day(increment: DataFrame, day: date) -> DataFrame:
+def _by_point_day(increment: DataFrame) -> DataFrame:
     """The day's own points fill their files as they lie; those of other days are gathered."""
-    dated, timely = increment.withColumn("utc_day", utc_day("ts")), F.col("utc_day") == day
+    dated, timely = increment.withColumn("utc_day", utc_day("ts")), F.col("timely")
     return dated.where(timely).unionByName(dated.where(~timely).hint("rebalance", "utc_day"))
 
 

@@ -71,6 +71,16 @@ def size_on_disk(spark: SparkSession, commit: Commit) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def partition_sizes(spark: SparkSession, commit: Commit, depth: int) -> dict[str, int]:
+    """The bytes in each partition of a commit, by its path of ``depth`` folders below that."""
+    filesystem, pattern = locate(spark, commit.path + "/*=*" * depth)
+    sizes = {}
+    for match in filesystem.globStatus(pattern) or []:
+        partition = "/".join(match.getPath().toString().split("/")[-depth:])
+        sizes[partition] = filesystem.getContentSummary(match.getPath()).getLength()
+    return sizes
+
+
 def _attempts(spark: SparkSession, folder: str) -> list[Commit]:
     filesystem, path = locate(spark, folder)
     children = filesystem.listStatus(path) if filesystem.exists(path) else []

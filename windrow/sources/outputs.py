@@ -1,10 +1,9 @@
 """The three ways a job leaves a table behind: replace it, append to it, or upsert into it."""
 
-import operator
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from windrow.sources.commits import (
     Commit,
     live_commits,
     next_batch,
+    partition_sizes,
     point_to,
     size_on_disk,
     write_commit,
@@ -197,25 +197,27 @@ class KeyedTable(BatchTable):
         return self._with_changes(scan(commits[:1]), scan(commits[1:]))
 
     def _merged_by_partition(self, commits: list[Commit]) -> DataFrame:
-        """Each partition's base is the subfolder that holds most of it, which may be any."""
-        paths, schema = [commit.path for commit in commits], f"{self.schema}, upserts string"
-        rows = self.spark.read.load(paths, "parquet", schema, basePath=self.folder)
-        partition = F.xxhash64(*self.partition_by)
-        sizes = rows.groupBy(partition.alias("partition"), "upserts").count()
-        layout = sizes.groupBy("partition").agg(F.max_by("upserts", "count"), F.count("*"))
-        bases, shared = defaultdict(list), []
-        for digest, largest, n_commits in layout.collect():
-            if n_commits > 1:
-                bases[largest].append(digest)
-                shared.append(digest)
-        if not shared:
-            return self._conform(rows)
-        owned = ((F.col("upserts") == name) & partition.isin(held) for name, held in bases.items())
-        is_base, is_shared = reduce(operator.or_, owned), partition.isin(shared)
-        base, changes, alone = (
-            self._conform(rows.where(part)) for part in (is_base, is_shared & ~is_base, ~is_shared)
-        )
-        return alone.unionByName(self._with_changes(base, changes))
+        """Each partition's base is the subfolder that holds most of it, which may be any.
+
+        File sizes tell which, so no row is read for that.
+        """
+        holders = defaultdict(list)
+        for commit in commits:
+            for name, size in partition_sizes(self.spark, commit, len(self.partition_by)).items():
+                holders[name].append((size, f"{commit.path}/{name}"))
+        alone, bases, changes = [], [], []
+        for held in holders.values():
+            *smaller, largest = (path for _, path in sorted(held))
+            (bases if smaller else alone).append(largest)
+            changes += smaller
+        if not changes:
+            return self._scan(commits, basePath=self.folder)
+        merged = self._with_changes(self._scan_partitions(bases), self._scan_partitions(changes))
+        return self._scan_partitions(alone).unionByName(merged) if alone else merged
+
+    def _scan_partitions(self, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self.folder)
+        return self._conform(rows)
 
     def _with_changes(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         keys = changes.select(*self.keys)
