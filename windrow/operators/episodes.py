Read one file of spacings per task in series_gaps

Symptom: one task of series_gaps could still take a large share of a regular feed.
Evidence: on the test feed of 24,000 points, one task took 11,542 rows; regular spacings compress so well that many files fit one split.
Fix: the stored spacings are read one file per task, and the gaps are worked out under that setting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2502 -> 1920 s, shuffle 4.93 -> 1.90 GB, spill 0.99 -> 0.00 GB, read 1.44 -> 1.40 GB, longest task 50 -> 9 s, peak JVM execution memory of a task 908 -> 168 MB; at 6 GB of input CPU 12600 -> 9110 s, shuffle 31.26 -> 11.71 GB, spill 7.92 -> 0.00 GB, read 8.59 -> 8.37 GB, longest task 68 -> 8 s, peak JVM execution memory of a task 1109 -> 336 MB; with hot keys, at 1 GB of input CPU 2426 -> 1919 s, shuffle 4.93 -> 1.90 GB, spill 1.04 -> 0.00 GB, read 1.44 -> 1.40 GB, longest task 52 -> 9 s, peak JVM execution memory of a task 942 -> 168 MB.

@@ -10,20 +10,30 @@ from windrow.operators.points import SERIES
 from windrow.operators.quantiles import exact_percentiles
 from windrow.operators.skew import HotKeys, hot_keys, lookup_join
 from windrow.operators.timeline import Timeline
+from windrow.settings import session_settings
 from windrow.sources.scratch import checkpoint, stash
 
+# Regular spacings compress to almost nothing, so a split of several files could hold any number.
+_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 def find_gaps(readings: DataFrame, factor: float) -> DataFrame:
     """The spacings that are more than ``factor`` times their series' median spacing.
 
     Hot series are worked out apart, so that the others need only be sorted, in small tasks.
     """
-    spacing, hot = F.col("spacing"), hot_keys(readings, SERIES)
+    hot = hot_keys(readings, SERIES)
     is_hot = hot.match(SERIES)
     spacings = _spacings(readings.where(~is_hot), HotKeys((), 1, hot.table_rows))
     if hot:
         spacings = spacings.unionByName(_spacings(stash(readings.where(is_hot)), hot))
     spacings = stash(spacings)
+    with session_settings(readings.sparkSession, _FILE_PER_TASK):
+        return checkpoint(_long_spacings(spacings, factor))
+
+
+def _long_spacings(spacings: DataFrame, factor: float) -> DataFrame:
+    spacing = F.col("spacing")
     usual = checkpoint(exact_percentiles(spacings, SERIES, spacing, {"usual": 0.5}))
     return (
         lookup_join(spacings, usual, SERIES)
